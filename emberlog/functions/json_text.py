@@ -6,8 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_text"
+_CORRUPT = "_corrupt_text"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _CORRUPT,
+}
 # The opening quote of a string value that could pass for a number once its quotes are gone.
 _QUOTE_BEFORE_DIGITS = r'(:\s*+")(?=[-0-9\\])'
 
@@ -18,22 +23,24 @@ def object_members(text: Column, names: Sequence[str]) -> Column:
     The result is null unless `text` is exactly one well-formed object. A member is null if it is
     absent or JSON null; of a repeated name the last counts.
 
-    `from_json` alone is too forgiving in two ways. It ignores whatever follows the first value, so
-    the text is parsed as the first element of an array whose second is a checksum of the text. And
-    it reads 21 and "21" alike, so such strings get a leading space first.
+    `from_json` alone is too forgiving. It ignores whatever follows the first value, so the text is
+    parsed as the first element of an array whose second is a checksum of the text. It reads 21 and
+    "21" alike, so such strings get a leading space first. And it carries on after some errors,
+    which only its column for corrupt records reveals.
     """
     checksum = F.xxhash64(text).cast("string")
     marked = F.regexp_replace(text, _QUOTE_BEFORE_DIGITS, "$1 ")
-    wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_END}":"'), checksum, F.lit('"}]'))
+    wrapped = F.concat(F.lit('{"values":['), marked, F.lit(f',{{"{_END}":"'), checksum, F.lit('"}]}'))
     members = StructType([StructField(name, StringType()) for name in [*names, _END]])
-    parsed = F.from_json(wrapped, ArrayType(members), _STRICT)
+    document = StructType().add("values", ArrayType(members)).add(_CORRUPT, StringType())
 
-    def first_if_whole(values: Column) -> Column:
+    def first_if_whole(parsed: Column) -> Column:
+        values = parsed["values"]
         whole = (F.array_size(values) == 2) & (F.get(values, 1)[_END] == checksum)
-        return F.when(whole, F.get(values, 0))
+        return F.when(whole & parsed[_CORRUPT].isNull(), F.get(values, 0))
 
     # Passing the parsed value to a lambda keeps the optimizer from parsing once per use.
-    return F.transform(F.array(parsed), first_if_whole)[0]
+    return F.transform(F.array(F.from_json(wrapped, document, _STRICT)), first_if_whole)[0]
 
 
 def integer_member(member: Column) -> Column:

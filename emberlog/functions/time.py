@@ -13,8 +13,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 # Epoch milliseconds of the years 1000 to 9999, which is what relational databases can store.
-FIRST_CALENDAR_MILLI = -30_610_224_000_000
-LAST_CALENDAR_MILLI = 253_402_300_799_999
+_FIRST_CALENDAR_MILLI = -30_610_224_000_000
+_LAST_CALENDAR_MILLI = 253_402_300_799_999
 
 
 def micros(span: timedelta) -> int:
@@ -62,13 +62,18 @@ def clock_micros(clock: ColumnOrName) -> Column:
     return (seconds * micros(SECOND)).cast("bigint")
 
 
+def in_calendar(time: ColumnOrName) -> Column:
+    """Whether an instant lies in the years 1000 to 9999."""
+    return F.unix_millis(time).between(_FIRST_CALENDAR_MILLI, _LAST_CALENDAR_MILLI)
+
+
 def millis_to_timestamp(millis: ColumnOrName) -> Column:
     """Epoch milliseconds as an instant; null outside the years 1000 to 9999.
 
     The unit is never guessed, so seconds written by mistake land in January 1970.
     """
-    in_calendar = as_column(millis).between(FIRST_CALENDAR_MILLI, LAST_CALENDAR_MILLI)
-    return F.timestamp_millis(F.when(in_calendar, as_column(millis)))
+    in_range = as_column(millis).between(_FIRST_CALENDAR_MILLI, _LAST_CALENDAR_MILLI)
+    return F.timestamp_millis(F.when(in_range, as_column(millis)))
 
 
 def format_epoch(millis: ColumnOrName, pattern: str = "yyyy-MM-dd HH:mm:ss.SSSS") -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from emberlog.avro.registry import Registry
 from emberlog.avro.schema import Field, RecordSchema
-from emberlog.functions.time import FIRST_CALENDAR_MILLI, LAST_CALENDAR_MILLI
+from emberlog.functions.time import in_calendar
 from emberlog.operators.changelog import latest_across_partitions, latest_per_partition
 from emberlog.operators.joins import with_keys_in
 from emberlog.operators.records import drop_tombstones
@@ -67,13 +67,12 @@ def users_to_table_v2(
     reader = registry.common_reader(USERS_TOPIC)
     table = open_table(spark, workspace.database, name_pattern.format(topic=USERS_TOPIC))
     table.prepare(TableDefinition.for_records(reader))
-    in_calendar = F.unix_millis("payload.registertime").between(FIRST_CALENDAR_MILLI, LAST_CALENDAR_MILLI)
 
     def load(frames: DataFrame, batch_id: int) -> None:
         table.append(frames.select("payload.*"), f"{job}-{batch_id}")
 
     frames = stream_archive(spark, data_dir, USERS_TOPIC, workspace)
-    fault = F.when(~in_calendar, "time_out_of_range")
+    fault = F.when(~in_calendar("payload.registertime"), "time_out_of_range")
     consume_frames(frames, registry, reader, workspace, job, load, fault)
     return table.read()
 

@@ -9,7 +9,8 @@ from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,22 +67,22 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 def _contract(links: DataFrame) -> DataFrame:
     ship_library()
-    return materialize(links.mapInPandas(_contract_batches, links.schema))
+    return materialize(links.mapInArrow(_contract_batches, links.schema))
 
 
-def _contract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, _ARROW_BATCHES_PER_CONTRACTION)):
-        yield _stars(pd.concat(chunk))
+        yield _stars(pa.concat_batches(chunk))
 
 
-def _stars(links: pd.DataFrame) -> pd.DataFrame:
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
     """Replace some edges by those from each of their nodes to the smallest node that it reaches."""
-    codes, nodes = pd.factorize(pd.concat([links["node"], links["root"]]), sort=True)
-    ends = codes.reshape(2, len(links))
+    nodes = pa.concat_arrays(links.columns).unique().sort()
+    ends = np.array([pc.index_in(column, nodes).to_numpy() for column in links.columns])
     roots = np.arange(len(nodes))
     while (roots[ends[0]] != roots[ends[1]]).any():
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    stars = pd.DataFrame({"node": nodes, "root": nodes[roots]})
-    return stars[roots != np.arange(len(nodes))]
+    stars = pa.record_batch({"node": nodes, "root": nodes.take(roots)})
+    return stars.filter(roots != np.arange(len(nodes)))

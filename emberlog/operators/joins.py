@@ -11,7 +11,7 @@ from emberlog.functions.time import period_no, shift_time
 from emberlog.operators.ordering import nearest, sampled_order, total, with_running
 from emberlog.plans.lineage import materialize
 from emberlog.plans.sizing import size_in_bytes
-from emberlog.plans.skew import group_hash, sample_hot_groups, shuffle_tasks
+from emberlog.plans.skew import salt_count
 
 # Session setting: the largest measured size, in bytes, at which a lookup table is broadcast.
 BROADCAST_BYTES_SETTING = "spark.emberlog.lookup.broadcastBytes"
@@ -22,7 +22,7 @@ class Lookup:
     """A table with one row per key, computed and measured once so that it can be joined often.
 
     A table that measures small is broadcast. A larger one is joined by a shuffle in which the hot
-    keys of the facts are salted over all tasks; only those keys' table rows are repeated.
+    keys of the facts are salted; only those keys' table rows are repeated.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -35,8 +35,7 @@ class Lookup:
         """Add the table's columns to `facts`; `how` is "inner" or "left"."""
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.keys, how)
-        is_hot = group_hash(self.keys).isin(*sample_hot_groups(facts, self.keys))
-        ways = F.when(is_hot, shuffle_tasks(facts.sparkSession)).otherwise(1)
+        ways = salt_count(facts, self.keys)
         # The salt follows from the row's content, so a retried task sends it to the same place.
         salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), ways))
         repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))

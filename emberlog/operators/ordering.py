@@ -66,7 +66,7 @@ class Measure:
     """An aggregate of `value` over the rows before a row, or with `ahead` over those after it.
 
     `fold` aggregates over a window, `summarise` over a whole slice given its rows' positions, and
-    `combine` joins the result within a slice to the one that the slice inherits.
+    `combine` joins the result within a slice to the one that the slice inherits, which may be null.
     """
 
     value: Column
@@ -106,8 +106,9 @@ def with_running(rows: DataFrame, ordering: Ordering, **measures: Measure) -> Da
     """Add one column per measure, computed over the other rows of the group and not the row itself."""
     keys, order = ordering.keys, ordering.order
     if ordering.slice_no is None:
+        folded = {name: _fold(each, each.value, keys, order) for name, each in measures.items()}
         return rows.withColumns(
-            {name: _fold(each, each.value, keys, order) for name, each in measures.items()}
+            {name: each.combine(folded[name], F.lit(None)) for name, each in measures.items()}
         )
 
     slice_keys = [*keys, _SLICE]

@@ -3,24 +3,21 @@
 A small sample decides only how work is divided between tasks. Results never depend on it.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from emberlog.functions import look_up
+
 # Session setting: groups of fewer rows than about this many are never split.
 SLICE_ROWS_SETTING = "spark.emberlog.skew.sliceRows"
 _DEFAULT_SLICE_ROWS = 32_768
 _SAMPLES_PER_TASK = 16
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def group_hash(keys: Sequence[str]) -> Column:
     """A fixed-size name for a row's group. A collision only splits a group needlessly."""
     return F.xxhash64(*keys)
@@ -50,9 +47,16 @@ def sample_hot_groups(
         .sample(1 / slice_rows, seed=1)
         .select(group_hash(keys), sort_numbers(rows, order), F.rand(seed=2).alias("draw"))
         .orderBy("draw")
-        .limit(_SAMPLES_PER_TASK * shuffle_tasks(spark))
+        .limit(_SAMPLES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")))
     )
     drawn = defaultdict(list)
     for group, position, _ in sample.collect():
         drawn[group].append(position)
     return {group: positions for group, positions in drawn.items() if len(positions) > 2}
+
+
+def salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many parts to split a row's group: 1 for most, and more the larger it is in `rows`."""
+    draws = Counter({group: len(drawn) for group, drawn in sample_hot_groups(rows, keys).items()})
+    parts = look_up(dict(draws.most_common()), group_hash(keys), "map<bigint,int>")
+    return F.when(group_hash(keys).isin(*draws), parts).otherwise(1)

@@ -1,5 +1,6 @@
 """What a table's columns accept, and how a table may change."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from emberlog.avro.schema import RecordSchema
+from emberlog.functions import is_finite
 from emberlog.functions.money import float_to_decimal
-from emberlog.functions.time import millis_to_timestamp
+from emberlog.functions.time import clock_micros, in_calendar, millis_to_timestamp
+
+_RANGE_CHECKS = {"float": is_finite, "double": is_finite, "timestamp": in_calendar}
 
 
 class IncompatibleChange(ValueError):
@@ -18,13 +22,19 @@ class IncompatibleChange(ValueError):
 
 @dataclass(frozen=True)
 class TableColumn:
-    """A column: its Spark type, and the constraints that a database would put on it."""
+    """A column: its Spark type, and the constraints that a database would put on it.
+
+    Two flags describe columns found in a database. A `bounded` one takes only finite numbers and
+    times in the years 1000 to 9999. A `self_filling` one has a default that the database applies.
+    """
 
     name: str
     dtype: str
     required: bool = False
     max_length: int | None = None
     default: Any = None
+    bounded: bool = False
+    self_filling: bool = False
 
     def convert(self, value: Column, source_type: str) -> Column:
         """`value` in this column's type; null where it has no such form."""
@@ -32,6 +42,8 @@ class TableColumn:
             return F.unix_millis(value)
         if (source_type, self.dtype) == ("bigint", "timestamp"):
             return millis_to_timestamp(value)
+        if (source_type, self.dtype) == ("timestamp_ntz", "timestamp"):
+            return F.timestamp_micros(clock_micros(value))
         if source_type == "float" and self.dtype.startswith("decimal"):
             return float_to_decimal(value, DataType.fromDDL(self.dtype))
         return value.try_cast(self.dtype)
@@ -43,6 +55,8 @@ class TableColumn:
             fault = fault.when(given.isNull(), f"missing:{self.name}")
         if self.max_length is not None:
             fault = fault.when(F.length(converted) > self.max_length, f"too_long:{self.name}")
+        if self.bounded and self.dtype in _RANGE_CHECKS:
+            fault = fault.when(~_RANGE_CHECKS[self.dtype](converted), f"out_of_range:{self.name}")
         return fault
 
 
@@ -82,12 +96,31 @@ class TableDefinition:
         A column that `rows` lacks takes its default, but a null value does not. Columns that the
         table lacks are kept, so that rejected rows can be traced.
         """
+        converted, reason = self._conform(rows)
+        return rows.withColumns({**converted, "reason": reason})
+
+    def fault(self, rows: DataFrame, record: str) -> Column:
+        """The faults of the struct column `record` as a row of this table; null if it has none."""
+        return self._conform(rows.select(f"{record}.*"), F.col(record).getField)[1]
+
+    def enforce(self, rows: DataFrame) -> DataFrame:
+        """Convert `rows` to exactly the table's columns. Computing the result fails on any fault."""
+        converted, reason = self._conform(rows)
+        refusal = F.raise_error(F.concat(F.lit("the table refuses a row: "), reason))
+        valid = rows.where(F.when(reason.isNull(), True).otherwise(refusal))
+        return valid.select(*[value.alias(name) for name, value in converted.items()])
+
+    def _conform(
+        self, rows: DataFrame, value_of: Callable[[str], Column] = F.col
+    ) -> tuple[dict[str, Column], Column]:
         source_types, converted, faults = dict(rows.dtypes), {}, []
         for column in self.columns:
             if column.name in source_types:
-                given, source_type = F.col(column.name), source_types[column.name]
+                given, source_type = value_of(column.name), source_types[column.name]
+            elif column.self_filling:
+                continue
             else:
                 given, source_type = F.lit(column.default), column.dtype
             converted[column.name] = column.convert(given, source_type)
             faults.append(column.fault(given, converted[column.name]))
-        return rows.withColumns({**converted, "reason": F.nullif(F.concat_ws(",", *faults), F.lit(""))})
+        return converted, F.nullif(F.concat_ws(",", *faults), F.lit(""))

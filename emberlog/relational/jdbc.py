@@ -2,9 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +19,18 @@ _LOADS = TableDefinition(
     primary_key=("table_name", "load_name"),
 )
 _SLICEABLE_TYPES = ("timestamp", "date", "bigint", "int")
-_CHARACTER_TYPES = ("CHAR", "VARCHAR")
+_COLUMN_FACTS = ("TABLE_NAME", "COLUMN_NAME", "TYPE_NAME", "COLUMN_SIZE", "COLUMN_DEF", "IS_NULLABLE")
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a database quotes names, and its names for the Spark types that it calls differently."""
+    """How a database quotes names, and its names for the Spark types that it calls differently.
+
+    `staged_text` is the type in which Spark's JDBC writer sends text to this database.
+    """
 
     quote_mark: str
+    staged_text: str
     types: dict[str, str]
 
     def quote(self, name: str) -> str:
@@ -54,10 +58,12 @@ class Dialect:
 DIALECTS = {
     "derby": Dialect(
         '"',
+        "CLOB",
         {"string": "VARCHAR(32672)", "binary": "BLOB", "float": "REAL", "timestamp_ntz": "TIMESTAMP"},
     ),
     "mysql": Dialect(
         "`",
+        "LONGTEXT",
         {"string": "TEXT", "binary": "BLOB", "timestamp": "DATETIME(3)", "timestamp_ntz": "DATETIME(3)"},
     ),
 }
@@ -80,22 +86,17 @@ class JdbcTable(Table):
 
     def definition(self) -> TableDefinition | None:
         with self._transaction() as connection:
-            catalog, metadata = connection.getCatalog(), connection.getMetaData()
-            described = {
-                name: (nullable == "NO", int(size) if type_name in _CHARACTER_TYPES else None)
-                for table, name, type_name, size, nullable in _fetch(
-                    metadata.getColumns(catalog, connection.getSchema(), self.name, "%"),
-                    *("TABLE_NAME", "COLUMN_NAME", "TYPE_NAME", "COLUMN_SIZE", "IS_NULLABLE"),
-                )
-                if table == self.name
-            }
-            if not described:
+            metadata = connection.getMetaData()
+            place = (connection.getCatalog(), connection.getSchema(), self.name)
+            # The name is taken as a pattern here, so it may match other tables too.
+            matches = _fetch(metadata.getColumns(*place, "%"), _COLUMN_FACTS)
+            facts = {row["COLUMN_NAME"]: row for row in matches if row["TABLE_NAME"] == self.name}
+            if not facts:
                 return None
-            key_parts = metadata.getPrimaryKeys(catalog, connection.getSchema(), self.name)
-            key = sorted((int(no), name) for no, name in _fetch(key_parts, "KEY_SEQ", "COLUMN_NAME"))
-        types = self._reader().load().dtypes
-        columns = tuple(TableColumn(name, dtype, *described[name]) for name, dtype in types)
-        return TableDefinition(columns, tuple(name for _, name in key))
+            key_parts = _fetch(metadata.getPrimaryKeys(*place), ["KEY_SEQ", "COLUMN_NAME"])
+        key = [part["COLUMN_NAME"] for part in sorted(key_parts, key=lambda part: int(part["KEY_SEQ"]))]
+        columns = [_described(name, dtype, facts[name]) for name, dtype in self._reader().load().dtypes]
+        return TableDefinition(tuple(columns), tuple(key))
 
     def has_load(self, load: str) -> bool:
         loads = JdbcTable(self.spark, self.url, _LOADS_TABLE)
@@ -133,7 +134,11 @@ class JdbcTable(Table):
     def _insert(self, rows: DataFrame, load: str) -> None:
         quote, staging = self.dialect.quote, f"emberlog_staging_{uuid.uuid4().hex}"
         names = ", ".join(map(quote, rows.columns))
-        self._execute(self.dialect.create_table(staging, replace(self.definition(), primary_key=())))
+        columns = tuple(
+            TableColumn(name, self.dialect.staged_text if dtype == "string" else dtype)
+            for name, dtype in rows.dtypes
+        )
+        self._execute(self.dialect.create_table(staging, TableDefinition(columns)))
         try:
             writer = rows.write.option("numPartitions", self.connections)
             writer.jdbc(self.url, quote(staging), mode="append")
@@ -177,10 +182,23 @@ def _update(connection: Any, statement: str, *parameters: str) -> int:
         return prepared.executeLargeUpdate()
 
 
-def _fetch(results: Any, *columns: str) -> Iterator[list[str]]:
+def _fetch(results: Any, columns: Sequence[str]) -> list[dict[str, str]]:
+    rows = []
     with closing(results):
         while results.next():
-            yield [results.getString(column) for column in columns]
+            rows.append({column: results.getString(column) for column in columns})
+    return rows
+
+
+def _described(name: str, dtype: str, facts: dict[str, str]) -> TableColumn:
+    return TableColumn(
+        name,
+        dtype,
+        required=facts["IS_NULLABLE"] == "NO",
+        max_length=int(facts["COLUMN_SIZE"]) if facts["TYPE_NAME"] in ("CHAR", "VARCHAR") else None,
+        bounded=True,
+        self_filling=facts["COLUMN_DEF"] is not None,
+    )
 
 
 def _literal(value: Any) -> str:

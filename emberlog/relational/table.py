@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from emberlog.relational.definition import TableColumn, TableDefinition
 
@@ -37,7 +36,7 @@ class Table(ABC):
         stored = self.definition()
         if stored is None:
             self._create(wanted)
-            return wanted
+            return self.definition()
         evolved = stored.evolve(wanted)
         if evolved != stored:
             self._add_columns(evolved.columns[len(stored.columns) :])
@@ -48,9 +47,5 @@ class Table(ABC):
 
         Use `TableDefinition.check` beforehand to set such rows aside.
         """
-        if self.has_load(load):
-            return
-        definition = self.definition()
-        refusal = F.raise_error(F.concat(F.lit(f"load {load} has an invalid row: "), "reason"))
-        is_valid = F.when(F.col("reason").isNull(), True).otherwise(refusal)
-        self._insert(definition.check(rows).where(is_valid).select(*definition.names), load)
+        if not self.has_load(load):
+            self._insert(self.definition().enforce(rows), load)
