@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from emberlog.avro.batches import ARROW_TYPES, DecodedBatch, encode_batch
 from emberlog.avro.registry import SUBJECT_SUFFIX, Registration, Registry
 from emberlog.avro.schema import SPARK_TYPES, Field, RecordSchema
-from emberlog.functions import look_up
+from emberlog.functions import all_of, look_up
 from emberlog.functions.time import clock_micros, utc_clock
 from emberlog.plans.shipping import ship_library
 
@@ -94,35 +94,34 @@ def stored_branches(frames: DataFrame, registry: Registry) -> DataFrame:
     return good.select("frame_schema_id", F.col("_body").alias("branches"))
 
 
-def encode_frame(
-    writers: Sequence[Registration], schema_id: Column, values: Mapping[str, Column]
-) -> Column:
+def is_encodable(writers: Sequence[Registration], schema_id: Column, values: Mapping[str, Column]) -> Column:
+    """Whether one of `writers` has `schema_id`, and `values` fill and fit its fields."""
+
+    def fits(field: Field) -> Column:
+        may_be_null = values.get(field.name, F.lit(None)).isNull() & field.optional
+        return _stored_value(field, values).isNotNull() | may_be_null
+
+    fitting = [F.when(all_of(map(fits, each.schema.fields)), each.schema_id) for each in writers]
+    return F.coalesce(schema_id.isin(fitting), F.lit(False))
+
+
+def encode_frame(writers: Sequence[Registration], schema_id: Column, values: Mapping[str, Column]) -> Column:
     """A frame of `values`, which are given by field name, under the writer with `schema_id`.
 
-    Fields without a value take their default. The frame is null if `schema_id` is null, a required
-    field is null, or a value does not fit its field.
+    Fields without a value take their default. The frame is null unless it `is_encodable`.
     """
-    inputs: dict[Field, Column] = {}
-    slots, fitting_id = {}, F.lit(None).cast("bigint")
-    for writer in writers:
-        fits = schema_id == writer.schema_id
-        for field in writer.schema.fields:
-            given = values.get(field.name)
-            stored = F.lit(field.default) if given is None else _to_primitive(given, field)
-            stored = stored.try_cast(SPARK_TYPES[field.primitive])
-            inputs.setdefault(field, stored)
-            slots[field] = list(inputs).index(field)
-            if given is not None:
-                fits &= stored.isNotNull() | given.isNull()
-        fitting_id = F.when(fits, schema_id).otherwise(fitting_id)
     schemas = {writer.schema_id: writer.schema for writer in writers}
+    fields = list(dict.fromkeys(field for schema in schemas.values() for field in schema.fields))
+    if not fields:
+        return F.lit(None).cast("binary")
 
     def write(writer_id: int, rows: pa.Array) -> pa.Array:
-        columns = {field.name: rows.field(slots[field]) for field in schemas[writer_id].fields}
+        columns = {field.name: rows.field(fields.index(field)) for field in schemas[writer_id].fields}
         return encode_batch(columns, schemas[writer_id], MAGIC + writer_id.to_bytes(4, "big"))
 
-    fields = F.struct(*[column.alias(f"field{slots[field]}") for field, column in inputs.items()])
-    return _per_schema(write, pa.binary(), "binary")(fitting_id, fields)
+    stored = [_stored_value(field, values).alias(f"field{number}") for number, field in enumerate(fields)]
+    fitting_id = F.when(is_encodable(writers, schema_id, values), schema_id)
+    return _per_schema(write, pa.binary(), "binary")(fitting_id, F.struct(*stored))
 
 
 def _read_bodies(
@@ -187,6 +186,11 @@ def _from_primitive(stored: Column, field: Field) -> Column:
     return instant if field.spark_type == "timestamp" else utc_clock(instant)
 
 
+def _stored_value(field: Field, values: Mapping[str, Column]) -> Column:
+    value = _to_primitive(values[field.name], field) if field.name in values else F.lit(field.default)
+    return value.try_cast(SPARK_TYPES[field.primitive])
+
+
 def _to_primitive(value: Column, field: Field) -> Column:
     if field.spark_type == "date":
         return F.unix_date(value)

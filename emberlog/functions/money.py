@@ -1,5 +1,7 @@
 """Exact amounts of money."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -13,10 +15,14 @@ REVENUE = DecimalType(38, 2)
 def float_to_decimal(number: ColumnOrName, target: DecimalType = PRICE) -> Column:
     """A float's exact value rounded to `target`, halves away from zero.
 
-    Null if the number is not finite or does not fit. Widening to double first makes Spark round the
-    stored value rather than its shortest text: the float nearest 1.005 is below it, and gives 1.00.
+    Null if the number is not finite or does not fit. What counts is the stored value and not its
+    shortest text: the float nearest 1.005 is below it, and gives 1.00. A double has enough spare
+    bits to scale a float without error.
     """
-    return as_column(number).cast("double").try_cast(target)
+    scaled = as_column(number).cast("double") * 10**target.scale
+    rounded = scaled + F.signum(scaled) / 2
+    units = F.when(F.abs(rounded) < 10.0**target.precision, rounded).try_cast("bigint")
+    return (units * F.lit(Decimal(1).scaleb(-target.scale))).cast(target)
 
 
 def sale_amount() -> Column:

@@ -18,6 +18,7 @@ from emberlog.jobs.devices.fleet import device_identity_groups, silent_devices
 from emberlog.jobs.devices.tables import device_history, device_table
 from emberlog.jobs.devices.updates import stream_readings_after_update
 from emberlog.jobs.frames.checks import contract_impact, frame_dead_letters
+from emberlog.jobs.frames.conversion import decode_archive, encode_logs
 from emberlog.jobs.frames.publishing import publish_avro
 from emberlog.jobs.frames.reading import consume_avro_v1, consume_avro_v2, ingest_avro_latest, merge_producers
 from emberlog.jobs.frames.tables import route_tables, telemetry_table_evolve
@@ -58,7 +59,14 @@ from emberlog.jobs.sensors.monitoring import sensor_alerts, stream_sensor_outage
 from emberlog.jobs.sensors.series import approx_sensor_quantiles, sensor_anomalies, sensor_resample
 from emberlog.jobs.topics.consumers import consumer_backlog, resume_scan, timed_scan
 from emberlog.jobs.topics.copies import compact_topics, lake_sink, mirror_topics, rekey_by_device
-from emberlog.jobs.topics.inspection import approx_hot_keys, archive_audit, record_log, topic_scan
+from emberlog.jobs.topics.inspection import (
+    approx_hot_keys,
+    archive_audit,
+    client_versions,
+    record_log,
+    split_keys,
+    topic_scan,
+)
 from emberlog.jobs.users.loading import users_to_table, users_to_table_v2, users_upsert
 from emberlog.jobs.users.registrations import latest_registrations, users_convert_time
 
@@ -70,6 +78,7 @@ __all__ = [
     "approx_sensor_quantiles",
     "archive_audit",
     "cdc_apply",
+    "client_versions",
     "compact_topics",
     "consume_avro_v1",
     "consume_avro_v2",
@@ -80,10 +89,12 @@ __all__ = [
     "critical_alerts",
     "critical_alerts_asof",
     "critical_alerts_from_frames",
+    "decode_archive",
     "device_clusters",
     "device_history",
     "device_identity_groups",
     "device_table",
+    "encode_logs",
     "enforce_contract",
     "frame_dead_letters",
     "generate_devices",
@@ -128,6 +139,7 @@ __all__ = [
     "sensor_anomalies",
     "sensor_resample",
     "silent_devices",
+    "split_keys",
     "stream_alert_throttle",
     "stream_cdc_revenue",
     "stream_device_sessions",

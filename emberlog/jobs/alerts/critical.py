@@ -8,17 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberlog.functions.time import utc_clock
-from emberlog.jobs.telemetry import (
-    RECORD_COLUMNS,
-    alert_level,
-    current_devices,
-    excess,
-    keyed,
-    readings_of,
-)
+from emberlog.jobs.telemetry import RECORD_COLUMNS, alert_level, current_devices, excess, keyed, readings_of
 from emberlog.operators.joins import Lookup, asof_join
 from emberlog.sinks.folders import BatchFolder, schema_of
-from emberlog.sources.tables import TELEMETRY_TOPIC, read_table, stream_table
+from emberlog.sources.logs import TELEMETRY_TOPIC
+from emberlog.sources.tables import read_table, stream_table
 from emberlog.streaming.counts import start_counted
 from emberlog.streaming.runner import finish, run_batches
 from emberlog.workspace import Workspace

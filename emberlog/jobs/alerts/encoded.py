@@ -12,7 +12,8 @@ from emberlog.operators.joins import lookup_join
 from emberlog.operators.records import POSITION, drop_tombstones
 from emberlog.plans.lineage import cached
 from emberlog.sinks.folders import publish
-from emberlog.sources.tables import DEVICES_TOPIC, TELEMETRY_TOPIC, read_archive
+from emberlog.sources.logs import DEVICES_TOPIC, TELEMETRY_TOPIC
+from emberlog.sources.tables import read_archive, read_registry
 from emberlog.workspace import Workspace
 
 
@@ -24,7 +25,7 @@ def critical_alerts_from_frames(
     Bad frames are set aside, and so are readings whose alert does not fit the alert schema.
     """
     job, workspace = "critical_alerts_from_frames", workspace or Workspace.scratch(spark)
-    registry = Registry.load(spark, data_dir)
+    registry = read_registry(spark, data_dir)
 
     def decoded(topic: str, *fields: str) -> DataFrame:
         reader = registry.get(topic).schema.select(*fields)

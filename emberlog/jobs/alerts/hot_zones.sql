@@ -9,7 +9,9 @@ WITH RECURSIVE devices AS (
         count(*) AS hot_devices
     FROM devices d
     WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)
-        AND temperature_threshold < (SELECT max(temperature) FROM telemetry_log WHERE record_key = d.record_key)
+        AND EXISTS (
+            FROM telemetry_log WHERE record_key = d.record_key AND temperature > temperature_threshold
+        )
     GROUP BY ALL
 ), reached AS (
     SELECT cell_lat, cell_lon, hot_devices, cell_lat AS lat, cell_lon AS lon, hot_devices AS devices_there

@@ -100,19 +100,24 @@ def unmatched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the readings that the alert join drops for want of a device at their time, and why."""
     telemetry = read_table(spark, data_dir, "telemetry_log").select(*RECORD_COLUMNS)
     records = drop_tombstones(telemetry, "temperature")
-    deleted = F.when(F.col("temperature_threshold").isNull(), "deleted")
     changes = keyed(read_table(spark, data_dir, "device_log")).select(
-        "record_key", "record_time", "log_offset", deleted.alias("reason")
+        "record_key", "record_time", "log_offset", F.col("temperature_threshold").isNull().alias("deletes")
     )
+    time = F.col("record_time")
+    milestones = changes.groupBy("record_key").agg(
+        F.min(time).alias("first_known"), F.min(F.when(F.col("deletes"), time)).alias("first_deleted")
+    )
+    records = lookup_join(records, milestones, ["record_key"], "left")
     reason = (
-        F.when(F.col("device").isNotNull(), F.col("device.reason"))
-        .when(F.col("next_device").isNotNull(), "not_yet_registered")
-        .otherwise("unknown")
+        F.when(F.col("record_key").isNull(), "no_key")
+        .when(F.col("first_known").isNull(), "unknown")
+        .when(time < F.col("first_known"), "not_yet_registered")
     )
-    joined = asof_join(keyed(records), changes, "device", upcoming="next_device")
-    unmatched = joined.select(*RECORD_COLUMNS, reason.alias("reason")).dropna(subset="reason")
-    keyless = records.where(F.col("record_key").isNull()).withColumn("reason", F.lit("no_key"))
-    return unmatched.unionByName(keyless)
+    never_matched = records.select(*RECORD_COLUMNS, reason.alias("reason")).dropna(subset="reason")
+    # Only the readings that follow a delete need the costlier look into the device's history.
+    after_delete = records.where(time >= F.col("first_deleted")).select(*RECORD_COLUMNS)
+    deleted = asof_join(after_delete, changes, "device").where("device.deletes")
+    return never_matched.union(deleted.select(*RECORD_COLUMNS, F.lit("deleted")))
 
 
 def _temperature_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,5 +11,6 @@ SELECT r.log_partition, r.log_offset, r.record_key, r.record_time, r.device_id,
         WHEN v.record_key IS NULL THEN 'not_yet_registered'
         ELSE 'deleted'
     END AS reason
-FROM telemetry_log r ASOF LEFT JOIN versions v ON r.record_key = v.record_key AND r.record_time >= v.record_time
+FROM telemetry_log r
+ASOF LEFT JOIN versions v ON r.record_key = v.record_key AND r.record_time >= v.record_time
 WHERE r.temperature IS NOT NULL AND v.temperature_threshold IS NULL

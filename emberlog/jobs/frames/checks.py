@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlog.avro.frames import decode_frames, quarantined, stored_branches
-from emberlog.avro.registry import Registration, Registry
+from emberlog.avro.registry import Registration
 from emberlog.avro.schema import RecordSchema
 from emberlog.functions import or_zero
 from emberlog.plans.sizing import collect_metadata
 from emberlog.sinks.folders import publish
-from emberlog.sources.tables import read_archive, read_table
+from emberlog.sources.tables import read_archive, read_registry, read_table
 from emberlog.workspace import Workspace
 
 _VERDICT_SCHEMA = (
@@ -23,7 +23,7 @@ def frame_dead_letters(
 ) -> DataFrame:
     """Find every archived record that cannot be decoded, and say why."""
     workspace = workspace or Workspace.scratch(spark)
-    checked = decode_frames(read_table(spark, data_dir, "wire_records"), Registry.load(spark, data_dir))
+    checked = decode_frames(read_table(spark, data_dir, "wire_records"), read_registry(spark, data_dir))
     # Double deliveries are removed last, so that only the few bad records are shuffled.
     return publish(quarantined(checked).distinct(), workspace.rejects("frame_dead_letters"))
 
@@ -35,7 +35,7 @@ def contract_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     field required breaks only the records that store a null in it. The archive is decoded once,
     however many drafts there are.
     """
-    registry = Registry.load(spark, data_dir)
+    registry = read_registry(spark, data_dir)
     drafts = collect_metadata(read_table(spark, data_dir, "schema_drafts"), "schema drafts")
     verdicts = [
         (draft.draft_name, *_verdict(RecordSchema.parse(draft.definition), writer))

@@ -3,35 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlog.avro.frames import encode_frame
+from emberlog.avro.frames import encode_frame, is_encodable
 from emberlog.avro.registry import Registry
 from emberlog.functions import look_up
-from emberlog.jobs.telemetry import FIELD_COLUMNS
-from emberlog.operators.records import (
-    POSITION,
-    add_header,
-    drop_tombstones,
-    key_by_field,
-    partition_by_key,
-)
-from emberlog.plans.lineage import cached
+from emberlog.operators.records import POSITION, add_header, drop_tombstones, key_by_field, partition_by_key
 from emberlog.sinks.folders import publish
-from emberlog.sources.tables import TELEMETRY_TOPIC, read_table
+from emberlog.sources.logs import TELEMETRY_TOPIC, column_of
+from emberlog.sources.tables import read_registry, read_table
 from emberlog.workspace import Workspace
 
 
-def avro_records(telemetry: DataFrame, registry: Registry) -> DataFrame:
-    """Each reading as a frame of its own `schema_version`, keyed by device, or with a `reason`."""
+def avro_records(telemetry: DataFrame, registry: Registry) -> tuple[DataFrame, DataFrame]:
+    """The readings as frames of their own `schema_version`, keyed by device, and the rejected ones."""
     writers = registry.versions(TELEMETRY_TOPIC)
     schema_ids = {writer.version: writer.schema_id for writer in writers}
     schema_id = look_up(schema_ids, "schema_version", "map<int,bigint>")
-    values = {field: F.col(column) for field, column in FIELD_COLUMNS.items()}
+    values = {field: F.col(column_of(field)) for field in ("id", "temperature", "humidity", "read_at")}
     readings = key_by_field(drop_tombstones(telemetry, "temperature"), "device_id")
-    encoded = readings.withColumn("record_value", encode_frame(writers, schema_id, values))
-    reason = F.when(schema_id.isNull(), "unregistered_schema").when(
-        F.col("record_value").isNull(), "does_not_fit_schema"
+    encodable = is_encodable(writers, schema_id, values)
+    frame = encode_frame(writers, schema_id, values)
+    reason = F.when(schema_id.isNull(), "unregistered_schema").otherwise("does_not_fit_schema")
+    return (
+        readings.where(encodable).select(*POSITION, "record_key", frame.alias("record_value")),
+        readings.where(~encodable).withColumn("reason", reason).drop("headers"),
     )
-    return encoded.select(*POSITION, "record_key", "record_value", reason.alias("reason"))
 
 
 def publish_avro(
@@ -44,8 +39,8 @@ def publish_avro(
     """Publish readings of all schema versions to one topic, each tagged with its schema's id."""
     job, workspace = "publish_avro", workspace or Workspace.scratch(spark)
     telemetry = read_table(spark, data_dir, "telemetry_log")
-    with cached(avro_records(telemetry, Registry.load(spark, data_dir))) as encoded:
-        publish(encoded.dropna(subset="reason").drop("record_value"), workspace.rejects(job))
-        records = add_header(encoded.where(F.col("reason").isNull()).drop("reason"), "client", client)
-        placed = records.withColumn("target_partition", partition_by_key("record_key", partitions))
-        return publish(placed, workspace.output("telemetry_avro"), ["target_partition"]).drop("headers")
+    records, rejects = avro_records(telemetry, read_registry(spark, data_dir))
+    publish(rejects, workspace.rejects(job))
+    tagged = add_header(records, "client", client)
+    placed = tagged.withColumn("target_partition", partition_by_key("record_key", partitions))
+    return publish(placed, workspace.output("telemetry_avro"), ["target_partition"]).drop("headers")

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlog.avro.frames import decode_frames, quarantined
-from emberlog.avro.registry import Registry
 from emberlog.jobs.lines.ingest import parse_reading_lines
-from emberlog.jobs.telemetry import FIELD_COLUMNS
 from emberlog.operators.records import POSITION
 from emberlog.plans.lineage import cached
 from emberlog.sinks.folders import BatchFolder, no_rows, publish
-from emberlog.sources.tables import TELEMETRY_TOPIC, read_archive, read_table, stream_archive
+from emberlog.sources.logs import RENAMED_FIELDS, TELEMETRY_TOPIC, column_of
+from emberlog.sources.tables import read_archive, read_registry, read_table, stream_archive
 from emberlog.streaming.frames import consume_frames
 from emberlog.workspace import Workspace
 
@@ -30,10 +29,10 @@ def consume_avro(
     The consumer of each version keeps its own position and output.
     """
     workspace = workspace or Workspace.scratch(spark)
-    registry = Registry.load(spark, data_dir)
+    registry = read_registry(spark, data_dir)
     reader = registry.get(TELEMETRY_TOPIC, version)
     job = f"consume_avro_v{reader.version}"
-    fields = [f"`{FIELD_COLUMNS.get(f.name, f.name)}` {f.spark_type}" for f in reader.schema.fields]
+    fields = [f"`{column_of(f.name)}` {f.spark_type}" for f in reader.schema.fields]
     schema = ", ".join(["log_partition int, log_offset bigint, record_key string", *fields])
     output = BatchFolder(spark, workspace.output(job), schema)
 
@@ -84,10 +83,10 @@ def merge_producers(spark: SparkSession, data_dir: str, workspace: Workspace | N
 
 
 def _read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    registry = Registry.load(spark, data_dir)
+    registry = read_registry(spark, data_dir)
     frames = read_archive(spark, data_dir, TELEMETRY_TOPIC)
     return decode_frames(frames, registry, registry.get(TELEMETRY_TOPIC).schema)
 
 
 def _with_fields(decoded: DataFrame) -> DataFrame:
-    return decoded.select("*", "payload.*").drop("payload").withColumnsRenamed(FIELD_COLUMNS)
+    return decoded.select("*", "payload.*").drop("payload").withColumnsRenamed(RENAMED_FIELDS)

@@ -12,7 +12,8 @@ from emberlog.operators.records import POSITION
 from emberlog.operators.windows import aggregate_windows, at_least, is_late, with_stream_time
 from emberlog.sinks.folders import BatchFolder
 from emberlog.sinks.keyed_table import KeyedTable
-from emberlog.sources.tables import TELEMETRY_TOPIC, stream_table
+from emberlog.sources.logs import TELEMETRY_TOPIC
+from emberlog.sources.tables import stream_table
 from emberlog.streaming.counts import start_counted
 from emberlog.streaming.runner import finish
 from emberlog.streaming.state import after_carried, drop_carried, time_range

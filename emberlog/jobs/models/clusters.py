@@ -14,7 +14,8 @@ def device_clusters(
     counts = read_readings(spark, data_dir).groupBy("record_key", "temperature").count()
     # Exact sums give a device the very same point on every run.
     weight, temperature = F.col("count").cast("decimal(14)"), F.col("temperature")
-    size, total, squares = F.sum(weight), F.sum(weight * temperature), F.sum(weight * temperature * temperature)
+    size, total = F.sum(weight), F.sum(weight * temperature)
+    squares = F.sum(weight * temperature * temperature)
     points = (
         counts.groupBy("record_key")
         .agg(

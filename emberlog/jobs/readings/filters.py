@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberlog.jobs.telemetry import HIGH_TEMPERATURE, RECORD_COLUMNS, RECORD_SCHEMA, keyed
 from emberlog.sinks.folders import BatchFolder
-from emberlog.sources.tables import TELEMETRY_TOPIC, stream_table
+from emberlog.sources.logs import TELEMETRY_TOPIC
+from emberlog.sources.tables import stream_table
 from emberlog.streaming.counts import start_counted
 from emberlog.streaming.runner import finish
 from emberlog.workspace import Workspace

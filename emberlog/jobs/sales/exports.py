@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from emberlog.functions.money import total_revenue
 from emberlog.functions.time import utc_date
 from emberlog.operators.records import key_by_field
-from emberlog.relational import open_table
 from emberlog.sinks.folders import BatchFolder, publish
 from emberlog.sources.tables import read_table
 from emberlog.streaming.polling import TimestampPoller
@@ -18,13 +17,6 @@ EXPORT_SCHEMA = (
 )
 
 
-def read_sales(spark: SparkSession, source: str) -> DataFrame:
-    """The table `sales_transactions` of a data folder, or of a database given by its JDBC URL."""
-    if source.startswith("jdbc:"):
-        return open_table(spark, source, "sales_transactions").read()
-    return read_table(spark, source, "sales_transactions")
-
-
 def sales_incremental_export(
     spark: SparkSession,
     data_dir: str,
@@ -40,7 +32,7 @@ def sales_incremental_export(
     job, workspace = "sales_incremental_export", workspace or Workspace.scratch(spark)
     topic = BatchFolder(spark, workspace.output("sales_export"), EXPORT_SCHEMA)
     poller = TimestampPoller(topic, workspace.state(job, "marks"), "inserted_at")
-    sales = key_by_field(read_sales(spark, data_dir), "transaction_id")
+    sales = key_by_field(read_table(spark, data_dir, "sales_transactions"), "transaction_id")
     poller.catch_up(sales, polls, settle_seconds)
     return topic.read()
 
@@ -51,12 +43,12 @@ def sales_table_export(
     """Export the whole sales table to a folder per day, and take control totals from the files.
 
     The work is divided into `slices` of the primary key, ordered by time: they are of equal size
-    however busy a day was, and each writes to few folders.
+    however busy a day was, and each writes to few folders. By default Spark picks their number.
     """
     workspace = workspace or Workspace.scratch(spark)
-    sales = read_sales(spark, data_dir).withColumn("sale_date", utc_date("inserted_at"))
-    slices = slices or max(spark.sparkContext.defaultParallelism, len(sales.inputFiles()))
-    sliced = sales.repartitionByRange(slices, "inserted_at", "transaction_id")
+    sales = read_table(spark, data_dir, "sales_transactions").withColumn("sale_date", utc_date("inserted_at"))
+    key = ("inserted_at", "transaction_id")
+    sliced = sales.repartitionByRange(*key) if slices is None else sales.repartitionByRange(slices, *key)
     exported = publish(sliced, workspace.output("sales_by_day"), partition_by=["sale_date"])
     return exported.groupBy("sale_date").agg(
         F.count("*").alias("row_count"),

@@ -6,7 +6,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlog.avro.registry import Registry
 from emberlog.functions.time import HOUR
 from emberlog.jobs.sales.exports import EXPORT_SCHEMA
 from emberlog.jobs.sales.loading import REJECTED_SALE_SCHEMA, SALES_TABLE, insert_sales
@@ -15,10 +14,11 @@ from emberlog.operators.records import POSITION, key_by_field
 from emberlog.relational import open_table
 from emberlog.relational.definition import TableColumn
 from emberlog.sinks.folders import BatchFolder
-from emberlog.sources.tables import TRANSACTIONS_TOPIC, stream_archive
+from emberlog.sources.logs import TRANSACTIONS_TOPIC
+from emberlog.sources.tables import read_registry, stream_archive
 from emberlog.streaming.frames import consume_frames
 from emberlog.streaming.polling import TimestampPoller
-from emberlog.streaming.runner import run_to_table
+from emberlog.streaming.runner import run_to_table, stream_id
 from emberlog.workspace import Workspace
 
 _LOADED_AT = TableColumn("loaded_at", "timestamp", required=True)
@@ -32,7 +32,7 @@ def sales_end_to_end(spark: SparkSession, data_dir: str, workspace: Workspace |
     """
     job = "sales_end_to_end"
     workspace = replace(workspace or Workspace.scratch(spark), run_seconds=None)
-    registry = Registry.load(spark, data_dir)
+    registry = read_registry(spark, data_dir)
     table = open_table(spark, workspace.database, "decoded_sales")
     table.prepare(replace(SALES_TABLE, columns=(*SALES_TABLE.columns, _LOADED_AT)))
     rejects = BatchFolder(spark, workspace.rejects(f"{job}_sales"), REJECTED_SALE_SCHEMA)
@@ -40,13 +40,14 @@ def sales_end_to_end(spark: SparkSession, data_dir: str, workspace: Workspace |
         spark, workspace.output("decoded_sales_export"), f"{EXPORT_SCHEMA}, loaded_at timestamp"
     )
     poller = TimestampPoller(exported, workspace.state(job, "marks"), _LOADED_AT.name)
+    stream = stream_id(spark, workspace, job)
 
     def load(frames: DataFrame, batch_id: int) -> None:
         # Stay ahead of the mark even if this machine's clock is behind that of an earlier run.
         millis = max(time.time_ns() // 1_000_000, (poller.mark() or 0) // 1000 + 1)
         loaded_at = F.timestamp_millis(F.lit(millis)).alias(_LOADED_AT.name)
         records = frames.select(*POSITION, "record_time", "payload.*", loaded_at)
-        insert_sales(records, table, rejects, job, batch_id)
+        insert_sales(records, table, rejects, stream, batch_id)
 
     frames = stream_archive(spark, data_dir, TRANSACTIONS_TOPIC, workspace)
     consume_frames(frames, registry, registry.get(TRANSACTIONS_TOPIC).schema, workspace, job, load)

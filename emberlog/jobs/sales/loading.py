@@ -13,7 +13,7 @@ from emberlog.relational import Table, open_table
 from emberlog.relational.definition import TableColumn, TableDefinition
 from emberlog.sinks.folders import BatchFolder, publish
 from emberlog.sources.tables import read_table, stream_table
-from emberlog.streaming.runner import run_batches
+from emberlog.streaming.runner import run_batches, stream_id
 from emberlog.streaming.state import time_range
 from emberlog.workspace import Workspace
 
@@ -41,7 +41,7 @@ def with_insert_time(records: DataFrame) -> DataFrame:
     return records.withColumn("inserted_at", floor_time("record_time", SECOND))
 
 
-def insert_sales(records: DataFrame, table: Table, rejects: BatchFolder, job: str, batch_id: int) -> None:
+def insert_sales(records: DataFrame, table: Table, rejects: BatchFolder, stream: str, batch_id: int) -> None:
     """Insert a batch of transaction records, and set aside each that the table would refuse.
 
     Of several valid records with one primary key the first in the log wins, unless the table has
@@ -56,7 +56,7 @@ def insert_sales(records: DataFrame, table: Table, rejects: BatchFolder, job: st
         refused = checked.join(new.select(*POSITION), list(POSITION), "left_anti")
         # Rejects go first: once the batch is in the table, a replay would call all of it duplicates.
         rejects.append(refused.fillna({"reason": "duplicate_key"}), batch_id)
-        table.append(new, f"{job}-{batch_id}")
+        table.append(new, f"{stream}-{batch_id}")
 
 
 def sales_to_table(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -66,9 +66,10 @@ def sales_to_table(spark: SparkSession, data_dir: str, workspace: Workspace | No
     table.prepare(SALES_TABLE)
     table.append(read_table(spark, data_dir, "sales_transactions"), "initial")
     rejects = BatchFolder(spark, workspace.rejects(job), REJECTED_SALE_SCHEMA)
+    stream = stream_id(spark, workspace, job)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        insert_sales(batch.withColumn("log_partition", F.lit(0)), table, rejects, job, batch_id)
+        insert_sales(batch.withColumn("log_partition", F.lit(0)), table, rejects, stream, batch_id)
 
     records = stream_table(spark, data_dir, "transaction_log", workspace)
     run_batches(drop_tombstones(records, "transaction_id"), workspace, job, load)

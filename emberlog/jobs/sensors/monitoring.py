@@ -38,8 +38,8 @@ def broken_rules(readings: DataFrame, rules: Sequence[RangeRule]) -> DataFrame:
         )
         return F.when(is_finite(value) & ~value.between(low, high), alert)
 
-    breaches = F.array_compact(F.array(*[breach(*rule) for rule in rules]))
-    return readings.select("sensor_id", "read_time", F.inline(breaches))
+    breaches = F.array(*[breach(*rule) for rule in rules])
+    return readings.select("sensor_id", "read_time", F.inline(breaches)).dropna(subset="metric")
 
 
 def sensor_alerts(

@@ -15,13 +15,6 @@ HIGH_EXCESS = 5
 # Temperatures outside this range are sensor glitches, such as -127 and 255.
 PLAUSIBLE_TEMPERATURES = (-60, 80)
 
-# The fields of a reading's Avro schemas, and the column that holds each in the decoded log.
-FIELD_COLUMNS = {
-    "id": "device_id",
-    "temperature": "temperature",
-    "humidity": "humidity",
-    "read_at": "read_at",
-}
 RECORD_COLUMNS = ("log_partition", "log_offset", "record_key", "record_time", "device_id", "temperature")
 RECORD_SCHEMA = (
     "log_partition int, log_offset bigint, record_key string, record_time timestamp, "

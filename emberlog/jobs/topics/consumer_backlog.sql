@@ -3,7 +3,8 @@ WITH positions AS (
     SELECT * FROM consumer_commits
     QUALIFY row_number() OVER (PARTITION BY group_name, log_partition ORDER BY commit_no DESC) = 1
 ), offered AS (
-    SELECT *, unnest((SELECT list(DISTINCT group_name) FROM consumer_commits)) AS group_name FROM telemetry_log
+    SELECT *, unnest((SELECT list(DISTINCT group_name) FROM consumer_commits)) AS group_name
+    FROM telemetry_log
 ), judged AS (
     SELECT *, next_offset IS NULL OR log_offset >= next_offset AS unread
     FROM offered LEFT JOIN positions USING (group_name, log_partition)

@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlog.functions import or_zero
 from emberlog.functions.headers import header_count
 from emberlog.functions.time import utc_date
 from emberlog.jobs.telemetry import keyed
 from emberlog.operators.changelog import latest_by_key
-from emberlog.operators.joins import lookup_join
-from emberlog.operators.ordering import offset_order, sampled_order, with_row_number
-from emberlog.operators.records import POSITION, partition_by_key, tap
+from emberlog.operators.ordering import offset_order, sampled_order, total, with_row_number, with_running
+from emberlog.operators.records import ARCHIVE_POSITION, POSITION, partition_by_key, tap
 from emberlog.sinks.folders import BatchFolder, publish
-from emberlog.sources.tables import SCHEMAS, read_table, stream_table
+from emberlog.sources.schemas import SCHEMAS
+from emberlog.sources.tables import read_table, stream_table
 from emberlog.streaming.runner import run_batches, run_to_folder
+from emberlog.streaming.state import after_carried, drop_carried, first_arrivals
 from emberlog.workspace import Workspace
 
 _PARTITION = ["topic", "log_partition"]
 _CONTENT = ["record_key", "record_time", "record_value"]
-_PROGRESS_SCHEMA = "topic string, log_partition int, last_offset bigint, copied bigint"
+_PROGRESS_SCHEMA = "topic string, log_partition int, log_offset bigint, copied bigint"
 
 
 def compact(records: DataFrame) -> DataFrame:
@@ -58,16 +58,15 @@ def rekey_by_device(
     records = read_table(spark, data_dir, "telemetry_log")
     publish(records.where(new_key.isNull()), workspace.rejects(job))
 
-    rekeyed = records.withColumn("new_key", new_key).dropna(subset="new_key")
-    ordering = sampled_order(rekeyed, ["new_key"], ["record_time", *POSITION])
-    numbered = with_row_number(rekeyed, ordering, "key_seq").withColumns(
+    rekeyed = records.where(new_key.isNotNull()).withColumns(
         {
-            "key_changed": ~F.equal_null("record_key", "new_key"),
-            "target_partition": partition_by_key("new_key", partitions),
+            "new_key": new_key,
+            "key_changed": ~F.equal_null("record_key", new_key),
+            "target_partition": partition_by_key(new_key, partitions),
         }
     )
-    layout = ["target_partition", "new_key", "key_seq"]
-    in_order = numbered.repartitionByRange(*layout).sortWithinPartitions(*layout)
+    ordering = sampled_order(rekeyed, ["target_partition", "new_key"], ["record_time", *POSITION])
+    in_order = with_row_number(rekeyed, ordering, "key_seq", sort=True)
     stored = publish(in_order, workspace.output("telemetry_by_device"), ["target_partition"])
     return stored.select(*POSITION, "new_key", "key_changed", "key_seq", "target_partition")
 
@@ -85,8 +84,7 @@ def lake_sink(spark: SparkSession, data_dir: str, workspace: Workspace | None =
 def mirror_topics(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Copy all topics in order, and map each source offset to the copy's own, which has no gaps.
 
-    The state is, per partition, the last offset copied and the number of records copied. A record
-    at or below that offset is a double delivery.
+    The state is, per partition, the last offset copied and the number of records copied.
     """
     job, workspace = "mirror_topics", workspace or Workspace.scratch(spark)
     schema = f"{SCHEMAS['wire_records']}, target_offset bigint"
@@ -95,14 +93,14 @@ def mirror_topics(spark: SparkSession, data_dir: str, workspace: Workspace | Non
 
     def copy(batch: DataFrame, batch_id: int) -> None:
         before = progress.read_newest(before=batch_id)
-        is_new = F.col("last_offset").isNull() | (F.col("log_offset") > F.col("last_offset"))
-        records = lookup_join(batch, before, _PARTITION, "left").where(is_new).distinct()
-        numbered = with_row_number(records, offset_order(*_PARTITION), "number", start=0)
-        target_offset = or_zero("copied") + F.col("number")
-        mirror.append(numbered.withColumn("target_offset", target_offset), batch_id)
+        arrivals = first_arrivals(batch, mirror, batch_id, "record_time", ARCHIVE_POSITION)
+        records = after_carried(before, arrivals)
+        earlier = total(F.coalesce("copied", F.lit(1)))
+        numbered = with_running(records, offset_order(*_PARTITION), target_offset=earlier)
+        mirror.append(drop_carried(numbered, F.col("target_offset") > 0), batch_id)
 
         reached = mirror.read_batch(batch_id).select(*_PARTITION, "log_offset", F.col("target_offset") + 1)
-        after = before.union(reached).groupBy(*_PARTITION).max("last_offset", "copied")
+        after = before.union(reached).groupBy(*_PARTITION).max("log_offset", "copied")
         progress.append(after.toDF(*progress.columns), batch_id)
 
     run_batches(stream_table(spark, data_dir, "wire_records", workspace), workspace, job, copy)

@@ -7,7 +7,7 @@ from emberlog import storage
 from emberlog.functions.headers import header_count, header_text
 from emberlog.jobs.telemetry import keyed
 from emberlog.operators.ordering import highest, offset_order, with_running
-from emberlog.operators.records import ARCHIVE_POSITION, POSITION
+from emberlog.operators.records import ARCHIVE_POSITION, POSITION, drop_tombstones
 from emberlog.sinks.folders import next_version
 from emberlog.sources.tables import read_table
 from emberlog.workspace import Workspace
@@ -107,3 +107,38 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, min_percent: float = 1)
     return per_key.select("log_partition", "record_key", partition_records, "key_records").where(
         F.col("key_records") * 100 >= F.col("partition_records") * min_percent
     )
+
+
+def split_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the keys that lie in several partitions, and whose records thus have no single order.
+
+    That happens when producers disagree on the partitioner, or after partitions have been added.
+    """
+    records = keyed(read_table(spark, data_dir, "telemetry_log"))
+    return (
+        records.groupBy("record_key", "log_partition")
+        .count()
+        .groupBy("record_key")
+        .agg(
+            F.count("*").alias("partitions"),
+            F.sum("count").alias("records"),
+            F.max_by("log_partition", F.struct("count", "log_partition")).alias("main_partition"),
+            (F.sum("count") - F.max("count")).alias("stray_records"),
+        )
+        .where(F.col("partitions") > 1)
+    )
+
+
+def client_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which clients write which schema version, and when they last did, before one is retired."""
+    records = drop_tombstones(read_table(spark, data_dir, "telemetry_log"), "temperature")
+    return (
+        records.withColumn("client", header_text("client"))
+        .groupBy("client", "schema_version")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("record_key").alias("devices"),
+            F.min("record_time").alias("first_time"),
+            F.max("record_time").alias("last_time"),
+        )
+    )

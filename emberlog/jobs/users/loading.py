@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlog.avro.registry import Registry
 from emberlog.avro.schema import Field, RecordSchema
 from emberlog.functions.time import in_calendar
 from emberlog.operators.changelog import latest_across_partitions, latest_per_partition
@@ -13,9 +12,11 @@ from emberlog.relational import open_table
 from emberlog.relational.definition import TableDefinition
 from emberlog.sinks.folders import BatchFolder
 from emberlog.sinks.keyed_table import IS_DELETED, KeyedTable
-from emberlog.sources.tables import SCHEMAS, USERS_TOPIC, stream_archive, stream_table
+from emberlog.sources.logs import USERS_TOPIC
+from emberlog.sources.schemas import SCHEMAS
+from emberlog.sources.tables import read_registry, stream_archive, stream_table
 from emberlog.streaming.frames import consume_frames
-from emberlog.streaming.runner import run_batches
+from emberlog.streaming.runner import run_batches, stream_id
 from emberlog.workspace import Workspace
 
 USER_RECORD = RecordSchema(
@@ -40,11 +41,12 @@ def users_to_table(spark: SparkSession, data_dir: str, workspace: Workspace | No
     table = open_table(spark, workspace.database, USERS_TOPIC)
     definition = table.prepare(TableDefinition.for_records(USER_RECORD))
     rejects = BatchFolder(spark, workspace.rejects(job), _REJECT_SCHEMA)
+    stream = stream_id(spark, workspace, job)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         checked = definition.check(batch)
         rejects.append(checked.where(F.col("reason").isNotNull()), batch_id)
-        table.append(checked.where(F.col("reason").isNull()), f"{job}-{batch_id}")
+        table.append(checked.where(F.col("reason").isNull()), f"{stream}-{batch_id}")
 
     registrations = drop_tombstones(stream_table(spark, data_dir, "user_log", workspace), "userid")
     run_batches(registrations, workspace, job, load)
@@ -63,13 +65,14 @@ def users_to_table_v2(
     latest schema makes the plain numbers of older records timestamps too.
     """
     job, workspace = "users_to_table_v2", workspace or Workspace.scratch(spark)
-    registry = Registry.load(spark, data_dir)
+    registry = read_registry(spark, data_dir)
     reader = registry.common_reader(USERS_TOPIC)
     table = open_table(spark, workspace.database, name_pattern.format(topic=USERS_TOPIC))
     table.prepare(TableDefinition.for_records(reader))
+    stream = stream_id(spark, workspace, job)
 
     def load(frames: DataFrame, batch_id: int) -> None:
-        table.append(frames.select("payload.*"), f"{job}-{batch_id}")
+        table.append(frames.select("payload.*"), f"{stream}-{batch_id}")
 
     frames = stream_archive(spark, data_dir, USERS_TOPIC, workspace)
     fault = F.when(~in_calendar("payload.registertime"), "time_out_of_range")

@@ -77,4 +77,4 @@ def change_feed_to_changelog(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.when(removes, F.col("old_row").withField("is_deleted", F.lit(True))),
         F.when(stores, F.col("new_row").withField("is_deleted", F.lit(False))),
     )
-    return feed.select("log_position", F.inline(F.array_compact(effects)))
+    return feed.select("log_position", F.inline(effects)).dropna(subset="is_deleted")

@@ -64,15 +64,11 @@ def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return _join_on_equal_keys(rows, others, keys, "left_anti")
 
 
-def asof_join(
-    records: DataFrame, versions: DataFrame, name: str, upcoming: str | None = None
-) -> DataFrame:
+def asof_join(records: DataFrame, versions: DataFrame, name: str) -> DataFrame:
     """Give each record, as the struct `name`, the version of its key in force at its time.
 
     Both sides have a non-null `record_key`, `record_time` and `log_offset`. A version counts from
     its own time on, and the highest offset wins a tie; the struct is null before the first one.
-    If `upcoming` is given, a struct of that name holds the next version.
-
     The sides are sorted together and versions carried forward, so no pairs are formed.
     """
     values = [column for column in versions.columns if column not in ("record_key", "record_time")]
@@ -87,11 +83,8 @@ def asof_join(
         allowMissingColumns=True,
     )
     ordering = sampled_order(timeline, ["record_key"], ["record_time", "_side", "log_offset"])
-    measures = {name: nearest("_version")}
-    if upcoming is not None:
-        measures[upcoming] = nearest("_version", ahead=True)
-    joined = with_running(timeline, ordering, **measures)
-    return joined.where(F.col("_side") == 1).select(*records.columns, *measures)
+    joined = with_running(timeline, ordering, **{name: nearest("_version")})
+    return joined.where(F.col("_side") == 1).select(*records.columns, name)
 
 
 def count_following(anchors: DataFrame, events: DataFrame, level: str, span: timedelta) -> DataFrame:
@@ -118,17 +111,19 @@ def count_following(anchors: DataFrame, events: DataFrame, level: str, span: tim
         period_keys,
     )
     counts = materialize(nearby.groupBy(*nearby.columns).agg(F.count("*").alias("_count")))
-    probes = bounds.join(counts.select(*period_keys, level).distinct(), period_keys)
+    levels = counts.groupBy(*period_keys, level).agg(F.sum("_count").alias("_total"))
+    probes = materialize(bounds.join(levels, period_keys))
 
     # A probe sorts before the events of its own instant, which belong to the span that opens there.
     timeline = counts.withColumn("_tie", F.lit(2**31)).unionByName(
         probes.withColumn("_tie", F.hash("_anchor")), allowMissingColumns=True
     )
     ordering = sampled_order(timeline, [*period_keys, level], ["record_time", "_tie"])
+    head = F.col("_head")
     return (
-        with_running(timeline, ordering, _head=total("_count"), _tail=total("_count", ahead=True))
+        with_running(timeline, ordering, _head=total("_count"))
         .where(F.col("_anchor").isNotNull())
-        .withColumn("events", F.when(F.col("_opens"), F.col("_tail")).otherwise(F.col("_head")))
+        .withColumn("events", F.when(F.col("_opens"), F.col("_total") - head).otherwise(head))
         .where(F.col("events") > 0)
         .select("_anchor.*", level, "events")
     )

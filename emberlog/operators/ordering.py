@@ -16,49 +16,76 @@ from pyspark.sql import functions as F
 from emberlog.functions import ColumnOrName, as_column, or_zero
 from emberlog.plans.skew import group_hash, sample_hot_groups, sort_numbers
 
-_SLICE = "_slice_no"
+SLICE = "_slice_no"
 _OFFSET_SLICE_BITS = 15
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """Groups of rows, their order, and how they are cut into slices.
+    """Groups of rows and their order, with every group left whole. Subclasses cut them into slices.
 
     The `keys` and `order` columns hold no nulls; rows that tie on `order` may come in any order.
-    `slice_no` never falls along the order; it is null for a group that is left whole, and None if
-    all of them are.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_no: Column | None
+
+    def is_cut(self) -> Column:
+        """Whether a row's group has more than one slice."""
+        return F.lit(False)
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add the column `SLICE`, which never falls along the order of a group."""
+        return rows.withColumn(SLICE, F.lit(0))
+
+    def for_join(self, per_slice: DataFrame) -> DataFrame:
+        """Mark a table with a row per cut slice for broadcast, if their number has a fixed bound."""
+        return F.broadcast(per_slice)
+
+
+class _OffsetOrdering(Ordering):
+    def is_cut(self) -> Column:
+        return F.lit(True)
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SLICE, F.shiftright("log_offset", _OFFSET_SLICE_BITS))
+
+    def for_join(self, per_slice: DataFrame) -> DataFrame:
+        # These slices grow with the log. The join reuses the window's shuffle, so it adds none.
+        return per_slice
+
+
+@dataclass(frozen=True)
+class _SampledOrdering(Ordering):
+    """`cuts` are sorted rows of `group_hash` and `sort_numbers`, a fixed few per shuffle task."""
+
+    cuts: list[list[int]]
+
+    def is_cut(self) -> Column:
+        return group_hash(self.keys).isin({cut[0] for cut in self.cuts})
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        position = F.concat(F.array(group_hash(self.keys)), sort_numbers(rows, self.order))
+        rows = rows.withColumns({"_position": F.when(self.is_cut(), position), SLICE: F.lit(0)})
+        # A binary search for the number of cuts below a row: each step finds one more of its bits.
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = json.dumps(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            midpoint = F.get(F.from_json(F.lit(midpoints), "array<array<bigint>>"), SLICE)
+            is_above = F.when(midpoint < F.col("_position"), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + is_above)
+        return rows.drop("_position")
 
 
 def offset_order(*keys: str) -> Ordering:
     """The order of a log partition, in slices of 32,768 consecutive offsets."""
-    return Ordering(keys, ["log_offset"], F.shiftright("log_offset", _OFFSET_SLICE_BITS))
+    return _OffsetOrdering(keys, ["log_offset"])
 
 
 def sampled_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
     """Any order, with the large groups of `rows` cut at sampled rows into slices of similar size."""
     hot_groups = sample_hot_groups(rows, keys, order)
-    if not hot_groups:
-        return Ordering(keys, order, None)
     cuts = sorted([group, *position] for group, drawn in hot_groups.items() for position in drawn)
-    position = F.array_prepend(sort_numbers(rows, order), group_hash(keys))
-    slice_no = F.when(group_hash(keys).isin(*hot_groups), _rank_among(cuts, position))
-    return Ordering(keys, order, slice_no)
-
-
-def _rank_among(cuts: list[list[int]], position: Column) -> Column:
-    """Count the sorted `cuts` below `position` by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-
-    def advance(rank: Column, stride: Column) -> Column:
-        return F.when(F.get(table, rank + stride - 1) < position, rank + stride).otherwise(rank)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    return _SampledOrdering(keys, order, cuts) if cuts else Ordering(keys, order)
 
 
 @dataclass(frozen=True)
@@ -102,36 +129,40 @@ def nearest(value: ColumnOrName, *, ahead: bool = False) -> Measure:
     return Measure(as_column(value), last, outermost, F.coalesce, ahead)
 
 
-def with_running(rows: DataFrame, ordering: Ordering, **measures: Measure) -> DataFrame:
-    """Add one column per measure, computed over the other rows of the group and not the row itself."""
+def with_running(
+    rows: DataFrame, ordering: Ordering, *, sort: bool = False, **measures: Measure
+) -> DataFrame:
+    """Add one column per measure, computed over the other rows of the group and not the row itself.
+
+    With `sort`, which is for a `sampled_order`, the window's own shuffle also leaves the whole
+    result sorted by keys and order.
+    """
     keys, order = ordering.keys, ordering.order
-    if ordering.slice_no is None:
-        folded = {name: _fold(each, each.value, keys, order) for name, each in measures.items()}
-        return rows.withColumns(
-            {name: each.combine(folded[name], F.lit(None)) for name, each in measures.items()}
-        )
-
-    slice_keys = [*keys, _SLICE]
-    sliced = rows.withColumn(_SLICE, ordering.slice_no)
+    slice_keys = [*keys, SLICE]
     within, summaries, inherited, combined = {}, [], [], {}
     for name, each in measures.items():
         within[name] = _fold(each, each.value, slice_keys, order)
         summaries.append(each.summarise(each.value, F.struct(*order)).alias(name))
-        inherited.append(_fold(each, F.col(name), keys, [_SLICE]).alias(f"_inherited_{name}"))
+        inherited.append(_fold(each, F.col(name), keys, [SLICE]).alias(f"_inherited_{name}"))
         combined[name] = each.combine(F.col(name), F.col(f"_inherited_{name}"))
 
+    # Where no group is cut, the optimizer sees that this is empty and leaves a plain window.
     inheritance = (
-        sliced.where(F.col(_SLICE).isNotNull())
+        ordering.with_slice(rows.where(ordering.is_cut()))
         .groupBy(*slice_keys)
         .agg(*summaries)
         .select(*slice_keys, *inherited)
     )
-    return (
-        sliced.withColumns(within)
-        .join(inheritance, slice_keys, "left")
+    sliced = ordering.with_slice(rows)
+    result = (
+        (sliced.repartitionByRange(*slice_keys) if sort else sliced)
+        .withColumns(within)
+        .join(ordering.for_join(inheritance), slice_keys, "left")
         .withColumns(combined)
-        .select(*rows.columns, *measures)
     )
+    if sort:
+        result = result.sortWithinPartitions(*slice_keys, *order)
+    return result.select(*rows.columns, *measures)
 
 
 def _fold(measure: Measure, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -140,7 +171,9 @@ def _fold(measure: Measure, value: Column, keys: Sequence[str], order: Sequence[
     return measure.fold(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def with_row_number(rows: DataFrame, ordering: Ordering, name: str, start: int = 1) -> DataFrame:
-    """Number the rows of each group from `start`, as a 64-bit integer."""
-    counted = with_running(rows, ordering, **{name: total(F.lit(1))})
+def with_row_number(
+    rows: DataFrame, ordering: Ordering, name: str, *, start: int = 1, sort: bool = False
+) -> DataFrame:
+    """Number the rows of each group from `start`, as a 64-bit integer. See `with_running`."""
+    counted = with_running(rows, ordering, sort=sort, **{name: total(F.lit(1))})
     return counted.withColumn(name, F.col(name) + start)

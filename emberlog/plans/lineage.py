@@ -38,7 +38,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` while the block writes them to several places. Lost parts are recomputed."""
-    rows.persist()
+    # The cache is read only two or three times, which does not repay compressing it.
+    with session_defaults(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
     try:
         yield rows
     finally:

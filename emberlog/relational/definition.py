@@ -6,12 +6,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from emberlog.avro.schema import RecordSchema
 from emberlog.functions import is_finite
-from emberlog.functions.money import float_to_decimal
-from emberlog.functions.time import clock_micros, in_calendar, millis_to_timestamp
+from emberlog.functions.casts import convert
+from emberlog.functions.time import in_calendar
 
 _RANGE_CHECKS = {"float": is_finite, "double": is_finite, "timestamp": in_calendar}
 
@@ -36,18 +35,6 @@ class TableColumn:
     bounded: bool = False
     self_filling: bool = False
 
-    def convert(self, value: Column, source_type: str) -> Column:
-        """`value` in this column's type; null where it has no such form."""
-        if (source_type, self.dtype) == ("timestamp", "bigint"):
-            return F.unix_millis(value)
-        if (source_type, self.dtype) == ("bigint", "timestamp"):
-            return millis_to_timestamp(value)
-        if (source_type, self.dtype) == ("timestamp_ntz", "timestamp"):
-            return F.timestamp_micros(clock_micros(value))
-        if source_type == "float" and self.dtype.startswith("decimal"):
-            return float_to_decimal(value, DataType.fromDDL(self.dtype))
-        return value.try_cast(self.dtype)
-
     def fault(self, given: Column, converted: Column) -> Column:
         """Why the column refuses a value; null if it takes it."""
         fault = F.when(given.isNotNull() & converted.isNull(), f"type:{self.name}")
@@ -121,6 +108,6 @@ class TableDefinition:
                 continue
             else:
                 given, source_type = F.lit(column.default), column.dtype
-            converted[column.name] = column.convert(given, source_type)
+            converted[column.name] = convert(given, source_type, column.dtype)
             faults.append(column.fault(given, converted[column.name]))
         return converted, F.nullif(F.concat_ws(",", *faults), F.lit(""))

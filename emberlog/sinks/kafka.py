@@ -5,27 +5,28 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The optional columns of Spark's Kafka sink, under the library's names for them.
-_OPTIONAL_COLUMNS = {"record_key": "key", "headers": "headers", "target_partition": "partition"}
+from emberlog.sources import kafka
 
-
-def to_kafka_rows(records: DataFrame, topic: str | None = None) -> DataFrame:
-    """Shape records for Spark's Kafka sink; without `topic`, each goes to the topic it names."""
-    optional = [
-        F.col(ours).alias(theirs)
-        for ours, theirs in _OPTIONAL_COLUMNS.items()
-        if ours in records.columns
-    ]
-    target = F.col("topic") if topic is None else F.lit(topic)
-    return records.select(target.alias("topic"), F.col("record_value").alias("value"), *optional)
+# The columns of Spark's Kafka sink, under the library's names for them.
+_SINK_COLUMNS = {"topic": "topic", "record_key": "key", "record_value": "value", "headers": "headers"}
 
 
 def write_topic(
     records: DataFrame,
     servers: str,
     topic: str | None = None,
+    partition_column: str | None = None,
     options: Mapping[str, str] | None = None,
 ) -> None:
-    """Send a table or micro-batch and wait for all replicas. Delivery is at least once."""
+    """Send a table or micro-batch and wait for all replicas. Delivery is at least once.
+
+    Without `topic`, each record goes to the topic that it names. Unless a `partition_column` is
+    given, as for a mirror, Kafka places records by key in the same way as for any other producer.
+    """
+    if topic is not None:
+        records = records.withColumn("topic", F.lit(topic))
+    names = {ours: theirs for ours, theirs in _SINK_COLUMNS.items() if ours in records.columns}
+    if partition_column is not None:
+        names[partition_column] = "partition"
     settings = {"kafka.bootstrap.servers": servers, "kafka.acks": "all", **(options or {})}
-    to_kafka_rows(records, topic).write.format("kafka").options(**settings).save()
+    records.select(*names).toDF(*names.values()).write.save(format=kafka.FORMAT, mode="append", **settings)

@@ -1,42 +1,51 @@
-"""Reading topics from Kafka, in the shape of the table `wire_records`.
-
-This needs Spark's `spark-sql-kafka` package on the class path.
-"""
+"""Reading topics from Kafka. This needs Spark's `spark-sql-kafka` package on the class path."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+FORMAT = "kafka"
+SCHEME = "kafka://"
+
+
+@dataclass(frozen=True)
+class KafkaSource:
+    """Some brokers, the folder of the tables that are not topics, and options of Spark's source."""
+
+    servers: str
+    tables_dir: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def parse(cls, address: str) -> "KafkaSource | None":
+        """Read `kafka://SERVERS?tables=FOLDER&OPTION=VALUE`; None for an address of another kind."""
+        if not address.startswith(SCHEME):
+            return None
+        servers, _, query = address.removeprefix(SCHEME).partition("?")
+        options = dict(parse_qsl(query))
+        if "tables" not in options:
+            raise ValueError("a Kafka address needs ?tables=FOLDER, the folder of schema_versions")
+        return cls(servers, options.pop("tables"), options)
 
-def read_topics(
-    spark: SparkSession,
-    servers: str,
-    topics: Sequence[str],
-    *,
-    streaming: bool = True,
-    options: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Read topics from their earliest records; a restarted stream goes on from its checkpoint."""
-    reader = spark.readStream if streaming else spark.read
-    settings = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": ",".join(topics),
-        "startingOffsets": "earliest",
-        "includeHeaders": "true",
-        **(options or {}),
-    }
-    return from_kafka_rows(reader.format("kafka").options(**settings).load())
-
-
-def from_kafka_rows(rows: DataFrame) -> DataFrame:
-    """Rename the columns of Spark's Kafka source to the library's, with keys as text."""
-    return rows.select(
-        F.col("offset").alias("log_offset"),
-        F.col("partition").alias("log_partition"),
-        "topic",
-        F.col("key").cast("string").alias("record_key"),
-        F.col("timestamp").alias("record_time"),
-        "headers",
-        F.col("value").alias("record_value"),
-    )
+    def read(self, spark: SparkSession, topics: Sequence[str], streaming: bool) -> DataFrame:
+        """Topics in the shape of `wire_records`, from their earliest records or a stream's checkpoint."""
+        settings = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": ",".join(topics),
+            "startingOffsets": "earliest",
+            "includeHeaders": "true",
+            **self.options,
+        }
+        reader = spark.readStream if streaming else spark.read
+        return reader.load(format=FORMAT, **settings).select(
+            F.col("offset").alias("log_offset"),
+            F.col("partition").alias("log_partition"),
+            "topic",
+            F.col("key").cast("string").alias("record_key"),
+            F.col("timestamp").alias("record_time"),
+            "headers",
+            F.col("value").alias("record_value"),
+        )

@@ -1,76 +1,39 @@
-"""The input tables. Each is `<name>.parquet`, a file or a folder, inside a data folder."""
+"""Reading the input tables, whole or as streams.
+
+`data_dir` is usually a folder in which each table is `<name>.parquet`, a file or a folder. It can
+also be a Kafka address (see `KafkaSource.parse`), which makes the logs live topics, or for reading
+whole tables a JDBC URL.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from emberlog import storage
-from emberlog.functions.headers import HEADERS_TYPE
+from emberlog.avro.registry import Registry
+from emberlog.relational import JdbcTable
+from emberlog.sources.kafka import KafkaSource
+from emberlog.sources.logs import DECODED_LOGS
+from emberlog.sources.schemas import SCHEMAS
 from emberlog.workspace import Workspace
 
-TELEMETRY_TOPIC = "temperature-telemetry"
-DEVICES_TOPIC = "devices"
-USERS_TOPIC = "users"
-TRANSACTIONS_TOPIC = "_transactions"
-
-_SALE = (
-    "transaction_id string, product_id string, category string, quantity int, "
-    "price decimal(10,2), inserted_at timestamp"
-)
-SCHEMAS = {
-    "telemetry_log": (
-        "log_offset bigint, log_partition int, record_key string, record_time timestamp, "
-        f"headers {HEADERS_TYPE}, schema_version int, device_id bigint, temperature int, "
-        "humidity int, read_at timestamp_ntz"
-    ),
-    "device_log": (
-        "log_offset bigint, record_key string, record_time timestamp, device_id bigint, "
-        "serial string, firmware string, model string, temperature_threshold int, "
-        "latitude double, longitude double"
-    ),
-    "wire_records": (
-        "log_offset bigint, log_partition int, topic string, record_key string, "
-        f"record_time timestamp, headers {HEADERS_TYPE}, record_value binary"
-    ),
-    "console_lines": "line_no bigint, line_text string",
-    "user_log": (
-        "log_offset bigint, log_partition int, record_key string, record_time timestamp, "
-        "registertime bigint, userid string, regionid string, gender string"
-    ),
-    "sales_transactions": _SALE,
-    "transaction_log": (
-        "log_offset bigint, record_key string, record_time timestamp, transaction_id string, "
-        "product_id string, category string, quantity int, price float"
-    ),
-    "sales_changes": (
-        "log_position bigint, change_time timestamp, op string, "
-        f"old_row struct<{_SALE}>, new_row struct<{_SALE}>"
-    ),
-    "sensor_readings": "sensor_id string, read_time timestamp, temperature double, humidity double",
-    "consumer_commits": (
-        "commit_no bigint, group_name string, log_partition int, next_offset bigint, "
-        "commit_time timestamp"
-    ),
-    "schema_versions": "schema_id bigint, subject string, schema_version int, definition string",
-    "schema_drafts": "draft_name string, subject string, definition string",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema."""
+    if kafka := KafkaSource.parse(data_dir):
+        return _read_from_kafka(spark, kafka, name, streaming=False)
+    if data_dir.startswith("jdbc:"):
+        return JdbcTable(spark, data_dir, name).read().select(*StructType.fromDDL(SCHEMAS[name]).names)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_archive(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
-    """The undecoded records of one or all topics, without headers. Rows stored twice count once."""
-    records = read_table(spark, data_dir, "wire_records").drop("headers")
-    return (records if topic is None else records.where(F.col("topic") == topic)).distinct()
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Read a table's files as a stream, oldest first, at the pace that `workspace` sets."""
+    """Read a table as a stream. Files come oldest first, at the pace that `workspace` sets."""
+    if kafka := KafkaSource.parse(data_dir):
+        return _read_from_kafka(spark, kafka, name, streaming=True)
     path = f"{data_dir}/{name}.parquet"
     if storage.is_file(spark, path):
         # A stream reads a folder or a pattern, so a single file is named by a pattern.
@@ -78,8 +41,23 @@ def stream_table(
     return _paced_reader(spark, workspace).schema(SCHEMAS[name]).parquet(path)
 
 
+def read_registry(spark: SparkSession, data_dir: str) -> Registry:
+    """Read the registered schemas."""
+    return Registry.from_table(read_table(spark, data_dir, "schema_versions"))
+
+
+def read_archive(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+    """The undecoded records of one or all topics, without headers. Rows stored twice count once."""
+    if topic is not None and (kafka := KafkaSource.parse(data_dir)):
+        return kafka.read(spark, [topic], streaming=False).drop("headers")
+    records = read_table(spark, data_dir, "wire_records").drop("headers")
+    return (records if topic is None else records.where(F.col("topic") == topic)).distinct()
+
+
 def stream_archive(spark: SparkSession, data_dir: str, topic: str, workspace: Workspace) -> DataFrame:
     """The undecoded records of one topic as a stream, with any double deliveries still in it."""
+    if kafka := KafkaSource.parse(data_dir):
+        return kafka.read(spark, [topic], streaming=True)
     return stream_table(spark, data_dir, "wire_records", workspace).where(F.col("topic") == topic)
 
 
@@ -92,3 +70,11 @@ def _paced_reader(spark: SparkSession, workspace: Workspace | None) -> DataStrea
     if workspace is None or workspace.files_per_batch is None:
         return spark.readStream
     return spark.readStream.option("maxFilesPerTrigger", workspace.files_per_batch)
+
+
+def _read_from_kafka(spark: SparkSession, kafka: KafkaSource, name: str, streaming: bool) -> DataFrame:
+    if name == "wire_records":
+        return kafka.read(spark, read_registry(spark, kafka.tables_dir).topics(), streaming)
+    if log := DECODED_LOGS.get(name):
+        return log.decode(kafka.read(spark, [log.topic], streaming), read_registry(spark, kafka.tables_dir))
+    return (stream_table if streaming else read_table)(spark, kafka.tables_dir, name)

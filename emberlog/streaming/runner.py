@@ -1,11 +1,13 @@
 """Starting, pacing and stopping streams. Each job has its own checkpoint, and so its own position."""
 
 import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from emberlog import storage
 from emberlog.session import is_local, session_defaults
 from emberlog.sinks.folders import schema_of
 from emberlog.sinks.keyed_table import IS_DELETED, KeyedTable
@@ -26,6 +28,23 @@ _POLL_INTERVAL = "1 second"
 _WATCH_SECONDS = 0.05
 
 
+def stream_id(spark: SparkSession, workspace: Workspace, job: str) -> str:
+    """A name for a job's stream that lasts as long as its state, and that ties it to its output.
+
+    Batches are numbered from 0 in every new checkpoint. With output from another checkpoint, new
+    batches would pass for replays and be lost, so such a mix is refused.
+    """
+    state, output = workspace.state(job, "id"), workspace.output(f"_streams/{job}")
+    in_state, in_output = storage.list_names(spark, state), storage.list_names(spark, output)
+    if in_state != in_output and (in_output or storage.exists(spark, workspace.state(job, "checkpoint"))):
+        raise ValueError(f"the state and the output of {job} do not belong together")
+    name = in_state[0] if in_state else f"{job}-{uuid.uuid4().hex[:12]}"
+    if not in_output:
+        storage.make_folder(spark, f"{state}/{name}")
+        storage.make_folder(spark, f"{output}/{name}")
+    return name
+
+
 def start_batches(
     stream: DataFrame, workspace: Workspace, job: str, handle: BatchHandler
 ) -> StreamingQuery:
@@ -83,9 +102,7 @@ def stop_cleanly(query: StreamingQuery) -> None:
         return query.lastProgress and query.lastProgress["timestamp"]
 
     before = last_report()
-    while query.isActive and last_report() == before:
-        if before is not None and not query.status["isTriggerActive"]:
-            break
+    while query.isActive and last_report() == before and not query.status["message"].startswith("Waiting"):
         time.sleep(_WATCH_SECONDS)
     query.stop()
 
@@ -93,6 +110,7 @@ def stop_cleanly(query: StreamingQuery) -> None:
 def _start(
     spark: SparkSession, writer: DataStreamWriter, workspace: Workspace, job: str
 ) -> StreamingQuery:
+    stream_id(spark, workspace, job)
     defaults = {**WRITE_DEFAULTS, **_STATE_DEFAULTS}
     if is_local(spark):
         # State cannot be coalesced at run time, and 200 stores are too many for one machine.

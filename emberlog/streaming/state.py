@@ -5,6 +5,7 @@ records, or on their neighbours in time. Spark's operators for such state hand a
 task, whereas a micro-batch treated as a table can be split however its keys are skewed.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from emberlog.sinks.folders import BatchFolder
 from emberlog.sinks.keyed_table import KeyedTable
 
 IS_CARRIED = "is_carried"
+OUT_OF_ORDER = "input files must arrive in the offset order of each log partition"
 
 
 def time_range(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> tuple[Column, Column]:
@@ -32,17 +34,19 @@ def time_range(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) ->
     )
 
 
-def first_arrivals(batch: DataFrame, seen: BatchFolder, batch_id: int, time: str) -> DataFrame:
+def first_arrivals(
+    batch: DataFrame, seen: BatchFolder, batch_id: int, time: str, keys: Sequence[str] | None = None
+) -> DataFrame:
     """The distinct rows of a batch that earlier batches have not put into `seen`.
 
-    Rows are compared in the columns of `seen`, which include `time`. Copies collapse before the
-    shuffle, and are recognised however late they come, which a watermark would not allow.
+    Copies agree in `time` and are recognised by `keys`, by default all columns of `seen`. They
+    collapse before the shuffle, and may come however late, which a watermark would not allow.
     """
     distinct = batch.distinct()
     if not seen.batch_ids(before=batch_id):
         return distinct
     nearby = seen.read(before=batch_id).where(F.col(time).between(*time_range(batch, time)))
-    return without_keys_in(distinct, nearby, seen.columns)
+    return without_keys_in(distinct, nearby, keys or seen.columns)
 
 
 def after_carried(carried: DataFrame, batch: DataFrame) -> DataFrame:
@@ -57,8 +61,7 @@ def after_carried(carried: DataFrame, batch: DataFrame) -> DataFrame:
 
 def drop_carried(rows: DataFrame, has_predecessor: Column) -> DataFrame:
     """Undo `after_carried`. Fail, rather than give wrong results, if the log came out of order."""
-    out_of_order = F.raise_error("input files must arrive in the offset order of each log partition")
-    keep = F.when(~F.col(IS_CARRIED), True).when(has_predecessor, out_of_order)
+    keep = F.when(~F.col(IS_CARRIED), True).when(has_predecessor, F.raise_error(OUT_OF_ORDER))
     return rows.where(keep).drop(IS_CARRIED)
 
 

@@ -20,7 +20,9 @@ from emberlog.sources.tables import read_table
 from tests.support.expected import expected_rows, from_millis, good_frames
 from tests.support.tables import assert_same_rows, records_of, tuples_of
 
-EVENTS = TableDefinition((TableColumn("id", "bigint", required=True), TableColumn("Tag", "string", max_length=3)))
+EVENTS = TableDefinition(
+    (TableColumn("id", "bigint", required=True), TableColumn("Tag", "string", max_length=3))
+)
 
 
 @pytest.fixture
@@ -64,11 +66,13 @@ def test_new_columns_must_be_optional_or_have_a_default(spark, table):
         table.prepare(TableDefinition((TableColumn("note", "int"), TableColumn("owner", "string", True))))
     assert table.definition().names == EVENTS.names
 
-    wanted = TableDefinition((TableColumn("note", "int"), TableColumn("owner", "string", True, default="it's é")))
+    owner = TableColumn("owner", "string", required=True, default="it's é")
+    wanted = TableDefinition((TableColumn("note", "int"), owner))
     table.prepare(wanted)
     table.append(spark.range(1, 2).withColumns({"note": F.lit(5), "owner": F.lit("me")}), "after")
     table.append(spark.range(2, 3), "older writer")
-    assert tuples_of(table.read()) == [(0, None, None, "it's é"), (1, None, 5, "me"), (2, None, None, "it's é")]
+    stored = tuples_of(table.read(), "id", "note", "owner")
+    assert stored == [(0, None, owner.default), (1, 5, "me"), (2, None, owner.default)]
 
 
 def test_a_column_keeps_its_type_when_the_records_change_theirs(spark, table):
@@ -146,7 +150,9 @@ def test_jobs_export_from_a_database_as_they_do_from_files(spark, small_dir, jdb
 
 
 def test_mysql_statements():
-    users = TableDefinition((TableColumn("registertime", "timestamp", True), TableColumn("userid", "string", True)))
+    users = TableDefinition(
+        (TableColumn("registertime", "timestamp", True), TableColumn("userid", "string", True))
+    )
     assert DIALECTS["mysql"].create_table("users_v2", users) == (
         "CREATE TABLE `users_v2` (`registertime` DATETIME(3) NOT NULL, `userid` TEXT NOT NULL)"
     )

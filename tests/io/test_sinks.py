@@ -1,4 +1,4 @@
-"""Folders, keyed tables, scratch space and the shape of Kafka's rows."""
+"""Folders, keyed tables and scratch space."""
 
 import random
 from pathlib import Path
@@ -10,11 +10,8 @@ from emberlog import storage
 from emberlog.plans import lineage
 from emberlog.plans.sizing import collect_metadata
 from emberlog.sinks.folders import BatchFolder
-from emberlog.sinks.kafka import to_kafka_rows
 from emberlog.sinks.keyed_table import KeyedTable
-from emberlog.sources.kafka import from_kafka_rows
-from emberlog.sources.tables import read_table
-from tests.support.tables import records_of, tuples_of
+from tests.support.tables import tuples_of
 
 
 def test_a_failed_batch_is_invisible_and_a_replayed_one_is_stored_once(spark, tmp_path):
@@ -68,15 +65,3 @@ def test_metadata_that_is_too_large_fails_rather_than_being_cut(spark):
     assert len(collect_metadata(spark.range(3), "things", limit=3)) == 3
     with pytest.raises(ValueError, match="at most 3 things"):
         collect_metadata(spark.range(4), "things", limit=3)
-
-
-def test_records_keep_their_content_on_the_way_to_and_from_kafka_rows(spark, rough_dir):
-    records = read_table(spark, rough_dir, "wire_records")
-    sent = to_kafka_rows(records.withColumn("target_partition", F.col("log_partition")))
-    assert sorted(sent.columns) == ["headers", "key", "partition", "topic", "value"]
-
-    assigned = {"offset": F.lit(0).cast("bigint"), "timestamp": F.current_timestamp()}
-    received = from_kafka_rows(sent.withColumns({"key": F.col("key").cast("binary"), **assigned}))
-    assert received.dtypes == records.dtypes
-    own = ("log_offset", "record_time")
-    assert records_of(received.drop(*own)) == records_of(records.drop(*own))

@@ -9,14 +9,7 @@ import pytest
 
 from emberlog import jobs
 from tests.support.expected import query
-from tests.support.tables import (
-    device_changes,
-    read_rows,
-    records_of,
-    telemetry,
-    tuples_of,
-    write_tables,
-)
+from tests.support.tables import device_changes, read_rows, records_of, telemetry, tuples_of, write_tables
 
 READINGS = "(SELECT * FROM telemetry_log WHERE record_key IS NOT NULL AND temperature IS NOT NULL)"
 ESTIMATES = [
@@ -140,7 +133,8 @@ def test_risk_ranks_alerting_devices_first_without_seeing_the_test_day(spark, me
 
     log = with_newest_days_changed(read_rows(medium_dir, "telemetry_log"), "record_time", 1, temperature=99)
     changed = write_tables(tmp_path, telemetry_log=log, device_log=read_rows(medium_dir, "device_log"))
-    assert [risk for *_, risk in tuples_of(jobs.overheat_risk(spark, changed))] == pytest.approx(list(risks.risk))
+    blind = [risk for *_, risk in tuples_of(jobs.overheat_risk(spark, changed))]
+    assert blind == pytest.approx(list(risks.risk))
 
 
 def test_risk_falls_back_on_past_alert_days_when_history_is_short(spark, tmp_path):
@@ -184,8 +178,9 @@ def test_clusters_are_numbered_in_order_and_hold_their_nearest_points(spark, spl
     assert points == pytest.approx(exact.to_pandas().to_numpy())
 
     centres = sorted({row[4:] for row in rows})
-    assert sorted({row[3:] for row in rows}) == [(no, *centre) for no, centre in zip((1, 2, 3, 4), centres, strict=True)]
-    assert np.array([points[numbers == no].mean(axis=0) for no in (1, 2, 3, 4)]) == pytest.approx(np.array(centres))
+    assert sorted({row[3:] for row in rows}) == [(no, *centre) for no, centre in enumerate(centres, 1)]
+    means = np.array([points[numbers == no].mean(axis=0) for no in (1, 2, 3, 4)])
+    assert means == pytest.approx(np.array(centres))
     distances = np.linalg.norm(points[:, None] - np.array(centres), axis=2)
     assert (distances[np.arange(len(rows)), numbers - 1] <= distances.min(axis=1) + 0.05).all()
 

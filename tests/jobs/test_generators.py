@@ -44,7 +44,8 @@ def test_devices(spark, small_dir):
     assert (rows.record_key == rows.device_id.astype(str)).all()
     assert rows.serial.str.fullmatch("SN[A-Z0-9]{8}").all()
     for place in range(2, 9):
-        assert_uniform(map(tuple, rows.serial.str[place : place + 2]), product(ascii_uppercase + digits, repeat=2))
+        neighbours = map(tuple, rows.serial.str[place : place + 2])
+        assert_uniform(neighbours, product(ascii_uppercase + digits, repeat=2))
     assert_uniform(
         zip(rows.firmware, rows.model, rows.temperature_threshold, strict=True),
         product(FIRMWARES, MODELS, range(35, 40)),
@@ -93,7 +94,8 @@ def test_a_schema_carries_its_own_rules(spark, small_dir):
         field("tag", "string", regex="t-[x]{2}"),
         field("depth", "long", range={"min": 3, "max": 4}),
     ]
-    rows = jobs.generate_sensor_readings(spark, small_dir, rows=4, key_field="plot", schema={"fields": fields})
+    schema = {"type": "record", "name": "Plot", "fields": fields}
+    rows = jobs.generate_sensor_readings(spark, small_dir, rows=4, key_field="plot", schema=schema)
     assert tuples_of(rows) == [
         (row_no, str(plot), plot, "oats", "t-xx", 3) for row_no, plot in enumerate([10, 15, 20, 10])
     ]

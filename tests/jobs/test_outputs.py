@@ -2,6 +2,8 @@
 
 import json
 from collections import Counter, defaultdict
+from dataclasses import replace
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +16,7 @@ from emberlog.sinks.folders import current_version
 from tests.support import expected
 from tests.support.tables import (
     assert_same_rows,
+    at,
     read_rows,
     records_of,
     telemetry,
@@ -51,7 +54,8 @@ def test_keyed_lines_split_at_the_first_comma_and_resume(spark, tmp_path, worksp
 
 
 def test_json_records_spread_evenly_even_with_a_single_key(spark, tmp_path):
-    log = [row | {"device_id": 7, "log_offset": 3 * row["log_offset"]} for row in telemetry(*[("7", 0, 1)] * 999)]
+    (record,) = telemetry(("7", 0, 1))
+    log = [record | {"device_id": 7, "log_offset": 3 * number} for number in range(999)]
     records = jobs.publish_json(spark, write_tables(tmp_path, telemetry_log=log))
     assert Counter(tuples_of(records, "target_partition")) == {(0,): 333, (1,): 333, (2,): 333}
 
@@ -73,7 +77,8 @@ def test_rekeyed_records_lie_together_and_in_order(spark, medium_dir, workspace)
     assert sorted({tuple(used) for used in partitions.values()}) == [(number,) for number in range(6)]
     for folder in Path(current_version(spark, workspace.output("telemetry_by_device"))).glob("target_*"):
         files = sorted(folder.glob("part-*"))
-        order = [(row["new_key"], row["key_seq"]) for file in files for row in pq.read_table(file).to_pylist()]
+        rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+        order = [(row["new_key"], row["key_seq"]) for row in rows]
         assert order == sorted(order)
     rejects = published(spark, workspace.rejects("rekey_by_device"))
     assert set(tuples_of(rejects, "record_key", "device_id")) == {(None, None)}
@@ -134,7 +139,7 @@ def test_a_consumer_quarantines_bad_frames_with_their_bytes(spark, rough_dir, wo
 
 def test_every_transaction_is_inserted_or_rejected_with_a_reason(spark, rough_dir, workspace):
     stored = jobs.sales_to_table(spark, rough_dir, workspace).count()
-    reasons = [reason for (reason,) in tuples_of(spark.read.parquet(workspace.rejects("sales_to_table")), "reason")]
+    reasons = [row["reason"] for row in records_of(spark.read.parquet(workspace.rejects("sales_to_table")))]
     sent = [row for row in read_rows(rough_dir, "transaction_log") if row["transaction_id"] is not None]
     assert stored - len(read_rows(rough_dir, "sales_transactions")) + len(reasons) == len(sent)
     assert {"duplicate_key", "type:price", "missing:quantity", "too_long:product_id"} <= set(reasons)
@@ -162,7 +167,7 @@ def test_the_export_takes_three_polls_in_time_order(spark, rough_dir, tmp_path,
     assert jobs.sales_incremental_export(spark, data_dir, workspace).count() == len(exported)
 
 
-def test_an_export_that_stops_between_write_and_mark_repeats_nothing(spark, rough_dir, workspace, monkeypatch):
+def test_a_stop_between_export_and_mark_repeats_nothing(spark, rough_dir, workspace, monkeypatch):
     def fail(*_):
         raise OSError("made-up crash")
 
@@ -188,3 +193,22 @@ def test_a_backfill_replaces_the_one_before(spark, tmp_path, workspace):
     for record in telemetry(("1", 0, 20), ("1", 1, 25)):
         jobs.window_max_backfill(spark, write_tables(tmp_path, telemetry_log=[record]), workspace)
     assert tuples_of(published(spark, workspace.output("window_maxima")), "readings", "true_max") == [(2, 25)]
+
+
+def test_logs_come_back_from_encoding_and_decoding(spark, small_dir, tmp_path, workspace):
+    frames = records_of(jobs.encode_logs(spark, small_dir, workspace))
+    schemas = read_rows(small_dir, "schema_versions")
+    archive = write_tables(tmp_path, wire_records=frames, schema_versions=schemas)
+    jobs.decode_archive(spark, archive, workspace)
+    decoded = current_version(spark, workspace.output("decoded_archive"))
+    for table in ("device_log", "user_log", "transaction_log"):
+        rejects = records_of(published(spark, workspace.rejects(f"encode_logs-{table}")))
+        assert_same_rows(read_rows(decoded, table) + rejects, read_rows(small_dir, table))
+
+
+def test_a_grace_period_makes_the_sales_summary_ignore_closed_windows(spark, tmp_path, workspace):
+    sale = {"transaction_id": "t", "category": "seed", "quantity": 1, "price": Decimal(2)}
+    for seconds in (0, 3600, 3601, 1, 3540):
+        data_dir = write_tables(tmp_path, sales_transactions=[sale | {"inserted_at": at(seconds)}])
+    summary = jobs.sales_summary(spark, data_dir, replace(workspace, files_per_batch=1), grace_minutes=10)
+    assert tuples_of(summary, "window_start", "sale_count") == [(at(0), 1), (at(3540), 1), (at(3600), 2)]

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -110,9 +111,19 @@ def test_batches_and_crashes_do_not_change_the_result(request, results, rough_di
     assert_same_rows(results[request.node.name].result(), expected_rows(job, rough_dir))
 
 
-@pytest.mark.parametrize("job", [jobs.max_temperature, jobs.cool_table_changes, jobs.stream_alert_throttle])
+@pytest.mark.parametrize(
+    "job", [jobs.max_temperature, jobs.cool_table_changes, jobs.stream_alert_throttle, jobs.mirror_topics]
+)
 def test_a_job_that_needs_order_refuses_files_that_come_out_of_it(spark, tmp_path, workspace, job):
-    early, late = telemetry(("1", 0, 35), ("1", 900, 36))
-    job(spark, write_tables(tmp_path, telemetry_log=[late]), workspace)
+    early, late = ([row | {"topic": "t"}] for row in telemetry(("1", 0, 35), ("1", 900, 36)))
+    job(spark, write_tables(tmp_path, telemetry_log=late, wire_records=late), workspace)
     with pytest.raises(StreamingQueryException, match="offset order"):
-        job(spark, write_tables(tmp_path, telemetry_log=[early]), workspace)
+        job(spark, write_tables(tmp_path, telemetry_log=early, wire_records=early), workspace)
+
+
+@pytest.mark.parametrize("replaced", ["state_dir", "output_dir"])
+def test_state_and_output_of_different_runs_are_not_mixed(spark, tmp_path, workspace, replaced):
+    data_dir = write_tables(tmp_path, telemetry_log=telemetry(("1", 0, 35)))
+    jobs.high_temperature(spark, data_dir, workspace)
+    with pytest.raises(ValueError, match="do not belong together"):
+        jobs.high_temperature(spark, data_dir, replace(workspace, **{replaced: f"{tmp_path}/other"}))

@@ -32,6 +32,7 @@ def test_long_chains_hubs_and_loops_across_tasks(spark):
 
 
 def test_text_nodes_compare_by_their_bytes(spark):
-    edges = [("\U0001f321", "\N{FULLWIDTH DIGIT SEVEN}"), ("a", ""), ("a", "B"), ("nan", "None"), ("x\0a", "x\0b")]
+    wide = ("\N{THERMOMETER}", "\N{FULLWIDTH DIGIT SEVEN}")
+    edges = [wide, ("a", ""), ("a", "B"), ("nan", "None"), ("x\0a", "x\0b")]
     roots = connected_components(spark.createDataFrame(edges, "a string, b string"))
     assert tuples_of(roots) == roots_by_merging(edges)

@@ -12,19 +12,29 @@ from pyspark.sql import functions as F
 
 from emberlog.functions.json_text import integer_member, object_members
 from emberlog.functions.money import float_to_decimal
-from emberlog.functions.time import DAY, HOUR, clock_micros, floor_time, format_epoch, shift_time, utc_clock, utc_date
+from emberlog.functions.time import (
+    DAY,
+    HOUR,
+    clock_micros,
+    floor_time,
+    format_epoch,
+    shift_time,
+    utc_clock,
+    utc_date,
+)
 from emberlog.operators.records import split_keyed_lines, tap, transform_fields
 from tests.support.expected import fits_int, json_object
 from tests.support.tables import records_of, tuples_of
 
-JSON_PIECES = ["{", "}", "[", "]", ",", ":", " ", '"', "\\", '"id"', '"id":', '"a:"', "1", "-", ".5", "e2", "null"]
+JSON_PIECES = [*'{}[],: "\\1-', '"id"', '"id":', '"a:"', ".5", "e2", "null"]
 
 
 def test_time_arithmetic_ignores_the_session_zone(spark):
     just_before_1970, before_clocks_change = -1, 1_741_487_400_000_000
     times = spark.createDataFrame([(just_before_1970,), (before_clocks_change,)], "micros bigint")
     time = F.timestamp_micros("micros")
-    results = times.select(clock_micros(utc_clock(time)), utc_date(time), shift_time(floor_time(time, HOUR), DAY))
+    hour_next_day = shift_time(floor_time(time, HOUR), DAY)
+    results = times.select(clock_micros(utc_clock(time)), utc_date(time), hour_next_day)
     assert tuples_of(results) == [
         (just_before_1970, date(1969, 12, 31), datetime(1970, 1, 1, 23, tzinfo=UTC)),
         (before_clocks_change, date(2025, 3, 9), datetime(2025, 3, 10, 2, tzinfo=UTC)),
@@ -64,7 +74,7 @@ def test_json_is_read_as_strictly_as_by_a_standard_parser(spark, draw):
     texts = sorted({damaged_object() for _ in range(3000)})
     members = object_members(F.col("text"), ["id"])
     frame = spark.createDataFrame([(text,) for text in texts], "text string")
-    results = frame.select("text", members.isNotNull().alias("valid"), integer_member(members["id"]).alias("id"))
+    results = frame.withColumns({"valid": members.isNotNull(), "id": integer_member(members["id"])})
     for text, valid, number in tuples_of(results):
         parsed = json_object(text)
         member = (parsed or {}).get("id")
@@ -98,7 +108,8 @@ def test_configured_transforms_apply_in_order(spark):
 
 def test_lines_split_at_any_separator(spark):
     lines = spark.createDataFrame([("a|.b|.c",), ("a,b",)], "line_text string")
-    assert tuples_of(split_keyed_lines(lines, "|."), "record_key", "record_value") == [(None, None), ("a", "b|.c")]
+    split = split_keyed_lines(lines, "|.")
+    assert tuples_of(split, "record_key", "record_value") == [(None, None), ("a", "b|.c")]
 
 
 def test_a_tap_observes_without_changing(spark):

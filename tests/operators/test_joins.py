@@ -14,9 +14,9 @@ TIMED = "record_key string, record_time timestamp, log_offset bigint, value int"
 
 
 def timed_rows(seed, size):
-    draw = random.Random(seed)
+    draw, keys = random.Random(seed), ["hot", "hot", "", f"rare{seed}"]
     return [
-        (draw.choice(["hot", "hot", "", f"rare{seed}"]), at(draw.randrange(-20, 20)), offset, draw.randrange(3))
+        (draw.choice(keys), at(draw.randrange(-20, 20)), offset, draw.randrange(3))
         for offset in range(size)
     ]
 
@@ -46,19 +46,17 @@ def test_a_table_is_measured_uncompressed_before_it_is_broadcast(spark):
     assert not Lookup(session.range(1000).withColumn("text", F.lit("x" * 1000)), ["id"]).is_small
 
 
-def test_asof_join_finds_the_version_in_force_and_the_next(splitting):
+def test_asof_join_finds_the_version_in_force(splitting):
     records, versions = timed_rows(1, 200), timed_rows(2, 40)
     frames = [splitting.createDataFrame(rows, TIMED) for rows in (records, versions)]
-    joined = asof_join(*frames, "current", upcoming="next")
+    joined = asof_join(*frames, "current")
 
-    def neighbours(key, time):
-        own = sorted((since, offset) for other, since, offset, _ in versions if other == key)
-        current = [offset for since, offset in own if since <= time] or [None]
-        upcoming = [offset for since, offset in own if since > time] or [None]
-        return current[-1], upcoming[0]
+    def in_force(key, time):
+        begun = [(since, offset) for other, since, offset, _ in versions if other == key and since <= time]
+        return max(begun)[1] if begun else None
 
-    found = joined.select("log_offset", "current.log_offset", "next.log_offset").toDF("own", "current", "next")
-    assert tuples_of(found) == [(offset, *neighbours(key, time)) for key, time, offset, _ in records]
+    found = joined.select("log_offset", "current.log_offset").toDF("own", "current")
+    assert tuples_of(found) == [(offset, in_force(key, time)) for key, time, offset, _ in records]
 
 
 def test_count_following_equals_counting_all_pairs(splitting):

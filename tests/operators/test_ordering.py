@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberlog.operators.ordering import (
+    SLICE,
     Ordering,
     highest,
     nearest,
@@ -18,7 +19,7 @@ from emberlog.operators.ordering import (
 from tests.support.tables import tuples_of
 
 ORDERINGS = {
-    "whole groups": lambda rows: Ordering(["key"], ["log_offset"], None),
+    "whole groups": lambda rows: Ordering(["key"], ["log_offset"]),
     "offset slices": lambda rows: offset_order("key"),
     "sampled slices": lambda rows: sampled_order(rows, ["key"], ["log_offset"]),
 }
@@ -26,17 +27,17 @@ ORDERINGS = {
 
 @pytest.mark.parametrize("slicing", ORDERINGS)
 def test_running_values_match_a_plain_walk(splitting, slicing):
-    draw = random.Random(3)
+    draw, values = random.Random(3), [*range(-9, 10), *[None] * 38]
     rows = [
-        (draw.choice(["hot", "hot", "", f"rare{offset}"]), offset, draw.choice([None, None, draw.randint(-9, 9)]))
+        (draw.choice(["hot", "hot", "", f"rare{offset}"]), offset, draw.choice(values))
         for offset in sorted(draw.sample(range(-100_000, 2_000_000), 300))
     ]
     frame = splitting.createDataFrame(rows, "key string, log_offset bigint, value int")
     result = with_running(
         frame,
         ORDERINGS[slicing](frame),
-        **{measure.__name__: measure("value") for measure in (highest, total, nearest)},
-        **{f"{measure.__name__}_ahead": measure("value", ahead=True) for measure in (highest, total, nearest)},
+        **{each.__name__: each("value") for each in (highest, total, nearest)},
+        **{f"{each.__name__}_ahead": each("value", ahead=True) for each in (highest, total, nearest)},
     )
 
     def walk(key, others):
@@ -50,12 +51,13 @@ def test_running_values_match_a_plain_walk(splitting, slicing):
 def test_a_hot_group_is_split_even_if_all_of_its_rows_share_one_instant(spark):
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
     rows = spark.range(6_000_000).select(key.alias("key"), F.timestamp_seconds(F.lit(0)).alias("time"), "id")
-    slice_no = sampled_order(rows, ["key"], ["time", "id"]).slice_no
-    sizes = Counter(dict(rows.select(slice_no.alias("slice")).groupBy("slice").count().collect()))
-    assert sizes.pop(None) == 4_000_000
+    ordering = sampled_order(rows, ["key"], ["time", "id"])
+    slices = ordering.with_slice(rows.where(ordering.is_cut())).groupBy(SLICE).count()
+    sizes = Counter(dict(slices.collect()))
+    assert sizes.total() == 2_000_000
     assert max(sizes.values()) < 6_000_000 / 16
 
 
 def test_small_groups_are_left_whole(spark):
     rows = spark.range(500_000).withColumn("key", F.col("id") % 50_000)
-    assert sampled_order(rows, ["key"], ["id"]).slice_no is None
+    assert sampled_order(rows, ["key"], ["id"]) == Ordering(["key"], ["id"])

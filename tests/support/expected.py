@@ -14,13 +14,20 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from emberlog.jobs.catalog import sql_definitions
-from emberlog.sources.tables import SCHEMAS
+from emberlog.sources.schemas import SCHEMAS
 from tests.support.plain_avro import branches, frame, read_frame
 from tests.support.tables import read_rows
 
 TELEMETRY = "temperature-telemetry"
 POSITION = ("log_partition", "log_offset")
 EPOCH = datetime(1970, 1, 1)
+# Per decoded log: its topic, and the column that is null in a tombstone.
+LOGS = {
+    "telemetry_log": (TELEMETRY, "temperature"),
+    "device_log": ("devices", "temperature_threshold"),
+    "user_log": ("users", "userid"),
+    "transaction_log": ("_transactions", "transaction_id"),
+}
 BRUTE_FORCE = {}
 
 
@@ -363,3 +370,30 @@ def sensor_anomalies(data_dir):
             if abs(value - expected) > max(3 * rms, 1):
                 reading = {"sensor_id": sensor, "read_time": time, "temperature": value}
                 yield reading | {"expected": expected, "residual_rms": rms}
+
+
+@brute_force
+def encode_logs(data_dir):
+    for table, (topic, value_column) in list(LOGS.items())[1:]:
+        writer = latest_of(data_dir, topic)
+        for row in read_rows(data_dir, table):
+            record = {"topic": topic, "log_partition": row.get("log_partition", 0)}
+            record |= pick(row, "log_offset", "record_key", "record_time", "record_value")
+            values = [row.get(field["name"], row.get("device_id")) for field in fields_of(writer)]
+            in_range = fits_int(row.get("device_id", 0)) and from_millis(row.get("registertime", 0))
+            if row[value_column] is None:
+                yield record
+            elif None not in values and in_range:
+                yield record | {"record_value": frame(writer["schema_id"], fields_of(writer), values)}
+
+
+@brute_force
+def decode_archive(data_dir):
+    for table, (topic, _) in LOGS.items():
+        records = [row for row in archive(data_dir, topic) if "reason" not in row]
+        yield {
+            "table_name": table,
+            "records": len(records),
+            "tombstones": sum(row["record_value"] is None for row in records),
+            "last_time": max((row["record_time"] for row in records), default=None),
+        }

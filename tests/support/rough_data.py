@@ -15,7 +15,8 @@ from tests.support.plain_avro import frame, varint
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 START = datetime(2025, 3, 7, tzinfo=UTC)
-KEYS = ["7"] * 9 + ["1", "2", "3", "10", "11", "12", "07", " 7", "", "é", "\U0001f321", "\N{FULLWIDTH DIGIT SEVEN}", None]
+ODD_KEYS = ["07", " 7", "", "é", "\N{THERMOMETER}", "\N{FULLWIDTH DIGIT SEVEN}", None]
+KEYS = ["7"] * 9 + ["1", "2", "3", "10", "11", "12", *ODD_KEYS]
 NUMBERS = [math.nan, math.inf, -math.inf, None]
 
 
@@ -157,13 +158,14 @@ class _Maker(random.Random):
         return rows
 
     def device_log(self):
-        places = [(0.005, 0.005), (-0.005, 0.011), (0.012, 0.025), (0.045, 0.025), (0.0, 180.0), (0.01, -180.0)]
+        places = [(0.005, 0.005), (-0.005, 0.011), (0.012, 0.025), (0.045, 0.025), (0, 180), (0.01, -180)]
         odd_places = [(0.0, 0.0), (math.nan, 1.0), (None, 1.0), (90.5, 1.0), (-90.0, -0.5)]
         last = {}
         for record in self.log(900, partitions=1):
             if self.random() < 0.15 and record["record_key"] != "12":
                 latitude, longitude = self.rarely(self.choice(places), odd_places, 0.2)
                 values = {
+                    "device_id": record["log_offset"] * 2**12,
                     "serial": self.rarely(f"SN{self.randrange(900)}", ["", None], 0.2),
                     "firmware": self.choice(["v1", "v2", None]),
                     "model": self.choice(["probe", "Probe", None]),
@@ -228,11 +230,11 @@ class _Maker(random.Random):
 
     def line(self):
         numbers = ["7", "-0", "2147483647", "-2147483648", "21", "35"]
-        odd = ["2147483648", "21.0", "2e1", '"21"', '"\\u0032"', '""', "true", "null", "[1]", '{"id":1,"id":2}']
-        broken = ["021", "+1", "NaN", "1.", "'a'", '"a\tb"', '"\\x"', ""]
+        odd = r'2147483648 21.0 2e1 "21" "\u0032" "" true null [1] {"id":1,"id":2}'.split()
+        wrong = odd * 3 + ["021", "+1", "NaN", "1.", "'a'", '"a\tb"', '"\\x"', ""]
         names = ["id", "temperature", *self.sample(["humidity", "id", "ID", "\\u0069d", "note:"], 2)]
         members = [
-            f'"{name}"{self.choice([":", ": ", " :"])}{self.rarely(self.choice(numbers), odd * 3 + broken, 0.25)}'
+            f'"{name}"' + self.choice([":", ": ", " :"]) + self.rarely(self.choice(numbers), wrong, 0.25)
             for name in self.sample(names, self.choice([1, 3, 4, 4]))
         ]
         text = "{" + ", ".join(members) + "}"

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from emberlog.sources.tables import SCHEMAS
+from emberlog.sources.schemas import SCHEMAS
 
 MIDNIGHT = datetime(2025, 6, 2, tzinfo=UTC)
 

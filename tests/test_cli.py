@@ -22,7 +22,7 @@ def test_every_job_is_listed_and_described(capsys):
 
 
 def test_a_job_runs_with_its_settings_and_resumes(spark, tmp_path, caplog):
-    command = ["run", "high_temperature", "--input", str(tmp_path), "--output", f"{tmp_path}/out", "--set", "limit=20"]
+    command = f"run high_temperature --input {tmp_path} --output {tmp_path}/out --set limit=20".split()
     log = telemetry(("1", 0, 19), ("1", 1, 20), ("1", 2, 21))
     write_tables(tmp_path, telemetry_log=log[:2])
     cli.main(command)
@@ -34,7 +34,8 @@ def test_a_job_runs_with_its_settings_and_resumes(spark, tmp_path, caplog):
 
 
 @pytest.mark.parametrize(
-    ("arguments", "complaint"), [([], "needs --output"), (["--output", "x", "--set", "limt=1"], "has no setting")]
+    ("arguments", "complaint"),
+    [([], "needs --output"), (["--output", "x", "--set", "limt=1"], "has no setting")],
 )
 def test_mistakes_are_reported_before_anything_runs(capsys, arguments, complaint):
     with pytest.raises(SystemExit):
