@@ -1,13 +1,16 @@
 """Looking up registered schemas. Jobs only read the registry; they never register a schema."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from emberlog.avro.schema import RecordSchema
+from emberlog.avro.schema import RecordSchema, UnsupportedSchema
 from emberlog.plans.sizing import collect_metadata
 
+logger = logging.getLogger(__name__)
+
 SUBJECT_SUFFIX = "-value"
 
 
@@ -29,13 +32,18 @@ class Registry:
 
     @classmethod
     def from_table(cls, schema_versions: DataFrame) -> "Registry":
-        """Read a table of `schema_id`, `subject`, `schema_version` and `definition`."""
-        entries = [
-            Registration(
-                row.schema_id, row.subject, row.schema_version, RecordSchema.parse(row.definition)
-            )
-            for row in collect_metadata(schema_versions, "registered schemas")
-        ]
+        """Read a table of `schema_id`, `subject`, `schema_version` and `definition`.
+
+        A schema that is not a flat record counts as unknown, so that it holds up no other topic.
+        """
+        entries = []
+        for row in collect_metadata(schema_versions, "registered schemas"):
+            try:
+                schema = RecordSchema.parse(row.definition)
+            except UnsupportedSchema as error:
+                logger.warning("ignoring schema %d of %s: %s", row.schema_id, row.subject, error)
+            else:
+                entries.append(Registration(row.schema_id, row.subject, row.schema_version, schema))
         return cls(sorted(entries, key=lambda entry: (entry.subject, entry.version)))
 
     def topics(self) -> list[str]:

@@ -33,6 +33,10 @@ PROMOTIONS = {
 }
 
 
+class UnsupportedSchema(ValueError):
+    """A schema is not a flat record of primitives."""
+
+
 @dataclass(frozen=True)
 class Field:
     """A record field: one primitive, or a union of primitives."""
@@ -52,7 +56,7 @@ class Field:
         types = [member if isinstance(member, dict) else {"type": member} for member in members]
         branches = tuple(each["type"] for each in types)
         if not all(isinstance(branch, str) and branch in SPARK_TYPES for branch in branches):
-            raise ValueError(f"field {definition['name']!r} is not of a primitive type")
+            raise UnsupportedSchema(f"field {definition['name']!r} is not of a primitive type")
         logical_type = next((each["logicalType"] for each in types if "logicalType" in each), None)
         has_default, default = "default" in definition, definition.get("default")
         return cls(definition["name"], branches, is_union, logical_type, has_default, default)
@@ -67,7 +71,7 @@ class Field:
         """The type of the field's values. A column cannot hold a union of several."""
         primitives = [branch for branch in self.branches if branch != "null"] or ["null"]
         if len(primitives) > 1:
-            raise ValueError(f"field {self.name!r} mixes the types {primitives}")
+            raise UnsupportedSchema(f"field {self.name!r} mixes the types {primitives}")
         return primitives[0]
 
     @property
@@ -93,7 +97,10 @@ class RecordSchema:
     @classmethod
     def parse(cls, definition: str) -> "RecordSchema":
         """Read a schema from its JSON text."""
-        return cls(tuple(Field.parse(field) for field in json.loads(definition)["fields"]))
+        match json.loads(definition):
+            case {"fields": fields}:
+                return cls(tuple(Field.parse(field) for field in fields))
+        raise UnsupportedSchema("the schema is not a record")
 
     def field(self, name: str) -> Field | None:
         """The field of exactly that name, if any."""

@@ -42,6 +42,7 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--jdbc-url", help="keep relational tables in this database")
     run.add_argument("--files-per-batch", type=int, help="the most input files in one micro-batch")
     run.add_argument("--seconds", type=float, help="follow the input this long ('inf' for good)")
+    run.add_argument("--poll-seconds", type=float, default=1, help="the time between micro-batches")
     run.add_argument("--result", help="save the returned rows as Parquet in this new folder")
     run.add_argument(
         "--set", action="append", default=[], type=_setting, metavar="NAME=JSON", help="a job's own setting"
@@ -71,7 +72,7 @@ def _run(job: Callable, args: argparse.Namespace, parser: argparse.ArgumentParse
             parser.error(f"{args.job} writes, so it needs --output")
         state = args.state or f"{args.output}/_state"
         settings["workspace"] = Workspace(
-            args.output, state, args.files_per_batch, args.seconds, args.jdbc_url
+            args.output, state, args.files_per_batch, args.seconds, args.jdbc_url, args.poll_seconds
         )
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("emberlog").setLevel(logging.INFO)

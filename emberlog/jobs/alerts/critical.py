@@ -50,16 +50,15 @@ def start_critical_alerts(
 ) -> StreamingQuery:
     """Start judging a stream by the devices that are current now; a restart picks up later changes."""
     devices = Lookup(current_devices(device_log), ["record_key"])
+    topic = _topic(telemetry.sparkSession, workspace)
 
-    def alerts_in(batch: DataFrame) -> DataFrame:
+    def judge(batch: DataFrame, batch_id: int) -> DataFrame:
         readings = readings_of(batch)
         if not devices.is_small:
             readings = above_lowest_threshold(readings, devices.table)
-        return raise_alerts(devices.join(readings), clock)
+        return topic.append(raise_alerts(devices.join(readings), clock), batch_id)
 
-    topic = _topic(telemetry.sparkSession, workspace)
-    records = telemetry.select(*RECORD_COLUMNS)
-    return start_counted(records, workspace, "critical_alerts", alerts_in, topic.append)
+    return start_counted(telemetry.select(*RECORD_COLUMNS), workspace, "critical_alerts", judge)
 
 
 def critical_alerts(

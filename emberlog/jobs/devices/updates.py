@@ -64,11 +64,9 @@ def stream_readings_after_update(
     )
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        kept_readings.append(batch.where(F.col("device_offset").isNull()), batch_id)
-        kept_updates.append(batch.where(F.col("device_offset").isNotNull()), batch_id)
-        affected = kept_updates.read_batch(batch_id)
+        arrived = kept_readings.append(batch.where(F.col("device_offset").isNull()), batch_id)
+        affected = kept_updates.append(batch.where(F.col("device_offset").isNotNull()), batch_id)
         if not results.is_new(before=batch_id):
-            arrived = kept_readings.read_batch(batch_id)
             earlier = _near(kept_updates.read(before=batch_id), arrived, span)
             senders = arrived.select("record_key").distinct()
             affected = affected.unionByName(with_keys_in(earlier, senders, ["record_key"]))

@@ -57,7 +57,8 @@ def start_max_temperature(
     topic = _topic(spark, workspace)
     clocks = BatchFolder(spark, workspace.state(_JOB, "clocks"), _CLOCK_SCHEMA)
 
-    def publish_maxima(readings: DataFrame, batch_id: int) -> None:
+    def publish_maxima(batch: DataFrame, batch_id: int) -> DataFrame:
+        readings = readings_of(batch)
         rows = after_carried(clocks.read_newest(before=batch_id), readings)
         timed = drop_carried(with_stream_time(rows), F.col("stream_time").isNotNull())
         on_time = timed.where(~is_late(MINUTE, timedelta(minutes=grace_minutes)))
@@ -68,9 +69,10 @@ def start_max_temperature(
         topic.merge(maxima.withColumn("max_text", F.col("max_temperature").cast("string")), batch_id)
         moved = rows.groupBy("log_partition").agg(F.max("log_offset"), F.max("record_time"))
         clocks.append(moved.toDF(*clocks.columns), batch_id)
+        return readings
 
     records = telemetry.select(*POSITION, "record_key", "record_time", "temperature")
-    return start_counted(records, workspace, _JOB, readings_of, publish_maxima)
+    return start_counted(records, workspace, _JOB, publish_maxima)
 
 
 def max_temperature(

@@ -31,10 +31,11 @@ def start_high_temperature(
 ) -> StreamingQuery:
     """Start forwarding the `high_records` of a stream."""
     topic = _topic(telemetry.sparkSession, workspace, HIGH_TOPIC)
-    records = telemetry.select(*RECORD_COLUMNS)
-    return start_counted(
-        records, workspace, "high_temperature", lambda batch: high_records(batch, limit), topic.append
-    )
+
+    def forward(batch: DataFrame, batch_id: int) -> DataFrame:
+        return topic.append(high_records(batch, limit), batch_id)
+
+    return start_counted(telemetry.select(*RECORD_COLUMNS), workspace, "high_temperature", forward)
 
 
 def start_low_temperature(
@@ -42,10 +43,11 @@ def start_low_temperature(
 ) -> StreamingQuery:
     """Start forwarding the `low_updates` of a stream."""
     topic = _topic(telemetry.sparkSession, workspace, LOW_TOPIC)
-    records = telemetry.select(*RECORD_COLUMNS)
-    return start_counted(
-        records, workspace, "low_temperature", lambda batch: low_updates(batch, limit), topic.append
-    )
+
+    def forward(batch: DataFrame, batch_id: int) -> DataFrame:
+        return topic.append(low_updates(batch, limit), batch_id)
+
+    return start_counted(telemetry.select(*RECORD_COLUMNS), workspace, "low_temperature", forward)
 
 
 def high_temperature(

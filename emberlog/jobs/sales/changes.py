@@ -46,8 +46,7 @@ def stream_cdc_revenue(
         return _add_up(_entries(sales.read(before), sign=1))
 
     def update(changes: DataFrame, batch_id: int) -> None:
-        sales.merge(changes, batch_id)
-        changed = sales.changes.read_batch(batch_id)
+        changed = sales.merge(changes, batch_id)
         removed = _entries(sales.read(before=batch_id).join(changed, SALE_KEY, "left_semi"), sign=-1)
         added = _entries(changed.where(~F.col(IS_DELETED)), sign=1)
         summaries.append(_add_up(summary(before=batch_id).union(removed).union(added)), batch_id)

@@ -66,9 +66,8 @@ def sensor_alerts(
     digest = F.sha2(F.to_json(F.struct(*alerts.columns), _DOCUMENT_OPTIONS), 256)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        raised.append(first_arrivals(batch, raised, batch_id, "read_time"), batch_id)
-        identified = raised.read_batch(batch_id).withColumn("_id", F.concat_ws(":", "sensor_id", digest))
-        documents.append(identified, batch_id)
+        new = raised.append(first_arrivals(batch, raised, batch_id, "read_time"), batch_id)
+        documents.append(new.withColumn("_id", F.concat_ws(":", "sensor_id", digest)), batch_id)
 
     run_batches(alerts, workspace, job, store)
     return documents.read().select(*alerts.columns, F.col("_id").alias("document_id"))

@@ -28,10 +28,8 @@ class Reader:
 
     def take(self, records: DataFrame, batch_id: int) -> None:
         """Store records, and only then commit the positions that follow those stored."""
-        self.records.append(records, batch_id)
-        reached = self.records.read_batch(batch_id).select(
-            "log_partition", (F.col("log_offset") + 1).alias("next_offset")
-        )
+        stored = self.records.append(records, batch_id)
+        reached = stored.select("log_partition", (F.col("log_offset") + 1).alias("next_offset"))
         known = reached.unionByName(self.commits.read_newest(before=batch_id))
         positions = known.groupBy("log_partition").agg(F.max("next_offset").alias("next_offset"))
         self.commits.append(positions, batch_id)

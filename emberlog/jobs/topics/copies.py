@@ -97,9 +97,9 @@ def mirror_topics(spark: SparkSession, data_dir: str, workspace: Workspace | Non
         records = after_carried(before, arrivals)
         earlier = total(F.coalesce("copied", F.lit(1)))
         numbered = with_running(records, offset_order(*_PARTITION), target_offset=earlier)
-        mirror.append(drop_carried(numbered, F.col("target_offset") > 0), batch_id)
+        copied = mirror.append(drop_carried(numbered, F.col("target_offset") > 0), batch_id)
 
-        reached = mirror.read_batch(batch_id).select(*_PARTITION, "log_offset", F.col("target_offset") + 1)
+        reached = copied.select(*_PARTITION, "log_offset", F.col("target_offset") + 1)
         after = before.union(reached).groupBy(*_PARTITION).max("log_offset", "copied")
         progress.append(after.toDF(*progress.columns), batch_id)
 

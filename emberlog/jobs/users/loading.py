@@ -98,8 +98,8 @@ def users_upsert(spark: SparkSession, data_dir: str, workspace: Workspace | None
         rejects.append(keyless.withColumn("reason", F.lit("no_key")), batch_id)
         keys = batch.select("record_key").distinct()
         stored = with_keys_in(candidates.read(before=batch_id), keys, ["record_key"])
-        candidates.merge(latest_per_partition(batch.unionByName(stored)), batch_id)
-        winners = latest_across_partitions(candidates.changes.read_batch(batch_id))
+        touched = candidates.merge(latest_per_partition(batch.unionByName(stored)), batch_id)
+        winners = latest_across_partitions(touched)
         users.merge(winners.withColumn(IS_DELETED, F.col("userid").isNull()), batch_id)
 
     run_batches(stream_table(spark, data_dir, "user_log", workspace), workspace, job, merge)

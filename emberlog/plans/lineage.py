@@ -10,6 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from emberlog.session import is_local, session_defaults
 from emberlog.storage import WRITE_DEFAULTS
 
+# A cache that is read only a few times does not repay compression, and it should get as few
+# partitions as its size needs.
+_CACHE_DEFAULTS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path inside the shared folder named by `spark.checkpoint.dir`."""
@@ -38,8 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` while the block writes them to several places. Lost parts are recomputed."""
-    # The cache is read only two or three times, which does not repay compressing it.
-    with session_defaults(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    with session_defaults(rows.sparkSession, _CACHE_DEFAULTS):
         rows.persist()
     try:
         yield rows

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,7 +25,7 @@ class BatchFolder:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The names of the stored columns."""
         return StructType.fromDDL(self.schema).names
@@ -34,19 +35,20 @@ class BatchFolder:
         written = storage.list_numbers(self.spark, self.path, "batch")
         return [batch_id for batch_id in written if before is None or batch_id < before]
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the folder's columns of `rows` as a batch, unless that batch is there already."""
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the folder's columns of `rows` as a batch, unless it is there already, and read it back."""
         target = f"{self.path}/batch={batch_id}"
         if storage.exists(self.spark, target):
             discard(rows)
-            return
-        storage.write_rows(
-            rows.select(*self.columns),
-            target,
-            partition_by=self.partition_by,
-            file_format=self.file_format,
-            options=self.options,
-        )
+        else:
+            storage.write_rows(
+                rows.select(*self.columns),
+                target,
+                partition_by=self.partition_by,
+                file_format=self.file_format,
+                options=self.options,
+            )
+        return self.read_batch(batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those that the folder held when batch `before` began."""

@@ -36,13 +36,14 @@ class KeyedTable:
         """Whether nothing has been stored yet, or had been when batch `before` began."""
         return not self.snapshots.batch_ids(before) and not self.changes.batch_ids(before)
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Upsert `changes`, one per key; a row whose `is_deleted` is true deletes its key."""
+    def merge(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Upsert `changes`, one per key, and read them back. A true `is_deleted` deletes the key."""
         if IS_DELETED not in changes.columns:
             changes = changes.withColumn(IS_DELETED, F.lit(False))
-        self.changes.append(changes, batch_id)
+        stored = self.changes.append(changes, batch_id)
         if (batch_id + 1) % self.snapshot_every == 0:
             self.snapshots.append(self.read(before=batch_id + 1), batch_id)
+        return stored
 
     def swap(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Replace some of the stored rows, `old`, by `new` ones that need not have the same keys."""

@@ -17,8 +17,12 @@ from emberlog.session import session_defaults
 WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -45,7 +49,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    # One call into the JVM for all names, since a stream's folder gains an entry with every batch.
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    lines = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [posixpath.basename(line) for line in lines.splitlines()]
 
 
 def list_numbers(spark: SparkSession, folder: str, label: str) -> list[int]:

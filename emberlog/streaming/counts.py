@@ -9,20 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberlog.functions import or_zero
 from emberlog.sinks.folders import BatchFolder
-from emberlog.streaming.runner import BatchHandler, start_batches
+from emberlog.streaming.runner import start_batches
 from emberlog.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 
 def start_counted(
-    stream: DataFrame,
-    workspace: Workspace,
-    job: str,
-    match: Callable[[DataFrame], DataFrame],
-    handle: BatchHandler,
+    stream: DataFrame, workspace: Workspace, job: str, handle: Callable[[DataFrame, int], DataFrame]
 ) -> StreamingQuery:
-    """Start passing what `match` selects from each micro-batch to `handle`.
+    """Start passing each micro-batch to `handle`, which returns the records that it matched.
 
     Each batch's counts are stored in the output `counts/<job>`. Spark's progress reports would not
     do for that: they are lost on a restart, and count a batch again whenever it is scanned again.
@@ -30,14 +26,12 @@ def start_counted(
     counts = _counts(stream.sparkSession, workspace, job)
 
     def handle_and_count(batch: DataFrame, batch_id: int) -> None:
-        matched = match(batch)
-        handle(matched, batch_id)
+        matched = handle(batch, batch_id)
         flags = batch.select(F.lit(False).alias("matched")).union(matched.select(F.lit(True)))
         totals = flags.agg(F.count_if(~F.col("matched")), F.count_if("matched"))
-        counts.append(totals.toDF(*counts.columns), batch_id)
+        stored = counts.append(totals.toDF(*counts.columns), batch_id)
         if logger.isEnabledFor(logging.INFO):
-            read, passed = counts.read_batch(batch_id).first()
-            logger.info("%s, batch %d: %d records in, %d out", job, batch_id, read, passed)
+            logger.info("%s, batch %d: %d records in, %d out", job, batch_id, *stored.first())
 
     return start_batches(stream, workspace, job, handle_and_count)
 

@@ -14,7 +14,7 @@ from emberlog.sinks.keyed_table import IS_DELETED, KeyedTable
 from emberlog.storage import WRITE_DEFAULTS
 from emberlog.workspace import Workspace
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int], object]
 
 # Keep state on disk rather than on the heap, and checkpoint only what changed.
 _STATE_DEFAULTS = {
@@ -24,7 +24,6 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_POLL_INTERVAL = "1 second"
 _WATCH_SECONDS = 0.05
 
 
@@ -118,6 +117,6 @@ def _start(
     if workspace.run_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=_POLL_INTERVAL)
+        writer = writer.trigger(processingTime=f"{workspace.poll_seconds} seconds")
     with session_defaults(spark, defaults):
         return writer.start(checkpointLocation=workspace.state(job, "checkpoint"))

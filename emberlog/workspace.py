@@ -18,6 +18,7 @@ class Workspace:
         run_seconds: How long streams keep following their input (`math.inf` for a service).
             If unset they process what is there and stop.
         jdbc_url: The database for relational tables; if unset they are folders of the output.
+        poll_seconds: The time between micro-batches while a stream follows its input.
     """
 
     output_dir: str
@@ -25,6 +26,7 @@ class Workspace:
     files_per_batch: int | None = None
     run_seconds: float | None = None
     jdbc_url: str | None = field(default=None, repr=False)
+    poll_seconds: float = 1
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":

@@ -15,6 +15,7 @@ from pyspark.sql.datasource import (
 from emberlog import jobs
 from emberlog.sinks.folders import current_version
 from emberlog.sinks.kafka import write_topic
+from emberlog.sources import kafka
 from emberlog.sources.kafka import KafkaSource
 from tests.support.expected import archive, expected_rows
 from tests.support.tables import assert_same_rows, records_of
@@ -26,8 +27,8 @@ CONNECTOR_COLUMNS = (
 
 
 @pytest.fixture(autouse=True)
-def stub_format(monkeypatch):
-    monkeypatch.setattr("emberlog.sources.kafka.FORMAT", "kafka_stub")
+def stub_format(request, monkeypatch):
+    monkeypatch.setattr(kafka, "FORMAT", f"stub_for_{request.node.name}")
 
 
 def session_with_stub(spark, records=(), sent_file=None):
@@ -37,6 +38,7 @@ def session_with_stub(spark, records=(), sent_file=None):
         (None if row["record_key"] is None else row["record_key"].encode(), *[row[name] for name in columns])
         for row in records
     ]
+    stub_name = kafka.FORMAT
 
     def subscribed(options):
         assert options["kafka.bootstrap.servers"] == "one:9092,two:9092"
@@ -69,7 +71,7 @@ def session_with_stub(spark, records=(), sent_file=None):
     class Stub(DataSource):
         @classmethod
         def name(cls):
-            return "kafka_stub"
+            return stub_name
 
         def schema(self):
             return CONNECTOR_COLUMNS
