@@ -17,6 +17,7 @@ from emberlog.jobs.control import run_telemetry_jobs
 from emberlog.jobs.devices.fleet import device_identity_groups, silent_devices
 from emberlog.jobs.devices.tables import device_history, device_table
 from emberlog.jobs.devices.updates import stream_readings_after_update
+from emberlog.jobs.forwarding import forward_to_kafka
 from emberlog.jobs.frames.checks import contract_impact, frame_dead_letters
 from emberlog.jobs.frames.conversion import decode_archive, encode_logs
 from emberlog.jobs.frames.publishing import publish_avro
@@ -96,6 +97,7 @@ __all__ = [
     "device_table",
     "encode_logs",
     "enforce_contract",
+    "forward_to_kafka",
     "frame_dead_letters",
     "generate_devices",
     "generate_sensor_readings",

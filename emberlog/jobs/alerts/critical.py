@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberlog.functions.time import utc_clock
 from emberlog.jobs.telemetry import RECORD_COLUMNS, alert_level, current_devices, excess, keyed, readings_of
-from emberlog.operators.joins import Lookup, asof_join
+from emberlog.operators.joins import Lookup, asof_join, lookup_join
+from emberlog.plans.lineage import materialize
 from emberlog.sinks.folders import BatchFolder, schema_of
 from emberlog.sources.logs import TELEMETRY_TOPIC
 from emberlog.sources.tables import read_table, stream_table
@@ -40,23 +41,15 @@ def raise_alerts(judged: DataFrame, clock: Column | None = None) -> DataFrame:
     )
 
 
-def above_lowest_threshold(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    """Drop the readings that no device would alert on, which is most, before they are joined."""
-    return readings.where(F.col("temperature") > devices.agg(F.min("temperature_threshold")).scalar())
-
-
 def start_critical_alerts(
     telemetry: DataFrame, device_log: DataFrame, workspace: Workspace, clock: Column | None = None
 ) -> StreamingQuery:
     """Start judging a stream by the devices that are current now; a restart picks up later changes."""
     devices = Lookup(current_devices(device_log), ["record_key"])
-    topic = _topic(telemetry.sparkSession, workspace)
+    topic = alert_topic(telemetry.sparkSession, workspace)
 
     def judge(batch: DataFrame, batch_id: int) -> DataFrame:
-        readings = readings_of(batch)
-        if not devices.is_small:
-            readings = above_lowest_threshold(readings, devices.table)
-        return topic.append(raise_alerts(devices.join(readings), clock), batch_id)
+        return topic.append(raise_alerts(devices.join(readings_of(batch)), clock), batch_id)
 
     return start_counted(telemetry.select(*RECORD_COLUMNS), workspace, "critical_alerts", judge)
 
@@ -69,7 +62,7 @@ def critical_alerts(
     telemetry = stream_table(spark, data_dir, "telemetry_log", workspace)
     device_log = read_table(spark, data_dir, "device_log")
     finish([start_critical_alerts(telemetry, device_log, workspace, clock)], workspace)
-    return _topic(spark, workspace).read()
+    return alert_topic(spark, workspace).read()
 
 
 def critical_alerts_asof(
@@ -91,7 +84,7 @@ def critical_alerts_asof(
     def judge(batch: DataFrame, batch_id: int) -> None:
         history.append(batch.where(F.col("temperature").isNull()), batch_id)
         versions = history.read()
-        suspects = above_lowest_threshold(batch.select(*RECORD_COLUMNS), versions)
+        suspects = _above_any_threshold(batch.select(*RECORD_COLUMNS), versions)
         judged = asof_join(suspects, versions, "device").select(
             "*", "device.temperature_threshold", F.col("device.log_offset").alias("device_offset")
         )
@@ -102,5 +95,13 @@ def critical_alerts_asof(
     return alerts.read()
 
 
-def _topic(spark: SparkSession, workspace: Workspace) -> BatchFolder:
+def alert_topic(spark: SparkSession, workspace: Workspace) -> BatchFolder:
+    """The folder of `CRITICAL_TOPIC`."""
     return BatchFolder(spark, workspace.output(CRITICAL_TOPIC), _ALERT_SCHEMA)
+
+
+def _above_any_threshold(readings: DataFrame, versions: DataFrame) -> DataFrame:
+    """The few readings that some version of their device would alert on; only they need sorting."""
+    lowest = versions.groupBy("record_key").agg(F.min("temperature_threshold").alias("lowest"))
+    compared = lookup_join(readings, lowest, ["record_key"])
+    return materialize(compared.where(F.col("temperature") > F.col("lowest")).drop("lowest"))

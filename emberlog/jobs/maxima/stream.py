@@ -54,7 +54,7 @@ def start_max_temperature(
     The state is one clock per log partition, and the published maxima themselves.
     """
     spark = telemetry.sparkSession
-    topic = _topic(spark, workspace)
+    topic = maxima_topic(spark, workspace)
     clocks = BatchFolder(spark, workspace.state(_JOB, "clocks"), _CLOCK_SCHEMA)
 
     def publish_maxima(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -86,7 +86,7 @@ def max_temperature(
     workspace = workspace or Workspace.scratch(spark)
     telemetry = stream_table(spark, data_dir, "telemetry_log", workspace)
     finish([start_max_temperature(telemetry, workspace, grace_minutes, floor)], workspace)
-    return _topic(spark, workspace).read()
+    return maxima_topic(spark, workspace).read()
 
 
 def _risen(maxima: DataFrame, published: DataFrame) -> DataFrame:
@@ -95,6 +95,7 @@ def _risen(maxima: DataFrame, published: DataFrame) -> DataFrame:
     return compared.where(before.isNull() | (F.col("max_temperature") > before))
 
 
-def _topic(spark: SparkSession, workspace: Workspace) -> KeyedTable:
+def maxima_topic(spark: SparkSession, workspace: Workspace) -> KeyedTable:
+    """The published maxima: a table whose changes are the records of `MAX_TOPIC`."""
     schema = "record_key string, window_start timestamp, max_text string"
     return KeyedTable(spark, workspace.output(MAX_TOPIC), schema, _WINDOW_KEYS)

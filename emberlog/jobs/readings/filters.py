@@ -30,7 +30,7 @@ def start_high_temperature(
     telemetry: DataFrame, workspace: Workspace, limit: int = HIGH_TEMPERATURE
 ) -> StreamingQuery:
     """Start forwarding the `high_records` of a stream."""
-    topic = _topic(telemetry.sparkSession, workspace, HIGH_TOPIC)
+    topic = filtered_topic(telemetry.sparkSession, workspace, HIGH_TOPIC)
 
     def forward(batch: DataFrame, batch_id: int) -> DataFrame:
         return topic.append(high_records(batch, limit), batch_id)
@@ -42,7 +42,7 @@ def start_low_temperature(
     telemetry: DataFrame, workspace: Workspace, limit: int = HIGH_TEMPERATURE
 ) -> StreamingQuery:
     """Start forwarding the `low_updates` of a stream."""
-    topic = _topic(telemetry.sparkSession, workspace, LOW_TOPIC)
+    topic = filtered_topic(telemetry.sparkSession, workspace, LOW_TOPIC)
 
     def forward(batch: DataFrame, batch_id: int) -> DataFrame:
         return topic.append(low_updates(batch, limit), batch_id)
@@ -57,7 +57,7 @@ def high_temperature(
     workspace = workspace or Workspace.scratch(spark)
     telemetry = stream_table(spark, data_dir, "telemetry_log", workspace)
     finish([start_high_temperature(telemetry, workspace, limit)], workspace)
-    return _topic(spark, workspace, HIGH_TOPIC).read()
+    return filtered_topic(spark, workspace, HIGH_TOPIC).read()
 
 
 def low_temperature(
@@ -67,8 +67,9 @@ def low_temperature(
     workspace = workspace or Workspace.scratch(spark)
     telemetry = stream_table(spark, data_dir, "telemetry_log", workspace)
     finish([start_low_temperature(telemetry, workspace, limit)], workspace)
-    return _topic(spark, workspace, LOW_TOPIC).read()
+    return filtered_topic(spark, workspace, LOW_TOPIC).read()
 
 
-def _topic(spark: SparkSession, workspace: Workspace, name: str) -> BatchFolder:
+def filtered_topic(spark: SparkSession, workspace: Workspace, name: str) -> BatchFolder:
+    """The folder of `HIGH_TOPIC` or `LOW_TOPIC`."""
     return BatchFolder(spark, workspace.output(name), RECORD_SCHEMA)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from emberlog.functions import is_finite
 from emberlog.functions.time import SECOND, shift_time, whole_units_between
 from emberlog.operators.sessions import Sessions
+from emberlog.sinks.documents import upsert_documents
 from emberlog.sinks.folders import BatchFolder, schema_of
 from emberlog.sinks.keyed_table import KeyedTable
 from emberlog.sources.tables import stream_table
@@ -47,11 +48,12 @@ def sensor_alerts(
     data_dir: str,
     workspace: Workspace | None = None,
     rules: Sequence[RangeRule] = DEFAULT_RULES,
+    mongodb_uri: str | None = None,
 ) -> DataFrame:
     """Check sensor readings against range rules, and store a JSON document per broken rule.
 
-    A document's `_id` is its sensor and a digest of its content, so a document store that imports
-    the files can upsert by it. Repeated readings add no documents.
+    A document's `_id` is its sensor and a digest of its content, so repeated readings add none. The
+    documents go to files, and with `mongodb_uri` also to that database's collection `sensor_alerts`.
     """
     job, workspace = "sensor_alerts", workspace or Workspace.scratch(spark)
     alerts = broken_rules(stream_table(spark, data_dir, "sensor_readings", workspace), rules)
@@ -67,7 +69,10 @@ def sensor_alerts(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         new = raised.append(first_arrivals(batch, raised, batch_id, "read_time"), batch_id)
-        documents.append(new.withColumn("_id", F.concat_ws(":", "sensor_id", digest)), batch_id)
+        identified = new.withColumn("_id", F.concat_ws(":", "sensor_id", digest))
+        documents.append(identified, batch_id)
+        if mongodb_uri is not None:
+            upsert_documents(identified, mongodb_uri, job)
 
     run_batches(alerts, workspace, job, store)
     return documents.read().select(*alerts.columns, F.col("_id").alias("document_id"))

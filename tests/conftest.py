@@ -23,6 +23,10 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.ui.showConsoleProgress": "false",
+            # The tests write thousands of tiny files; checksum files would double their number.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # Half an hour off and with daylight saving time, to show up any reliance on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

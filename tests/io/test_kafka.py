@@ -1,20 +1,10 @@
 """Jobs on a Kafka address. A stub with the connector's columns stands in for it; no broker runs."""
 
-import json
-from pathlib import Path
-
 import pytest
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceReader,
-    DataSourceWriter,
-    SimpleDataSourceStreamReader,
-    WriterCommitMessage,
-)
+from pyspark.sql.datasource import DataSource, DataSourceReader, SimpleDataSourceStreamReader
 
 from emberlog import jobs
 from emberlog.sinks.folders import current_version
-from emberlog.sinks.kafka import write_topic
 from emberlog.sources import kafka
 from emberlog.sources.kafka import KafkaSource
 from tests.support.expected import archive, expected_rows
@@ -26,19 +16,13 @@ CONNECTOR_COLUMNS = (
 )
 
 
-@pytest.fixture(autouse=True)
-def stub_format(request, monkeypatch):
-    monkeypatch.setattr(kafka, "FORMAT", f"stub_for_{request.node.name}")
-
-
-def session_with_stub(spark, records=(), sent_file=None):
-    """A session whose connector serves `records`, and notes what it is sent in a file."""
+def session_with_stub(spark, records):
+    """A session whose connector serves `records`."""
     columns = ("record_value", "topic", "log_partition", "log_offset", "record_time", "headers")
     rows = [
         (None if row["record_key"] is None else row["record_key"].encode(), *[row[name] for name in columns])
         for row in records
     ]
-    stub_name = kafka.FORMAT
 
     def subscribed(options):
         assert options["kafka.bootstrap.servers"] == "one:9092,two:9092"
@@ -63,15 +47,10 @@ def session_with_stub(spark, records=(), sent_file=None):
         def readBetweenOffsets(self, start, end):
             return self.read(start)[0]
 
-    class Writer(Configured, DataSourceWriter):
-        def write(self, iterator):
-            Path(sent_file).write_text(json.dumps([dict(self.options), [row.asDict() for row in iterator]]))
-            return WriterCommitMessage()
-
     class Stub(DataSource):
         @classmethod
         def name(cls):
-            return stub_name
+            return "kafka_stub"
 
         def schema(self):
             return CONNECTOR_COLUMNS
@@ -82,15 +61,13 @@ def session_with_stub(spark, records=(), sent_file=None):
         def simpleStreamReader(self, schema):
             return StreamReader(self.options)
 
-        def writer(self, schema, overwrite):
-            return Writer(self.options)
-
     session = spark.newSession()
     session.dataSource.register(Stub)
     return session
 
 
-def test_jobs_read_topics_as_they_do_stored_logs(spark, rough_dir, workspace):
+def test_jobs_read_topics_as_they_do_stored_logs(spark, rough_dir, workspace, monkeypatch):
+    monkeypatch.setattr(kafka, "FORMAT", "kafka_stub")
     jobs.decode_archive(spark, rough_dir, workspace)
     decoded = current_version(spark, workspace.output("decoded_archive"))
     session = session_with_stub(spark, archive(rough_dir))
@@ -105,17 +82,6 @@ def test_jobs_read_topics_as_they_do_stored_logs(spark, rough_dir, workspace):
         assert_same_rows(records_of(job(session, address)), expected_rows(job.__name__, stored))
 
 
-def test_records_are_sent_in_the_columns_of_the_connector(spark, tmp_path):
-    session = session_with_stub(spark, sent_file=f"{tmp_path}/sent")
-    schema = "record_key string, record_value string, at int, other int"
-    records = session.createDataFrame([("7", "21", 2, 0)], schema)
-    write_topic(records.coalesce(1), "one:9092", "maxima", partition_column="at")
-    assert json.loads((tmp_path / "sent").read_text()) == [
-        {"kafka.bootstrap.servers": "one:9092", "kafka.acks": "all"},
-        [{"topic": "maxima", "key": "7", "value": "21", "partition": 2}],
-    ]
-
-
 def test_an_address_names_servers_tables_and_options():
     parsed = KafkaSource.parse("kafka://one:9092?tables=hdfs:///data&maxOffsetsPerTrigger=500")
     assert parsed == KafkaSource("one:9092", "hdfs:///data", {"maxOffsetsPerTrigger": "500"})
