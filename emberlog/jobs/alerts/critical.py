@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberlog.functions.time import utc_clock
-from emberlog.jobs.telemetry import RECORD_COLUMNS, alert_level, current_devices, excess, keyed, readings_of
+from emberlog.jobs.telemetry import RECORD_COLUMNS, alert_level, current_devices, excess, readings_of
 from emberlog.operators.joins import Lookup, asof_join, lookup_join
+from emberlog.operators.records import keyed
 from emberlog.plans.lineage import materialize
 from emberlog.sinks.folders import BatchFolder, schema_of
 from emberlog.sources.logs import TELEMETRY_TOPIC

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from emberlog.avro.frames import decode_frames, encode_frame, quarantined
 from emberlog.avro.registry import Registry
 from emberlog.jobs.alerts.critical import CRITICAL_TOPIC, raise_alerts
-from emberlog.jobs.telemetry import keyed, readings_of
+from emberlog.jobs.telemetry import readings_of
 from emberlog.operators.changelog import latest_by_key
 from emberlog.operators.joins import lookup_join
-from emberlog.operators.records import POSITION, drop_tombstones
+from emberlog.operators.records import POSITION, drop_tombstones, keyed
 from emberlog.plans.lineage import cached
 from emberlog.sinks.folders import publish
 from emberlog.sources.logs import DEVICES_TOPIC, TELEMETRY_TOPIC

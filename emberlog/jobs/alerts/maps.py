@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlog.functions.time import utc_date
-from emberlog.jobs.telemetry import excess, keyed, read_devices, read_readings
+from emberlog.jobs.telemetry import excess, read_devices, read_readings
 from emberlog.operators.components import connected_components
 from emberlog.operators.joins import asof_join, lookup_join
+from emberlog.operators.records import keyed
 from emberlog.plans.lineage import materialize
 from emberlog.sources.tables import read_table
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from emberlog.functions import or_zero
 from emberlog.jobs.readings.filters import high_records
-from emberlog.jobs.telemetry import keyed
 from emberlog.operators.changelog import latest_by_key
 from emberlog.operators.joins import with_keys_in
-from emberlog.operators.records import POSITION
+from emberlog.operators.records import POSITION, keyed
 from emberlog.operators.throttle import throttle
 from emberlog.plans.lineage import cached
 from emberlog.sinks.folders import BatchFolder, schema_of

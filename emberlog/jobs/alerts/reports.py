@@ -9,13 +9,12 @@ from emberlog.jobs.telemetry import (
     RECORD_COLUMNS,
     alert_level,
     excess,
-    keyed,
     read_devices,
     read_readings,
 )
 from emberlog.operators.joins import asof_join, lookup_join
 from emberlog.operators.ordering import nearest, sampled_order, total, with_row_number, with_running
-from emberlog.operators.records import POSITION, drop_tombstones
+from emberlog.operators.records import POSITION, drop_tombstones, keyed
 from emberlog.plans.lineage import materialize
 from emberlog.sources.tables import read_table
 

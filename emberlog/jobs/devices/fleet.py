@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from emberlog.functions import or_zero
 from emberlog.functions.time import HOUR, shift_time, whole_units_between
-from emberlog.jobs.telemetry import keyed, read_devices, read_readings
+from emberlog.jobs.telemetry import read_devices, read_readings
 from emberlog.operators.components import connected_components
 from emberlog.operators.joins import Lookup, lookup_join
+from emberlog.operators.records import keyed
 from emberlog.plans.lineage import materialize
 from emberlog.sources.tables import read_table
 

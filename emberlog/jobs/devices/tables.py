@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlog.jobs.telemetry import keyed
 from emberlog.operators.changelog import latest_by_key
 from emberlog.operators.ordering import nearest, sampled_order, total, with_running
+from emberlog.operators.records import keyed
 from emberlog.sinks.folders import publish
 from emberlog.sinks.keyed_table import IS_DELETED
 from emberlog.sources.tables import read_table, stream_table

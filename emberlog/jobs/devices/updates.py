@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlog.jobs.telemetry import excess, keyed, readings_of
+from emberlog.jobs.telemetry import excess, readings_of
 from emberlog.operators.joins import count_following, with_keys_in
-from emberlog.operators.records import drop_tombstones
+from emberlog.operators.records import drop_tombstones, keyed
 from emberlog.sinks.folders import BatchFolder, schema_of
 from emberlog.sinks.keyed_table import KeyedTable
 from emberlog.sources.tables import stream_table

@@ -4,12 +4,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberlog.avro.frames import decode_frames, quarantined
 from emberlog.jobs.lines.ingest import parse_reading_lines
 from emberlog.operators.records import POSITION
 from emberlog.plans.lineage import cached
-from emberlog.sinks.folders import BatchFolder, no_rows, publish
+from emberlog.sinks.folders import BatchFolder, publish
 from emberlog.sources.logs import RENAMED_FIELDS, TELEMETRY_TOPIC, column_of
 from emberlog.sources.tables import read_archive, read_registry, read_table, stream_archive
 from emberlog.streaming.frames import consume_frames
@@ -76,7 +77,7 @@ def merge_producers(spark: SparkSession, data_dir: str, workspace: Workspace | N
         "frame": _with_fields(_read_latest(spark, data_dir)),
         "line": parse_reading_lines(read_table(spark, data_dir, "console_lines")),
     }
-    schema = no_rows(spark, _MERGED_SCHEMA).schema
+    schema = StructType.fromDDL(_MERGED_SCHEMA)
     aligned = [rows.withColumn("origin", F.lit(origin)).to(schema) for origin, rows in origins.items()]
     merged = reduce(DataFrame.union, aligned).dropna(subset=["device_id", "temperature"])
     return publish(merged, workspace.output("all_readings"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlog.functions.json_text import integer_member, object_members
-from emberlog.operators.records import split_keyed_lines
+from emberlog.operators.records import keyed, split_keyed_lines
 from emberlog.plans.lineage import cached
 from emberlog.sinks.folders import BatchFolder, publish
 from emberlog.sources.tables import read_table, stream_lines
@@ -26,7 +26,7 @@ def keyed_lines_ingest(
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         split = split_keyed_lines(batch, separator)
-        records.append(split.where(F.col("record_key").isNotNull()), batch_id)
+        records.append(keyed(split), batch_id)
         rejects.append(split.where(F.col("record_key").isNull()), batch_id)
 
     run_batches(stream_lines(spark, lines_dir, workspace), workspace, job, ingest)

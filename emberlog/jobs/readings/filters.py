@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberlog.jobs.telemetry import HIGH_TEMPERATURE, RECORD_COLUMNS, RECORD_SCHEMA, keyed
+from emberlog.jobs.telemetry import HIGH_TEMPERATURE, RECORD_COLUMNS, RECORD_SCHEMA
+from emberlog.operators.records import keyed
 from emberlog.sinks.folders import BatchFolder
 from emberlog.sources.logs import TELEMETRY_TOPIC
 from emberlog.sources.tables import stream_table

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlog.jobs.readings.filters import low_updates
-from emberlog.jobs.telemetry import HIGH_TEMPERATURE, RECORD_COLUMNS, keyed
+from emberlog.jobs.telemetry import HIGH_TEMPERATURE, RECORD_COLUMNS
 from emberlog.operators.changelog import last_records, latest_per_partition
 from emberlog.operators.ordering import nearest, sampled_order, with_running
-from emberlog.operators.records import POSITION, drop_tombstones
+from emberlog.operators.records import POSITION, drop_tombstones, keyed
 from emberlog.sinks.folders import BatchFolder, schema_of
 from emberlog.sinks.keyed_table import KeyedTable
 from emberlog.sources.tables import read_table, stream_table

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from emberlog.functions import ColumnOrName, as_column
 from emberlog.operators.changelog import latest_by_key
-from emberlog.operators.records import drop_tombstones
+from emberlog.operators.records import drop_tombstones, keyed
 from emberlog.sources.tables import read_table
 
 # A reading is high from this many degrees on, and low below it.
@@ -22,11 +22,6 @@ RECORD_SCHEMA = (
 )
 
 
-def keyed(records: DataFrame) -> DataFrame:
-    """The records that have a key. Keys compare byte for byte, and the empty key is a key."""
-    return records.where(F.col("record_key").isNotNull())
-
-
 def readings_of(telemetry: DataFrame) -> DataFrame:
     """The records that have a key and a temperature. A resent reading counts again."""
     return drop_tombstones(keyed(telemetry), "temperature")

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from emberlog.functions.headers import header_count
 from emberlog.functions.time import utc_date
-from emberlog.jobs.telemetry import keyed
 from emberlog.operators.changelog import latest_by_key
 from emberlog.operators.ordering import offset_order, sampled_order, total, with_row_number, with_running
-from emberlog.operators.records import ARCHIVE_POSITION, POSITION, partition_by_key, tap
+from emberlog.operators.records import ARCHIVE_POSITION, POSITION, keyed, partition_by_key, tap
 from emberlog.sinks.folders import BatchFolder, publish
 from emberlog.sources.schemas import SCHEMAS
 from emberlog.sources.tables import read_table, stream_table

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from emberlog import storage
 from emberlog.functions.headers import header_count, header_text
-from emberlog.jobs.telemetry import keyed
 from emberlog.operators.ordering import highest, offset_order, with_running
-from emberlog.operators.records import ARCHIVE_POSITION, POSITION, drop_tombstones
+from emberlog.operators.records import ARCHIVE_POSITION, POSITION, drop_tombstones, keyed
 from emberlog.sinks.folders import next_version
 from emberlog.sources.tables import read_table
 from emberlog.workspace import Workspace

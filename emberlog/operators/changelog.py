@@ -3,15 +3,18 @@
 Always pick the latest record first and drop tombstones afterwards, or deleted keys come back.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlog.functions import all_of
+from emberlog.operators.records import keyed
 
 
-def _pick_by_key(pick, rows, keys, order, totals) -> DataFrame:
+def _pick_by_key(
+    pick: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
+) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
     picked = pick(F.struct(*values), F.struct(*order)).alias("_picked")
     extras = [column.alias(name) for name, column in totals.items()]
@@ -37,8 +40,7 @@ def earliest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 def latest_per_partition(records: DataFrame) -> DataFrame:
     """Each key's last record in each log partition. Records without a key are left out."""
-    keyed = records.where(F.col("record_key").isNotNull())
-    return latest_by_key(keyed, ["record_key", "log_partition"], ["log_offset"])
+    return latest_by_key(keyed(records), ["record_key", "log_partition"], ["log_offset"])
 
 
 def latest_across_partitions(candidates: DataFrame) -> DataFrame:

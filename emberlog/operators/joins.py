@@ -49,7 +49,7 @@ def lookup_join(
     return Lookup(table, keys).join(facts, how)
 
 
-def _join_on_equal_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str):
+def _join_on_equal_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = others.select(*[F.col(key).alias(f"_other_{key}") for key in keys])
     return rows.join(renamed, all_of(F.equal_null(key, f"_other_{key}") for key in keys), how)
 

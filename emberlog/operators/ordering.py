@@ -7,6 +7,7 @@ slice inherits from its neighbours. The result equals that of the plain window.
 """
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from emberlog.plans.skew import group_hash, sample_hot_groups, sort_numbers
 
 SLICE = "_slice_no"
 _OFFSET_SLICE_BITS = 15
+# Cuts travel with every task as constants, so beyond this many they are thinned out evenly.
+_MAX_CUTS = 8191
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,7 @@ class _OffsetOrdering(Ordering):
 
 @dataclass(frozen=True)
 class _SampledOrdering(Ordering):
-    """`cuts` are sorted rows of `group_hash` and `sort_numbers`, a fixed few per shuffle task."""
+    """`cuts` are sorted rows of `group_hash` and `sort_numbers`."""
 
     cuts: list[list[int]]
 
@@ -85,7 +88,9 @@ def sampled_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """Any order, with the large groups of `rows` cut at sampled rows into slices of similar size."""
     hot_groups = sample_hot_groups(rows, keys, order)
     cuts = sorted([group, *position] for group, drawn in hot_groups.items() for position in drawn)
-    return _SampledOrdering(keys, order, cuts) if cuts else Ordering(keys, order)
+    if not cuts:
+        return Ordering(keys, order)
+    return _SampledOrdering(keys, order, cuts[:: math.ceil(len(cuts) / _MAX_CUTS)])
 
 
 @dataclass(frozen=True)

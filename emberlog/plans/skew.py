@@ -16,6 +16,7 @@ from emberlog.functions import look_up
 SLICE_ROWS_SETTING = "spark.emberlog.skew.sliceRows"
 _DEFAULT_SLICE_ROWS = 32_768
 _SAMPLES_PER_TASK = 16
+_MIN_DRAWS = 3
 
 
 def group_hash(keys: Sequence[str]) -> Column:
@@ -37,22 +38,25 @@ def sample_hot_groups(
 ) -> dict[int, list[list[int]]]:
     """Map the `group_hash` of each large group to the `sort_numbers` of some rows drawn from it.
 
-    The sample holds at most 16 rows per shuffle task, shared out in proportion to group sizes, so
-    any group that would overload a task is drawn many times.
+    The sample holds at most 16 rows per shuffle task, shared out in proportion to group sizes. A
+    group is large if it would fill half of an average task.
     """
     spark = rows.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sample = (
         rows.select(*keys, *order)
         .sample(1 / slice_rows, seed=1)
         .select(group_hash(keys), sort_numbers(rows, order), F.rand(seed=2).alias("draw"))
         .orderBy("draw")
-        .limit(_SAMPLES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        .limit(_SAMPLES_PER_TASK * tasks)
+        .collect()
     )
     drawn = defaultdict(list)
-    for group, position, _ in sample.collect():
+    for group, position, _ in sample:
         drawn[group].append(position)
-    return {group: positions for group, positions in drawn.items() if len(positions) > 2}
+    enough = max(_MIN_DRAWS, len(sample) / tasks / 2)
+    return {group: positions for group, positions in drawn.items() if len(positions) >= enough}
 
 
 def salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:

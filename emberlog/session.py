@@ -11,7 +11,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     settings = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
-        # Recording the Python call site of each column expression triples the time to build a plan.
+        # Recording the Python call site of each column expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(conf or {}),
     }

@@ -61,6 +61,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one(spark, monkeypatch):
+    session = spark.newSession()
+    monkeypatch.setattr(session.conf, "get", lambda name, default: default)
+    monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(session.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        lineage.scratch_path(session)
+
+
 def test_metadata_that_is_too_large_fails_rather_than_being_cut(spark):
     assert len(collect_metadata(spark.range(3), "things", limit=3)) == 3
     with pytest.raises(ValueError, match="at most 3 things"):
