@@ -15,6 +15,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Expressions under the names that they have in a dictionary, for `select` or `agg`."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of any number of conditions."""
     return reduce(operator.and_, conditions, F.lit(True))

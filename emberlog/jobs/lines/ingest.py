@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlog.functions.json_text import integer_member, object_members
+from emberlog.operators.json_text import integer_member, with_members
 from emberlog.operators.records import keyed, split_keyed_lines
 from emberlog.plans.lineage import cached
 from emberlog.sinks.folders import BatchFolder, publish
@@ -35,9 +35,8 @@ def keyed_lines_ingest(
 
 def parse_reading_lines(lines: DataFrame) -> DataFrame:
     """Add to each line its key and value, the raw `members` of its JSON object, and their columns."""
-    members = object_members(F.col("record_value"), list(MEMBER_COLUMNS))
     typed = {column: integer_member(F.col("members")[name]) for name, column in MEMBER_COLUMNS.items()}
-    return split_keyed_lines(lines).withColumn("members", members).withColumns(typed)
+    return with_members(split_keyed_lines(lines), "record_value", list(MEMBER_COLUMNS)).withColumns(typed)
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,30 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlog.functions import named
 from emberlog.jobs.telemetry import readings_of
+from emberlog.operators.joins import with_keys_in
 from emberlog.operators.records import drop_tombstones
 from emberlog.operators.sessions import Sessions
 from emberlog.operators.windows import aggregate_windows
 from emberlog.sinks.folders import BatchFolder, schema_of
 from emberlog.sinks.keyed_table import KeyedTable
 from emberlog.sources.tables import stream_table
-from emberlog.streaming.runner import run_batches, run_to_table
-from emberlog.streaming.state import first_arrivals, merge_sessions
+from emberlog.streaming.runner import run_batches
+from emberlog.streaming.state import first_arrivals, merge_sessions, time_range
 from emberlog.workspace import Workspace
 
+_AVERAGE_SCHEMA = (
+    "record_key string, window_start timestamp, readings bigint, mean_temperature double, "
+    "min_temperature int, max_temperature int, temperature_sum bigint"
+)
+# The columns of a window, each with the aggregate that combines both readings and parts of a window.
+_WINDOW_TOTALS = {
+    "readings": F.sum,
+    "temperature_sum": F.sum,
+    "min_temperature": F.min,
+    "max_temperature": F.max,
+}
 _SESSION_SCHEMA = (
     "record_key string, first_time timestamp, last_time timestamp, readings bigint, max_temperature int"
 )
@@ -46,21 +59,31 @@ def stream_hopping_average(
     window_minutes: int = 5,
     advance_minutes: int = 1,
 ) -> DataFrame:
-    """Keep a five-minute moving average of each device's temperature, advancing every minute."""
-    workspace = workspace or Workspace.scratch(spark)
-    averages = aggregate_windows(
-        readings_of(stream_table(spark, data_dir, "telemetry_log", workspace)),
-        "record_key",
-        "record_time",
-        timedelta(minutes=window_minutes),
-        timedelta(minutes=advance_minutes),
-        readings=F.count("*"),
-        mean_temperature=F.avg("temperature"),
-        min_temperature=F.min("temperature"),
-        max_temperature=F.max("temperature"),
-    ).drop("window_end")
+    """Keep a five-minute moving average of each device's temperature, advancing every minute.
+
+    Windows never close, so a state store would hold a second copy of the whole output for good.
+    Instead each batch's windows are added to those in the output table.
+    """
+    job, workspace = "stream_hopping_average", workspace or Workspace.scratch(spark)
+    width, advance = timedelta(minutes=window_minutes), timedelta(minutes=advance_minutes)
     keys = ["record_key", "window_start"]
-    return run_to_table(averages, workspace, "stream_hopping_average", "moving_averages", keys)
+    table = KeyedTable(spark, workspace.output("moving_averages"), _AVERAGE_SCHEMA, keys)
+    totals = {name: aggregate(name) for name, aggregate in _WINDOW_TOTALS.items()}
+    mean = F.col("temperature_sum") / F.col("readings")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        windows = aggregate_windows(batch, "record_key", "record_time", width, advance, **totals)
+        if not table.is_new(before=batch_id):
+            in_reach = F.col("window_start").between(*time_range(batch, "record_time", width))
+            stored = with_keys_in(table.read(before=batch_id).where(in_reach), windows, keys)
+            both = windows.unionByName(stored, allowMissingColumns=True)
+            windows = both.groupBy(*keys).agg(*named(totals))
+        table.merge(windows.withColumn("mean_temperature", mean), batch_id)
+
+    readings = readings_of(stream_table(spark, data_dir, "telemetry_log", workspace))
+    one_reading = dict.fromkeys(_WINDOW_TOTALS, F.col("temperature")) | {"readings": F.lit(1)}
+    run_batches(readings.select("record_key", "record_time", *named(one_reading)), workspace, job, merge)
+    return table.read().drop("temperature_sum")
 
 
 def stream_device_sessions(

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlog.functions import all_of
+from emberlog.functions import all_of, named
 from emberlog.operators.records import keyed
 
 
@@ -17,8 +17,7 @@ def _pick_by_key(
 ) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
     picked = pick(F.struct(*values), F.struct(*order)).alias("_picked")
-    extras = [column.alias(name) for name, column in totals.items()]
-    grouped = rows.groupBy(*keys).agg(picked, *extras)
+    grouped = rows.groupBy(*keys).agg(picked, *named(totals))
     return grouped.select(*keys, "_picked.*", *totals).select(*rows.columns, *totals)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -17,10 +17,10 @@ _STRICT = {
 _QUOTE_BEFORE_DIGITS = r'(:\s*+")(?=[-0-9\\])'
 
 
-def object_members(text: Column, names: Sequence[str]) -> Column:
-    """The top-level members `names` of a JSON object, for `integer_member` to type.
+def with_members(rows: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
+    """Add `members`: the top-level `names` of the JSON in column `text`, for `integer_member` to type.
 
-    The result is null unless `text` is exactly one well-formed object. A member is null if it is
+    The struct is null unless the text is exactly one well-formed object. A member is null if it is
     absent or JSON null; of a repeated name the last counts.
 
     `from_json` alone is too forgiving. It ignores whatever follows the first value, so the text is
@@ -33,14 +33,12 @@ def object_members(text: Column, names: Sequence[str]) -> Column:
     wrapped = F.concat(F.lit('{"values":['), marked, F.lit(f',{{"{_END}":"'), checksum, F.lit('"}]}'))
     members = StructType([StructField(name, StringType()) for name in [*names, _END]])
     document = StructType().add("values", ArrayType(members)).add(_CORRUPT, StringType())
-
-    def first_if_whole(parsed: Column) -> Column:
-        values = parsed["values"]
-        whole = (F.array_size(values) == 2) & (F.get(values, 1)[_END] == checksum)
-        return F.when(whole & parsed[_CORRUPT].isNull(), F.get(values, 0))
-
-    # Passing the parsed value to a lambda keeps the optimizer from parsing once per use.
-    return F.transform(F.array(F.from_json(wrapped, document, _STRICT)), first_if_whole)[0]
+    # Exploding a single value keeps the optimizer from parsing again for each filter on the result.
+    parsed = rows.withColumn("_parsed", F.explode(F.array(F.from_json(wrapped, document, _STRICT))))
+    values = F.col("_parsed.values")
+    ends_well = (F.array_size(values) == 2) & (F.get(values, 1)[_END] == checksum)
+    is_whole = ends_well & F.col("_parsed")[_CORRUPT].isNull()
+    return parsed.withColumn("members", F.when(is_whole, F.get(values, 0))).drop("_parsed")
 
 
 def integer_member(member: Column) -> Column:

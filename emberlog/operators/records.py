@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from emberlog.functions import ColumnOrName
+from emberlog.functions import ColumnOrName, named
 from emberlog.functions.headers import with_header
 from emberlog.functions.time import format_epoch, millis_to_timestamp
 
@@ -113,5 +113,4 @@ def tap(records: DataFrame, observer: Observation | str, **metrics: Column) -> D
 
     On a stream, `observer` is the name under which the figures appear in its progress reports.
     """
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return records.observe(observer, F.count("*").alias("records"), *named)
+    return records.observe(observer, F.count("*").alias("records"), *named(metrics))

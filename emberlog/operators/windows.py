@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlog.functions import ColumnOrName, as_column
+from emberlog.functions import ColumnOrName, as_column, named
 from emberlog.functions.time import floor_time, shift_time
 from emberlog.operators.ordering import highest, offset_order, sampled_order, with_running
 
@@ -45,7 +45,7 @@ def aggregate_windows(
     window = F.window(time, _interval(width), _interval(advance or width))
     return (
         records.groupBy(key, window)
-        .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+        .agg(*named(aggregates))
         .select(
             key,
             F.col("window.start").alias("window_start"),

@@ -1,6 +1,6 @@
 """State that is kept as tables and combined with each micro-batch by ordinary joins and windows.
 
-Aggregations use Spark's state store. The jobs that use this module instead depend on the order of
+Plain aggregations use Spark's state store. Most jobs that use this module depend on the order of
 records, or on their neighbours in time. Spark's operators for such state hand a whole key to one
 task, whereas a micro-batch treated as a table can be split however its keys are skewed.
 """

@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from emberlog.functions.json_text import integer_member, object_members
 from emberlog.functions.money import float_to_decimal
 from emberlog.functions.time import (
     DAY,
@@ -22,6 +21,7 @@ from emberlog.functions.time import (
     utc_clock,
     utc_date,
 )
+from emberlog.operators.json_text import integer_member, with_members
 from emberlog.operators.records import split_keyed_lines, tap, transform_fields
 from tests.support.expected import fits_int, json_object
 from tests.support.tables import records_of, tuples_of
@@ -72,10 +72,10 @@ def test_json_is_read_as_strictly_as_by_a_standard_parser(spark, draw):
         return text
 
     texts = sorted({damaged_object() for _ in range(3000)})
-    members = object_members(F.col("text"), ["id"])
-    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    frame = with_members(spark.createDataFrame([(text,) for text in texts], "text string"), "text", ["id"])
+    members = F.col("members")
     results = frame.withColumns({"valid": members.isNotNull(), "id": integer_member(members["id"])})
-    for text, valid, number in tuples_of(results):
+    for text, valid, number in tuples_of(results, "text", "valid", "id"):
         parsed = json_object(text)
         member = (parsed or {}).get("id")
         assert (valid, number) == (parsed is not None, member if fits_int(member) else None), text
