@@ -17,6 +17,8 @@ class KeyedTable:
 
     A batch thus writes only what it changes, and a read applies at most `snapshot_every` batches of
     changes to a snapshot. The folder of changes doubles as the table's change log.
+
+    Snapshots are sorted by the last key first. Put a time there, and a filter on it skips old files.
     """
 
     def __init__(
@@ -42,7 +44,7 @@ class KeyedTable:
             changes = changes.withColumn(IS_DELETED, F.lit(False))
         stored = self.changes.append(changes, batch_id)
         if (batch_id + 1) % self.snapshot_every == 0:
-            self.snapshots.append(self.read(before=batch_id + 1), batch_id)
+            self.snapshots.append(self.read(before=batch_id + 1).sort(*reversed(self.keys)), batch_id)
         return stored
 
     def swap(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,7 @@ from emberlog.plans import lineage
 from emberlog.plans.sizing import collect_metadata
 from emberlog.sinks.folders import BatchFolder
 from emberlog.sinks.keyed_table import KeyedTable
-from tests.support.tables import tuples_of
+from tests.support.tables import records_of, tuples_of
 
 
 def test_a_failed_batch_is_invisible_and_a_replayed_one_is_stored_once(spark, tmp_path):
@@ -56,6 +56,12 @@ def test_a_keyed_table_follows_a_dictionary_through_its_snapshots(spark, tmp_pat
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=5", "batch=6", "batch=7"}
 
 
+def test_a_snapshot_is_laid_out_by_the_last_key(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint, time bigint", ["key", "time"], snapshot_every=1)
+    table.merge(spark.range(50).select(F.col("id").alias("key"), (-F.col("id")).alias("time")), 0)
+    assert [row["time"] for row in records_of(table.read())] == list(range(-49, 1))
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = lineage.materialize(spark.range(3)).inputFiles()
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
