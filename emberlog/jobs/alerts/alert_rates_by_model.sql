@@ -6,7 +6,7 @@ WITH readings AS (
     WHERE record_key IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY record_key ORDER BY log_offset DESC) = 1
         AND temperature_threshold IS NOT NULL
-), judged AS (
+), compared AS (
     SELECT record_key, model, firmware, temperature::BIGINT - temperature_threshold AS excess
     FROM readings JOIN devices USING (record_key)
 )
@@ -14,6 +14,6 @@ SELECT CASE grouping(model, firmware) WHEN 0 THEN 'firmware' WHEN 1 THEN 'model'
     model, firmware, count(DISTINCT record_key) AS devices, count(*) AS readings,
     count(*) FILTER (excess BETWEEN 1 AND 4) AS warnings, count(*) FILTER (excess >= 5) AS highs,
     count(*) FILTER (excess > 0) / count(*) AS alert_rate
-FROM judged
+FROM compared
 GROUP BY ROLLUP (model, firmware)
 HAVING count(*) > 0

@@ -27,13 +27,13 @@ _ALERT_SCHEMA = (
 )
 
 
-def raise_alerts(judged: DataFrame, clock: Column | None = None) -> DataFrame:
+def raise_alerts(joined: DataFrame, clock: Column | None = None) -> DataFrame:
     """Keep the readings above their `temperature_threshold`, graded and stamped.
 
     `clock` gives `alert_timestamp`. By default it is the reading's own time in UTC, so that a replay
     gives the same alerts; `F.localtimestamp()` stamps them with the time of processing instead.
     """
-    return judged.where(excess() > 0).withColumns(
+    return joined.where(excess() > 0).withColumns(
         {
             "excess": excess(),
             "alert_level": alert_level(excess()),
@@ -45,14 +45,14 @@ def raise_alerts(judged: DataFrame, clock: Column | None = None) -> DataFrame:
 def start_critical_alerts(
     telemetry: DataFrame, device_log: DataFrame, workspace: Workspace, clock: Column | None = None
 ) -> StreamingQuery:
-    """Start judging a stream by the devices that are current now; a restart picks up later changes."""
+    """Start checking a stream against the devices that are current now; a restart picks up later changes."""
     devices = Lookup(current_devices(device_log), ["record_key"])
     topic = alert_topic(telemetry.sparkSession, workspace)
 
-    def judge(batch: DataFrame, batch_id: int) -> DataFrame:
+    def publish_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
         return topic.append(raise_alerts(devices.join(readings_of(batch)), clock), batch_id)
 
-    return start_counted(telemetry.select(*RECORD_COLUMNS), workspace, "critical_alerts", judge)
+    return start_counted(telemetry.select(*RECORD_COLUMNS), workspace, "critical_alerts", publish_alerts)
 
 
 def critical_alerts(
@@ -69,10 +69,10 @@ def critical_alerts(
 def critical_alerts_asof(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, clock: Column | None = None
 ) -> DataFrame:
-    """Publish alerts while devices change, judging each reading by the threshold of its own time.
+    """Publish alerts while devices change, holding each reading to the threshold of its own time.
 
     Every batch takes in all device changes that have arrived, so they never lag behind the readings.
-    A change that arrives after a reading has been judged does not revise the outcome.
+    A change that arrives after a reading has been joined does not revise the outcome.
     """
     job, workspace = "critical_alerts_asof", workspace or Workspace.scratch(spark)
     readings = readings_of(stream_table(spark, data_dir, "telemetry_log", workspace))
@@ -82,17 +82,17 @@ def critical_alerts_asof(
     history = BatchFolder(spark, workspace.state(job, "devices"), schema_of(changes))
     alerts = BatchFolder(spark, workspace.output(job), f"{_ALERT_SCHEMA}, device_offset bigint")
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def publish_alerts(batch: DataFrame, batch_id: int) -> None:
         history.append(batch.where(F.col("temperature").isNull()), batch_id)
         versions = history.read()
         suspects = _above_any_threshold(batch.select(*RECORD_COLUMNS), versions)
-        judged = asof_join(suspects, versions, "device").select(
+        joined = asof_join(suspects, versions, "device").select(
             "*", "device.temperature_threshold", F.col("device.log_offset").alias("device_offset")
         )
-        alerts.append(raise_alerts(judged, clock), batch_id)
+        alerts.append(raise_alerts(joined, clock), batch_id)
 
     both = readings.select(*RECORD_COLUMNS).unionByName(changes, allowMissingColumns=True)
-    run_batches(both, workspace, job, judge)
+    run_batches(both, workspace, job, publish_alerts)
     return alerts.read()
 
 

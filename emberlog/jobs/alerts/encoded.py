@@ -36,8 +36,8 @@ def critical_alerts_from_frames(
         cached(decoded(TELEMETRY_TOPIC, "id", "temperature")) as telemetry,
         cached(decoded(DEVICES_TOPIC, "temperature_threshold")) as device_log,
     ):
-        judged = lookup_join(readings_of(telemetry), _thresholds(device_log), ["record_key"])
-        with cached(_with_alert_frame(raise_alerts(judged), registry)) as alerts:
+        joined = lookup_join(readings_of(telemetry), _thresholds(device_log), ["record_key"])
+        with cached(_with_alert_frame(raise_alerts(joined), registry)) as alerts:
             rejects = quarantined(telemetry).union(quarantined(device_log)).union(quarantined(alerts))
             publish(rejects, workspace.rejects(job))
             frames = alerts.where(F.col("reason").isNull()).select(

@@ -28,11 +28,11 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     readings = read_readings(spark, data_dir).select("record_key", *_TIME_ORDER, "temperature")
     ordering = sampled_order(readings, ["record_key"], _TIME_ORDER)
-    judged = lookup_join(readings, read_devices(spark, data_dir), ["record_key"])
+    joined = lookup_join(readings, read_devices(spark, data_dir), ["record_key"])
     is_over = excess() > 0
     # The readings of an incident, and the one that ends it, follow the same number of calm readings.
     runs = with_running(
-        judged, ordering, calm_before=total((~is_over).cast("int")), was_over=nearest(is_over)
+        joined, ordering, calm_before=total((~is_over).cast("int")), was_over=nearest(is_over)
     )
     episodes = (
         runs.where(is_over | F.col("was_over"))

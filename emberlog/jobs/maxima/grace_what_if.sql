@@ -12,12 +12,12 @@ WITH timed AS (
     SELECT unnest([0, 1, 10, 60, 360, 1439]) AS grace_minutes
 ), tried AS (
     SELECT *, unnest((SELECT list(grace_minutes) FROM graces)) AS grace_minutes FROM timed
-), judged AS (
+), compared AS (
     SELECT *, coalesce(window_start + to_minutes(1 + grace_minutes) <= stream_time, false) AS late FROM tried
 ), windows AS (
     SELECT grace_minutes, count(*) FILTER (late) AS dropped,
         max(temperature) AS true_max, max(temperature) FILTER (NOT late) AS kept_max
-    FROM judged
+    FROM compared
     GROUP BY grace_minutes, record_key, window_start
 )
 SELECT grace_minutes, coalesce(sum(dropped), 0)::BIGINT AS dropped_readings,

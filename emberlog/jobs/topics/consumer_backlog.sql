@@ -5,11 +5,11 @@ WITH positions AS (
 ), offered AS (
     SELECT *, unnest((SELECT list(DISTINCT group_name) FROM consumer_commits)) AS group_name
     FROM telemetry_log
-), judged AS (
+), compared AS (
     SELECT *, next_offset IS NULL OR log_offset >= next_offset AS unread
     FROM offered LEFT JOIN positions USING (group_name, log_partition)
 )
 SELECT group_name, log_partition, next_offset, max(log_offset) + 1 AS end_offset,
     count(*) FILTER (unread) AS unread_records, min(record_time) FILTER (unread) AS oldest_unread
-FROM judged
+FROM compared
 GROUP BY group_name, log_partition, next_offset

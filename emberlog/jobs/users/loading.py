@@ -63,6 +63,8 @@ def users_to_table_v2(
 
     A column's type never changes, so the timestamp needs a new table. Reading all history with the
     latest schema makes the plain numbers of older records timestamps too.
+
+    `route_tables` loads the same table by default, so use only one of the two per database.
     """
     job, workspace = "users_to_table_v2", workspace or Workspace.scratch(spark)
     registry = read_registry(spark, data_dir)

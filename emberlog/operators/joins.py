@@ -12,6 +12,7 @@ from emberlog.operators.ordering import nearest, sampled_order, total, with_runn
 from emberlog.plans.lineage import materialize
 from emberlog.plans.sizing import size_in_bytes
 from emberlog.plans.skew import salt_count
+from emberlog.session import session_defaults
 
 # Session setting: the largest measured size, in bytes, at which a lookup table is broadcast.
 BROADCAST_BYTES_SETTING = "spark.emberlog.lookup.broadcastBytes"
@@ -112,7 +113,9 @@ def count_following(anchors: DataFrame, events: DataFrame, level: str, span: tim
     )
     counts = materialize(nearby.groupBy(*nearby.columns).agg(F.count("*").alias("_count")))
     levels = counts.groupBy(*period_keys, level).agg(F.sum("_count").alias("_total"))
-    probes = materialize(bounds.join(levels, period_keys))
+    # This join gives far more rows than it reads, so its tasks must not be merged by input size.
+    with session_defaults(bounds.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        probes = materialize(bounds.join(levels, period_keys))
 
     # A probe sorts before the events of its own instant, which belong to the span that opens there.
     timeline = counts.withColumn("_tie", F.lit(2**31)).unionByName(

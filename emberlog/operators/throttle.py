@@ -28,7 +28,7 @@ def throttle(
 ) -> DataFrame:
     """Keep each key's first record, and then each one at least `wait` after the last one kept.
 
-    Records are taken in `log_offset` order and judged by `record_time`. The added column `rank`
+    Records are taken in `log_offset` order and timed by `record_time`. The added column `rank`
     counts the key's earlier records, kept or not, each by its `weight` or else as one.
     """
     ranked = with_running(
