@@ -71,8 +71,8 @@ def critical_alerts_asof(
 ) -> DataFrame:
     """Publish alerts while devices change, holding each reading to the threshold of its own time.
 
-    Every batch takes in all device changes that have arrived, so they never lag behind the readings.
-    A change that arrives after a reading has been joined does not revise the outcome.
+    `files_per_batch` paces only the readings, so that device changes do not lag behind them.
+    A change that arrives after a reading has been checked does not revise the outcome.
     """
     job, workspace = "critical_alerts_asof", workspace or Workspace.scratch(spark)
     readings = readings_of(stream_table(spark, data_dir, "telemetry_log", workspace))
