@@ -1,5 +1,6 @@
 """Joins of a large, skewed log to the tables that describe it."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -23,14 +24,15 @@ class Lookup:
     """A table with one row per key, computed and measured once so that it can be joined often.
 
     A table that measures small is broadcast. A larger one is joined by a shuffle in which the hot
-    keys of the facts are salted; only those keys' table rows are repeated.
+    keys of the facts are salted; only those keys' table rows are repeated. `max_bytes` lowers the
+    session's broadcast limit for this table.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], max_bytes: float = math.inf):
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
         self.keys = list(keys)
         self.table = materialize(table)
-        self.is_small = size_in_bytes(self.table) <= int(limit)
+        self.is_small = size_in_bytes(self.table) <= min(int(limit), max_bytes)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's columns to `facts`; `how` is "inner" or "left"."""
