@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from emberlog.llm.columns import whole_text, with_fields
-from emberlog.llm.words import MAX_TEXTS
+from emberlog.llm.columns import lookup, whole_text, with_fields
+from emberlog.llm.words import MAX_TEXTS, offsets_of
 from emberlog.plans.shipping import ship_library
 
 # The arrays made from this much text stay in the processor's cache.
@@ -29,8 +29,9 @@ def arrow_schema(columns: str) -> pa.Schema:
 
 
 def slices(rows: pa.RecordBatch, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut rows into runs with at most `max_bytes` of text. A longer text is a run of its own."""
-    offsets = np.cumulative_sum(pc.binary_length(rows["text"]).to_numpy(), include_initial=True)
+    """Cut rows into runs with at most `max_bytes` of text. A longer row is a run of its own."""
+    texts = [column for column in rows.columns if column.type in (pa.binary(), pa.large_binary())]
+    offsets = offsets_of(sum(pc.binary_length(column).to_numpy() for column in texts))
     start = 0
     while start < len(rows):
         fitting = np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1 - start
@@ -48,7 +49,7 @@ def with_text_columns(
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives from a list of UTF-8 texts.
 
-    With `inputs`, one of which is named `text`, `compute` is given one list for each of them.
+    With `inputs`, among which are the texts as bytes, `compute` is given one list for each of them.
     """
     fields = list(arrow_schema(schema))
 
@@ -66,10 +67,13 @@ def with_text_columns(
     return with_fields(docs, function(F.struct(*(inputs or [text_bytes()]))), [field.name for field in fields])
 
 
-def document_frequencies(docs: DataFrame, terms_of: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+def document_frequencies(
+    docs: DataFrame, terms_of: Callable[[list[bytes]], np.ndarray], only: DataFrame | None = None
+) -> DataFrame:
     """Count the `documents` that hold each `term`; `terms_of` lists a text's terms once each.
 
     Counts are added up within each Arrow batch, so a common term leaves Python as a single row.
+    `only` is a table of the distinct terms whose counts are wanted.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,4 +83,6 @@ def document_frequencies(docs: DataFrame, terms_of: Callable[[list[bytes]], np.n
 
     ship_library()
     partial = docs.select(text_bytes()).mapInArrow(count, "term bigint, documents bigint")
+    if only is not None:
+        partial = lookup(only, "term").join(partial)
     return partial.groupBy("term").agg(F.sum("documents").alias("documents"))

@@ -1,18 +1,28 @@
 """The corpus operators with production settings, as jobs over the tables of a data folder."""
 
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlog.llm.decontamination import find_contamination
+from emberlog.llm.identifiers import IDENTIFIER_KINDS
+from emberlog.llm.labelled import is_held_out, with_scores
+from emberlog.llm.licenses import scan_licenses
 from emberlog.llm.mixing import Mix, cyclic_weights, mix_sources
+from emberlog.llm.near_duplicates import find_near_duplicates
 from emberlog.llm.pretokens import tokenizer_file
+from emberlog.llm.quality_model import fit_quality_model
 from emberlog.llm.quality_rules import apply_quality_rules, measure_texts
+from emberlog.llm.sanitisation import sanitise
 from emberlog.llm.token_counts import count_tokens
 from emberlog.llm.token_files import read_token_files, write_token_files
+from emberlog.llm.toxicity import fit_toxicity_model
 from emberlog.plans.lineage import materialize, scratch_path
 
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
 CONTEXT_TOKENS = 1024
 END_OF_DOCUMENT_ID = 1
 
@@ -31,6 +41,55 @@ def _comma_joined(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values.cast("array<string>"))), ",")
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a licence, and the labels of those mentions and of its notices."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("bigint").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        _comma_joined(F.col("mentions.label")).alias("base_labels"),
+        _comma_joined(F.col("labels")).alias("labels"),
+        "score",
+    )
+
+
+def _classified(spark: SparkSession, data_dir: str, fit: Callable, threshold: float) -> DataFrame:
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = with_scores(docs, fit(docs, labels.where(~is_held_out())))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned without the held-out fifth."""
+    return _classified(spark, data_dir, fit_quality_model, QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned without the held-out fifth."""
+    return _classified(spark, data_dir, fit_toxicity_model, TOXICITY_THRESHOLD)
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identifiers in each document by kind, a digest of their spans, and all spans to mask."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
+
+    return sanitise(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in IDENTIFIER_KINDS],
+        F.sha2(listed(of_kinds(*IDENTIFIER_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, with weights 3, 1, 2 in turn and at most two epochs a source."""
     return mix_sources(docs, cyclic_weights([3, 1, 2]), scale=1.5, max_epochs=2)
@@ -79,3 +138,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_comma_joined(F.col("item_ids")), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of exact and near copies that each document belongs to."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents")).membership()

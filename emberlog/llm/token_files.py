@@ -30,7 +30,7 @@ _SHARD_SCHEMA = (
     "part int, number int, file string, id_type string, "
     "min_doc_id bigint, max_doc_id bigint, n_documents bigint, n_tokens bigint"
 )
-_DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, ids array<int>"
+_DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, file string, ids array<int>"
 _TOKENS_PER_BATCH = 1 << 20
 _MAX_SHARD_DOCUMENTS = 1 << 18
 
@@ -106,14 +106,14 @@ def read_token_files(
     """Read all documents of a token folder, or decompress only those with the given ids.
 
     Each row has `doc_id`, `start` (the ids of all earlier documents), `n_tokens`, `ids_crc32` (of
-    the ids as little-endian 32-bit integers, however they are stored) and, `with_ids`, the `ids`.
-    The end id counts in all of them. A frame that fails its checksum fails the read.
+    the ids as little-endian 32-bit integers, however they are stored), its `file` and, `with_ids`,
+    the `ids`. The end id counts throughout. A frame that fails its checksum fails the read.
     """
     shard_folder = _shard_folder(spark, folder)
     wanted = None if doc_ids is None else frozenset(doc_ids)
     schema = arrow_schema(_DOCUMENT_SCHEMA)
 
-    def read_shard(reader: SeekableReader, start: int) -> Iterator[pa.RecordBatch]:
+    def read_shard(reader: SeekableReader, file: str, start: int) -> Iterator[pa.RecordBatch]:
         note = json.loads(reader.note())
         id_type = np.dtype(note["id_type"])
         starts = (start + reader.content_offsets() // id_type.itemsize).tolist()
@@ -121,7 +121,7 @@ def read_token_files(
         for number, doc_id in enumerate(note["doc_ids"]):
             if wanted is None or doc_id in wanted:
                 ids = np.frombuffer(reader.frame(number), id_type).astype("<i4")
-                rows.append((doc_id, starts[number], len(ids), zlib.crc32(ids), ids if with_ids else None))
+                rows.append((doc_id, starts[number], len(ids), zlib.crc32(ids), file, ids if with_ids else None))
                 held += len(ids)
             if rows and (held >= _TOKENS_PER_BATCH or number == len(note["doc_ids"]) - 1):
                 yield pa.record_batch(list(zip(*rows, strict=True)), schema)
@@ -131,7 +131,7 @@ def read_token_files(
         file_system, path = FileSystem.from_uri(shard_folder)
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             with file_system.open_input_file(f"{path}/{shard['file']}") as stream:
-                yield from read_shard(SeekableReader(stream), shard["start"])
+                yield from read_shard(SeekableReader(stream), f"{shard_folder}/{shard['file']}", shard["start"])
 
     shards = _read_manifest(spark, folder)
     if wanted is not None:

@@ -11,7 +11,7 @@ WHITE_SPACE = string.whitespace.encode()
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 # `count_terms` packs the number of a text and a shortened hash into one sortable integer.
-MAX_TEXTS = 1 << 12
+MAX_TEXTS = 1 << 11
 TERM_BITS = 52
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
