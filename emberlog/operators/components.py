@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from emberlog.operators.joins import lookup_join
 from emberlog.plans.lineage import materialize
 from emberlog.plans.shipping import ship_library
+from emberlog.plans.skew import slice_rows
 
 _ARROW_BATCHES_PER_CONTRACTION = 100
+_SLICES_PER_TASK = 30
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -66,8 +68,11 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def _contract(links: DataFrame) -> DataFrame:
+    """Fill each task with edges up to its bound: the more it holds, the fewer passes remain."""
     ship_library()
-    return materialize(links.mapInArrow(_contract_batches, links.schema))
+    stored = materialize(links)
+    packed = stored.coalesce(1 + stored.count() // (_SLICES_PER_TASK * slice_rows(links.sparkSession)))
+    return materialize(packed.mapInArrow(_contract_batches, links.schema))
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,11 +38,17 @@ class Lookup:
         """Add the table's columns to `facts`; `how` is "inner" or "left"."""
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.keys, how)
-        ways = salt_count(facts, self.keys)
-        # The salt follows from the row's content, so a retried task sends it to the same place.
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), ways))
-        repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+        return salted_join(facts, self.table, self.keys, how)
+
+
+def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that splits each hot key of `facts`, and repeats its rows of `table`."""
+    ways = salt_count(facts, keys)
+    # Content and partition are the same for a retried task, and together also spread identical rows.
+    hashable = [name for name, dtype in facts.dtypes if "map<" not in dtype]
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*hashable, F.spark_partition_id()), ways))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
@@ -117,7 +123,7 @@ def count_following(anchors: DataFrame, events: DataFrame, level: str, span: tim
     levels = counts.groupBy(*period_keys, level).agg(F.sum("_count").alias("_total"))
     # This join gives far more rows than it reads, so its tasks must not be merged by input size.
     with session_defaults(bounds.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        probes = materialize(bounds.join(levels, period_keys))
+        probes = materialize(salted_join(bounds, levels, period_keys))
 
     # A probe sorts before the events of its own instant, which belong to the span that opens there.
     timeline = counts.withColumn("_tie", F.lit(2**31)).unionByName(

@@ -4,11 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlog.session import is_local, session_defaults
-from emberlog.storage import WRITE_DEFAULTS
+from emberlog.storage import WRITE_DEFAULTS, remove_own_folder
 
 # A cache that is read only a few times does not repay compression, and it should get as few
 # partitions as its size needs.
@@ -16,6 +17,7 @@ _CACHE_DEFAULTS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -39,9 +41,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     with session_defaults(spark, WRITE_DEFAULTS):
         rows.write.parquet(path)
+    _written_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that `materialize` has written inside it."""
+    written: list[str] = []
+    outer = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(outer)
+        for path in written:
+            remove_own_folder(spark, path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` while the block writes them to several places. Lost parts are recomputed."""

@@ -6,7 +6,7 @@ A small sample decides only how work is divided between tasks. Results never dep
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -19,6 +19,11 @@ _SAMPLES_PER_TASK = 16
 _MIN_DRAWS = 3
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a group is left whole."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+
+
 def group_hash(keys: Sequence[str]) -> Column:
     """A fixed-size name for a row's group. A collision only splits a group needlessly."""
     return F.xxhash64(*keys)
@@ -42,11 +47,10 @@ def sample_hot_groups(
     group is large if it would fill half of an average task.
     """
     spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sample = (
         rows.select(*keys, *order)
-        .sample(1 / slice_rows, seed=1)
+        .sample(1 / slice_rows(spark), seed=1)
         .select(group_hash(keys), sort_numbers(rows, order), F.rand(seed=2).alias("draw"))
         .orderBy("draw")
         .limit(_SAMPLES_PER_TASK * tasks)

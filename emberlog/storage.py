@@ -1,7 +1,7 @@
 """Folders on the cluster's file system, and writes that become visible all at once.
 
 Output is written to a hidden staging folder and then renamed into place, so a reader never sees a
-half-written result and a failed attempt needs no clean-up. Nothing is ever overwritten or removed.
+half-written result and a failed attempt needs no clean-up. Nothing is ever overwritten.
 Like Spark's own streaming checkpoints, this relies on the file system's atomic rename.
 """
 
@@ -50,6 +50,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Callers pass only one that they themselves have written in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
