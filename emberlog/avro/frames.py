@@ -27,6 +27,8 @@ QUARANTINE_SCHEMA = (
     "topic string, log_partition int, log_offset bigint, record_key string, record_value binary, "
     "frame_schema_id bigint, reason string"
 )
+FAR_TIME_SCHEMA = "topic string, log_partition int, log_offset bigint, field string, millis bigint"
+FAR_TIMES_TYPE = "array<struct<field:string,millis:bigint>>"
 
 # A timestamp reaches about 292,000 years from 1970; these milliseconds stay within that.
 _FURTHEST_MILLIS = 9 * 10**15
@@ -42,8 +44,10 @@ def decode_frames(
 
     - `frame_schema_id` and `writer_version`, as far as the header tells them;
     - `reason`, why a frame is bad: `too_short`, `bad_magic`, `unknown_schema`, `wrong_subject`,
-      `bad_body`, or `schema_mismatch` if it holds a value that the reader cannot take;
-    - `payload`, a struct of the reader's fields, null for bad frames and tombstones.
+      `unsupported_schema`, `bad_body`, or `schema_mismatch` if the reader cannot take a value;
+    - `payload`, a struct of the reader's fields, null for bad frames and tombstones;
+    - `far_times`, the `field` and exact `millis` of each time that no timestamp can hold. In the
+      payload, the furthest timestamp of its sign stands in for it.
     """
     writers = {entry.schema_id: entry.schema for entry in registry.entries}
     slots = {f"field{number}": field for number, field in enumerate(reader.fields)}
@@ -66,8 +70,15 @@ def decode_frames(
     decoded = _read_bodies(frames, registry, read, arrow_type, f"struct<fits:boolean{spark_type}>")
     body = F.col("_body")
     fields = [_from_primitive(body[slot], field).alias(field.name) for slot, field in slots.items()]
+    too_far = [
+        F.when(~body[slot].between(-_FURTHEST_MILLIS, _FURTHEST_MILLIS), F.struct(F.lit(field.name), body[slot]))
+        .cast("struct<field:string,millis:bigint>")
+        for slot, field in slots.items()
+        if field.is_millis
+    ]
     return decoded.withColumns(
         {
+            "far_times": F.array_compact(F.array(*too_far)).cast(FAR_TIMES_TYPE),
             "reason": F.coalesce("reason", F.when(~body["fits"], "schema_mismatch")),
             "payload": F.when(body["fits"], F.struct(*fields)),
         }
@@ -79,6 +90,12 @@ def quarantined(decoded: DataFrame) -> DataFrame:
     return decoded.dropna(subset="reason").select(*StructType.fromDDL(QUARANTINE_SCHEMA).names)
 
 
+def far_times(decoded: DataFrame) -> DataFrame:
+    """The position, field and exact value of each time of a good frame that no timestamp can hold."""
+    good = decoded.where(F.col("reason").isNull())
+    return good.select("topic", "log_partition", "log_offset", F.inline("far_times"))
+
+
 def stored_branches(frames: DataFrame, registry: Registry) -> DataFrame:
     """Each good frame as its `frame_schema_id` and, per field, the union `branches` it stores."""
     writers = {entry.schema_id: entry.schema for entry in registry.entries}
@@ -124,34 +141,37 @@ def encode_frame(writers: Sequence[Registration], schema_id: Column, values: Map
     return _per_schema(write, pa.binary(), "binary")(fitting_id, F.struct(*stored))
 
 
-def _read_bodies(
-    frames: DataFrame, registry: Registry, read: Callable, arrow_type: pa.DataType, spark_type: str
-) -> DataFrame:
-    """Check the headers, and add `_body`: what `read` makes of a body, null if it is malformed."""
+def check_headers(frames: DataFrame, registry: Registry) -> DataFrame:
+    """Add `frame_schema_id`, `writer_version` and any `reason` that shows without reading the body."""
     value, schema_id = F.col("record_value"), F.col("frame_schema_id")
     too_short, bad_magic = F.octet_length(value) < HEADER_BYTES, F.substring(value, 1, 1) != MAGIC
     id_in_header = F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("bigint")
-    subjects = {entry.schema_id: entry.subject for entry in registry.entries}
-    versions = {entry.schema_id: entry.version for entry in registry.entries}
-    subject = look_up(subjects, schema_id, "map<bigint,string>")
-    header_fault = (
+    known = (*registry.entries, *registry.unsupported)
+    subject = look_up({entry.schema_id: entry.subject for entry in known}, schema_id, "map<bigint,string>")
+    version = look_up({entry.schema_id: entry.version for entry in known}, schema_id, "map<bigint,int>")
+    fault = (
         F.when(value.isNull(), None)
         .when(too_short, "too_short")
         .when(bad_magic, "bad_magic")
         .when(subject.isNull(), "unknown_schema")
         .when(subject != F.concat("topic", F.lit(SUBJECT_SUFFIX)), "wrong_subject")
+        .when(schema_id.isin([entry.schema_id for entry in registry.unsupported]), "unsupported_schema")
     )
+    identified = frames.withColumn("frame_schema_id", F.when(~too_short & ~bad_magic, id_in_header))
+    return identified.withColumns({"writer_version": version, "reason": fault})
+
+
+def _read_bodies(
+    frames: DataFrame, registry: Registry, read: Callable, arrow_type: pa.DataType, spark_type: str
+) -> DataFrame:
+    """Check the headers, and add `_body`: what `read` makes of a body, null if it is malformed."""
+    value = F.col("record_value")
     body = _per_schema(read, arrow_type, spark_type)(
-        F.when(F.col("reason").isNull(), schema_id), F.substr(value, F.lit(HEADER_BYTES + 1))
+        F.when(F.col("reason").isNull(), F.col("frame_schema_id")), F.substr(value, F.lit(HEADER_BYTES + 1))
     )
     body_fault = F.when(value.isNotNull() & F.col("_body").isNull(), "bad_body")
-    return (
-        frames.withColumn("frame_schema_id", F.when(~too_short & ~bad_magic, id_in_header))
-        .withColumn("writer_version", look_up(versions, schema_id, "map<bigint,int>"))
-        .withColumn("reason", header_fault)
-        .withColumn("_body", body)
-        .withColumn("reason", F.coalesce("reason", body_fault))
-    )
+    read_rows = check_headers(frames, registry).withColumn("_body", body)
+    return read_rows.withColumn("reason", F.coalesce("reason", body_fault))
 
 
 def _per_schema(
@@ -174,12 +194,12 @@ def _per_schema(
 
 
 def _from_primitive(stored: Column, field: Field) -> Column:
-    """Apply a field's logical type. A time too far off for a timestamp becomes the furthest one."""
+    """Apply a field's logical type. See `decode_frames` for times that are too far off."""
     if field.spark_type == "date":
         return F.date_from_unix_date(stored)
     if not field.spark_type.startswith("timestamp"):
         return stored
-    if field.logical_type.endswith("millis"):
+    if field.is_millis:
         bounded = F.greatest(F.least(stored, F.lit(_FURTHEST_MILLIS)), F.lit(-_FURTHEST_MILLIS))
         stored = F.when(stored.isNotNull(), bounded * 1000)
     instant = F.timestamp_micros(stored)
@@ -197,4 +217,4 @@ def _to_primitive(value: Column, field: Field) -> Column:
     if not field.spark_type.startswith("timestamp"):
         return value
     instant = value if field.spark_type == "timestamp" else F.timestamp_micros(clock_micros(value))
-    return F.unix_millis(instant) if field.logical_type.endswith("millis") else F.unix_micros(instant)
+    return F.unix_millis(instant) if field.is_millis else F.unix_micros(instant)

@@ -1,16 +1,14 @@
 """Looking up registered schemas. Jobs only read the registry; they never register a schema."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from emberlog.avro.schema import RecordSchema, UnsupportedSchema
 from emberlog.plans.sizing import collect_metadata
 
-logger = logging.getLogger(__name__)
-
 SUBJECT_SUFFIX = "-value"
 
 
@@ -26,45 +24,56 @@ class Registration:
 
 @dataclass(frozen=True)
 class Registry:
-    """The schemas registered when a job starts, in order of subject and version."""
+    """The schemas registered at one moment, in order of subject and version.
+
+    Attributes:
+        unsupported: Registrations that are not flat records, each with a schema of no fields. They
+            hold up no other topic, and no reader of another version.
+    """
 
     entries: Sequence[Registration]
+    unsupported: Sequence[Registration] = ()
 
     @classmethod
     def from_table(cls, schema_versions: DataFrame) -> "Registry":
-        """Read a table of `schema_id`, `subject`, `schema_version` and `definition`.
-
-        A schema that is not a flat record counts as unknown, so that it holds up no other topic.
-        """
-        entries = []
-        for row in collect_metadata(schema_versions, "registered schemas"):
+        """Read a table of `schema_id`, `subject`, `schema_version` and `definition`."""
+        entries, unsupported = [], []
+        rows = collect_metadata(schema_versions, "registered schemas")
+        for row in sorted(rows, key=lambda row: (row.subject, row.schema_version)):
+            registration = partial(Registration, row.schema_id, row.subject, row.schema_version)
             try:
-                schema = RecordSchema.parse(row.definition)
-            except UnsupportedSchema as error:
-                logger.warning("ignoring schema %d of %s: %s", row.schema_id, row.subject, error)
-            else:
-                entries.append(Registration(row.schema_id, row.subject, row.schema_version, schema))
-        return cls(sorted(entries, key=lambda entry: (entry.subject, entry.version)))
+                entries.append(registration(RecordSchema.parse(row.definition)))
+            except UnsupportedSchema:
+                unsupported.append(registration(RecordSchema(())))
+        return cls(entries, tuple(unsupported))
 
     def topics(self) -> list[str]:
         """The topics whose values have a schema."""
-        subjects = dict.fromkeys(entry.subject for entry in self.entries)
+        subjects = dict.fromkeys(entry.subject for entry in (*self.entries, *self.unsupported))
         return [name.removesuffix(SUBJECT_SUFFIX) for name in subjects if name.endswith(SUBJECT_SUFFIX)]
 
     def versions(self, topic: str) -> list[Registration]:
-        """All versions of a topic's values, oldest first."""
+        """All supported versions of a topic's values, oldest first."""
         return [entry for entry in self.entries if entry.subject == topic + SUBJECT_SUFFIX]
 
     def get(self, topic: str, version: int | None = None) -> Registration:
-        """One version of a topic's values, by default the latest."""
-        found = [entry for entry in self.versions(topic) if version in (None, entry.version)]
+        """One version of a topic's values, by default the latest. An older one never stands in for it."""
+        found = [
+            entry
+            for entry in (*self.entries, *self.unsupported)
+            if entry.subject == topic + SUBJECT_SUFFIX and version in (None, entry.version)
+        ]
         if not found:
             raise LookupError(f"version {version or 'latest'} of topic {topic!r} is not registered")
-        return found[-1]
+        wanted = max(found, key=lambda entry: entry.version)
+        if wanted in self.unsupported:
+            raise UnsupportedSchema(f"version {wanted.version} of topic {topic!r} is not a flat record")
+        return wanted
 
     def common_reader(self, topic: str) -> RecordSchema:
-        """A topic's latest schema, with each field optional that some version cannot fill."""
-        latest = self.get(topic).schema
-        unfilled = {name for old in self.versions(topic) for name in latest.missing_from(old.schema)}
+        """A topic's latest schema, with each field optional that some version may leave empty."""
+        latest, olds = self.get(topic).schema, [entry.schema for entry in self.versions(topic)]
+        unfilled = {name for old in olds for name in latest.missing_from(old)}
+        unfilled |= {field.name for old in olds for field in old.fields if field.optional}
         fields = [field.or_null() if field.name in unfilled else field for field in latest.fields]
         return RecordSchema(tuple(fields))

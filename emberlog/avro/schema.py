@@ -79,6 +79,11 @@ class Field:
         """The type of the field's column."""
         return LOGICAL_TYPES.get((self.primitive, self.logical_type), SPARK_TYPES[self.primitive])
 
+    @property
+    def is_millis(self) -> bool:
+        """Whether the field is a time in milliseconds, which can be further off than any timestamp."""
+        return self.spark_type.startswith("timestamp") and self.logical_type.endswith("millis")
+
     def or_null(self) -> "Field":
         """This field, made optional."""
         return self if self.optional else replace(self, branches=("null", *self.branches), is_union=True)

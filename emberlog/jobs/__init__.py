@@ -3,6 +3,8 @@
 A job that writes also takes a `Workspace`. Without one it runs once, in a new scratch workspace.
 """
 
+from emberlog.jobs.alerts.alarms import stream_active_alarms
+from emberlog.jobs.alerts.corrections import stream_alert_corrections
 from emberlog.jobs.alerts.critical import critical_alerts, critical_alerts_asof
 from emberlog.jobs.alerts.encoded import critical_alerts_from_frames
 from emberlog.jobs.alerts.maps import hot_zones, temperature_map
@@ -22,7 +24,9 @@ from emberlog.jobs.frames.checks import contract_impact, frame_dead_letters
 from emberlog.jobs.frames.conversion import decode_archive, encode_logs
 from emberlog.jobs.frames.publishing import publish_avro
 from emberlog.jobs.frames.reading import consume_avro_v1, consume_avro_v2, ingest_avro_latest, merge_producers
+from emberlog.jobs.frames.rollout import stream_schema_rollout
 from emberlog.jobs.frames.tables import route_tables, telemetry_table_evolve
+from emberlog.jobs.frames.telemetry import telemetry_jobs_from_frames
 from emberlog.jobs.generators import (
     generate_devices,
     generate_sensor_readings,
@@ -31,6 +35,7 @@ from emberlog.jobs.generators import (
     generate_users,
 )
 from emberlog.jobs.lines.ingest import enforce_contract, json_decode, keyed_lines_ingest
+from emberlog.jobs.lines.producer import stream_producer
 from emberlog.jobs.lines.publishing import publish_json
 from emberlog.jobs.maxima.history import grace_what_if, late_records, window_max_backfill, window_max_updates
 from emberlog.jobs.maxima.stream import max_temperature
@@ -142,13 +147,18 @@ __all__ = [
     "sensor_resample",
     "silent_devices",
     "split_keys",
+    "stream_active_alarms",
+    "stream_alert_corrections",
     "stream_alert_throttle",
     "stream_cdc_revenue",
     "stream_device_sessions",
     "stream_drop_resends",
     "stream_hopping_average",
+    "stream_producer",
     "stream_readings_after_update",
+    "stream_schema_rollout",
     "stream_sensor_outages",
+    "telemetry_jobs_from_frames",
     "telemetry_table_evolve",
     "temperature_map",
     "threshold_what_if",

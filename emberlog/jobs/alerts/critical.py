@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberlog.functions.time import utc_clock
+from emberlog.jobs.devices.versions import (
+    VERSION_KEYS,
+    VERSION_SCHEMA,
+    above_any_threshold,
+    catch_up_with_devices,
+)
 from emberlog.jobs.telemetry import RECORD_COLUMNS, alert_level, current_devices, excess, readings_of
-from emberlog.operators.joins import Lookup, asof_join, lookup_join
-from emberlog.operators.records import keyed
-from emberlog.plans.lineage import materialize
-from emberlog.sinks.folders import BatchFolder, schema_of
+from emberlog.operators.joins import Lookup, asof_join
+from emberlog.sinks.folders import BatchFolder
+from emberlog.sinks.keyed_table import KeyedTable
 from emberlog.sources.logs import TELEMETRY_TOPIC
 from emberlog.sources.tables import read_table, stream_table
-from emberlog.streaming.counts import start_counted
-from emberlog.streaming.runner import finish, run_batches
+from emberlog.streaming.counts import Counts, counted, pass_on
+from emberlog.streaming.runner import finish, run_batches, start_batches
 from emberlog.workspace import Workspace
 
 CRITICAL_TOPIC = f"{TELEMETRY_TOPIC}-critical-temperature"
 
-_ALERT_SCHEMA = (
+ALERT_SCHEMA = (
     "log_partition int, log_offset bigint, record_key string, device_id bigint, temperature int, "
     "temperature_threshold int, excess bigint, alert_level string, alert_timestamp timestamp_ntz"
 )
@@ -49,10 +54,12 @@ def start_critical_alerts(
     devices = Lookup(current_devices(device_log), ["record_key"])
     topic = alert_topic(telemetry.sparkSession, workspace)
 
-    def publish_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
-        return topic.append(raise_alerts(devices.join(readings_of(batch)), clock), batch_id)
+    def publish_alerts(batch: DataFrame, batch_id: int) -> Counts:
+        joined = devices.join(batch, "left")
+        return pass_on(joined, excess() > 0, lambda above: topic.append(raise_alerts(above, clock), batch_id))
 
-    return start_counted(telemetry.select(*RECORD_COLUMNS), workspace, "critical_alerts", publish_alerts)
+    job = "critical_alerts"
+    return start_batches(telemetry.select(*RECORD_COLUMNS), workspace, job, counted(workspace, job, publish_alerts))
 
 
 def critical_alerts(
@@ -61,7 +68,7 @@ def critical_alerts(
     """Join readings to the current devices, and publish an alert for each above its threshold."""
     workspace = workspace or Workspace.scratch(spark)
     telemetry = stream_table(spark, data_dir, "telemetry_log", workspace)
-    device_log = read_table(spark, data_dir, "device_log")
+    device_log = read_table(spark, data_dir, "device_log", workspace)
     finish([start_critical_alerts(telemetry, device_log, workspace, clock)], workspace)
     return alert_topic(spark, workspace).read()
 
@@ -71,38 +78,25 @@ def critical_alerts_asof(
 ) -> DataFrame:
     """Publish alerts while devices change, holding each reading to the threshold of its own time.
 
-    `files_per_batch` paces only the readings, so that device changes do not lag behind them.
-    A change that arrives after a reading has been checked does not revise the outcome.
+    Before each batch of readings, the device stream is read to its end. A change that is delivered
+    only after a reading has been checked does not revise the outcome.
     """
     job, workspace = "critical_alerts_asof", workspace or Workspace.scratch(spark)
-    readings = readings_of(stream_table(spark, data_dir, "telemetry_log", workspace))
-    changes = keyed(stream_table(spark, data_dir, "device_log")).select(
-        "record_key", "record_time", "log_offset", "temperature_threshold"
-    )
-    history = BatchFolder(spark, workspace.state(job, "devices"), schema_of(changes))
-    alerts = BatchFolder(spark, workspace.output(job), f"{_ALERT_SCHEMA}, device_offset bigint")
+    devices = KeyedTable(spark, workspace.state(job, "devices"), VERSION_SCHEMA, VERSION_KEYS)
+    alerts = BatchFolder(spark, workspace.output(job), f"{ALERT_SCHEMA}, device_offset bigint")
 
     def publish_alerts(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch.where(F.col("temperature").isNull()), batch_id)
-        versions = history.read()
-        suspects = _above_any_threshold(batch.select(*RECORD_COLUMNS), versions)
-        joined = asof_join(suspects, versions, "device").select(
+        catch_up_with_devices(spark, data_dir, workspace, f"{job}-devices", devices.merge)
+        joined = asof_join(*above_any_threshold(batch, devices.read()), "device").select(
             "*", "device.temperature_threshold", F.col("device.log_offset").alias("device_offset")
         )
         alerts.append(raise_alerts(joined, clock), batch_id)
 
-    both = readings.select(*RECORD_COLUMNS).unionByName(changes, allowMissingColumns=True)
-    run_batches(both, workspace, job, publish_alerts)
+    readings = readings_of(stream_table(spark, data_dir, "telemetry_log", workspace))
+    run_batches(readings.select(*RECORD_COLUMNS), workspace, job, publish_alerts)
     return alerts.read()
 
 
 def alert_topic(spark: SparkSession, workspace: Workspace) -> BatchFolder:
     """The folder of `CRITICAL_TOPIC`."""
-    return BatchFolder(spark, workspace.output(CRITICAL_TOPIC), _ALERT_SCHEMA)
-
-
-def _above_any_threshold(readings: DataFrame, versions: DataFrame) -> DataFrame:
-    """The few readings that some version of their device would alert on; only they need sorting."""
-    lowest = versions.groupBy("record_key").agg(F.min("temperature_threshold").alias("lowest"))
-    compared = lookup_join(readings, lowest, ["record_key"])
-    return materialize(compared.where(F.col("temperature") > F.col("lowest")).drop("lowest"))
+    return BatchFolder(spark, workspace.output(CRITICAL_TOPIC), ALERT_SCHEMA)

@@ -15,8 +15,9 @@ from emberlog.plans.lineage import cached
 from emberlog.sinks.folders import BatchFolder, schema_of
 from emberlog.sinks.keyed_table import KeyedTable
 from emberlog.sources.tables import stream_table
-from emberlog.streaming.runner import run_batches
-from emberlog.streaming.state import after_carried, drop_carried
+from emberlog.streaming.order import InOffsetOrder, require_rising_offsets, whole_backlog
+from emberlog.streaming.runner import caching, run_batches
+from emberlog.streaming.state import IS_CARRIED, after_carried
 from emberlog.workspace import Workspace
 
 _SENDER = ["record_key", "log_partition"]
@@ -31,7 +32,7 @@ def stream_alert_throttle(
     notification per key and partition, with the number of readings suppressed after it.
     """
     job, workspace = "stream_alert_throttle", workspace or Workspace.scratch(spark)
-    telemetry = stream_table(spark, data_dir, "telemetry_log", workspace)
+    telemetry = stream_table(spark, data_dir, "telemetry_log", whole_backlog(workspace))
     candidates = high_records(keyed(telemetry)).select(
         *POSITION, "record_key", "record_time", "temperature"
     )
@@ -40,6 +41,7 @@ def stream_alert_throttle(
     state = KeyedTable(spark, workspace.state(job, "last"), f"{schema}, suppressed_after bigint", _SENDER)
 
     def notify(batch: DataFrame, batch_id: int) -> None:
+        require_rising_offsets(batch, workspace, job, batch_id)
         senders = batch.select(*_SENDER).distinct()
         rows = after_carried(with_keys_in(state.read(before=batch_id), senders, _SENDER), batch)
         weight = 1 + or_zero("suppressed_after")
@@ -47,12 +49,12 @@ def stream_alert_throttle(
             # A key has at most one notification per wait, so this window is small for any key.
             previous_rank = F.lag("rank", default=-1).over(Window.partitionBy(*_SENDER).orderBy("rank"))
             counted = notified.withColumn("suppressed_before", F.col("rank") - previous_rank - 1)
-            output.append(drop_carried(counted, F.col("rank") > 0), batch_id)
+            output.append(counted.where(~F.col(IS_CARRIED)), batch_id)
 
             totals = rows.groupBy(*_SENDER).agg(F.sum(weight).alias("candidates"))
             last = latest_by_key(notified, _SENDER, ["rank"]).join(totals, _SENDER)
             suppressed_after = F.col("candidates") - F.col("rank") - 1
             state.merge(last.withColumn("suppressed_after", suppressed_after), batch_id)
 
-    run_batches(candidates, workspace, job, notify)
+    run_batches(candidates, workspace, job, InOffsetOrder(workspace, job, caching(notify)))
     return output.read()

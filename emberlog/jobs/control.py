@@ -13,6 +13,7 @@ from emberlog.jobs.maxima.stream import start_max_temperature
 from emberlog.jobs.readings.filters import start_high_temperature, start_low_temperature
 from emberlog.sources.tables import read_table, stream_table
 from emberlog.streaming.counts import job_counts
+from emberlog.streaming.order import whole_backlog
 from emberlog.streaming.runner import finish
 from emberlog.workspace import Workspace
 
@@ -27,7 +28,10 @@ TELEMETRY_JOBS = {
 
 def start_job(spark: SparkSession, name: str, data_dir: str, workspace: Workspace) -> StreamingQuery:
     """Start one of `TELEMETRY_JOBS`, from where it last stopped in this workspace."""
-    telemetry = stream_table(spark, data_dir, "telemetry_log", workspace)
+    if name not in TELEMETRY_JOBS:
+        raise ValueError(f"unknown job {name!r}; choose from {list(TELEMETRY_JOBS)}")
+    pace = whole_backlog(workspace) if name == "max" else workspace
+    telemetry = stream_table(spark, data_dir, "telemetry_log", pace)
     match name:
         case "high":
             return start_high_temperature(telemetry, workspace)
@@ -35,10 +39,9 @@ def start_job(spark: SparkSession, name: str, data_dir: str, workspace: Workspac
             return start_low_temperature(telemetry, workspace)
         case "max":
             return start_max_temperature(telemetry, workspace)
-        case "critical":
-            device_log = read_table(spark, data_dir, "device_log")
+        case _:
+            device_log = read_table(spark, data_dir, "device_log", workspace)
             return start_critical_alerts(telemetry, device_log, workspace)
-    raise ValueError(f"unknown job {name!r}; choose from {list(TELEMETRY_JOBS)}")
 
 
 def job_report(

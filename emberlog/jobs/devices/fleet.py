@@ -18,13 +18,13 @@ from emberlog.sources.tables import read_table
 def silent_devices(spark: SparkSession, data_dir: str, quiet_hours: int = 24) -> DataFrame:
     """Find current devices that never reported, or not in the day before the newest reading."""
     readings = read_readings(spark, data_dir)
-    last_seen = readings.groupBy("record_key").agg(F.max("record_time").alias("last_seen"))
+    last_seen = materialize(readings.groupBy("record_key").agg(F.max("record_time").alias("last_seen")))
     overdue = shift_time("last_seen", timedelta(hours=quiet_hours)) < F.col("now")
     silent_hours = whole_units_between("last_seen", "now", HOUR).alias("silent_hours")
     return (
         read_devices(spark, data_dir, "serial", "model")
         .join(last_seen, "record_key", "left")
-        .withColumn("now", readings.agg(F.max("record_time")).scalar())
+        .withColumn("now", last_seen.agg(F.max("last_seen")).scalar())
         .where(F.col("last_seen").isNull() | overdue)
         .select("record_key", "serial", "model", "last_seen", silent_hours)
     )

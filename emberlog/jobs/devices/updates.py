@@ -5,14 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlog.functions.time import period_no
 from emberlog.jobs.telemetry import excess, readings_of
+from emberlog.operators.hours import Hours
 from emberlog.operators.joins import count_following, with_keys_in
 from emberlog.operators.records import drop_tombstones, keyed
+from emberlog.plans.lineage import materialize
 from emberlog.sinks.folders import BatchFolder, schema_of
 from emberlog.sinks.keyed_table import KeyedTable
+from emberlog.sinks.periods import History
 from emberlog.sources.tables import stream_table
-from emberlog.streaming.runner import run_batches
-from emberlog.streaming.state import time_range
+from emberlog.streaming.runner import caching, run_batches
 from emberlog.workspace import Workspace
 
 _RESULT_SCHEMA = (
@@ -57,25 +60,32 @@ def stream_readings_after_update(
         "firmware",
         "temperature_threshold",
     )
-    kept_readings = BatchFolder(spark, workspace.state(job, "readings"), schema_of(readings))
-    kept_updates = BatchFolder(spark, workspace.state(job, "updates"), schema_of(updates))
-    results = KeyedTable(
-        spark, workspace.output("readings_after_update"), _RESULT_SCHEMA, ["device_offset"]
+    kept_readings, kept_updates = (
+        History(
+            BatchFolder(spark, workspace.state(job, name), schema_of(rows)),
+            "record_time",
+            workspace.state(job, f"{name}_by_hour"),
+        )
+        for name, rows in (("readings", readings), ("updates", updates))
     )
+    keys = ["device_offset", "update_time"]
+    results = KeyedTable(spark, workspace.output("readings_after_update"), _RESULT_SCHEMA, keys, time="update_time")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         arrived = kept_readings.append(batch.where(F.col("device_offset").isNull()), batch_id)
         affected = kept_updates.append(batch.where(F.col("device_offset").isNotNull()), batch_id)
         if not results.is_new(before=batch_id):
-            earlier = _near(kept_updates.read(before=batch_id), arrived, span)
-            senders = arrived.select("record_key").distinct()
-            affected = affected.unionByName(with_keys_in(earlier, senders, ["record_key"]))
-        in_reach = _near(kept_readings.read(), affected, span)
+            earlier = kept_updates.within(Hours.of(arrived, "record_time", span), before=batch_id)
+            affected = materialize(affected.unionByName(_reached_by(earlier, arrived, span)))
+        in_reach = kept_readings.within(Hours.of(affected, "record_time", span), before=batch_id + 1)
         results.merge(readings_after(affected, in_reach, span), batch_id)
 
-    run_batches(readings.unionByName(updates, allowMissingColumns=True), workspace, job, refresh)
+    run_batches(readings.unionByName(updates, allowMissingColumns=True), workspace, job, caching(refresh))
     return results.read()
 
 
-def _near(rows: DataFrame, others: DataFrame, span: timedelta) -> DataFrame:
-    return rows.where(F.col("record_time").between(*time_range(others, "record_time", span)))
+def _reached_by(updates: DataFrame, readings: DataFrame, span: timedelta) -> DataFrame:
+    """The updates in the same period of `span` as a reading of their key, or in the one before."""
+    period = period_no("record_time", span)
+    reached = readings.select("record_key", F.explode(F.array(period, period - 1)).alias("_period")).distinct()
+    return with_keys_in(updates.withColumn("_period", period), reached, reached.columns).drop("_period")

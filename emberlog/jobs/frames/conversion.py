@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlog import storage
+from emberlog.avro.frames import check_headers, decode_frames, quarantined
 from emberlog.operators.records import ARCHIVE_POSITION
+from emberlog.plans.lineage import cached
 from emberlog.sinks.folders import next_version, publish
+from emberlog.sinks.rejects import set_aside
 from emberlog.sources.logs import DECODED_LOGS
 from emberlog.sources.tables import read_registry, read_table
 from emberlog.workspace import Workspace
@@ -37,14 +40,21 @@ def encode_logs(
 def decode_archive(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Decode the archived topics into a data folder of logs, on which the other jobs can run.
 
-    The result counts what each log holds. Bad frames are left out; `frame_dead_letters` lists them.
+    The result counts what each log holds. Every other record goes to the rejects with its reason,
+    which is `no_log` for a topic that has no decoded form.
     """
     workspace = workspace or Workspace.scratch(spark)
     registry, archive = read_registry(spark, data_dir), read_table(spark, data_dir, "wire_records")
     folder, counts = next_version(spark, workspace.output("decoded_archive")), []
+    others = archive.where(~F.col("topic").isin([log.topic for log in DECODED_LOGS.values()]))
+    homeless = quarantined(check_headers(others, registry).withColumn("reason", F.lit("no_log")))
+    publish(homeless.distinct(), workspace.rejects("decode_archive-other_topics"))
     for table, log in DECODED_LOGS.items():
         frames = archive.where(F.col("topic") == log.topic).distinct()
-        storage.write_rows(log.decode(frames, registry), f"{folder}/{table}.parquet")
+        reader = log.reader(registry)
+        with cached(decode_frames(frames, registry, reader)) as decoded:
+            good = set_aside(decoded, reader, workspace, f"decode_archive-{table}")
+            storage.write_rows(log.records(good), f"{folder}/{table}.parquet")
         counts.append(
             read_table(spark, folder, table).agg(
                 F.lit(table).alias("table_name"),

@@ -13,7 +13,8 @@ from emberlog.plans.lineage import cached
 from emberlog.sinks.folders import BatchFolder, publish
 from emberlog.sources.logs import RENAMED_FIELDS, TELEMETRY_TOPIC, column_of
 from emberlog.sources.tables import read_archive, read_registry, read_table, stream_archive
-from emberlog.streaming.frames import consume_frames
+from emberlog.streaming.frames import frame_consumer, frame_values
+from emberlog.streaming.runner import run_batches
 from emberlog.workspace import Workspace
 
 _MERGED_SCHEMA = (
@@ -30,8 +31,7 @@ def consume_avro(
     The consumer of each version keeps its own position and output.
     """
     workspace = workspace or Workspace.scratch(spark)
-    registry = read_registry(spark, data_dir)
-    reader = registry.get(TELEMETRY_TOPIC, version)
+    reader = read_registry(spark, data_dir).get(TELEMETRY_TOPIC, version)
     job = f"consume_avro_v{reader.version}"
     fields = [f"`{column_of(f.name)}` {f.spark_type}" for f in reader.schema.fields]
     schema = ", ".join(["log_partition int, log_offset bigint, record_key string", *fields])
@@ -40,8 +40,8 @@ def consume_avro(
     def store(frames: DataFrame, batch_id: int) -> None:
         output.append(_with_fields(frames), batch_id)
 
-    frames = stream_archive(spark, data_dir, TELEMETRY_TOPIC, workspace)
-    consume_frames(frames, registry, reader.schema, workspace, job, store)
+    frames = frame_values(stream_archive(spark, data_dir, TELEMETRY_TOPIC, workspace))
+    run_batches(frames, workspace, job, frame_consumer(spark, data_dir, reader.schema, workspace, job, store))
     return output.read()
 
 

@@ -53,7 +53,7 @@ def enforce_contract(spark: SparkSession, data_dir: str, workspace: Workspace |
     typed = ["line_no", "record_key", *MEMBER_COLUMNS.values()]
     parsed = parse_reading_lines(read_table(spark, data_dir, "console_lines"))
     is_valid = F.col("errors") == ""
-    with cached(parsed.select(*typed, "line_text", _errors().alias("errors"))) as checked:
+    with cached(parsed.select(*typed, "line_text", line_errors().alias("errors"))) as checked:
         accepted = publish(checked.where(is_valid).select(*typed), workspace.output("valid_readings"))
         rejected = checked.where(~is_valid).select("line_no", "line_text", "errors")
         rejected = publish(rejected, workspace.rejects(job))
@@ -61,7 +61,8 @@ def enforce_contract(spark: SparkSession, data_dir: str, workspace: Workspace |
     return verdicts.select("line_no", is_valid.alias("accepted"), "errors")
 
 
-def _errors() -> Column:
+def line_errors() -> Column:
+    """What is wrong with a line that `parse_reading_lines` has read; empty if nothing is."""
     findings = []
     for name, column in MEMBER_COLUMNS.items():
         missing = f"missing:{name}" if name in REQUIRED_MEMBERS else None

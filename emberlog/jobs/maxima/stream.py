@@ -8,15 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberlog.functions.time import MINUTE
 from emberlog.jobs.telemetry import readings_of
+from emberlog.operators.hours import Hours
 from emberlog.operators.records import POSITION
 from emberlog.operators.windows import aggregate_windows, at_least, is_late, with_stream_time
+from emberlog.plans.lineage import cached
 from emberlog.sinks.folders import BatchFolder
 from emberlog.sinks.keyed_table import KeyedTable
 from emberlog.sources.logs import TELEMETRY_TOPIC
 from emberlog.sources.tables import stream_table
-from emberlog.streaming.counts import start_counted
-from emberlog.streaming.runner import finish
-from emberlog.streaming.state import after_carried, drop_carried, time_range
+from emberlog.streaming.counts import Counts, counted
+from emberlog.streaming.order import InOffsetOrder, whole_backlog
+from emberlog.streaming.runner import BatchHandler, finish, start_batches
+from emberlog.streaming.state import after_carried, drop_carried
 from emberlog.workspace import Workspace
 
 MAX_TOPIC = f"{TELEMETRY_TOPIC}-max"
@@ -26,6 +29,7 @@ GRACE_MINUTES = 1439
 MAXIMUM_FLOOR = 0
 
 _JOB = "max_temperature"
+_READING_COLUMNS = (*POSITION, "record_key", "record_time", "temperature")
 _WINDOW_KEYS = ["record_key", "window_start"]
 _CLOCK_SCHEMA = "log_partition int, log_offset bigint, record_time timestamp"
 
@@ -43,36 +47,53 @@ def window_maxima(readings: DataFrame, floor: int | None = MAXIMUM_FLOOR) -> Dat
     )
 
 
-def start_max_temperature(
-    telemetry: DataFrame,
+def maxima_publisher(
+    topic: KeyedTable,
     workspace: Workspace,
+    job: str,
     grace_minutes: int = GRACE_MINUTES,
     floor: int | None = MAXIMUM_FLOOR,
-) -> StreamingQuery:
-    """Start publishing the maxima that each micro-batch sets or raises.
+) -> BatchHandler:
+    """A handler that publishes the maxima which a batch sets or raises. It reads the batch several times.
 
     The state is one clock per log partition, and the published maxima themselves.
     """
-    spark = telemetry.sparkSession
-    topic = maxima_topic(spark, workspace)
-    clocks = BatchFolder(spark, workspace.state(_JOB, "clocks"), _CLOCK_SCHEMA)
+    clocks = BatchFolder(topic.changes.spark, workspace.state(job, "clocks"), _CLOCK_SCHEMA)
 
-    def publish_maxima(batch: DataFrame, batch_id: int) -> DataFrame:
-        readings = readings_of(batch)
+    def publish_maxima(batch: DataFrame, batch_id: int) -> None:
+        readings = readings_of(batch).select(*_READING_COLUMNS)
         rows = after_carried(clocks.read_newest(before=batch_id), readings)
         timed = drop_carried(with_stream_time(rows), F.col("stream_time").isNotNull())
         on_time = timed.where(~is_late(MINUTE, timedelta(minutes=grace_minutes)))
         maxima = window_maxima(on_time, floor)
         if not topic.is_new(before=batch_id):
-            in_reach = F.col("window_start").between(*time_range(readings, "record_time", MINUTE))
-            maxima = _risen(maxima, topic.read(before=batch_id).where(in_reach))
+            maxima = _risen(maxima, topic.read(batch_id, Hours.of(readings, "record_time")))
         topic.merge(maxima.withColumn("max_text", F.col("max_temperature").cast("string")), batch_id)
         moved = rows.groupBy("log_partition").agg(F.max("log_offset"), F.max("record_time"))
         clocks.append(moved.toDF(*clocks.columns), batch_id)
-        return readings
 
-    records = telemetry.select(*POSITION, "record_key", "record_time", "temperature")
-    return start_counted(records, workspace, _JOB, publish_maxima)
+    return publish_maxima
+
+
+def start_max_temperature(
+    telemetry: DataFrame,
+    workspace: Workspace,
+    grace_minutes: int = GRACE_MINUTES,
+    floor: int | None = MAXIMUM_FLOOR,
+) -> StreamingQuery:
+    """Start publishing the maxima of a stream that was opened for its `whole_backlog`."""
+    topic = maxima_topic(telemetry.sparkSession, workspace)
+    publish_maxima = maxima_publisher(topic, workspace, _JOB, grace_minutes, floor)
+    is_reading = F.col("record_key").isNotNull() & F.col("temperature").isNotNull()
+
+    def publish_and_count(batch: DataFrame, batch_id: int) -> Counts:
+        with cached(batch):
+            records, readings = batch.agg(F.count("*"), F.count_if(is_reading)).first()
+            publish_maxima(batch, batch_id)
+        return records, readings
+
+    handle = InOffsetOrder(workspace, _JOB, counted(workspace, _JOB, publish_and_count))
+    return start_batches(telemetry.select(*_READING_COLUMNS), workspace, _JOB, handle)
 
 
 def max_temperature(
@@ -84,7 +105,7 @@ def max_temperature(
 ) -> DataFrame:
     """Publish each device's maximum per minute as text, ignoring readings for closed windows."""
     workspace = workspace or Workspace.scratch(spark)
-    telemetry = stream_table(spark, data_dir, "telemetry_log", workspace)
+    telemetry = stream_table(spark, data_dir, "telemetry_log", whole_backlog(workspace))
     finish([start_max_temperature(telemetry, workspace, grace_minutes, floor)], workspace)
     return maxima_topic(spark, workspace).read()
 
@@ -95,7 +116,7 @@ def _risen(maxima: DataFrame, published: DataFrame) -> DataFrame:
     return compared.where(before.isNull() | (F.col("max_temperature") > before))
 
 
-def maxima_topic(spark: SparkSession, workspace: Workspace) -> KeyedTable:
+def maxima_topic(spark: SparkSession, workspace: Workspace, name: str = MAX_TOPIC) -> KeyedTable:
     """The published maxima: a table whose changes are the records of `MAX_TOPIC`."""
     schema = "record_key string, window_start timestamp, max_text string"
-    return KeyedTable(spark, workspace.output(MAX_TOPIC), schema, _WINDOW_KEYS)
+    return KeyedTable(spark, workspace.output(name), schema, _WINDOW_KEYS, time="window_start")

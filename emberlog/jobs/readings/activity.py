@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from emberlog.functions import named
 from emberlog.jobs.telemetry import readings_of
+from emberlog.operators.hours import Hours
 from emberlog.operators.joins import with_keys_in
 from emberlog.operators.records import drop_tombstones
 from emberlog.operators.sessions import Sessions
 from emberlog.operators.windows import aggregate_windows
 from emberlog.sinks.folders import BatchFolder, schema_of
 from emberlog.sinks.keyed_table import KeyedTable
+from emberlog.sinks.periods import History
 from emberlog.sources.tables import stream_table
 from emberlog.streaming.runner import run_batches
-from emberlog.streaming.state import first_arrivals, merge_sessions, time_range
+from emberlog.streaming.state import first_arrivals, merge_sessions
 from emberlog.workspace import Workspace
 
 _AVERAGE_SCHEMA = (
@@ -44,9 +46,10 @@ def stream_drop_resends(
         "record_key", "record_time", "device_id", "temperature", "humidity", "read_at"
     )
     output = BatchFolder(spark, workspace.output("distinct_readings"), schema_of(contents))
+    seen = History(output, "record_time", workspace.state(job, "seen_by_hour"))
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        output.append(first_arrivals(batch, output, batch_id, "record_time"), batch_id)
+        seen.append(first_arrivals(batch, seen, batch_id), batch_id)
 
     run_batches(contents, workspace, job, append_new)
     return output.read()
@@ -67,15 +70,14 @@ def stream_hopping_average(
     job, workspace = "stream_hopping_average", workspace or Workspace.scratch(spark)
     width, advance = timedelta(minutes=window_minutes), timedelta(minutes=advance_minutes)
     keys = ["record_key", "window_start"]
-    table = KeyedTable(spark, workspace.output("moving_averages"), _AVERAGE_SCHEMA, keys)
+    table = KeyedTable(spark, workspace.output("moving_averages"), _AVERAGE_SCHEMA, keys, time="window_start")
     totals = {name: aggregate(name) for name, aggregate in _WINDOW_TOTALS.items()}
     mean = F.col("temperature_sum") / F.col("readings")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         windows = aggregate_windows(batch, "record_key", "record_time", width, advance, **totals)
         if not table.is_new(before=batch_id):
-            in_reach = F.col("window_start").between(*time_range(batch, "record_time", width))
-            stored = with_keys_in(table.read(before=batch_id).where(in_reach), windows, keys)
+            stored = with_keys_in(table.read(batch_id, Hours.of(batch, "record_time", width)), windows, keys)
             both = windows.unionByName(stored, allowMissingColumns=True)
             windows = both.groupBy(*keys).agg(*named(totals))
         table.merge(windows.withColumn("mean_temperature", mean), batch_id)

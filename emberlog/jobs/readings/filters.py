@@ -1,54 +1,64 @@
 """Stream jobs that split the telemetry topic into high and low readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberlog.jobs.telemetry import HIGH_TEMPERATURE, RECORD_COLUMNS, RECORD_SCHEMA
-from emberlog.operators.records import keyed
 from emberlog.sinks.folders import BatchFolder
 from emberlog.sources.logs import TELEMETRY_TOPIC
 from emberlog.sources.tables import stream_table
-from emberlog.streaming.counts import start_counted
-from emberlog.streaming.runner import finish
+from emberlog.streaming.counts import Counts, counted, pass_on
+from emberlog.streaming.runner import finish, start_batches
 from emberlog.workspace import Workspace
 
 HIGH_TOPIC = f"{TELEMETRY_TOPIC}-high-temperature"
 LOW_TOPIC = f"{TELEMETRY_TOPIC}-low-temperature"
 
 
+def is_high(limit: int = HIGH_TEMPERATURE) -> Column:
+    """Whether a record has `limit` degrees or more. Each is a fact of its own, so it needs no key."""
+    return F.col("temperature") >= limit
+
+
+def is_low_update(limit: int = HIGH_TEMPERATURE) -> Column:
+    """Whether a record is below `limit` degrees. Each updates a device's row, so it needs a key."""
+    return F.col("record_key").isNotNull() & (F.col("temperature") < limit)
+
+
 def high_records(telemetry: DataFrame, limit: int = HIGH_TEMPERATURE) -> DataFrame:
-    """The records of `limit` degrees or more. Each is a fact of its own, so it needs no key."""
-    return telemetry.where(F.col("temperature") >= limit)
+    """The records for which `is_high` holds."""
+    return telemetry.where(is_high(limit))
 
 
 def low_updates(telemetry: DataFrame, limit: int = HIGH_TEMPERATURE) -> DataFrame:
-    """The records below `limit` degrees. Each updates a device's row, so it needs a key."""
-    return keyed(telemetry).where(F.col("temperature") < limit)
+    """The records for which `is_low_update` holds."""
+    return telemetry.where(is_low_update(limit))
 
 
 def start_high_temperature(
     telemetry: DataFrame, workspace: Workspace, limit: int = HIGH_TEMPERATURE
 ) -> StreamingQuery:
     """Start forwarding the `high_records` of a stream."""
-    topic = filtered_topic(telemetry.sparkSession, workspace, HIGH_TOPIC)
-
-    def forward(batch: DataFrame, batch_id: int) -> DataFrame:
-        return topic.append(high_records(batch, limit), batch_id)
-
-    return start_counted(telemetry.select(*RECORD_COLUMNS), workspace, "high_temperature", forward)
+    return _start_forwarding(telemetry, workspace, "high_temperature", HIGH_TOPIC, is_high(limit))
 
 
 def start_low_temperature(
     telemetry: DataFrame, workspace: Workspace, limit: int = HIGH_TEMPERATURE
 ) -> StreamingQuery:
     """Start forwarding the `low_updates` of a stream."""
-    topic = filtered_topic(telemetry.sparkSession, workspace, LOW_TOPIC)
+    return _start_forwarding(telemetry, workspace, "low_temperature", LOW_TOPIC, is_low_update(limit))
+
+
+def _start_forwarding(
+    telemetry: DataFrame, workspace: Workspace, job: str, topic_name: str, matches: Column
+) -> StreamingQuery:
+    topic = filtered_topic(telemetry.sparkSession, workspace, topic_name)
 
-    def forward(batch: DataFrame, batch_id: int) -> DataFrame:
-        return topic.append(low_updates(batch, limit), batch_id)
+    def forward(batch: DataFrame, batch_id: int) -> Counts:
+        return pass_on(batch, matches, lambda records: topic.append(records, batch_id))
 
-    return start_counted(telemetry.select(*RECORD_COLUMNS), workspace, "low_temperature", forward)
+    return start_batches(telemetry.select(*RECORD_COLUMNS), workspace, job, counted(workspace, job, forward))
 
 
 def high_temperature(

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from emberlog.jobs.readings.filters import low_updates
 from emberlog.jobs.telemetry import HIGH_TEMPERATURE, RECORD_COLUMNS
 from emberlog.operators.changelog import last_records, latest_per_partition
+from emberlog.operators.joins import with_keys_in
 from emberlog.operators.ordering import nearest, sampled_order, with_running
 from emberlog.operators.records import POSITION, drop_tombstones, keyed
 from emberlog.sinks.folders import BatchFolder, schema_of
 from emberlog.sinks.keyed_table import KeyedTable
 from emberlog.sources.tables import read_table, stream_table
-from emberlog.streaming.runner import run_batches
+from emberlog.streaming.order import InOffsetOrder, whole_backlog
+from emberlog.streaming.runner import caching, run_batches
 from emberlog.streaming.state import after_carried, drop_carried
 from emberlog.workspace import Workspace
 
@@ -52,7 +54,7 @@ def cool_table_changes(
     """
     job, workspace = "cool_table_changes", workspace or Workspace.scratch(spark)
     cool = F.when(F.col("temperature") < limit, F.col("temperature"))
-    updates = keyed(stream_table(spark, data_dir, "telemetry_log", workspace)).select(
+    updates = keyed(stream_table(spark, data_dir, "telemetry_log", whole_backlog(workspace))).select(
         *POSITION, "record_key", cool.alias("new_temperature")
     )
     row_keys = ["record_key", "log_partition"]
@@ -60,7 +62,8 @@ def cool_table_changes(
     changes = BatchFolder(spark, workspace.output(job), _CHANGE_SCHEMA)
 
     def publish_changes(batch: DataFrame, batch_id: int) -> None:
-        rows = after_carried(last_updates.read(before=batch_id), batch)
+        senders = batch.select(*row_keys).distinct()
+        rows = after_carried(with_keys_in(last_updates.read(before=batch_id), senders, row_keys), batch)
         ordering = sampled_order(batch, row_keys, ["log_offset"])
         # The struct is never null, so that a delete counts as the previous record too.
         rows = with_running(rows, ordering, previous=nearest(F.struct("new_temperature")))
@@ -71,7 +74,7 @@ def cool_table_changes(
         changes.append(described, batch_id)
         last_updates.merge(latest_per_partition(batch), batch_id)
 
-    run_batches(updates, workspace, job, publish_changes)
+    run_batches(updates, workspace, job, InOffsetOrder(workspace, job, caching(publish_changes)))
     return changes.read()
 
 

@@ -7,6 +7,7 @@ from emberlog.functions.money import sale_amount, total_revenue
 from emberlog.functions.time import utc_date
 from emberlog.jobs.sales.loading import SALE_KEY
 from emberlog.operators.changelog import change_feed_to_changelog, latest_by_key
+from emberlog.operators.hours import Hours
 from emberlog.sinks.folders import BatchFolder
 from emberlog.sinks.keyed_table import IS_DELETED, KeyedTable
 from emberlog.sources.tables import read_table, stream_table
@@ -47,7 +48,8 @@ def stream_cdc_revenue(
 
     def update(changes: DataFrame, batch_id: int) -> None:
         changed = sales.merge(changes, batch_id)
-        removed = _entries(sales.read(before=batch_id).join(changed, SALE_KEY, "left_semi"), sign=-1)
+        nearby = sales.read(batch_id, Hours.of(changed, "inserted_at"))
+        removed = _entries(nearby.join(changed, SALE_KEY, "left_semi"), sign=-1)
         added = _entries(changed.where(~F.col(IS_DELETED)), sign=1)
         summaries.append(_add_up(summary(before=batch_id).union(removed).union(added)), batch_id)
 
@@ -56,7 +58,7 @@ def stream_cdc_revenue(
 
 
 def _copy_of_sales(spark: SparkSession, data_dir: str, path: str) -> KeyedTable:
-    table = KeyedTable(spark, path, _COPY_SCHEMA, SALE_KEY)
+    table = KeyedTable(spark, path, _COPY_SCHEMA, SALE_KEY, time="inserted_at")
     sales = read_table(spark, data_dir, "sales_transactions")
     table.initialize(sales.withColumn("last_position", F.lit(None).cast("bigint")))
     return table

@@ -9,6 +9,7 @@ from emberlog.operators.records import key_by_field
 from emberlog.sinks.folders import BatchFolder, publish
 from emberlog.sources.tables import read_table
 from emberlog.streaming.polling import TimestampPoller
+from emberlog.streaming.runner import repeat
 from emberlog.workspace import Workspace
 
 EXPORT_SCHEMA = (
@@ -27,13 +28,19 @@ def sales_incremental_export(
     """Publish the sales newer than the saved mark, as records keyed by transaction id.
 
     The backlog is taken in several `polls`, so that a failure costs only one of them. On a table
-    that is being written to, `settle_seconds` leaves the newest rows for the next run.
+    that is being written to, `settle_seconds` leaves the newest rows for the next poll. With
+    `run_seconds` the job keeps polling.
     """
     job, workspace = "sales_incremental_export", workspace or Workspace.scratch(spark)
     topic = BatchFolder(spark, workspace.output("sales_export"), EXPORT_SCHEMA)
     poller = TimestampPoller(topic, workspace.state(job, "marks"), "inserted_at")
-    sales = key_by_field(read_table(spark, data_dir, "sales_transactions"), "transaction_id")
-    poller.catch_up(sales, polls, settle_seconds)
+    steps = iter([polls])
+
+    def export() -> None:
+        sales = key_by_field(read_table(spark, data_dir, "sales_transactions"), "transaction_id")
+        poller.catch_up(sales, next(steps, 1), settle_seconds)
+
+    repeat(workspace, export)
     return topic.read()
 
 

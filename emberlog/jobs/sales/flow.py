@@ -6,41 +6,51 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlog.functions.time import HOUR
+from emberlog.functions.money import sale_amount, total_revenue
+from emberlog.functions.time import HOUR, floor_time
 from emberlog.jobs.sales.exports import EXPORT_SCHEMA
-from emberlog.jobs.sales.loading import REJECTED_SALE_SCHEMA, SALES_TABLE, insert_sales
-from emberlog.jobs.sales.summaries import SUMMARY_KEY, summarise_sales
+from emberlog.jobs.sales.loading import REJECTED_SALE_SCHEMA, SALE_KEY, SALES_TABLE, insert_sales
+from emberlog.operators.changelog import latest_by_key
+from emberlog.operators.hours import Hours
+from emberlog.operators.joins import with_keys_in
 from emberlog.operators.records import POSITION, key_by_field
 from emberlog.relational import open_table
 from emberlog.relational.definition import TableColumn
 from emberlog.sinks.folders import BatchFolder
+from emberlog.sinks.keyed_table import IS_DELETED, KeyedTable
 from emberlog.sources.logs import TRANSACTIONS_TOPIC
 from emberlog.sources.tables import read_registry, stream_archive
-from emberlog.streaming.frames import consume_frames
+from emberlog.streaming.frames import frame_consumer, frame_values
 from emberlog.streaming.polling import TimestampPoller
-from emberlog.streaming.runner import run_to_table, stream_id
+from emberlog.streaming.runner import BatchHandler, repeat, run_batches, stream_id
 from emberlog.workspace import Workspace
 
+_JOB = "sales_end_to_end"
 _LOADED_AT = TableColumn("loaded_at", "timestamp", required=True)
+_ORIGIN = (TableColumn("log_partition", "int", required=True), TableColumn("log_offset", "bigint", required=True))
+_HOUR_KEY = ["category", "hour_start"]
+_HOURLY_SCHEMA = "category string, hour_start timestamp, sale_count bigint, units bigint, revenue decimal(38,2)"
 
 
 def sales_end_to_end(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Load encoded transactions into a new table, export the new rows, and summarise them by hour.
 
-    The stages run in turn on what has arrived, and each resumes from its own position. The export
-    goes by `loaded_at`, because a late record's `inserted_at` may lie behind the saved mark.
+    The stages run in turn on what has arrived, with `run_seconds` again and again, and each resumes
+    from its own position. The export goes by `loaded_at`, so it also carries late sales and those
+    that replace a sale from a higher offset. The summary then takes the replaced one back.
     """
-    job = "sales_end_to_end"
-    workspace = replace(workspace or Workspace.scratch(spark), run_seconds=None)
-    registry = read_registry(spark, data_dir)
+    workspace = workspace or Workspace.scratch(spark)
+    once = replace(workspace, run_seconds=None)
+    reader = read_registry(spark, data_dir).get(TRANSACTIONS_TOPIC).schema
     table = open_table(spark, workspace.database, "decoded_sales")
-    table.prepare(replace(SALES_TABLE, columns=(*SALES_TABLE.columns, _LOADED_AT)))
-    rejects = BatchFolder(spark, workspace.rejects(f"{job}_sales"), REJECTED_SALE_SCHEMA)
+    table.prepare(replace(SALES_TABLE, columns=(*SALES_TABLE.columns, _LOADED_AT, *_ORIGIN)))
+    rejects = BatchFolder(spark, workspace.rejects(f"{_JOB}_sales"), REJECTED_SALE_SCHEMA)
     exported = BatchFolder(
         spark, workspace.output("decoded_sales_export"), f"{EXPORT_SCHEMA}, loaded_at timestamp"
     )
-    poller = TimestampPoller(exported, workspace.state(job, "marks"), _LOADED_AT.name)
-    stream = stream_id(spark, workspace, job)
+    poller = TimestampPoller(exported, workspace.state(_JOB, "marks"), _LOADED_AT.name)
+    summary = KeyedTable(spark, workspace.output("hourly_sales"), _HOURLY_SCHEMA, _HOUR_KEY, time="hour_start")
+    stream = stream_id(spark, workspace, _JOB)
 
     def load(frames: DataFrame, batch_id: int) -> None:
         # Stay ahead of the mark even if this machine's clock is behind that of an earlier run.
@@ -49,9 +59,40 @@ def sales_end_to_end(spark: SparkSession, data_dir: str, workspace: Workspace |
         records = frames.select(*POSITION, "record_time", "payload.*", loaded_at)
         insert_sales(records, table, rejects, stream, batch_id)
 
-    frames = stream_archive(spark, data_dir, TRANSACTIONS_TOPIC, workspace)
-    consume_frames(frames, registry, registry.get(TRANSACTIONS_TOPIC).schema, workspace, job, load)
-    poller.poll(key_by_field(table.read(), "transaction_id"))
-    hours = summarise_sales(exported.stream(), HOUR).drop("window_end")
-    summary = run_to_table(hours, workspace, f"{job}_summary", "hourly_sales", SUMMARY_KEY)
-    return summary.withColumnRenamed("window_start", "hour_start")
+    consume = frame_consumer(spark, data_dir, reader, workspace, _JOB, load)
+    summarise = _summariser(spark, workspace, summary)
+
+    def run_stages() -> None:
+        run_batches(frame_values(stream_archive(spark, data_dir, TRANSACTIONS_TOPIC, once)), once, _JOB, consume)
+        poller.poll(key_by_field(table.read(), "transaction_id"))
+        run_batches(exported.stream(), once, f"{_JOB}_summary", summarise)
+
+    repeat(workspace, run_stages)
+    return summary.read()
+
+
+def _summariser(spark: SparkSession, workspace: Workspace, summary: KeyedTable) -> BatchHandler:
+    """A handler that adds exported sales to the summary, less any earlier export of the same sale."""
+    counted = KeyedTable(spark, workspace.state(_JOB, "counted"), EXPORT_SCHEMA, SALE_KEY, time="inserted_at")
+
+    def summarise(records: DataFrame, batch_id: int) -> None:
+        sales = counted.merge(latest_by_key(records, SALE_KEY, ["poll_no"]), batch_id)
+        hours = Hours.of(sales, "inserted_at")
+        replaced = with_keys_in(counted.read(batch_id, hours), sales, SALE_KEY)
+        entries = _entries(sales, sign=1).union(_entries(replaced, sign=-1))
+        before = with_keys_in(summary.read(batch_id, hours), entries.select(*_HOUR_KEY).distinct(), _HOUR_KEY)
+        after = before.union(entries).groupBy(*_HOUR_KEY).agg(
+            F.sum("sale_count").alias("sale_count"),
+            F.sum("units").alias("units"),
+            total_revenue("revenue").alias("revenue"),
+        )
+        summary.merge(after.withColumn(IS_DELETED, F.col("sale_count") == 0), batch_id)
+
+    return summarise
+
+
+def _entries(sales: DataFrame, sign: int) -> DataFrame:
+    hour_start = floor_time("inserted_at", HOUR).alias("hour_start")
+    return sales.select(
+        "category", hour_start, F.lit(sign), F.col("quantity").cast("bigint") * sign, sale_amount() * sign
+    )

@@ -7,14 +7,16 @@ from emberlog.functions import all_of
 from emberlog.functions.money import float_to_decimal, total_revenue
 from emberlog.functions.time import SECOND, floor_time, utc_date
 from emberlog.operators.changelog import earliest_by_key
+from emberlog.operators.hours import Hours
+from emberlog.operators.joins import Lookup
 from emberlog.operators.records import POSITION, drop_tombstones
 from emberlog.plans.lineage import cached, materialize
 from emberlog.relational import Table, open_table
 from emberlog.relational.definition import TableColumn, TableDefinition
 from emberlog.sinks.folders import BatchFolder, publish
 from emberlog.sources.tables import read_table, stream_table
-from emberlog.streaming.runner import run_batches, stream_id
-from emberlog.streaming.state import time_range
+from emberlog.streaming.order import InOffsetOrder, require_rising_offsets, whole_backlog
+from emberlog.streaming.runner import caching, run_batches, stream_id
 from emberlog.workspace import Workspace
 
 SALE_KEY = ["transaction_id", "inserted_at"]
@@ -42,21 +44,38 @@ def with_insert_time(records: DataFrame) -> DataFrame:
 
 
 def insert_sales(records: DataFrame, table: Table, rejects: BatchFolder, stream: str, batch_id: int) -> None:
-    """Insert a batch of transaction records, and set aside each that the table would refuse.
+    """Insert a cached batch of transaction records, and set aside each that the table would refuse.
 
-    Of several valid records with one primary key the first in the log wins, unless the table has
-    that key already.
+    Of several valid records with one primary key, that with the lowest offset, then partition, wins.
+    If the table keeps its rows' positions they compete too and may be replaced; otherwise they stay.
     """
+    definition, load = table.definition(), f"{stream}-{batch_id}"
+    rank = F.struct("log_offset", "log_partition")
+    may_replace = set(POSITION) <= set(definition.names)
     sales = with_insert_time(records).withColumn("sent_price", F.col("price"))
-    checked = table.definition().check(sales)
+    checked = definition.check(sales)
+    stored = table.read().where(Hours.of(checked, "inserted_at").hold("inserted_at"))
+    if not may_replace:
+        stored = stored.withColumns({"log_offset": F.lit(-(2**63)), "log_partition": F.lit(0)})
     valid = checked.where(F.col("reason").isNull())
-    stored = table.read().where(F.col("inserted_at").between(*time_range(sales, "inserted_at")))
-    firsts = earliest_by_key(valid, SALE_KEY, ["log_offset", "log_partition"])
-    with cached(firsts.join(stored, SALE_KEY, "left_anti")) as new:
-        refused = checked.join(new.select(*POSITION), list(POSITION), "left_anti")
-        # Rejects go first: once the batch is in the table, a replay would call all of it duplicates.
-        rejects.append(refused.fillna({"reason": "duplicate_key"}), batch_id)
-        table.append(new, f"{stream}-{batch_id}")
+    claims = valid.select(*SALE_KEY, rank.alias("rank"), F.lit(False).alias("old"))
+    claims = claims.union(stored.select(*SALE_KEY, rank, F.lit(True)))
+    per_key = claims.groupBy(*SALE_KEY).agg(
+        F.min("rank").alias("winner"), F.max("old").alias("is_stored"), F.count("*").alias("claims")
+    )
+    contested = Lookup(per_key.where(F.col("claims") > 1), SALE_KEY)
+
+    lost = F.when(rank != F.col("winner"), "duplicate_key")
+    judged = contested.join(checked, "left").withColumn("reason", F.coalesce("reason", lost))
+    refused, accepted = judged.dropna(subset="reason"), contested.join(valid, "left").where(lost.isNull())
+    if may_replace:
+        ousted = contested.join(stored).withColumns({"reason": lost, "sent_price": F.col("price").cast("float")})
+        refused = refused.select(*rejects.columns).union(ousted.dropna(subset="reason").select(*rejects.columns))
+    # Rejects go first: once the batch is in the table, a replay would call all of it duplicates.
+    rejects.append(refused, batch_id)
+    table.append(accepted.where(~F.equal_null("is_stored", F.lit(True))), load)
+    if may_replace and not ousted.dropna(subset="reason").isEmpty():
+        table.replace(accepted.where("is_stored"), f"{load}-replacing")
 
 
 def sales_to_table(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -69,10 +88,12 @@ def sales_to_table(spark: SparkSession, data_dir: str, workspace: Workspace | No
     stream = stream_id(spark, workspace, job)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        insert_sales(batch.withColumn("log_partition", F.lit(0)), table, rejects, stream, batch_id)
+        require_rising_offsets(batch, workspace, job, batch_id)
+        insert_sales(batch, table, rejects, stream, batch_id)
 
-    records = stream_table(spark, data_dir, "transaction_log", workspace)
-    run_batches(drop_tombstones(records, "transaction_id"), workspace, job, load)
+    records = stream_table(spark, data_dir, "transaction_log", whole_backlog(workspace))
+    sales = drop_tombstones(records, "transaction_id").drop("record_key").withColumn("log_partition", F.lit(0))
+    run_batches(sales, workspace, job, InOffsetOrder(workspace, job, caching(load)))
     return table.read()
 
 

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from emberlog.functions import is_finite
 from emberlog.functions.time import SECOND, shift_time, whole_units_between
+from emberlog.operators.hours import Hours
+from emberlog.operators.joins import with_keys_in
 from emberlog.operators.sessions import Sessions
+from emberlog.plans.lineage import cached
 from emberlog.sinks.documents import upsert_documents
 from emberlog.sinks.folders import BatchFolder, schema_of
 from emberlog.sinks.keyed_table import KeyedTable
+from emberlog.sinks.periods import History
 from emberlog.sources.tables import stream_table
-from emberlog.streaming.runner import run_batches
-from emberlog.streaming.state import first_arrivals, merge_sessions
+from emberlog.streaming.runner import caching, run_batches
+from emberlog.streaming.state import first_arrivals
 from emberlog.workspace import Workspace
 
 # A rule is a metric with its lowest and highest normal value.
@@ -22,7 +26,7 @@ RangeRule = tuple[str, float, float]
 DEFAULT_RULES = (("temperature", 0, 35), ("humidity", 20, 90))
 
 _DOCUMENT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_ACTIVITY_SCHEMA = "sensor_id string, first_time timestamp, last_time timestamp"
+_EXTENT_SCHEMA = "sensor_id string, first_time timestamp, last_time timestamp"
 _OUTAGE_SCHEMA = "sensor_id string, last_seen timestamp, back_at timestamp, silent_seconds bigint"
 
 
@@ -58,6 +62,7 @@ def sensor_alerts(
     job, workspace = "sensor_alerts", workspace or Workspace.scratch(spark)
     alerts = broken_rules(stream_table(spark, data_dir, "sensor_readings", workspace), rules)
     raised = BatchFolder(spark, workspace.state(job, "raised"), schema_of(alerts))
+    seen = History(raised, "read_time", workspace.state(job, "raised_by_hour"))
     documents = BatchFolder(
         spark,
         workspace.output(job),
@@ -68,7 +73,7 @@ def sensor_alerts(
     digest = F.sha2(F.to_json(F.struct(*alerts.columns), _DOCUMENT_OPTIONS), 256)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new = raised.append(first_arrivals(batch, raised, batch_id, "read_time"), batch_id)
+        new = seen.append(first_arrivals(batch, seen, batch_id), batch_id)
         identified = new.withColumn("_id", F.concat_ws(":", "sensor_id", digest))
         documents.append(identified, batch_id)
         if mongodb_uri is not None:
@@ -78,39 +83,60 @@ def sensor_alerts(
     return documents.read().select(*alerts.columns, F.col("_id").alias("document_id"))
 
 
-def outages_between(activity: DataFrame, silence: timedelta) -> DataFrame:
-    """The pauses between each sensor's periods of activity, and the one after its last if too long."""
-    # Periods are further apart than the silence, so even the busiest sensor has few of them.
-    next_start = F.lead("first_time").over(Window.partitionBy("sensor_id").orderBy("first_time"))
-    now = activity.agg(F.max("last_time")).scalar()
-    return (
-        activity.select("sensor_id", F.col("last_time").alias("last_seen"), next_start.alias("back_at"))
-        .withColumn("until", F.coalesce("back_at", now))
-        .where(F.col("until") > shift_time("last_seen", silence))
-        .withColumn("silent_seconds", whole_units_between("last_seen", "until", SECOND))
-        .drop("until")
-    )
-
-
 def stream_sensor_outages(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, silent_hours: float = 3
 ) -> DataFrame:
     """Keep a table of the times that sensors fell silent for over three hours, and when they returned.
 
-    The state is each sensor's periods of activity, which a late reading extends or joins. Open
-    outages grow with every batch, so each batch publishes the table anew.
+    The state is each sensor's first and last reading, and the closed outages themselves. A batch
+    revises only those that its readings may fall into. Open outages grow with every batch, so they
+    are a small table of their own that is published anew.
     """
     job, workspace = "stream_sensor_outages", workspace or Workspace.scratch(spark)
     periods = Sessions("sensor_id", timedelta(hours=silent_hours))
-    activity = KeyedTable(
-        spark, workspace.state(job, "activity"), _ACTIVITY_SCHEMA, ["sensor_id", "first_time"]
-    )
-    outages = BatchFolder(spark, workspace.output("sensor_outages"), _OUTAGE_SCHEMA)
+    extents = KeyedTable(spark, workspace.state(job, "extents"), _EXTENT_SCHEMA, ["sensor_id"])
+    closed = KeyedTable(spark, workspace.output("sensor_outages/closed"), _OUTAGE_SCHEMA, ["sensor_id", "back_at"])
+    still_open = BatchFolder(spark, workspace.output("sensor_outages/open"), _OUTAGE_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        merge_sessions(activity, periods, batch, "read_time", batch_id)
-        outages.append(outages_between(activity.read(), periods.gap), batch_id)
+        sensors = batch.select("sensor_id").distinct()
+        in_reach = Hours.of(batch, "read_time").overlap("last_seen", "back_at")
+        old = with_keys_in(closed.read(before=batch_id).where(in_reach), sensors, ["sensor_id"])
+        known = _periods_around(old, with_keys_in(extents.read(before=batch_id), sensors, ["sensor_id"]))
+        with cached(periods.merge(periods.fragments(batch, "read_time").unionByName(known))) as activity:
+            closed.swap(old, _outages_between(activity), batch_id)
+            ends = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+            extents.merge(activity.groupBy("sensor_id").agg(*ends), batch_id)
+        still_open.append(_open_outages(extents.read(), periods.gap), batch_id)
 
     readings = stream_table(spark, data_dir, "sensor_readings", workspace)
-    run_batches(readings.select("sensor_id", "read_time"), workspace, job, update)
-    return outages.read_newest()
+    run_batches(readings.select("sensor_id", "read_time"), workspace, job, caching(update))
+    return closed.read().unionByName(still_open.read_newest())
+
+
+def _periods_around(outages: DataFrame, extents: DataFrame) -> DataFrame:
+    """What some outages leave of their sensors' extents. Other outages are passed over."""
+    gaps = outages.select("sensor_id", "last_seen", "back_at").unionByName(
+        extents.withColumnRenamed("last_time", "last_seen"), allowMissingColumns=True
+    )
+    sensor = Window.partitionBy("sensor_id")
+    start = F.coalesce(F.lag("back_at").over(sensor.orderBy("last_seen")), F.min("first_time").over(sensor))
+    return gaps.select("sensor_id", start.alias("first_time"), F.col("last_seen").alias("last_time"))
+
+
+def _outages_between(activity: DataFrame) -> DataFrame:
+    # Periods are further apart than the silence, so even the busiest sensor has few of them.
+    next_start = F.lead("first_time").over(Window.partitionBy("sensor_id").orderBy("first_time"))
+    pauses = activity.withColumn("back_at", next_start).dropna(subset="back_at")
+    return _as_outages(pauses, F.col("back_at"))
+
+
+def _open_outages(extents: DataFrame, silence: timedelta) -> DataFrame:
+    now = extents.agg(F.max("last_time")).scalar()
+    waiting = extents.withColumns({"now": now, "back_at": F.lit(None).cast("timestamp")})
+    return _as_outages(waiting.where(F.col("now") > shift_time("last_time", silence)), F.col("now"))
+
+
+def _as_outages(pauses: DataFrame, until: Column) -> DataFrame:
+    silent_seconds = whole_units_between("last_time", until, SECOND).alias("silent_seconds")
+    return pauses.select("sensor_id", F.col("last_time").alias("last_seen"), "back_at", silent_seconds)

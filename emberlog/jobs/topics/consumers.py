@@ -16,6 +16,8 @@ from emberlog.sources.tables import read_table, stream_table
 from emberlog.streaming.runner import run_batches
 from emberlog.workspace import Workspace
 
+_SCAN_POLL_SECONDS = 0.1
+
 
 class Reader:
     """What one reader has taken from the topic, and the positions that it has reached."""
@@ -81,11 +83,13 @@ def timed_scan(
 ) -> DataFrame:
     """Follow the topic for some wall-clock seconds, then stop and commit the position reached.
 
-    The batch under way when time is up is finished. The result is what this run has read, and the
-    next run in the workspace goes on from there.
+    The batch under way when time is up is finished, so batches are one file unless the workspace
+    says otherwise. The result is what this run has read, and the next run goes on from there.
     """
-    job = "timed_scan"
-    workspace = replace(workspace or Workspace.scratch(spark), run_seconds=seconds)
+    job, workspace = "timed_scan", workspace or Workspace.scratch(spark)
+    workspace = replace(
+        workspace, run_seconds=seconds, files_per_batch=workspace.files_per_batch or 1, poll_seconds=_SCAN_POLL_SECONDS
+    )
     reader = Reader(spark, workspace, job)
     committed_before = len(reader.commits.batch_ids())
     telemetry = stream_table(spark, data_dir, "telemetry_log", workspace)

@@ -7,10 +7,13 @@ from emberlog.functions.headers import header_count
 from emberlog.functions.time import utc_date
 from emberlog.operators.changelog import latest_by_key
 from emberlog.operators.ordering import offset_order, sampled_order, total, with_row_number, with_running
-from emberlog.operators.records import ARCHIVE_POSITION, POSITION, keyed, partition_by_key, tap
+from emberlog.operators.records import POSITION, keyed, partition_by_key, tap
 from emberlog.sinks.folders import BatchFolder, publish
+from emberlog.sinks.periods import History
 from emberlog.sources.schemas import SCHEMAS
 from emberlog.sources.tables import read_table, stream_table
+from emberlog.streaming.frames import SEEN_SCHEMA
+from emberlog.streaming.order import InOffsetOrder, whole_backlog
 from emberlog.streaming.runner import run_batches, run_to_folder
 from emberlog.streaming.state import after_carried, drop_carried, first_arrivals
 from emberlog.workspace import Workspace
@@ -25,13 +28,11 @@ def compact(records: DataFrame) -> DataFrame:
 
     `superseded` counts the records that it replaces. Records without a key are dropped.
     """
-    latest = latest_by_key(
-        keyed(records).distinct(),
-        [*_PARTITION, "record_key"],
-        ["log_offset"],
-        superseded=F.count("*") - 1,
-    )
-    return latest.where(F.col("record_value").isNotNull())
+    keys = [*_PARTITION, "record_key"]
+    latest = latest_by_key(keyed(records), keys, ["log_offset"])
+    # Copies are told apart by offset alone, so that only each task's newest values are shuffled.
+    counts = keyed(records).groupBy(*keys).agg((F.count_distinct("log_offset") - 1).alias("superseded"))
+    return latest.where(F.col("record_value").isNotNull()).join(counts, keys)
 
 
 def compact_topics(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -88,21 +89,23 @@ def mirror_topics(spark: SparkSession, data_dir: str, workspace: Workspace | Non
     job, workspace = "mirror_topics", workspace or Workspace.scratch(spark)
     schema = f"{SCHEMAS['wire_records']}, target_offset bigint"
     mirror = BatchFolder(spark, workspace.output("mirror"), schema, partition_by=["topic"])
+    seen = History(mirror, "record_time", workspace.state(job, "seen_by_hour"), SEEN_SCHEMA)
     progress = BatchFolder(spark, workspace.state(job, "progress"), _PROGRESS_SCHEMA)
 
     def copy(batch: DataFrame, batch_id: int) -> None:
         before = progress.read_newest(before=batch_id)
-        arrivals = first_arrivals(batch, mirror, batch_id, "record_time", ARCHIVE_POSITION)
+        arrivals = first_arrivals(batch, seen, batch_id)
         records = after_carried(before, arrivals)
         earlier = total(F.coalesce("copied", F.lit(1)))
         numbered = with_running(records, offset_order(*_PARTITION), target_offset=earlier)
-        copied = mirror.append(drop_carried(numbered, F.col("target_offset") > 0), batch_id)
+        copied = seen.append(drop_carried(numbered, F.col("target_offset") > 0), batch_id)
 
         reached = copied.select(*_PARTITION, "log_offset", F.col("target_offset") + 1)
         after = before.union(reached).groupBy(*_PARTITION).max("log_offset", "copied")
         progress.append(after.toDF(*progress.columns), batch_id)
 
-    run_batches(stream_table(spark, data_dir, "wire_records", workspace), workspace, job, copy)
+    records = stream_table(spark, data_dir, "wire_records", whole_backlog(workspace))
+    run_batches(records, workspace, job, InOffsetOrder(workspace, job, copy))
     return mirror.read().select(
         "topic", *POSITION, "target_offset", *_CONTENT, header_count().alias("header_count")
     )

@@ -15,7 +15,7 @@ from emberlog.sinks.keyed_table import IS_DELETED, KeyedTable
 from emberlog.sources.logs import USERS_TOPIC
 from emberlog.sources.schemas import SCHEMAS
 from emberlog.sources.tables import read_registry, stream_archive, stream_table
-from emberlog.streaming.frames import consume_frames
+from emberlog.streaming.frames import frame_consumer, frame_values
 from emberlog.streaming.runner import run_batches, stream_id
 from emberlog.workspace import Workspace
 
@@ -67,8 +67,7 @@ def users_to_table_v2(
     `route_tables` loads the same table by default, so use only one of the two per database.
     """
     job, workspace = "users_to_table_v2", workspace or Workspace.scratch(spark)
-    registry = read_registry(spark, data_dir)
-    reader = registry.common_reader(USERS_TOPIC)
+    reader = read_registry(spark, data_dir).common_reader(USERS_TOPIC)
     table = open_table(spark, workspace.database, name_pattern.format(topic=USERS_TOPIC))
     table.prepare(TableDefinition.for_records(reader))
     stream = stream_id(spark, workspace, job)
@@ -76,9 +75,9 @@ def users_to_table_v2(
     def load(frames: DataFrame, batch_id: int) -> None:
         table.append(frames.select("payload.*"), f"{stream}-{batch_id}")
 
-    frames = stream_archive(spark, data_dir, USERS_TOPIC, workspace)
+    frames = frame_values(stream_archive(spark, data_dir, USERS_TOPIC, workspace))
     fault = F.when(~in_calendar("payload.registertime"), "time_out_of_range")
-    consume_frames(frames, registry, reader, workspace, job, load, fault)
+    run_batches(frames, workspace, job, frame_consumer(spark, data_dir, reader, workspace, job, load, fault))
     return table.read()
 
 

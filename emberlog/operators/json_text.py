@@ -1,11 +1,16 @@
 """Strict reading of JSON text that came without a schema."""
 
+import json
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from emberlog.plans.shipping import ship_library
+
 _END = "_end_of_text"
 _CORRUPT = "_corrupt_text"
 _STRICT = {
@@ -15,6 +20,9 @@ _STRICT = {
 }
 # The opening quote of a string value that could pass for a number once its quotes are gone.
 _QUOTE_BEFORE_DIGITS = r'(:\s*+")(?=[-0-9\\])'
+# Spark's parser gives up on 1,000 digits or levels of nesting, which no shorter text can reach.
+_SHORTEST_REFUSED = 990
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]|\\.)*+"?|[][{}])', re.DOTALL)
 
 
 def with_members(rows: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
@@ -26,7 +34,8 @@ def with_members(rows: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
     `from_json` alone is too forgiving. It ignores whatever follows the first value, so the text is
     parsed as the first element of an array whose second is a checksum of the text. It reads 21 and
     "21" alike, so such strings get a leading space first. And it carries on after some errors,
-    which only its column for corrupt records reveals.
+    which only its column for corrupt records reveals. It is also too strict about very long numbers
+    and deep nesting, so the long texts that it refuses get a second opinion from Python.
     """
     checksum = F.xxhash64(text).cast("string")
     marked = F.regexp_replace(text, _QUOTE_BEFORE_DIGITS, "$1 ")
@@ -38,7 +47,52 @@ def with_members(rows: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
     values = F.col("_parsed.values")
     ends_well = (F.array_size(values) == 2) & (F.get(values, 1)[_END] == checksum)
     is_whole = ends_well & F.col("_parsed")[_CORRUPT].isNull()
-    return parsed.withColumn("members", F.when(is_whole, F.get(values, 0))).drop("_parsed")
+    parsed = parsed.withColumn("members", F.when(is_whole, F.get(values, 0).dropFields(_END))).drop("_parsed")
+    doubtful = F.when(F.col("members").isNull() & (F.octet_length(text) >= _SHORTEST_REFUSED), F.col(text))
+    return parsed.withColumn("members", F.coalesce("members", _unlimited_members(doubtful, names)))
+
+
+def _unlimited_members(text: Column, names: Sequence[str]) -> Column:
+    arrow_type = pa.struct(dict.fromkeys(names, pa.string()))
+
+    def parse(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), arrow_type)
+        return pa.array([each and _top_level(each, names) for each in texts.to_pylist()], arrow_type)
+
+    ship_library()
+    members = StructType([StructField(name, StringType()) for name in names])
+    return F.arrow_udf(parse, members).asNondeterministic()(text)
+
+
+def _top_level(text: str, names: Sequence[str]) -> dict[str, str | None] | None:
+    """Members of a strict JSON object: an integer as its literal, and any other value as "?".
+
+    Inner arrays and objects are checked as they close and then emptied, so nothing recurses.
+    """
+
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    def load(parts: list[str]):
+        return json.loads("".join(parts), parse_int=str.encode, parse_constant=refuse)
+
+    levels: list[list[str]] = [[]]
+    try:
+        for part in _STRING_OR_BRACKET.split(text):
+            if part in ("[", "{"):
+                levels.append([])
+            levels[-1].append(part)
+            if part in ("]", "}") and len(levels) > 2:
+                load(levels.pop())
+                levels[-1].append("[]")
+        value = load([part for level in levels for part in level]) if len(levels) == 2 else None
+    except ValueError:
+        return None
+    if not isinstance(value, dict):
+        return None
+    present = {name: value[name] for name in names if value.get(name) is not None}
+    return {name: member.decode() if isinstance(member, bytes) else "?" for name, member in present.items()}
 
 
 def integer_member(member: Column) -> Column:

@@ -1,26 +1,22 @@
 """Letting through at most one record per key in any stretch of time.
 
 Whether a record passes depends on the last one that did, so the rule is a chain that no window
-function can follow, and following it record by record would put a busy key into a single task.
-Instead a key's timeline is cut into spans, and the chain is found in three steps:
-
-1. Each span, in parallel, works out where the chain would leave it for every way of entering it.
-2. Each key follows these shortcuts, one per span, to learn where the chain really enters each.
-3. Each span, in parallel again, follows the chain from there.
+function can follow. A key with few records is walked through in one bounded array. For a busy key,
+every record is given its successor, the one that would pass next, as a row of a table. The chain
+from the first record is then found by pointer doubling, in joins that spread over all tasks.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlog.functions import floor_div
 from emberlog.functions.time import micros
-from emberlog.operators.ordering import highest, sampled_order, total, with_running
+from emberlog.operators.joins import Lookup, salted_join
+from emberlog.operators.ordering import highest, nearest, sampled_order, total, with_running
 from emberlog.plans.lineage import materialize
-
-_WAITS_PER_SPAN = 32
+from emberlog.plans.skew import slice_rows
 
 
 def throttle(
@@ -31,6 +27,9 @@ def throttle(
     Records are taken in `log_offset` order and timed by `record_time`. The added column `rank`
     counts the key's earlier records, kept or not, each by its `weight` or else as one.
     """
+    if wait <= timedelta(0):
+        raise ValueError("the wait must be positive")
+    keys = list(keys)
     ranked = with_running(
         records,
         sampled_order(records, keys, ["log_offset"]),
@@ -39,83 +38,48 @@ def throttle(
     )
     # Only a record newer than all before it can pass. These have distinct times, in offset order.
     is_newest = F.col("_newest").isNull() | (F.col("record_time") > F.col("_newest"))
-    contenders = materialize(
-        ranked.where(is_newest).drop("_newest").withColumn("_at", F.unix_micros("record_time"))
-    )
-    passing = _passing_instants(contenders, keys, micros(wait))
+    contenders = materialize(ranked.where(is_newest).withColumn("_at", F.unix_micros("record_time")))
+    instants = contenders.select(*keys, "_at", F.col("_newest").isNull().alias("_passes"))
+
+    counts = instants.groupBy(*keys).agg(F.count("*").alias("_count"))
+    busy_keys = Lookup(counts.where(F.col("_count") > slice_rows(records.sparkSession)), keys)
+    passing = _walk(busy_keys.join(instants, "left").where(F.col("_count").isNull()), keys, micros(wait))
+    if not busy_keys.table.isEmpty():
+        passing = passing.union(_double(busy_keys.join(instants).drop("_count"), keys, micros(wait)))
     return contenders.join(passing, [*keys, "_at"], "left_semi").select(*records.columns, "rank")
 
 
-def _passing_instants(contenders: DataFrame, keys: Sequence[str], wait: int) -> DataFrame:
-    """Follow each key's chain through its distinct instants `_at`, and return those on it."""
-    span_width = wait * _WAITS_PER_SPAN
-    span_keys = [*keys, "_span"]
-    still_waiting = (
-        Window.partitionBy(*span_keys).orderBy("_at").rangeBetween(Window.unboundedPreceding, wait - 1)
-    )
-    spans = (
-        contenders.withColumn("_span", floor_div(F.col("_at"), span_width))
-        .withColumn("_next", F.count("*").over(still_waiting).cast("int"))
-        .groupBy(*span_keys)
-        .agg(
-            F.sort_array(F.collect_list("_at")).alias("instants"),
-            F.sort_array(F.collect_list("_next")).alias("successors"),
-        )
-    )
-    entries = (
-        spans.groupBy(*keys)
-        .agg(F.sort_array(F.flatten(F.collect_list(_shortcuts(wait)))).alias("shortcuts"))
-        .select(*keys, F.inline(_follow(F.col("shortcuts"), F.lit(None).cast("bigint"))))
-        .select(*keys, floor_div(F.col("at"), span_width).alias("_span"), "open_from")
-    )
-    steps = F.transform("instants", lambda at: _step(at, at + wait))
-    return spans.join(entries, span_keys).select(
-        *keys, F.explode(_follow(steps, F.col("open_from"))["at"]).alias("_at")
-    )
-
-
-def _step(at: Column, closed_until: Column) -> Column:
-    return F.struct(at.alias("at"), closed_until.alias("closed_until"))
+def _walk(instants: DataFrame, keys: list[str], wait: int) -> DataFrame:
+    """The instants `_at` that pass, for keys whose instants fit into one array."""
 
+    def take(taken: Column, at: Column) -> Column:
+        return F.when(at < F.try_element_at(taken, F.lit(-1)) + wait, taken).otherwise(F.array_append(taken, at))
 
-def _shortcuts(wait: int) -> Column:
-    """A span as steps from the instants at which a chain can enter it to the end of its last wait.
+    taken = F.aggregate(F.sort_array(F.collect_list("_at")), F.array().cast("array<bigint>"), take)
+    return instants.groupBy(*keys).agg(taken.alias("_taken")).select(*keys, F.explode("_taken").alias("_at"))
 
-    `successors` holds, per instant, the index of the one that would pass after it. Entries whose
-    chains merge are represented by the last of them.
-    """
-    instants, successors = F.col("instants"), F.col("successors")
-    size = F.array_size(instants)
-
-    def hop(index: Column, _: Column) -> Column:
-        return F.when(F.get(successors, index) < size, F.get(successors, index)).otherwise(index)
-
-    def shortcut(at: Column, index: Column) -> Column:
-        hops = ((F.element_at(instants, -1) - at) / wait).cast("int")
-        last = F.aggregate(F.array_repeat(F.lit(0), hops), index, hop)
-        return _step(at, F.get(instants, last) + wait)
-
-    def last_of_each_exit(steps: Column) -> Column:
-        def differs_from_next(step: Column, index: Column) -> Column:
-            return ~step["closed_until"].eqNullSafe(F.get(steps, index + 1)["closed_until"])
-
-        return F.filter(steps, differs_from_next)
 
-    entries = F.slice(instants, 1, successors[0] + 1)
-    return F.transform(F.array(F.transform(entries, shortcut)), last_of_each_exit)[0]
+def _double(instants: DataFrame, keys: list[str], wait: int) -> DataFrame:
+    """The instants `_at` that pass, for keys of any size.
 
-
-def _follow(steps: Column, open_from: Column) -> Column:
-    """Take each of the sorted steps that comes after the last one taken has ended.
-
-    Each step taken also tells, as `open_from`, when that was; null if nothing came before it.
+    After n passes, the first 2^n instants of a chain are marked, and `_next` leads 2^n steps on.
     """
-
-    def take(taken: Column, step: Column) -> Column:
-        opened = F.coalesce(F.try_element_at(taken, F.lit(-1))["closed_until"], open_from)
-        return F.when(step["at"] < opened, taken).otherwise(
-            F.array_append(taken, step.withField("open_from", opened))
-        )
-
-    nothing = F.array().cast("array<struct<at:bigint,closed_until:bigint,open_from:bigint>>")
-    return F.aggregate(steps, nothing, take)
+    jumps = materialize(_with_successors(instants, keys, wait))
+    while not (targets := jumps.where("_passes").select(*keys, "_next").dropna()).isEmpty():
+        marks = targets.select(*keys, F.col("_next").alias("_at"), F.lit(True).alias("_marked"))
+        onward = jumps.select(*keys, F.col("_at").alias("_next"), F.col("_next").alias("_further"))
+        doubled = salted_join(jumps, onward, [*keys, "_next"], "left").join(marks, [*keys, "_at"], "left")
+        passes = F.coalesce("_marked", "_passes").alias("_passes")
+        jumps = materialize(doubled.select(*keys, "_at", passes, F.col("_further").alias("_next")))
+    return jumps.where("_passes").select(*keys, "_at")
+
+
+def _with_successors(instants: DataFrame, keys: list[str], wait: int) -> DataFrame:
+    """Add `_next`, the key's first instant at least `wait` later, by sorting probes among the instants."""
+    at = F.col("_at")
+    probe = F.struct((at + wait).alias("_time"), F.lit(0).alias("_is_instant"))
+    instant = F.struct(at.alias("_time"), F.lit(1).alias("_is_instant"))
+    timeline = instants.select("*", F.inline(F.array(probe, instant)))
+    following = nearest(F.when(F.col("_is_instant") == 1, at), ahead=True)
+    linked = with_running(timeline, sampled_order(timeline, keys, ["_time", "_is_instant"]), _next=following)
+    return linked.where(F.col("_is_instant") == 0).drop("_time", "_is_instant")

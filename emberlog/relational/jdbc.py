@@ -26,12 +26,14 @@ _COLUMN_FACTS = ("TABLE_NAME", "COLUMN_NAME", "TYPE_NAME", "COLUMN_SIZE", "COLUM
 class Dialect:
     """How a database quotes names, and its names for the Spark types that it calls differently.
 
-    `staged_text` is the type in which Spark's JDBC writer sends text to this database.
+    `staged_text` is the type in which Spark's JDBC writer sends text to this database, and
+    `comparable_text` turns such a value into one that can be compared.
     """
 
     quote_mark: str
     staged_text: str
     types: dict[str, str]
+    comparable_text: str = "{}"
 
     def quote(self, name: str) -> str:
         """A name as an identifier that keeps its case and cannot be taken for SQL."""
@@ -60,6 +62,7 @@ DIALECTS = {
         '"',
         "CLOB",
         {"string": "VARCHAR(32672)", "binary": "BLOB", "float": "REAL", "timestamp_ntz": "TIMESTAMP"},
+        "CAST({} AS VARCHAR(32672))",
     ),
     "mysql": Dialect(
         "`",
@@ -131,7 +134,7 @@ class JdbcTable(Table):
         table = self.dialect.quote(self.name)
         self._execute(*[f"ALTER TABLE {table} ADD COLUMN {self.dialect.column(c)}" for c in columns])
 
-    def _insert(self, rows: DataFrame, load: str) -> None:
+    def _insert(self, rows: DataFrame, load: str, replacing: bool) -> None:
         quote, staging = self.dialect.quote, f"emberlog_staging_{uuid.uuid4().hex}"
         names = ", ".join(map(quote, rows.columns))
         columns = tuple(
@@ -142,8 +145,11 @@ class JdbcTable(Table):
         try:
             writer = rows.write.option("numPartitions", self.connections)
             writer.jdbc(self.url, quote(staging), mode="append")
-            expected = rows.count()
+            expected, definition = rows.count(), self.definition()
+            key = [column for column in definition.columns if column.name in definition.primary_key]
             with self._transaction() as connection:
+                if replacing:
+                    _update(connection, self._delete_staged_keys(staging, key))
                 moved = _update(
                     connection,
                     f"INSERT INTO {quote(self.name)} ({names}) SELECT {names} FROM {quote(staging)}",
@@ -154,6 +160,17 @@ class JdbcTable(Table):
         finally:
             self._execute(f"DROP TABLE {quote(staging)}")
 
+    def _delete_staged_keys(self, staging: str, key: Sequence[TableColumn]) -> str:
+        quote, table = self.dialect.quote, self.dialect.quote(self.name)
+
+        def matches(column: TableColumn) -> str:
+            staged = f"staged.{quote(column.name)}"
+            comparable = self.dialect.comparable_text.format(staged) if column.dtype == "string" else staged
+            return f"{comparable} = {table}.{quote(column.name)}"
+
+        same_key = " AND ".join(map(matches, key))
+        return f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {quote(staging)} staged WHERE {same_key})"
+
     def _reader(self):
         table = self.dialect.quote(self.name)
         return self.spark.read.format("jdbc").options(url=self.url, dbtable=table, fetchsize=10_000)

@@ -29,7 +29,7 @@ class Table(ABC):
     def _add_columns(self, columns: tuple[TableColumn, ...]) -> None: ...
 
     @abstractmethod
-    def _insert(self, rows: DataFrame, load: str) -> None: ...
+    def _insert(self, rows: DataFrame, load: str, replacing: bool) -> None: ...
 
     def prepare(self, wanted: TableDefinition) -> TableDefinition:
         """Create the table, or add the columns that it lacks, and return its definition."""
@@ -48,4 +48,9 @@ class Table(ABC):
         Use `TableDefinition.check` beforehand to set such rows aside.
         """
         if not self.has_load(load):
-            self._insert(self.definition().enforce(rows), load)
+            self._insert(self.definition().enforce(rows), load, replacing=False)
+
+    def replace(self, rows: DataFrame, load: str) -> None:
+        """Like `append`, but each row takes the place of the stored one with its primary key."""
+        if not self.has_load(load):
+            self._insert(self.definition().enforce(rows), load, replacing=True)

@@ -5,34 +5,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlog import storage
+from emberlog.functions.time import DAY
 from emberlog.operators.changelog import latest_by_key
+from emberlog.operators.hours import Hours
 from emberlog.operators.joins import without_keys_in
 from emberlog.sinks.folders import BatchFolder
+from emberlog.sinks.periods import PeriodFolder
 
 IS_DELETED = "is_deleted"
 
 
 class KeyedTable:
-    """One row per key, stored as each micro-batch's changes and an occasional full snapshot.
+    """One row per key, stored as each micro-batch's changes and an occasional snapshot.
 
     A batch thus writes only what it changes, and a read applies at most `snapshot_every` batches of
     changes to a snapshot. The folder of changes doubles as the table's change log.
 
-    Snapshots are sorted by the last key first. Put a time there, and a filter on it skips old files.
+    If one of the keys is named as the `time`, a snapshot rewrites only the days that have changed
+    and a read opens only the days that it asks for. Snapshots are sorted by the last key first.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = 25,
+        time: str | None = None,
     ):
-        self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self.keys, self.snapshot_every, self.time = list(keys), snapshot_every, time
         self.changes = BatchFolder(spark, path, f"{schema}, {IS_DELETED} boolean")
-        self.snapshots = BatchFolder(spark, f"{path}/_snapshots", schema)
+        self.snapshots = PeriodFolder(spark, f"{path}/_snapshots", self.changes.schema, time, DAY)
+        self._own_snapshots: list[int] = []
 
     def initialize(self, rows: DataFrame) -> None:
         """Fill a new table with the rows that it starts from. A table in use is left as it is."""
         if self.is_new():
-            self.snapshots.append(rows, -1)
+            stored = rows.withColumn(IS_DELETED, F.lit(False)).select(*self.changes.columns)
+            self.snapshots.write(stored, -1, reversed(self.keys))
 
     def is_new(self, before: int | None = None) -> bool:
         """Whether nothing has been stored yet, or had been when batch `before` began."""
@@ -43,21 +55,48 @@ class KeyedTable:
         if IS_DELETED not in changes.columns:
             changes = changes.withColumn(IS_DELETED, F.lit(False))
         stored = self.changes.append(changes, batch_id)
-        if (batch_id + 1) % self.snapshot_every == 0:
-            self.snapshots.append(self.read(before=batch_id + 1).sort(*reversed(self.keys)), batch_id)
+        if len(self._since_snapshot(before=batch_id + 1)) >= self.snapshot_every:
+            self._take_snapshot(batch_id)
         return stored
 
     def swap(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
-        """Replace some of the stored rows, `old`, by `new` ones that need not have the same keys."""
+        """Replace some of the stored rows, `old`, by `new` ones that need not have the same keys.
+
+        Rows that are in both are no change.
+        """
         removed = without_keys_in(old, new, self.keys).withColumn(IS_DELETED, F.lit(True))
-        self.merge(new.withColumn(IS_DELETED, F.lit(False)).unionByName(removed), batch_id)
+        changed = without_keys_in(new.select(*old.columns), old, old.columns).withColumn(IS_DELETED, F.lit(False))
+        self.merge(changed.unionByName(removed.select(*self.keys, IS_DELETED), allowMissingColumns=True), batch_id)
+
+    def read(self, before: int | None = None, hours: Hours | None = None) -> DataFrame:
+        """The table now, or as it was when batch `before` began; with `hours`, the rows in those."""
+        rows = self._with_deletes(before, hours).where(~F.col(IS_DELETED)).drop(IS_DELETED)
+        return rows if hours is None else rows.where(hours.hold(self.time))
+
+    def _since_snapshot(self, before: int | None) -> list[int]:
+        last_snapshot = max(self.snapshots.batch_ids(before), default=-1)
+        return [batch_id for batch_id in self.changes.batch_ids(before) if batch_id > last_snapshot]
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was when batch `before` began."""
-        snapshot_id = max(self.snapshots.batch_ids(before), default=-1)
-        later = [batch for batch in self.changes.batch_ids(before) if batch > snapshot_id]
+    def _newest_snapshots(self, before: int | None, hours: Hours | None = None) -> dict[int, int]:
+        """Per day, the snapshot that holds it."""
+        snapshots = self.snapshots.batch_ids(before)
+        return {day: snapshot for snapshot in snapshots for day in self.snapshots.periods(snapshot, hours)}
+
+    def _with_deletes(self, before: int | None, hours: Hours | None) -> DataFrame:
+        """The days that `hours` touch, with the recent deletes, which keep an emptied day in a snapshot."""
+        later = self._since_snapshot(before)
         changes = self.changes.read_batches(later)
         if len(later) > 1:
             changes = latest_by_key(changes, self.keys, ["batch"])
-        unchanged = without_keys_in(self.snapshots.read_newest(before), changes, self.keys)
-        return changes.where(~F.col(IS_DELETED)).drop(IS_DELETED, "batch").unionByName(unchanged)
+        stored = self.snapshots.read(self._newest_snapshots(before, hours).items()).where(~F.col(IS_DELETED))
+        return changes.drop("batch").unionByName(without_keys_in(stored, changes, self.keys))
+
+    def _take_snapshot(self, batch_id: int) -> None:
+        changes = self.changes.read_batches(self._since_snapshot(batch_id + 1))
+        changed = None if self.time is None else Hours.of(changes, self.time)
+        is_own = self.snapshots.write(self._with_deletes(batch_id + 1, changed), batch_id, reversed(self.keys))
+        # This batch may yet be replayed, so the snapshots that it began with must stay.
+        in_use = set(self._newest_snapshots(before=batch_id).values())
+        for replaced in set(self._own_snapshots) - in_use:
+            storage.remove_own_folder(self.snapshots.spark, f"{self.snapshots.path}/batch={replaced}")
+        self._own_snapshots = [*in_use.intersection(self._own_snapshots), *[batch_id] * is_own]

@@ -1,7 +1,7 @@
 """Reading topics from Kafka. This needs Spark's `spark-sql-kafka` package on the class path."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,10 @@ class KafkaSource:
             raise ValueError("a Kafka address needs ?tables=FOLDER, the folder of schema_versions")
         return cls(servers, options.pop("tables"), options)
 
+    def with_defaults(self, **options: str) -> "KafkaSource":
+        """This source with further options, unless its address sets them."""
+        return replace(self, options={**options, **self.options})
+
     def read(self, spark: SparkSession, topics: Sequence[str], streaming: bool) -> DataFrame:
         """Topics in the shape of `wire_records`, from their earliest records or a stream's checkpoint."""
         settings = {

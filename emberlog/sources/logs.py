@@ -1,13 +1,14 @@
 """The topics that also exist as decoded logs, and the way from one form to the other."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from emberlog.avro.frames import decode_frames, encode_frame, is_encodable
+from emberlog.avro.frames import encode_frame, is_encodable
 from emberlog.avro.registry import Registry
+from emberlog.avro.schema import RecordSchema
 from emberlog.functions.casts import convert
 from emberlog.sources.schemas import SCHEMAS
 
@@ -33,9 +34,14 @@ class DecodedLog:
     topic: str
     value_column: str
 
-    def decode(self, frames: DataFrame, registry: Registry) -> DataFrame:
-        """A table or stream of the topic's frames as this log. Bad frames are left out."""
-        decoded = decode_frames(frames, registry, registry.get(self.topic).schema)
+    def reader(self, registry: Registry) -> RecordSchema:
+        """The topic's latest schema, with the times that this log keeps as numbers left as they are."""
+        numbers = {each.name for each in StructType.fromDDL(SCHEMAS[self.table]) if each.dataType == LongType()}
+        fields = registry.get(self.topic).schema.fields
+        return RecordSchema(tuple(replace(f, logical_type=None) if f.name in numbers else f for f in fields))
+
+    def records(self, decoded: DataFrame) -> DataFrame:
+        """The tombstones and good frames of a table or stream that `decode_frames` has read, as this log."""
         records = decoded.where(F.col("reason").isNull()).select("*", "payload.*")
         records = records.withColumnsRenamed({"writer_version": "schema_version", **RENAMED_FIELDS})
         return _in_schema(records, self.table)

@@ -3,26 +3,40 @@
 `data_dir` is usually a folder in which each table is `<name>.parquet`, a file or a folder. It can
 also be a Kafka address (see `KafkaSource.parse`), which makes the logs live topics, or for reading
 whole tables a JDBC URL.
+
+A log cannot hold the bad frames of its live topic, so they go to the workspace's rejects: those of
+a whole table as `<table>`, and those of a stream, through a second reader, as `<job>-<table>`.
 """
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from emberlog import storage
+from emberlog.avro.frames import decode_frames
 from emberlog.avro.registry import Registry
+from emberlog.avro.schema import RecordSchema
+from emberlog.plans.lineage import cached
 from emberlog.relational import JdbcTable
+from emberlog.sinks.rejects import set_aside
 from emberlog.sources.kafka import KafkaSource
 from emberlog.sources.logs import DECODED_LOGS
 from emberlog.sources.schemas import SCHEMAS
-from emberlog.workspace import Workspace
+from emberlog.streaming.runner import start_batches
+from emberlog.workspace import SideStream, Workspace
 
+# How many records of a live topic count as one file when a workspace sets the pace.
+_RECORDS_PER_FILE = 500_000
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def read_table(spark: SparkSession, data_dir: str, name: str, workspace: Workspace | None = None) -> DataFrame:
     """Read a table under its declared schema."""
     if kafka := KafkaSource.parse(data_dir):
-        return _read_from_kafka(spark, kafka, name, streaming=False)
+        return _read_from_kafka(spark, kafka, name, workspace, streaming=False)
     if data_dir.startswith("jdbc:"):
         return JdbcTable(spark, data_dir, name).read().select(*StructType.fromDDL(SCHEMAS[name]).names)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -33,7 +47,7 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a stream. Files come oldest first, at the pace that `workspace` sets."""
     if kafka := KafkaSource.parse(data_dir):
-        return _read_from_kafka(spark, kafka, name, streaming=True)
+        return _read_from_kafka(spark, kafka, name, workspace, streaming=True)
     path = f"{data_dir}/{name}.parquet"
     if storage.is_file(spark, path):
         # A stream reads a folder or a pattern, so a single file is named by a pattern.
@@ -57,7 +71,7 @@ def read_archive(spark: SparkSession, data_dir: str, topic: str | None = None) -
 def stream_archive(spark: SparkSession, data_dir: str, topic: str, workspace: Workspace) -> DataFrame:
     """The undecoded records of one topic as a stream, with any double deliveries still in it."""
     if kafka := KafkaSource.parse(data_dir):
-        return kafka.read(spark, [topic], streaming=True)
+        return _paced_source(kafka, workspace).read(spark, [topic], streaming=True)
     return stream_table(spark, data_dir, "wire_records", workspace).where(F.col("topic") == topic)
 
 
@@ -72,9 +86,39 @@ def _paced_reader(spark: SparkSession, workspace: Workspace | None) -> DataStrea
     return spark.readStream.option("maxFilesPerTrigger", workspace.files_per_batch)
 
 
-def _read_from_kafka(spark: SparkSession, kafka: KafkaSource, name: str, streaming: bool) -> DataFrame:
-    if name == "wire_records":
-        return kafka.read(spark, read_registry(spark, kafka.tables_dir).topics(), streaming)
-    if log := DECODED_LOGS.get(name):
-        return log.decode(kafka.read(spark, [log.topic], streaming), read_registry(spark, kafka.tables_dir))
-    return (stream_table if streaming else read_table)(spark, kafka.tables_dir, name)
+def _paced_source(kafka: KafkaSource, workspace: Workspace | None) -> KafkaSource:
+    if workspace is None or workspace.files_per_batch is None:
+        return kafka
+    return kafka.with_defaults(maxOffsetsPerTrigger=str(workspace.files_per_batch * _RECORDS_PER_FILE))
+
+
+def _read_from_kafka(
+    spark: SparkSession, kafka: KafkaSource, name: str, workspace: Workspace | None, streaming: bool
+) -> DataFrame:
+    log = DECODED_LOGS.get(name)
+    if log is None and name != "wire_records":
+        return (stream_table if streaming else read_table)(spark, kafka.tables_dir, name, workspace)
+    registry, source = read_registry(spark, kafka.tables_dir), _paced_source(kafka, workspace) if streaming else kafka
+    if log is None:
+        return source.read(spark, registry.topics(), streaming)
+
+    reader = log.reader(registry)
+    decoded = decode_frames(source.read(spark, [log.topic], streaming), registry, reader)
+    if workspace is not None:
+        _keep_bad_frames(decoded, reader, workspace, name)
+    return log.records(decoded)
+
+
+def _keep_bad_frames(decoded: DataFrame, reader: RecordSchema, workspace: Workspace, table: str) -> None:
+    def keep(name: str, frames: DataFrame, batch_id: int | None = None) -> None:
+        with cached(frames.where(F.col("reason").isNotNull() | (F.size("far_times") > 0))) as notable:
+            set_aside(notable, reader, workspace, name, batch_id)
+
+    def start(job: str) -> StreamingQuery:
+        name = f"{job}-{table}"
+        return start_batches(decoded, replace(workspace, side_streams=[]), name, partial(keep, name))
+
+    if decoded.isStreaming:
+        workspace.side_streams.append(SideStream(start))
+    else:
+        keep(table, decoded)

@@ -1,39 +1,44 @@
-"""Stream jobs that account for the records they read and match."""
+"""Stream jobs that account for the records they read and match, without reading them again."""
 
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from emberlog.functions import or_zero
+from emberlog.operators.records import tap
 from emberlog.sinks.folders import BatchFolder
-from emberlog.streaming.runner import start_batches
+from emberlog.streaming.runner import BatchHandler
 from emberlog.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
+# How many records a micro-batch held, and how many of them the job matched.
+Counts = tuple[int, int]
 
-def start_counted(
-    stream: DataFrame, workspace: Workspace, job: str, handle: Callable[[DataFrame, int], DataFrame]
-) -> StreamingQuery:
-    """Start passing each micro-batch to `handle`, which returns the records that it matched.
 
-    Each batch's counts are stored in the output `counts/<job>`. Spark's progress reports would not
-    do for that: they are lost on a restart, and count a batch again whenever it is scanned again.
+def pass_on(records: DataFrame, matches: Column, write: Callable[[DataFrame], object]) -> Counts:
+    """Have `write` store the records that match, and count all and those in passing."""
+    observation = Observation()
+    write(tap(records, observation, matched=F.count_if(matches)).where(matches))
+    return observation.get["records"], observation.get["matched"]
+
+
+def counted(workspace: Workspace, job: str, handle: Callable[[DataFrame, int], Counts]) -> BatchHandler:
+    """A handler that stores the counts which `handle` returns in the output `counts/<job>`.
+
+    Spark's progress reports would not do for that: they are lost on a restart.
     """
-    counts = _counts(stream.sparkSession, workspace, job)
 
     def handle_and_count(batch: DataFrame, batch_id: int) -> None:
-        matched = handle(batch, batch_id)
-        flags = batch.select(F.lit(False).alias("matched")).union(matched.select(F.lit(True)))
-        totals = flags.agg(F.count_if(~F.col("matched")), F.count_if("matched"))
-        stored = counts.append(totals.toDF(*counts.columns), batch_id)
-        if logger.isEnabledFor(logging.INFO):
-            logger.info("%s, batch %d: %d records in, %d out", job, batch_id, *stored.first())
-
-    return start_batches(stream, workspace, job, handle_and_count)
+        spark, totals = batch.sparkSession, handle(batch, batch_id)
+        counts = _counts(spark, workspace, job)
+        row = spark.sql("VALUES (BIGINT(?), BIGINT(?))", list(totals))
+        counts.append(row.toDF(*counts.columns), batch_id)
+        logger.info("%s, batch %d: %d records in, %d out", job, batch_id, *totals)
+
+    return handle_and_count
 
 
 def job_counts(spark: SparkSession, workspace: Workspace, job: str) -> DataFrame:

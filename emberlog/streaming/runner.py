@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberlog import storage
+from emberlog.plans.lineage import cached, scratch_scope
 from emberlog.session import is_local, session_defaults
 from emberlog.sinks.folders import schema_of
 from emberlog.sinks.keyed_table import IS_DELETED, KeyedTable
@@ -44,11 +45,26 @@ def stream_id(spark: SparkSession, workspace: Workspace, job: str) -> str:
     return name
 
 
+def caching(handle: BatchHandler) -> BatchHandler:
+    """A handler that fetches its micro-batch once, however often `handle` reads it."""
+
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            handle(batch, batch_id)
+
+    return handle_cached
+
+
 def start_batches(
     stream: DataFrame, workspace: Workspace, job: str, handle: BatchHandler
 ) -> StreamingQuery:
     """Start passing each micro-batch to `handle`; of an aggregation, the rows that it changed."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
     return _start(stream.sparkSession, writer, workspace, job)
 
 
@@ -80,6 +96,8 @@ def run_to_table(
 
 def finish(queries: Sequence[StreamingQuery], workspace: Workspace) -> None:
     """Wait until the streams have drained or their time is up. If one fails, all are stopped."""
+    queries = [*queries, *(side.query for side in workspace.side_streams if side.query)]
+    workspace.side_streams.clear()
     try:
         if workspace.run_seconds is not None:
             deadline = time.monotonic() + workspace.run_seconds
@@ -87,15 +105,28 @@ def finish(queries: Sequence[StreamingQuery], workspace: Workspace) -> None:
                 time.sleep(_WATCH_SECONDS)
             for query in queries:
                 stop_cleanly(query)
-        for query in queries:
-            query.awaitTermination()
+        else:
+            for query in queries:
+                query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
 
 
+def repeat(workspace: Workspace, step: Callable[[], object]) -> None:
+    """Take a step that catches up with its input: once, or at every poll until the time is up."""
+    deadline = time.monotonic() + (workspace.run_seconds or 0)
+    step()
+    while (left := deadline - time.monotonic()) > 0:
+        time.sleep(min(workspace.poll_seconds, left))
+        step()
+
+
 def stop_cleanly(query: StreamingQuery) -> None:
-    """Stop a stream once the micro-batch under way is committed, so that its work is not wasted."""
+    """Stop a stream once the micro-batch under way is committed, so that its work is not wasted.
+
+    A failure of the stream is raised. A further batch that has just begun is cancelled, which is none.
+    """
 
     def last_report() -> str | None:
         return query.lastProgress and query.lastProgress["timestamp"]
@@ -103,6 +134,8 @@ def stop_cleanly(query: StreamingQuery) -> None:
     before = last_report()
     while query.isActive and last_report() == before and not query.status["message"].startswith("Waiting"):
         time.sleep(_WATCH_SECONDS)
+    if not query.isActive:
+        query.awaitTermination()
     query.stop()
 
 
@@ -110,6 +143,8 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, workspace: Workspace, job: str
 ) -> StreamingQuery:
     stream_id(spark, workspace, job)
+    for side in workspace.side_streams:
+        side.query = side.query or side.start(job)
     defaults = {**WRITE_DEFAULTS, **_STATE_DEFAULTS}
     if is_local(spark):
         # State cannot be coalesced at run time, and 200 stores are too many for one machine.

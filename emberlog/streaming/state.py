@@ -5,48 +5,30 @@ records, or on their neighbours in time. Spark's operators for such state hand a
 task, whereas a micro-batch treated as a table can be split however its keys are skewed.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlog.functions.time import micros
+from emberlog.operators.hours import Hours
 from emberlog.operators.joins import with_keys_in, without_keys_in
 from emberlog.operators.sessions import Sessions
 from emberlog.plans.lineage import cached
-from emberlog.sinks.folders import BatchFolder
 from emberlog.sinks.keyed_table import KeyedTable
+from emberlog.sinks.periods import History
 
 IS_CARRIED = "is_carried"
-OUT_OF_ORDER = "input files must arrive in the offset order of each log partition"
-
-
-def time_range(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> tuple[Column, Column]:
-    """The first and last time in a batch, widened by `margin`; null for an empty batch.
-
-    The bounds are constants, so a filter by them reads only the stored files that they overlap.
-    """
-    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    return (
-        F.timestamp_micros(F.lit(first).cast("bigint") - micros(margin)),
-        F.timestamp_micros(F.lit(last).cast("bigint") + micros(margin)),
-    )
+OUT_OF_ORDER = "a later delivery must continue the offset order of each log partition"
 
 
-def first_arrivals(
-    batch: DataFrame, seen: BatchFolder, batch_id: int, time: str, keys: Sequence[str] | None = None
-) -> DataFrame:
+def first_arrivals(batch: DataFrame, seen: History, batch_id: int) -> DataFrame:
     """The distinct rows of a batch that earlier batches have not put into `seen`.
 
-    Copies agree in `time` and are recognised by `keys`, by default all columns of `seen`. They
-    collapse before the shuffle, and may come however late, which a watermark would not allow.
+    Copies are recognised by the columns of `seen`. They collapse before the shuffle, and may come
+    however late, which a watermark would not allow. Only the batch's own hours are searched.
     """
     distinct = batch.distinct()
-    if not seen.batch_ids(before=batch_id):
+    if not seen.folder.batch_ids(before=batch_id):
         return distinct
-    nearby = seen.read(before=batch_id).where(F.col(time).between(*time_range(batch, time)))
-    return without_keys_in(distinct, nearby, keys or seen.columns)
+    return without_keys_in(distinct, seen.within(Hours.of(batch, seen.time), before=batch_id), seen.columns)
 
 
 def after_carried(carried: DataFrame, batch: DataFrame) -> DataFrame:
@@ -75,8 +57,7 @@ def merge_sessions(
     if table.is_new(before=batch_id):
         table.merge(sessions.of(events, time), batch_id)
         return
-    first, last = time_range(events, time, margin=sessions.gap)
-    in_reach = (F.col("last_time") >= first) & (F.col("first_time") <= last)
+    in_reach = Hours.of(events, time, margin=sessions.gap).overlap("first_time", "last_time")
     keys = events.select(sessions.key).distinct()
     old = with_keys_in(table.read(before=batch_id).where(in_reach), keys, [sessions.key])
     with cached(sessions.merge(sessions.fragments(events, time).unionByName(old))) as new:

@@ -1,12 +1,22 @@
 """Where a job writes, and how its streams are paced."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from emberlog.plans.lineage import scratch_path
 
 
+@dataclass
+class SideStream:
+    """A stream that is started, under its name, with the next job of a workspace, and ends with it."""
+
+    start: Callable[[str], StreamingQuery]
+    query: StreamingQuery | None = None
+
+
 @dataclass(frozen=True)
 class Workspace:
     """The run settings of a job. Running a job again in the same workspace resumes it.
@@ -19,6 +29,7 @@ class Workspace:
             If unset they process what is there and stop.
         jdbc_url: The database for relational tables; if unset they are folders of the output.
         poll_seconds: The time between micro-batches while a stream follows its input.
+        side_streams: What sources need to have running beside the jobs that read them; not a setting.
     """
 
     output_dir: str
@@ -27,6 +38,7 @@ class Workspace:
     run_seconds: float | None = None
     jdbc_url: str | None = field(default=None, repr=False)
     poll_seconds: float = 1
+    side_streams: list[SideStream] = field(default_factory=list, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":

@@ -82,6 +82,16 @@ def test_jobs_read_topics_as_they_do_stored_logs(spark, rough_dir, workspace, mo
         assert_same_rows(records_of(job(session, address)), expected_rows(job.__name__, stored))
 
 
+def test_the_bad_frames_of_live_topics_are_kept(spark, rough_dir, workspace, monkeypatch):
+    monkeypatch.setattr(kafka, "FORMAT", "kafka_stub")
+    session = session_with_stub(spark, archive(rough_dir))
+    jobs.critical_alerts(session, f"kafka://one:9092,two:9092?tables={rough_dir}", workspace)
+    for topic, name in [("temperature-telemetry", "critical_alerts-telemetry_log"), ("devices", "device_log")]:
+        bad = [row for row in expected_rows("frame_dead_letters", rough_dir) if row["topic"] == topic]
+        assert_same_rows(records_of(spark.read.parquet(workspace.rejects(name)).drop("batch", "version")), bad)
+    assert not session.streams.active
+
+
 def test_an_address_names_servers_tables_and_options():
     parsed = KafkaSource.parse("kafka://one:9092?tables=hdfs:///data&maxOffsetsPerTrigger=500")
     assert parsed == KafkaSource("one:9092", "hdfs:///data", {"maxOffsetsPerTrigger": "500"})

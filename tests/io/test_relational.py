@@ -17,7 +17,7 @@ from emberlog.relational import open_table
 from emberlog.relational.definition import IncompatibleChange, TableColumn, TableDefinition
 from emberlog.relational.jdbc import DIALECTS
 from emberlog.sources.tables import read_table
-from tests.support.expected import expected_rows, from_millis, good_frames
+from tests.support.expected import assert_stated_result, expected_rows, from_millis, good_frames
 from tests.support.tables import assert_same_rows, records_of, tuples_of
 
 EVENTS = TableDefinition(
@@ -103,6 +103,16 @@ def test_rows_staged_twice_by_a_retried_task_never_reach_the_table(spark, jdbc_u
     assert table.read().count() == 3
 
 
+@pytest.mark.parametrize("in_database", [True, False])
+def test_replacing_takes_the_place_of_the_row_with_the_same_key(spark, tmp_path, jdbc_url, in_database):
+    table = open_table(spark, jdbc_url if in_database else str(tmp_path), "prices")
+    table.prepare(TableDefinition((TableColumn("name", "string", True, 9), TableColumn("price", "int")), ("name",)))
+    table.append(spark.createDataFrame([("a", 1), ("b", 1)], "name string, price int"), "first")
+    for load, price in [("z", 2), ("y", 3), ("z", 4)]:
+        table.replace(spark.createDataFrame([("a", price)], "name string, price int"), load)
+    assert tuples_of(table.read()) == [("a", 3), ("b", 1)]
+
+
 def test_a_database_enforces_the_primary_key(spark, jdbc_url):
     table = open_table(spark, jdbc_url, "keyed")
     table.prepare(replace(EVENTS, primary_key=("id",)))
@@ -130,7 +140,8 @@ def test_routing_sets_aside_the_values_that_a_database_cannot_hold(spark, rough_
         and from_millis(row["payload"].get("read_at") or row["payload"].get("registertime") or 0)
     ]
     assert dict(tuples_of(counts, "table_name", "row_count")) == Counter(f"t_{topic}" for topic in storable)
-    refused = tuples_of(spark.read.parquet(workspace.rejects("route_tables-*/batch=0")), "reason")
+    rejects = spark.read.parquet(workspace.rejects("route_tables-*/batch=0"))
+    refused = tuples_of(rejects.where("reason != 'bad_body'"), "reason")
     assert len(refused) == len(frames) - len(storable)
     assert set(refused) == {(f"out_of_range:{name}",) for name in ("price", "read_at", "registertime")}
 
@@ -146,7 +157,7 @@ def test_jobs_export_from_a_database_as_they_do_from_files(spark, small_dir, jdb
     table = open_table(spark, jdbc_url, "sales_transactions")
     table.prepare(SALES_TABLE)
     table.append(read_table(spark, small_dir, "sales_transactions"), "all")
-    assert_same_rows(records_of(job(spark, jdbc_url)), expected_rows(job.__name__, small_dir))
+    assert_stated_result(records_of(job(spark, jdbc_url)), job.__name__, small_dir)
 
 
 def test_mysql_statements():

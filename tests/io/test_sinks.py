@@ -1,17 +1,19 @@
 """Folders, keyed tables and scratch space."""
 
 import random
-from pathlib import Path
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from emberlog import storage
+from emberlog.operators.hours import Hours
 from emberlog.plans import lineage
 from emberlog.plans.sizing import collect_metadata
 from emberlog.sinks.folders import BatchFolder
 from emberlog.sinks.keyed_table import KeyedTable
-from tests.support.tables import records_of, tuples_of
+from emberlog.sinks.periods import History
+from tests.support.tables import at, records_of, tuples_of
 
 
 def test_a_failed_batch_is_invisible_and_a_replayed_one_is_stored_once(spark, tmp_path):
@@ -53,7 +55,48 @@ def test_a_keyed_table_follows_a_dictionary_through_its_snapshots(spark, tmp_pat
         states.append({key: value for key, value in merged.items() if value is not None})
 
     assert [dict(tuples_of(table.read(before=batch_id))) for batch_id in range(9)] == states
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=5", "batch=6", "batch=7"}
+    assert set(re.findall(r"batch=\d", str(table.read().inputFiles()))) == {"batch=5", "batch=6", "batch=7"}
+
+
+def test_the_files_that_a_batch_reads_do_not_grow_with_the_history(spark, tmp_path):
+    schema = "time timestamp, number int"
+    history = History(BatchFolder(spark, f"{tmp_path}/log", schema), "time", f"{tmp_path}/hours", fold_every=2)
+    table = KeyedTable(spark, f"{tmp_path}/table", schema, ["time"], snapshot_every=2, time="time")
+    files = []
+    for day in range(8):
+        # Each batch has a row of its own day, and a late one of the day before.
+        rows = spark.sql("VALUES (?, ?), (?, ?)", [at(day * 86_400), day, at((day - 1) * 86_400), day])
+        rows = rows.toDF("time", "number").coalesce(1)
+        history.append(rows, day)
+        table.merge(rows, day)
+        hours = Hours.of(rows, "time")
+        files.append([len(read.inputFiles()) for read in (history.within(hours), table.read(hours=hours))])
+    assert files[7] == files[3] and files[6] == files[2]
+    assert tuples_of(history.within(hours), "number") == [(6,), (7,), (7,)]
+    assert tuples_of(table.read(), "number") == [(number,) for number in (*range(8), 7)]
+    assert len(table.snapshots.periods(7)) == 3
+
+
+def test_replaced_snapshots_are_removed_but_not_those_of_another_run(spark, tmp_path):
+    for batches in (range(1), range(1, 5)):
+        table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=1)
+        for batch_id in batches:
+            table.merge(spark.range(batch_id, batch_id + 1), batch_id)
+    assert table.snapshots.batch_ids() == [0, 3, 4] and table.read(before=4).count() == 4
+
+
+def test_scattered_hours_are_covered_by_a_bounded_number_of_spans(spark):
+    times = spark.range(100).select(F.timestamp_seconds(F.col("id") * F.col("id") * 3600 - 1).alias("time"))
+    hours = Hours.of(times, "time")
+    assert len(hours.spans) == 32 and times.where(hours.hold("time")).count() == 100
+    assert times.where(Hours.of(times.limit(0), "time").hold("time")).isEmpty()
+
+
+def test_a_scope_removes_only_the_tables_written_inside_it(spark):
+    outer = lineage.materialize(spark.range(3))
+    with lineage.scratch_scope(spark):
+        files = lineage.materialize(outer).inputFiles()
+    assert outer.count() == 3 and not any(storage.exists(spark, file) for file in files)
 
 
 def test_a_snapshot_is_laid_out_by_the_last_key(spark, tmp_path):

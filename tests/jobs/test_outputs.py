@@ -115,6 +115,25 @@ def test_a_timed_scan_commits_how_far_it_came(spark, tmp_path, workspace):
     assert tuples_of(later, "log_offset") == [(2,)]
 
 
+def test_short_timed_scans_take_a_backlog_in_parts(spark, tmp_path, workspace):
+    for record in telemetry(*[("1", second, 20) for second in range(4)]):
+        data_dir = write_tables(tmp_path, telemetry_log=[record])
+    runs = [tuples_of(jobs.timed_scan(spark, data_dir, workspace, 0), "log_offset") for _ in range(4)]
+    assert 0 < len(runs[0]) < 4 and sum(runs, []) == [(offset,) for offset in range(4)]
+
+
+def test_the_producer_can_send_json_and_gives_reasons(spark, tmp_path, workspace):
+    texts = ['x,{"temperature": 3, "id": -0}', 'x,{"id": "7"}', "7"]
+    lines = [{"line_no": number, "line_text": text} for number, text in enumerate(texts)]
+    jobs.stream_producer(spark, write_tables(tmp_path, console_lines=lines), workspace, "json")
+    sent = spark.read.parquet(workspace.output("produced_telemetry"))
+    assert tuples_of(sent, "record_key", "record_value", "headers") == [
+        ("0", b'{"id":0,"temperature":3}', [{"key": "client", "value": b"java"}])
+    ]
+    rejects = spark.read.parquet(workspace.rejects("stream_producer"))
+    assert tuples_of(rejects, "line_no", "reason") == [(1, "type:id,missing:temperature"), (2, "no_separator")]
+
+
 def test_compacting_again_removes_nothing(spark, small_dir, workspace):
     compacted = jobs.compact_topics(spark, small_dir, workspace)
     again = compact(published(spark, workspace.output("compacted")).drop("superseded"))
@@ -134,7 +153,7 @@ def test_copies_keep_their_headers(spark, small_dir, workspace, job, output):
 def test_a_consumer_quarantines_bad_frames_with_their_bytes(spark, rough_dir, workspace):
     jobs.consume_avro_v1(spark, rough_dir, workspace)
     bad = [row for row in expected.frame_dead_letters(rough_dir) if row["topic"] == expected.TELEMETRY]
-    assert_same_rows(records_of(spark.read.parquet(workspace.rejects("consume_avro_v1"))), bad)
+    assert_same_rows(records_of(spark.read.parquet(workspace.rejects("consume_avro_v1"))), bad, ["batch"])
 
 
 def test_every_transaction_is_inserted_or_rejected_with_a_reason(spark, rough_dir, workspace):
@@ -175,7 +194,7 @@ def test_a_stop_between_export_and_mark_repeats_nothing(spark, rough_dir, worksp
         patch.setattr(storage, "write_text", fail)
         jobs.sales_incremental_export(spark, rough_dir, workspace)
     exported = jobs.sales_incremental_export(spark, rough_dir, workspace, polls=2)
-    assert_same_rows(records_of(exported), expected.sales_incremental_export(rough_dir))
+    expected.assert_stated_result(records_of(exported), "sales_incremental_export", rough_dir)
 
 
 def test_an_export_leaves_rows_that_have_not_settled(spark, rough_dir):

@@ -7,6 +7,7 @@ import pytest
 from emberlog import jobs
 from emberlog.jobs.telemetry import read_readings
 from emberlog.jobs.topics.consumers import is_unread
+from emberlog.jobs.topics.copies import compact
 from emberlog.operators.ordering import nearest, sampled_order, with_running
 from emberlog.operators.windows import with_stream_time
 from emberlog.sinks.folders import BatchFolder, schema_of
@@ -68,6 +69,11 @@ def test_without_hot_groups_a_running_value_is_one_plain_window(spark, small_dir
     assert (plan.count("Exchange"), plan.count("FileScan")) == (1, 1)
 
 
+def test_compaction_never_shuffles_by_value(large, small_dir, plan_of):
+    exchanges = re.findall(r"Exchange .*", plan_of(compact(read_table(large, small_dir, "wire_records"))))
+    assert exchanges and not re.search("record_value|headers", str(exchanges))
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(jobs.hottest_devices_daily(spark, small_dir)))
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(jobs.top_products(spark, small_dir)))

@@ -9,20 +9,22 @@ from pyspark.errors import StreamingQueryException
 
 from emberlog import Workspace, jobs, storage
 from emberlog.jobs.catalog import all_jobs
-from tests.support.expected import expected_rows
+from tests.support.expected import assert_stated_result
 from tests.support.rough_data import rough_tables
 from tests.support.sessions import run_selected_cases
-from tests.support.tables import assert_same_rows, records_of, telemetry, write_tables
+from tests.support.tables import records_of, telemetry, write_tables
 
-# The jobs that need each log in offset order, and the tables that they read as streams.
+# The jobs that need each delivery to continue the offset order, and the tables that they read as streams.
 IN_ORDER = {
     "cool_table_changes": ["telemetry_log"],
     "max_temperature": ["telemetry_log"],
     "mirror_topics": ["wire_records"],
     "run_telemetry_jobs": ["telemetry_log"],
-    "sales_end_to_end": ["wire_records"],
     "sales_to_table": ["transaction_log"],
+    "stream_alert_corrections": ["telemetry_log", "device_log"],
     "stream_alert_throttle": ["telemetry_log"],
+    "stream_producer": ["console_lines"],
+    "telemetry_jobs_from_frames": ["wire_records"],
 }
 IN_ANY_ORDER = {
     "cdc_apply": ["sales_changes"],
@@ -34,19 +36,23 @@ IN_ANY_ORDER = {
     "lake_sink": ["wire_records"],
     "low_temperature": ["telemetry_log"],
     "route_tables": ["wire_records"],
+    "sales_end_to_end": ["wire_records"],
     "sales_summary": ["sales_transactions"],
     "sensor_alerts": ["sensor_readings"],
+    "stream_active_alarms": ["telemetry_log", "device_log"],
     "stream_cdc_revenue": ["sales_changes"],
     "stream_device_sessions": ["telemetry_log"],
     "stream_drop_resends": ["telemetry_log"],
     "stream_hopping_average": ["telemetry_log"],
     "stream_readings_after_update": ["telemetry_log", "device_log"],
+    "stream_schema_rollout": ["wire_records"],
     "stream_sensor_outages": ["sensor_readings"],
     "users_convert_time": ["user_log"],
     "users_to_table": ["user_log"],
     "users_to_table_v2": ["wire_records"],
     "users_upsert": ["user_log"],
 }
+SCATTERED = {**IN_ORDER, "critical_alerts_asof": ["telemetry_log", "device_log"]}
 CRASH = "made-up crash"
 
 
@@ -71,13 +77,11 @@ class Crashes:
 def results(request, spark, tmp_path_factory):
     base = tmp_path_factory.mktemp("restarts")
 
-    def run(job):
-        root, session, tables = base / job, spark.newSession(), rough_tables()
-        streamed = {name: tables.pop(name) for name in (IN_ORDER | IN_ANY_ORDER)[job]}
-        for rows in streamed.values():
-            if job in IN_ORDER:
-                rows.sort(key=lambda row: row["log_offset"] % (2**32 - 20_000))
-            else:
+    def run(job, scattered=False):
+        root, session, tables = base / f"{job}-{scattered}", spark.newSession(), rough_tables()
+        streamed = {name: tables.pop(name) for name in (SCATTERED if scattered else IN_ORDER | IN_ANY_ORDER)[job]}
+        if scattered or job in IN_ANY_ORDER:
+            for rows in streamed.values():
                 random.Random(0).shuffle(rows)
         data_dir = write_tables(root / "input", **tables)
         workspace = Workspace(f"{root}/output", f"{root}/state", files_per_batch=1)
@@ -86,17 +90,28 @@ def results(request, spark, tmp_path_factory):
             for name, rows in streamed.items():
                 write_tables(data_dir, **{name: rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3]})
 
+        def crashes_after(writes):
+            crashes.writes_left[f"{root}/"] = writes
+            try:
+                all_jobs()[job](session, data_dir, workspace)
+            except (StreamingQueryException, OSError) as error:
+                assert CRASH in str(error)
+                return True
+            finally:
+                crashes.writes_left[f"{root}/"] = 0
+            return False
+
+        if scattered:
+            for part in range(3):
+                deliver(part)
+            assert crashes_after(4)
+            return records_of(all_jobs()[job](session, data_dir, replace(workspace, files_per_batch=None)))
         deliver(0)
         all_jobs()[job](session, data_dir, workspace)
         deliver(1)
         for _ in range(3):
-            crashes.writes_left[f"{root}/"] = 1
-            try:
-                all_jobs()[job](session, data_dir, workspace)
+            if not crashes_after(1):
                 break
-            except (StreamingQueryException, OSError) as error:
-                assert CRASH in str(error)
-        crashes.writes_left[f"{root}/"] = 0
         deliver(2)
         return records_of(all_jobs()[job](session, data_dir, workspace))
 
@@ -108,13 +123,25 @@ def results(request, spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [*IN_ORDER, *IN_ANY_ORDER])
 def test_batches_and_crashes_do_not_change_the_result(request, results, rough_dir, job):
-    assert_same_rows(results[request.node.name].result(), expected_rows(job, rough_dir))
+    assert_stated_result(results[request.node.name].result(), job, rough_dir)
+
+
+@pytest.mark.parametrize("job", sorted(SCATTERED.keys() - {"run_telemetry_jobs"}))
+@pytest.mark.parametrize("scattered", [True])
+def test_a_backlog_in_any_order_can_be_paced_and_resumed_unpaced(request, results, rough_dir, job, scattered):
+    rows = results[request.node.name].result()
+    assert_stated_result(rows, job, rough_dir)
+    if job == "stream_producer":
+        taken = Counter()
+        for row in sorted(rows, key=lambda row: row["line_no"]):
+            assert row["target_offset"] == taken[row["target_partition"]]
+            taken[row["target_partition"]] += 1
 
 
 @pytest.mark.parametrize(
     "job", [jobs.max_temperature, jobs.cool_table_changes, jobs.stream_alert_throttle, jobs.mirror_topics]
 )
-def test_a_job_that_needs_order_refuses_files_that_come_out_of_it(spark, tmp_path, workspace, job):
+def test_a_job_that_needs_order_refuses_a_later_delivery_of_lower_offsets(spark, tmp_path, workspace, job):
     early, late = ([row | {"topic": "t"}] for row in telemetry(("1", 0, 35), ("1", 900, 36)))
     job(spark, write_tables(tmp_path, telemetry_log=late, wire_records=late), workspace)
     with pytest.raises(StreamingQueryException, match="offset order"):

@@ -1,11 +1,18 @@
-"""Every job with a stated result returns it: on usual, on awkward and on empty tables."""
+"""Every job returns its columns, and its stated result on usual, on awkward and on empty tables."""
+
+from pathlib import Path
 
 import pytest
 
 from emberlog.jobs.catalog import all_jobs
-from tests.support.expected import expected_rows, stated_jobs
+from tests.support.expected import assert_stated_result, stated_jobs
 from tests.support.sessions import run_selected_cases, splitting_session
-from tests.support.tables import assert_same_rows, records_of
+from tests.support.tables import records_of
+
+COLUMNS_FILE = Path(__file__).parents[1] / "support" / "result_columns.txt"
+COLUMNS = dict(line.split(": ") for line in COLUMNS_FILE.read_text().splitlines())
+# These read text files or write to a broker, and have tests of their own.
+OTHER_INPUT = {"keyed_lines_ingest", "forward_to_kafka"}
 
 
 @pytest.fixture(scope="module")
@@ -15,9 +22,10 @@ def data_dirs(small_dir, rough_dir, empty_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dirs):
-    def run(job, data):
+    def run(job, data="empty"):
         session = splitting_session(spark) if data == "rough" else spark.newSession()
-        return records_of(all_jobs()[job](session, data_dirs[data]))
+        result = all_jobs()[job](session, data_dirs[data])
+        return ", ".join(map(" ".join, result.dtypes)), records_of(result)
 
     with run_selected_cases(request, run) as futures:
         yield futures
@@ -26,6 +34,12 @@ def results(request, spark, data_dirs):
 @pytest.mark.parametrize("job", stated_jobs())
 @pytest.mark.parametrize("data", ["small", "rough", "empty"])
 def test_job_returns_its_stated_result(request, results, data_dirs, job, data):
-    expected = expected_rows(job, data_dirs[data])
-    assert expected or data == "empty", "the data should give the job something to do"
-    assert_same_rows(results[request.node.name].result(), expected)
+    columns, rows = results[request.node.name].result()
+    assert columns == COLUMNS[job]
+    assert rows or data == "empty", "the data should give the job something to do"
+    assert_stated_result(rows, job, data_dirs[data])
+
+
+@pytest.mark.parametrize("job", sorted(all_jobs().keys() - set(stated_jobs()) - OTHER_INPUT))
+def test_job_with_an_open_result_returns_its_columns(request, results, job):
+    assert results[request.node.name].result()[0] == COLUMNS[job]

@@ -5,13 +5,14 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from emberlog import jobs
+from emberlog import jobs, storage
 from emberlog.jobs.control import job_report, start_job
 from emberlog.jobs.maxima.stream import MAX_TOPIC
 from emberlog.streaming.runner import stop_cleanly
-from tests.support.tables import at, device_changes, telemetry, tuples_of, write_tables
+from tests.support.tables import at, device_changes, read_rows, telemetry, tuples_of, write_tables
 
 
 def test_the_three_meanings_of_low_temperature(spark, tmp_path):
@@ -79,6 +80,48 @@ def test_each_reading_sees_the_device_of_its_own_time_across_restarts(spark, tmp
     assert tuples_of(unmatched, "log_offset", "reason") == [(0, "not_yet_registered"), (3, "deleted")]
 
 
+def test_a_late_device_change_corrects_an_alert_without_a_new_reading(spark, tmp_path, workspace):
+    changes = device_changes(("1", 0, 35), ("2", 90, 35), ("1", 15, 45))
+    data_dir = write_tables(tmp_path, telemetry_log=telemetry(("1", 10, 40), ("1", 20, 40)), device_log=changes[:2])
+    assert jobs.stream_alert_corrections(spark, data_dir, workspace).isEmpty()
+    corrections = jobs.stream_alert_corrections(spark, write_tables(tmp_path, device_log=changes[2:]), workspace)
+    assert tuples_of(corrections, "log_offset", "first_level", "final_level") == [(1, "HIGH", "NONE")]
+    assert spark.read.parquet(workspace.output("first_alerts")).count() == 2
+
+
+def test_device_changes_alone_regrade_and_clear_an_alarm(spark, tmp_path, workspace):
+    data_dir = write_tables(tmp_path, telemetry_log=telemetry(("1", 0, 40)))
+    for change in device_changes(("1", 0, 35), ("1", 1, 35), ("1", 2, 38), ("1", 3, 40)):
+        write_tables(tmp_path, device_log=[change])
+    assert jobs.stream_active_alarms(spark, data_dir, replace(workspace, files_per_batch=1)).isEmpty()
+    published = tuples_of(spark.read.parquet(workspace.output("active_alarms")), "batch", "alert_level", "is_deleted")
+    assert published == [(0, "HIGH", False), (2, "WARNING", False), (3, None, True)]
+
+
+def test_a_suppressed_reading_cannot_hide_that_lower_offsets_came_late(spark, tmp_path, workspace):
+    first, second, third = telemetry(("1", 0, 35), ("1", 700, 35), ("1", 60, 35))
+    jobs.stream_alert_throttle(spark, write_tables(tmp_path, telemetry_log=[first, third]), workspace)
+    with pytest.raises(StreamingQueryException, match="offset order"):
+        jobs.stream_alert_throttle(spark, write_tables(tmp_path, telemetry_log=[second]), workspace)
+
+
+@pytest.mark.parametrize("name", ["high", "low", "max", "critical"])
+def test_a_job_reads_its_input_once(spark, small_dir, workspace, name):
+    query = start_job(spark, name, small_dir, workspace)
+    query.awaitTermination()
+    assert sum(report["numInputRows"] for report in query.recentProgress) == len(read_rows(small_dir, "telemetry_log"))
+
+
+def test_batches_leave_no_scratch_tables_behind(spark, tmp_path, workspace):
+    for record, change in zip(telemetry(("1", 1, 40), ("1", 2, 40)), device_changes(("1", 0, 35), ("1", 1, 36))):
+        data_dir = write_tables(tmp_path, telemetry_log=[record], device_log=[change])
+    scratch = spark.conf.get("spark.checkpoint.dir")
+    before = set(storage.list_names(spark, scratch))
+    for job in (jobs.critical_alerts_asof, jobs.stream_readings_after_update):
+        assert job(spark, data_dir, replace(workspace, files_per_batch=1)).count() == 2
+    assert set(storage.list_names(spark, scratch)) == before
+
+
 def test_a_late_reading_joins_two_stored_sessions(spark, tmp_path, workspace):
     log = telemetry(("1", 0, -3), ("1", 600, -2), ("1", 900.001, 5), ("1", 300, -9))
     data_dir = write_tables(tmp_path, telemetry_log=log[:3])

@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from emberlog.operators.throttle import throttle
+from emberlog.plans.skew import SLICE_ROWS_SETTING
 from tests.support.tables import at, tuples_of
 
 WAIT = timedelta(seconds=10)
@@ -21,8 +22,9 @@ RHYTHMS = {
 }
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_throttle_matches_a_plain_walk(splitting, seed):
+@pytest.mark.parametrize(("seed", "longest_array"), [(1, 2), (2, 900)])
+def test_throttle_matches_a_plain_walk(splitting, seed, longest_array):
+    splitting.conf.set(SLICE_ROWS_SETTING, longest_array)
     draw, rows = random.Random(seed), []
     for key, steps in RHYTHMS.items():
         seconds = -draw.randrange(2_000_000_000)

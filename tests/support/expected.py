@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from emberlog.jobs.catalog import sql_definitions
 from emberlog.sources.schemas import SCHEMAS
 from tests.support.plain_avro import branches, frame, read_frame
-from tests.support.tables import read_rows
+from tests.support.tables import assert_same_rows, read_rows
 
 TELEMETRY = "temperature-telemetry"
 POSITION = ("log_partition", "log_offset")
@@ -29,6 +29,14 @@ LOGS = {
     "transaction_log": ("_transactions", "transaction_id"),
 }
 BRUTE_FORCE = {}
+FREE_COLUMNS = {
+    "publish_avro": ["target_partition"],
+    "publish_json": ["target_partition"],
+    "rekey_by_device": ["target_partition"],
+    "sales_incremental_export": ["poll_no"],
+    "sensor_alerts": ["document_id"],
+    "stream_producer": ["target_partition", "target_offset"],
+}
 
 
 def query(data_dir, sql):
@@ -47,6 +55,10 @@ def expected_rows(job, data_dir):
     return query(data_dir, sql_definitions()[job]).to_pylist()
 
 
+def assert_stated_result(rows, job, data_dir):
+    assert_same_rows(rows, expected_rows(job, data_dir), FREE_COLUMNS.get(job, ()))
+
+
 def stated_jobs():
     """The names of the jobs that `expected_rows` knows."""
     return sorted([*sql_definitions(), *BRUTE_FORCE])
@@ -397,3 +409,44 @@ def decode_archive(data_dir):
             "tombstones": sum(row["record_value"] is None for row in records),
             "last_time": max((row["record_time"] for row in records), default=None),
         }
+
+
+@brute_force
+def stream_producer(data_dir):
+    writer = versions_of(data_dir, TELEMETRY)[2]
+    accepted = {row["line_no"] for row in enforce_contract(data_dir) if row["accepted"]}
+    for row in json_decode(data_dir):
+        if row["line_no"] in accepted:
+            values = [row["device_id"], row["temperature"], row["humidity"]]
+            value = frame(writer["schema_id"], fields_of(writer), values)
+            yield {"line_no": row["line_no"], "record_key": str(row["device_id"]), "record_value": value}
+
+
+@brute_force
+def stream_schema_rollout(data_dir, was_held=lambda row: False):
+    versions = defaultdict(list)
+    for row in good_frames(data_dir):
+        versions[row["topic"], row["writer_version"]].append(row)
+    for (topic, version), rows in versions.items():
+        times, held = [row["record_time"] for row in rows], sum(map(was_held, rows))
+        counts = {"on_arrival": len(rows) - held, "recovered": held}
+        yield {"topic": topic, "schema_version": version, **counts, "first_time": min(times), "last_time": max(times)}
+
+
+@brute_force
+def telemetry_jobs_from_frames(data_dir):
+    writer, clocks, maxima = versions_of(data_dir, TELEMETRY)[1], {}, defaultdict(int)
+    for row in map(flat, good_frames(data_dir, TELEMETRY)):
+        key, time, temperature = row["record_key"], row["record_time"], row["temperature"]
+        if temperature >= 30 or key is not None:
+            value = frame(writer["schema_id"], fields_of(writer), [row["id"], temperature])
+            record = pick(row, *POSITION, "record_key", "record_time") | {"record_value": value}
+            yield {"job_name": "high" if temperature >= 30 else "low", **record}
+        if key is not None:
+            minute, clock = time.replace(second=0, microsecond=0), clocks.get(row["log_partition"], time)
+            if minute + timedelta(hours=24) > clock:
+                maxima[key, minute] = max(maxima[key, minute], temperature)
+            clocks[row["log_partition"]] = max(clock, time)
+    for (key, minute), maximum in maxima.items():
+        record = {"record_key": key, "record_time": minute, "record_value": str(maximum).encode()}
+        yield {"job_name": "max", **dict.fromkeys(POSITION), **record}

@@ -27,9 +27,11 @@ def write_tables(folder, **tables):
         table_dir.mkdir(parents=True, exist_ok=True)
         number = len(list(table_dir.iterdir()))
         file = table_dir / f"part-{number}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))), file)
-        # Streams take files in the order of their modification times.
-        os.utime(file, (at(number).timestamp(),) * 2)
+        hidden = table_dir / "_being_written"
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))), hidden)
+        # Streams take files in the order of their modification times, and may be running already.
+        os.utime(hidden, (at(number).timestamp(),) * 2)
+        hidden.rename(file)
     return str(folder)
 
 
@@ -67,10 +69,14 @@ def tuples_of(frame, *columns):
     return sorted((tuple(row.values()) for row in rows), key=_sort_key)
 
 
-def assert_same_rows(actual, expected):
-    """Compare lists of dictionaries in any order, in the expected columns, allowing for rounding."""
+def assert_same_rows(actual, expected, other_columns=()):
+    """Compare lists of dictionaries in any order, allowing for rounding.
+
+    `actual` has exactly the expected columns and `other_columns`, whose values are not compared.
+    """
     assert len(actual) == len(expected), f"{len(actual)} rows, but expected {len(expected)}"
     columns = list(expected[0]) if expected else []
+    assert not actual or set(actual[0]) == {*columns, *other_columns}, f"{list(actual[0])} are not {columns}"
 
     def in_order(rows):
         return sorted((tuple(row[name] for name in columns) for row in rows), key=_sort_key)
