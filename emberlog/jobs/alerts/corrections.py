@@ -34,7 +34,9 @@ from emberlog.workspace import Workspace
 _JOB = "stream_alert_corrections"
 _DEVICE_JOB = f"{_JOB}-devices"
 _KEYS = [*POSITION, "record_time"]
-_CORRECTION_SCHEMA = (
+_ARRIVAL_SCHEMA = f"{VERSION_SCHEMA}, arrived_at timestamp"
+_CLOCK_SCHEMA = "log_offset bigint, record_time timestamp"
+_RESULT_SCHEMA = (
     "log_partition int, log_offset bigint, record_key string, record_time timestamp, temperature int, "
     "first_threshold int, first_level string, final_threshold int, final_level string"
 )
@@ -48,12 +50,12 @@ def stream_alert_corrections(spark: SparkSession, data_dir: str, workspace: Work
     alerts as first judged go to the output `first_alerts`.
     """
     workspace = workspace or Workspace.scratch(spark)
-    devices = KeyedTable(spark, workspace.state(_JOB, "devices"), f"{VERSION_SCHEMA}, arrived_at timestamp", VERSION_KEYS)
+    devices = KeyedTable(spark, workspace.state(_JOB, "devices"), _ARRIVAL_SCHEMA, VERSION_KEYS)
     store_changes = InOffsetOrder(workspace, _DEVICE_JOB, caching(_arrival_stamper(workspace, devices)))
     kept = BatchFolder(spark, workspace.state(_JOB, "readings"), RECORD_SCHEMA)
     history = History(kept, "record_time", workspace.state(_JOB, "readings_by_hour"))
     alerts = BatchFolder(spark, workspace.output("first_alerts"), ALERT_SCHEMA)
-    corrections = KeyedTable(spark, workspace.output("alert_corrections"), _CORRECTION_SCHEMA, _KEYS, time="record_time")
+    corrections = KeyedTable(spark, workspace.output("alert_corrections"), _RESULT_SCHEMA, _KEYS, time="record_time")
 
     def device_steps(batch_id: int) -> int:
         """How far the device table had come for a batch. A replay gets the same answer."""
@@ -115,7 +117,7 @@ def _level(threshold: Column) -> Column:
 
 def _arrival_stamper(workspace: Workspace, devices: KeyedTable) -> BatchHandler:
     """A handler that stores device changes with their time of arrival."""
-    clock = BatchFolder(devices.changes.spark, workspace.state(_JOB, "clock"), "log_offset bigint, record_time timestamp")
+    clock = BatchFolder(devices.changes.spark, workspace.state(_JOB, "clock"), _CLOCK_SCHEMA)
 
     def stamp(changes: DataFrame, step: int) -> None:
         rows = after_carried(clock.read_newest(before=step), changes).withColumn("log_partition", F.lit(0))

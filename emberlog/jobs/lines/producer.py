@@ -58,7 +58,8 @@ def stream_producer(
             progress.append(reached.toDF(*progress.columns), batch_id)
 
     lines = stream_table(spark, data_dir, "console_lines", whole_backlog(workspace))
-    run_batches(lines.withColumn("log_offset", F.col("line_no")), workspace, job, InOffsetOrder(workspace, job, produce))
+    as_log = lines.withColumn("log_offset", F.col("line_no"))
+    run_batches(as_log, workspace, job, InOffsetOrder(workspace, job, produce))
     return topic.read().drop("headers")
 
 

@@ -32,7 +32,8 @@ def test_every_archived_record_is_decoded_or_rejected_and_times_stay_exact(spark
         return [row["payload"].get(field) for row in archive(rough_dir, topic) if "payload" in row]
 
     users = read_rows(current_version(spark, workspace.output("decoded_archive")), "user_log")
-    assert sorted(row["registertime"] for row in users if row["userid"] is not None) == sorted(sent("users", "registertime"))
+    stored = [row["registertime"] for row in users if row["userid"] is not None]
+    assert sorted(stored) == sorted(sent("users", "registertime"))
     far = spark.read.parquet(workspace.output("far_times/decode_archive-telemetry_log"))
     too_far = sorted((millis,) for millis in sent("temperature-telemetry", "read_at") if abs(millis or 0) > 2**62)
     assert too_far and tuples_of(far, "millis") == too_far
