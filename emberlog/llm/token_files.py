@@ -142,7 +142,8 @@ def read_token_files(
     # Manifest rows are tiny but each stands for a whole file, so Spark must not merge their tasks.
     tasks = max(1, min(shards.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))))
     ship_library()
-    documents = shards.select("file", "start").repartitionByRange(tasks, "start").mapInArrow(read_shards, _DOCUMENT_SCHEMA)
+    dealt = shards.select("file", "start").repartitionByRange(tasks, "start")
+    documents = dealt.mapInArrow(read_shards, _DOCUMENT_SCHEMA)
     return documents if with_ids else documents.drop("ids")
 
 

@@ -65,7 +65,8 @@ def test_the_mixed_documents_hold_the_words_allocated(mix, rows):
     for row in mixed:
         words[row["source"], row["doc_id"]] += len(spaced_words(row["text"]))
         assert row["epoch"] in (0, 1) and row["size"] == row["key"] == row["_copy"] == "kept"
-        assert any((each["text"] or "").startswith(row["text"] or "") for each in rows if each["doc_id"] == row["doc_id"])
+        originals = [each["text"] or "" for each in rows if each["doc_id"] == row["doc_id"]]
+        assert any(text.startswith(row["text"] or "") for text in originals)
     for source, doc_id, count in tuples_of(mix.allocation(), "source", "doc_id", "taken"):
         taken[source, doc_id] += count
     assert words == taken

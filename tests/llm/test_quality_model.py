@@ -44,7 +44,7 @@ def test_gradients_equal_finite_differences(network):
     chunks, labels = random.integers(256, size=(2, 3, CHUNK_BYTES), dtype=np.uint8), np.array([0, 1])
 
     def loss():
-        return -np.mean([np.log(abs(1 - label - plain_probability(network, each))) for each, label in zip(chunks, labels)])
+        return -np.log(abs(1 - labels - [plain_probability(network, each) for each in chunks])).mean()
 
     for weights, gradient in zip(network.weights, network.gradients(chunks, labels), strict=True):
         nudge, before = random.normal(0, 1e-7, weights.shape), loss()

@@ -16,7 +16,7 @@ from emberlog.llm.identifiers import find_identifiers
 from emberlog.llm.queries import personal_data_findings
 from emberlog.llm.sanitisation import sanitise
 from tests.llm.corpora import documents, frame, odd_documents, prose, with_clashes, write_corpus
-from tests.support.tables import assert_same_rows, read_rows, records_of
+from tests.support.tables import assert_same_rows, read_rows, records_of, tuples_of
 
 
 def digits(text):
@@ -111,4 +111,4 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spread):
 
 def test_an_entity_in_every_document_is_masked_alone(session):
     docs = frame(session, documents(["ask 192.0.2.1@host.example now", "ask 192.0.2.1@host.example"]))
-    assert [row["sanitised"] for row in records_of(sanitise(docs).orderBy("doc_id"))] == ["ask [EMAIL] now", "ask [EMAIL]"]
+    assert tuples_of(sanitise(docs), "doc_id", "sanitised") == [(0, "ask [EMAIL] now"), (1, "ask [EMAIL]")]

@@ -59,7 +59,8 @@ def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(session):
     odd = odd_documents() + documents([long_text, " ".join([long_text, *INSULTS])], 8000)
     labels += [{"doc_id": row["doc_id"], "toxic": 0} for row in odd_documents()] + [{"doc_id": 1, "toxic": None}]
     docs = with_clashes(frame(session, rows + odd), "score", "label", "vector", "toxic")
-    scored = tuples_of(with_scores(docs, fit_toxicity_model(docs, frame(session, labels, "labels"), identity_groups=GROUPS)), "doc_id", "score")
+    model = fit_toxicity_model(docs, frame(session, labels, "labels"), identity_groups=GROUPS)
+    scored = tuples_of(with_scores(docs, model), "doc_id", "score")
     assert len(scored) == len(rows + odd)
     assert [doc_id for doc_id, score in scored if score >= 0.5 and doc_id not in range(750)] == [8001]
 
