@@ -52,12 +52,16 @@ class NearDuplicates:
         )
 
     def survivors(self) -> DataFrame:
-        """Exactly one row of `docs` per class: that with the lowest id. Only these rows are shuffled."""
+        """Exactly one row of `docs` per class: that with the lowest id."""
         rows = self.docs.select("doc_id", fingerprint().alias("fingerprint"), F.struct("*").alias("row"))
         classed = attach(rows, F.col("fingerprint"), self.classes, "fingerprint")
-        lowest = classed.where(F.col("represents") & F.equal_null("doc_id", "class_id"))
-        chosen = lowest.groupBy("fingerprint").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-        return classed.where(F.col("class_size").isNull()).select("row.*").union(chosen.select("row.*"))
+        is_alone, is_lowest = F.col("class_size").isNull(), F.col("represents") & F.equal_null("doc_id", "class_id")
+        if self.fingerprints.groupBy("doc_id", "fingerprint").count().where("count > 1").isEmpty():
+            return classed.where(is_alone | is_lowest).select("row.*")
+        # No filter can tell rows with the same id and text apart, so they cost a second scan.
+        one_row = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+        chosen = classed.where(is_lowest).groupBy("fingerprint").agg(one_row)
+        return classed.where(is_alone).select("row.*").union(chosen.select("row.*"))
 
 
 def find_near_duplicates(
