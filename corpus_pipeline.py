@@ -14,7 +14,7 @@ from emberlog.llm.decontamination import find_contamination
 from emberlog.llm.near_duplicates import find_near_duplicates
 from emberlog.llm.quality_rules import apply_quality_rules, measure_texts
 from emberlog.llm.queries import export_tokens, read_corpus_table, training_mix
-from emberlog.plans.lineage import scratch_path
+from emberlog.plans.lineage import scratch_path, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -66,6 +66,7 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     for name, stage in STAGES:
         path = f"{work_dir}/{name}"
         if not storage.exists(spark, path):
-            storage.write_rows(stage(spark, docs, sf_dir), path)
+            with scratch_scope(spark):
+                storage.write_rows(stage(spark, docs, sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
