@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,15 +21,18 @@ _CACHE_DEFAULTS = {
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 
 
+@cache
+def _local_scratch() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='emberlog-')}"
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path inside the shared folder named by `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root is None:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="emberlog-"))
-        root = context.getCheckpointDir()
+        root = _local_scratch()
     return f"{root.rstrip('/')}/emberlog-{uuid.uuid4().hex}"
 
 

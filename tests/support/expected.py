@@ -426,7 +426,7 @@ def stream_producer(data_dir):
 def stream_schema_rollout(data_dir, was_held=lambda row: False):
     versions = defaultdict(list)
     for row in good_frames(data_dir):
-        versions[row["topic"], row["writer_version"]].append(row)
+        versions[row["topic"], row["writer"]["schema_version"]].append(row)
     for (topic, version), rows in versions.items():
         times, held = [row["record_time"] for row in rows], sum(map(was_held, rows))
         counts = {"on_arrival": len(rows) - held, "recovered": held}
