@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from string import ascii_uppercase
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlog.functions import named, or_zero
+from emberlog.functions import or_zero
 from emberlog.llm.batches import with_text_columns
 from emberlog.llm.columns import attach, lookup, unused_name
 from emberlog.llm.words import GOLDEN_RATIO, WHITE_SPACE, Words, find_hashes
@@ -104,22 +104,16 @@ def sketch_measures(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataF
     return entries.groupBy(*entries.columns).agg(F.count("*").alias("documents"))
 
 
-def sketch_quartiles(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge sketches by `keys`, and give each `group` its `documents` and its `quartiles` by rule."""
-    merged = sketches.groupBy(_group(keys).alias("group"), "rule", "bucket").agg(F.sum("documents").alias("count"))
-    histogram = Window.partitionBy("group", "rule")
-    ranked = merged.withColumns(
-        {"rank": F.sum("count").over(histogram.orderBy("bucket")), "documents": F.sum("count").over(histogram)}
+def sketch_quartiles(sketches: DataFrame, *levels: Sequence[str]) -> DataFrame:
+    """Merge sketches by each list of keys, and give each `group` its `documents` and `quartiles` by rule."""
+    grouped = sketches.withColumn("group", F.explode(F.array(*map(_group, levels))))
+    merged = grouped.groupBy("group", "rule").agg(
+        F.percentile("bucket", [0.25, 0.75], F.col("documents")).alias("buckets"), F.sum("documents").alias("count")
     )
-
-    def quantile(share: float) -> Column:
-        bucket = F.min(F.when(F.col("rank") >= share * F.col("documents"), F.col("bucket")))
-        return F.pow(_BUCKET_RATIO, bucket) * 2 / (_BUCKET_RATIO + 1)
-
-    both = F.struct(*named({"lower": quantile(0.25), "upper": quantile(0.75)}))
-    per_rule = ranked.groupBy("group", "rule", "documents").agg(both.alias("both"))
-    by_rule = F.map_from_entries(F.collect_list(F.struct("rule", "both")))
-    return per_rule.groupBy("group", "documents").agg(by_rule.alias("quartiles"))
+    values = F.transform("buckets", lambda bucket: F.pow(_BUCKET_RATIO, F.floor(bucket)) * 2 / (_BUCKET_RATIO + 1))
+    both = F.struct(values[0].alias("lower"), values[1].alias("upper"))
+    by_rule = F.map_from_entries(F.collect_list(F.struct("rule", both)))
+    return merged.groupBy("group").agg(F.max("count").alias("documents"), by_rule.alias("quartiles"))
 
 
 def apply_quality_rules(
@@ -170,11 +164,10 @@ def _group(keys: Sequence[str]) -> Column:
 
 def _group_norms(sketches: DataFrame, min_documents: int) -> DataFrame:
     """Per language and source, the `quartiles` of the narrowest group around it that is large enough."""
-    groups = sketches.select("lang", "source").distinct()
     levels = {"own": ["lang", "source"], "language": ["lang"], "corpus": []}
+    is_large = (F.col("documents") >= min_documents) | (F.col("group") == _group([]))
+    norms = lookup(sketch_quartiles(sketches, *levels.values()).where(is_large).drop("documents"), "group")
+    groups = sketches.select("lang", "source").distinct()
     for level, keys in levels.items():
-        large = sketch_quartiles(sketches, keys).where(F.col("documents") >= (min_documents if keys else 0))
-        by_group = lookup(large.select("group", F.map_entries("quartiles").alias(level)), "group")
-        groups = by_group.join(groups.withColumn("group", _group(keys)), "left")
-    quartiles = F.map_from_entries(F.coalesce(*levels))
-    return groups.select(_group(levels["own"]).alias("group"), quartiles.alias("quartiles"))
+        groups = norms.join(groups.withColumn("group", _group(keys)), "left").withColumnRenamed("quartiles", level)
+    return groups.select(_group(levels["own"]).alias("group"), F.coalesce(*levels).alias("quartiles"))
