@@ -121,7 +121,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality measures of each document, and whether the rules keep it."""
-    measured = materialize(measure_texts(read_corpus_table(spark, data_dir, "documents")).drop("text"))
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    measured = materialize(measure_texts(docs).drop("text"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     broken_rules = _comma_joined(F.col("broken_rules")).alias("broken_rules")
     return apply_quality_rules(measured).select("doc_id", *counts, "base_failed", "kept", broken_rules)
