@@ -2,8 +2,9 @@
 
 Whether a record passes depends on the last one that did, so the rule is a chain that no window
 function can follow. A key with few records is walked through in one bounded array. For a busy key,
-every record is given its successor, the one that would pass next, as a row of a table. The chain
-from the first record is then found by pointer doubling, in joins that spread over all tasks.
+a walk through a bounded summary first rules out the stretches of time that the chain must skip.
+Each remaining record is given its successor, the one that would pass next, as a row of a table. The
+chain from the first record is then found by pointer doubling, in joins that spread over all tasks.
 """
 
 from collections.abc import Sequence
@@ -12,12 +13,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberlog.functions import floor_div
 from emberlog.functions.time import micros
 from emberlog.operators.joins import Lookup, salted_join
 from emberlog.operators.ordering import highest, nearest, sampled_order, total, with_running
 from emberlog.plans.lineage import materialize
 from emberlog.plans.skew import slice_rows
 
+_CELLS_PER_KEY = 4096
+
 
 def throttle(
     records: DataFrame, keys: Sequence[str], wait: timedelta, weight: Column | None = None
@@ -41,12 +45,14 @@ def throttle(
     contenders = materialize(ranked.where(is_newest).withColumn("_at", F.unix_micros("record_time")))
     instants = contenders.select(*keys, "_at", F.col("_newest").isNull().alias("_passes"))
 
-    counts = instants.groupBy(*keys).agg(F.count("*").alias("_count"))
+    cell_width = floor_div(F.max("_at") - F.min("_at"), _CELLS_PER_KEY) + 1
+    counts = instants.groupBy(*keys).agg(F.count("*").alias("_count"), cell_width.alias("_width"))
     busy_keys = Lookup(counts.where(F.col("_count") > slice_rows(records.sparkSession)), keys)
     passing = _walk(busy_keys.join(instants, "left").where(F.col("_count").isNull()), keys, micros(wait))
     if not busy_keys.table.isEmpty():
-        passing = passing.union(_double(busy_keys.join(instants).drop("_count"), keys, micros(wait)))
-    return contenders.join(passing, [*keys, "_at"], "left_semi").select(*records.columns, "rank")
+        possible = _possible(busy_keys.join(instants), keys, micros(wait)).select(*instants.columns)
+        passing = passing.union(_double(materialize(possible), keys, micros(wait)))
+    return Lookup(passing, [*keys, "_at"]).join(contenders).select(*records.columns, "rank")
 
 
 def _walk(instants: DataFrame, keys: list[str], wait: int) -> DataFrame:
@@ -59,6 +65,38 @@ def _walk(instants: DataFrame, keys: list[str], wait: int) -> DataFrame:
     return instants.groupBy(*keys).agg(taken.alias("_taken")).select(*keys, F.explode("_taken").alias("_at"))
 
 
+def _possible(instants: DataFrame, keys: list[str], wait: int) -> DataFrame:
+    """The instants in those cells of time, each `_width` long, that the chain may visit.
+
+    From the first and last instant of each cell, one chain is advanced as early and another as late
+    as can be. The true one lies between them, so it skips the cells where they are level.
+    """
+
+    def state(early_due: Column, late_due: Column, lead: Column, kept: Column) -> Column:
+        return F.struct(early_due.alias("early"), late_due.alias("late"), lead.alias("lead"), kept.alias("kept"))
+
+    def visit(before: Column, cell: Column) -> Column:
+        first, last = cell["first"], cell["last"]
+        early_steps, late_steps = last >= before["early"], last >= before["late"]
+        lead = before["lead"] + early_steps.cast("int")
+        return state(
+            F.when(early_steps, F.greatest(before["early"], first) + wait).otherwise(before["early"]),
+            F.when(first >= before["late"], first + wait).when(late_steps, last + wait).otherwise(before["late"]),
+            lead - late_steps.cast("int"),
+            F.when(lead > 0, F.array_append(before["kept"], cell["_cell"])).otherwise(before["kept"]),
+        )
+
+    # A chain could visit a wider cell twice, so keys with such cells keep all their instants.
+    is_fine = F.col("_width") <= wait
+    in_cells = instants.withColumn("_cell", F.col("_at") - F.pmod("_at", "_width"))
+    cells = in_cells.where(is_fine).groupBy(*keys, "_cell").agg(F.min("_at").alias("first"), F.max("_at").alias("last"))
+    start = state(F.lit(-(2**63)), F.lit(-(2**63)), F.lit(0), F.array().cast("array<bigint>"))
+    walked = F.aggregate(F.sort_array(F.collect_list(F.struct("_cell", "first", "last"))), start, visit)
+    kept = cells.groupBy(*keys).agg(walked["kept"].alias("cells"))
+    kept = kept.select(*keys, F.explode("cells").alias("_cell"), F.lit(True).alias("_kept"))
+    return Lookup(kept, [*keys, "_cell"]).join(in_cells, "left").where(F.col("_kept") | ~is_fine)
+
+
 def _double(instants: DataFrame, keys: list[str], wait: int) -> DataFrame:
     """The instants `_at` that pass, for keys of any size.
 

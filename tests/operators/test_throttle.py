@@ -14,6 +14,7 @@ WAIT = timedelta(seconds=10)
 # Per key, the steps in seconds by which its records' times advance.
 RHYTHMS = {
     "dense": [0.1, 0.37, 0.5],
+    "crowded cells": [0.001, 0.002, 0.01] * 30 + [1.7, 4],
     "regular": [1],
     "exactly the wait": [10],
     "just short": [9.999999],
@@ -28,7 +29,7 @@ def test_throttle_matches_a_plain_walk(splitting, seed, longest_array):
     draw, rows = random.Random(seed), []
     for key, steps in RHYTHMS.items():
         seconds = -draw.randrange(2_000_000_000)
-        for offset in range(4000 if key == "dense" else 1000):
+        for offset in range(4000 if key in ("dense", "crowded cells") else 1000):
             seconds += draw.choice(steps)
             rows.append((key, offset, at(seconds)))
 
