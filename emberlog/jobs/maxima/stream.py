@@ -88,9 +88,9 @@ def start_max_temperature(
 
     def publish_and_count(batch: DataFrame, batch_id: int) -> Counts:
         with cached(batch):
-            records, readings = batch.agg(F.count("*"), F.count_if(is_reading)).first()
+            counts = Counts(*batch.agg(F.count("*"), F.count_if(is_reading)).first())
             publish_maxima(batch, batch_id)
-        return records, readings
+        return counts
 
     handle = InOffsetOrder(workspace, _JOB, counted(workspace, _JOB, publish_and_count))
     return start_batches(telemetry.select(*_READING_COLUMNS), workspace, _JOB, handle)

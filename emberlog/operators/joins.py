@@ -45,7 +45,7 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     """An inner or left join that splits each hot key of `facts`, and repeats its rows of `table`."""
     ways = salt_count(facts, keys)
     # Content and partition are the same for a retried task, and together also spread identical rows.
-    hashable = [name for name, dtype in facts.dtypes if "map<" not in dtype]
+    hashable = [name for name, dtype in facts.dtypes if "map<" not in dtype and "variant" not in dtype]
     salted = facts.withColumn("_salt", F.pmod(F.hash(*hashable, F.spark_partition_id()), ways))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

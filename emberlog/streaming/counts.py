@@ -1,52 +1,57 @@
 """Stream jobs that account for the records they read and match, without reading them again."""
 
+import json
 import logging
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from emberlog import storage
 from emberlog.functions import or_zero
 from emberlog.operators.records import tap
-from emberlog.sinks.folders import BatchFolder
+from emberlog.sinks.folders import no_rows
 from emberlog.streaming.runner import BatchHandler
 from emberlog.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-# How many records a micro-batch held, and how many of them the job matched.
-Counts = tuple[int, int]
+_SCHEMA = "records_read bigint, records_matched bigint"
+
+
+class Counts(NamedTuple):
+    """How many records a micro-batch held, and how many of them the job matched."""
+
+    records_read: int
+    records_matched: int
 
 
 def pass_on(records: DataFrame, matches: Column, write: Callable[[DataFrame], object]) -> Counts:
     """Have `write` store the records that match, and count all and those in passing."""
     observation = Observation()
     write(tap(records, observation, matched=F.count_if(matches)).where(matches))
-    return observation.get["records"], observation.get["matched"]
+    return Counts(observation.get["records"], observation.get["matched"])
 
 
 def counted(workspace: Workspace, job: str, handle: Callable[[DataFrame, int], Counts]) -> BatchHandler:
-    """A handler that stores the counts which `handle` returns in the output `counts/<job>`.
+    """A handler that stores the counts which `handle` returns, as a JSON file in the output `counts/<job>`.
 
     Spark's progress reports would not do for that: they are lost on a restart.
     """
 
     def handle_and_count(batch: DataFrame, batch_id: int) -> None:
-        spark, totals = batch.sparkSession, handle(batch, batch_id)
-        counts = _counts(spark, workspace, job)
-        row = spark.sql("VALUES (BIGINT(?), BIGINT(?))", list(totals))
-        counts.append(row.toDF(*counts.columns), batch_id)
-        logger.info("%s, batch %d: %d records in, %d out", job, batch_id, *totals)
+        spark, counts = batch.sparkSession, handle(batch, batch_id)
+        file = workspace.output(f"counts/{job}/batch-{batch_id}.json")
+        if not storage.exists(spark, file):
+            storage.write_text(spark, file, json.dumps(counts._asdict()))
+        logger.info("%s, batch %d: %d records in, %d out", job, batch_id, *counts)
 
     return handle_and_count
 
 
 def job_counts(spark: SparkSession, workspace: Workspace, job: str) -> DataFrame:
     """One row with a job's `records_read` and `records_matched` over all of its runs."""
-    counts = _counts(spark, workspace, job)
-    return counts.read().agg(*[or_zero(F.sum(name)).alias(name) for name in counts.columns])
-
-
-def _counts(spark: SparkSession, workspace: Workspace, job: str) -> BatchFolder:
-    schema = "records_read bigint, records_matched bigint"
-    return BatchFolder(spark, workspace.output(f"counts/{job}"), schema)
+    folder = workspace.output(f"counts/{job}")
+    counts = spark.read.json(folder, _SCHEMA) if storage.exists(spark, folder) else no_rows(spark, _SCHEMA)
+    return counts.agg(*[or_zero(F.sum(name)).alias(name) for name in counts.columns])

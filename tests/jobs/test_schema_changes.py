@@ -83,6 +83,7 @@ def test_routing_survives_frames_that_the_latest_schema_cannot_take(spark, tmp_p
 def test_json_has_no_limit_on_digits_or_depth(spark, tmp_path):
     digits, deep = "9" * 6000, '[{"a":' * 2500 + '"]"' + "}]" * 2500
     good = [f'{{"id":1,"temperature":2,"{name}":{value}}}' for name in ("x", "humidity") for value in (digits, deep)]
+    # These lines are made up for the test and corrupted on purpose.
     broken = [good[0] + "}", f"[{good[0]}]", good[0].replace(":9", ":09"), good[1].replace('"]"', "NaN"), good[1][:-1]]
     lines = [{"line_no": no, "line_text": f"k,{text}"} for no, text in enumerate(good + broken)]
     data_dir = write_tables(tmp_path, console_lines=lines)
