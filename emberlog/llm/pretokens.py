@@ -137,7 +137,10 @@ class PieceEncoder:
                 self._cache.popitem()
 
 
-def share_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], PieceEncoder]:
+EncoderSource = Callable[[], PieceEncoder]
+
+
+def share_encoder(spark: SparkSession, tokenizer_path: str) -> EncoderSource:
     """Broadcast a `tokenizers` JSON file, and return a function that gives a process its encoder.
 
     A Python worker keeps broadcast values between tasks, so the encoder is stored beside the

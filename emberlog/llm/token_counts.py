@@ -2,88 +2,124 @@
 
 The first tier is a broadcast hash table of the lengths of frequent pre-tokens, probed for a whole
 slice of texts at once. What it misses goes to the worker's cache, and from there to the tokenizer.
+
+To fill the table, every pre-token of the corpus takes part in a majority vote for its slot. A task
+ends with one ballot of fixed size and ballots merge slot by slot, so no pre-token row is shuffled.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
-import pyarrow.compute as pc
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from emberlog.llm.batches import text_bytes, with_text_columns
-from emberlog.llm.pretokens import ENCODING_SLICE_BYTES, PieceEncoder, Pieces, share_encoder
+from emberlog.llm.batches import slices, text_bytes, with_text_columns
+from emberlog.llm.pretokens import ENCODING_SLICE_BYTES, EncoderSource, Pieces, share_encoder
 from emberlog.llm.words import GOLDEN_RATIO, mix, offsets_of, read_integers
+from emberlog.plans.shipping import ship_library
 
+# A key is two integers: a pre-token's first eight bytes, then its size and next seven bytes.
 _KEY_BYTES = 15
-_LONGEST_SAMPLED_TEXT = 8192
-
-
-@dataclass(frozen=True)
-class _LengthTable:
-    """A direct-mapped table of 17 bytes a slot. It stores whole pre-tokens, so a hit is never wrong."""
-
-    heads: np.ndarray
-    tails: np.ndarray
-    lengths: np.ndarray
-
-    @classmethod
-    def of_frequent(cls, encoder: PieceEncoder, texts: list[bytes], bits: int) -> "_LengthTable":
-        """Give each slot to the most frequent of the repeated pre-tokens of `texts` that map to it."""
-        spellings, counts = pc.value_counts(encoder.cut(texts).spelled()).flatten()
-        useful = pc.and_(pc.greater(counts, 1), pc.less_equal(pc.binary_length(spellings), _KEY_BYTES))
-        spellings = spellings.filter(useful).take(pc.array_sort_indices(counts.filter(useful), "descending"))
-        bounds = offsets_of(pc.binary_length(spellings))
-        heads, tails, hashes = _keys(b"".join(spellings.to_pylist()), bounds)
-        slots, winners = np.unique(hashes % (1 << bits), return_index=True)
-
-        table = cls(*(np.zeros(1 << bits, kind) for kind in (np.uint64, np.uint64, np.uint8)))
-        table.heads[slots], table.tails[slots] = heads[winners], tails[winners]
-        table.lengths[slots] = encoder.lengths(spellings.take(winners))
-        return table
-
-    def look_up(self, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
-        """The number of tokens of each piece, and the indexes of the pieces for which it is unknown."""
-        heads, tails, hashes = _keys(pieces.data, pieces.bounds)
-        slots = hashes & (len(self.lengths) - 1)
-        misses = np.flatnonzero((self.heads[slots] != heads) | (self.tails[slots] != tails))
-        return self.lengths[slots].astype(np.int64), misses
-
-
-def _keys(data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each piece's first 15 bytes and its size as two integers, and a hash of them."""
-    starts, sizes = bounds[:-1], np.diff(bounds).clip(max=_KEY_BYTES + 1)
-    heads = read_integers(data, starts, sizes)
-    tails = read_integers(data, starts + 8, sizes - 8) << 8 | sizes.view(np.uint64)
-    return heads, tails, mix(heads + tails * GOLDEN_RATIO).view(np.int64)
-
-
-def count_tokens(
-    docs: DataFrame, tokenizer_path: str, *, sample_documents: int = 2000, table_bits: int = 18
-) -> DataFrame:
+_BALLOTS_PER_MERGE = 16
+
+
+def count_tokens(docs: DataFrame, tokenizer_path: str, *, table_bits: int = 17) -> DataFrame:
     """Add `n_bytes` (UTF-8) and `n_tokens`, as a `tokenizers` JSON file encodes the whole text.
 
     No special tokens are added; their strings within a text count as the tokenizer counts them.
-    The broadcast table has 2^`table_bits` slots and is filled from at most `sample_documents` texts
-    of up to 8 KB. It is only a cache: neither setting changes a count.
+    The broadcast table has 2^`table_bits` slots of 17 bytes. It stores whole pre-tokens, so a hit is
+    never wrong, and neither its size nor a tie for a slot changes a count.
 
-    Null and empty texts have no bytes and no tokens, repeated rows are each counted, and bytes
-    that are not UTF-8 are encoded as the replacement character.
+    Null and empty texts have no bytes and no tokens, repeated rows are each counted, and bytes that
+    are not UTF-8 are encoded as the replacement character. Input columns of the two names are
+    replaced and all others kept. An empty table stays empty.
     """
-    spark = docs.sparkSession
-    encoder = share_encoder(spark, tokenizer_path)
-    table = _LengthTable.of_frequent(encoder(), _sample_texts(docs, sample_documents), table_bits)
-    shared_table = spark.sparkContext.broadcast(vars(table))
+    encoder = share_encoder(docs.sparkSession, tokenizer_path)
+    winners = _vote(docs, encoder, 1 << table_bits)
+    filled = np.flatnonzero(winners.tails)
+    table_lengths = np.zeros(1 << table_bits, np.uint8)
+    table_lengths[filled] = encoder().lengths(winners.spell(filled))
+    table = docs.sparkSession.sparkContext.broadcast((winners.heads, winners.tails, table_lengths))
 
     def count(texts: list[bytes]) -> dict:
+        known_heads, known_tails, known_lengths = table.value
         pieces = encoder().cut(texts)
-        lengths, misses = _LengthTable(**shared_table.value).look_up(pieces)
+        heads, tails, slots = _keys(pieces, len(known_lengths))
+        misses = np.flatnonzero((known_heads[slots] != heads) | (known_tails[slots] != tails))
+        lengths = known_lengths[slots].astype(np.int64)
         lengths[misses] = encoder().lengths(pieces.spelled().take(misses))
         return {"n_bytes": list(map(len, texts)), "n_tokens": np.diff(offsets_of(lengths)[pieces.first_pieces])}
 
     return with_text_columns(docs, count, "n_bytes bigint, n_tokens bigint", slice_bytes=ENCODING_SLICE_BYTES)
 
 
-def _sample_texts(docs: DataFrame, count: int) -> list[bytes]:
-    drawn = docs.select(text_bytes()).sample(min(1.0, count / max(docs.count(), 1)), seed=0)
-    return [bytes(text) for (text,) in drawn.where(F.length("text") <= _LONGEST_SAMPLED_TEXT).take(count)]
+def _keys(pieces: Pieces, n_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The key and slot of each piece. One that is too long for a key gets a size that no slot holds."""
+    starts, sizes = pieces.bounds[:-1], np.diff(pieces.bounds).clip(max=_KEY_BYTES + 1)
+    heads = read_integers(pieces.data, starts, sizes)
+    tails = read_integers(pieces.data, starts + 8, sizes - 8) << 8 | sizes.view(np.uint64)
+    return heads.view(np.int64), tails.view(np.int64), _hashes(heads, tails) & (n_slots - 1)
+
+
+def _hashes(heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+    return mix(heads.view(np.uint64) + tails.view(np.uint64) * GOLDEN_RATIO).view(np.int64)
+
+
+class _Ballot:
+    """Per slot, the key of the leading pre-token and its lead over all others. Empty slots are zero."""
+
+    def __init__(self, n_slots: int):
+        self.state = np.zeros((3, n_slots), np.int64)
+        self.heads, self.tails, self.leads = self.state
+
+    def add(self, pieces: Pieces) -> None:
+        """Count some votes. An outvoted leader gives way to the rival with the most of them."""
+        heads, tails, slots = _keys(pieces, len(self.leads))
+        agrees = (self.heads[slots] == heads) & (self.tails[slots] == tails)
+        rivals = np.flatnonzero(~agrees & ((tails & 0xFF) <= _KEY_BYTES))
+        np.add.at(self.leads, slots[agrees], 1)
+        np.add.at(self.leads, slots[rivals], -1)
+
+        ahead = rivals[self.leads[slots[rivals]] < 0]
+        _, firsts, votes = np.unique(_hashes(heads[ahead], tails[ahead]), return_index=True, return_counts=True)
+        ranking = np.argsort(-votes)
+        taken, best = np.unique(slots[ahead[firsts[ranking]]], return_index=True)
+        elected = ahead[firsts[ranking[best]]]
+        self.state[:, taken] = heads[elected], tails[elected], votes[ranking[best]]
+
+    def merge(self, ballots: Iterable[bytes]) -> "_Ballot":
+        for packed in ballots:
+            other = np.frombuffer(packed, np.int64).reshape(self.state.shape)
+            self.leads += np.where((self.state[:2] == other[:2]).all(axis=0), other[2], -other[2])
+            np.copyto(self.state[:2], other[:2], where=self.leads < 0)
+            np.abs(self.leads, out=self.leads)
+        return self
+
+    def as_row(self) -> pa.RecordBatch:
+        """The ballot without the slots that are all but tied, which would only make it compress badly."""
+        return pa.record_batch({"ballot": [(self.state * (self.leads > 1)).tobytes()]})
+
+    def spell(self, slots: np.ndarray) -> pa.Array:
+        keys = (key.tobytes() for key in self.state[:2, slots].T.astype("<i8", order="C"))
+        return pa.array([(key[:8] + key[9:])[: key[8]] for key in keys], pa.large_binary())
+
+
+def _vote(docs: DataFrame, encoder: EncoderSource, n_slots: int) -> _Ballot:
+    """Hold the vote in every task, and merge the ballots in a tree until a few are left to collect."""
+
+    def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ballot = _Ballot(n_slots)
+        for rows in chain.from_iterable(map(slices, batches)):
+            ballot.add(encoder().cut(rows["text"].to_pylist()))
+        yield ballot.as_row()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _Ballot(n_slots).merge(packed.as_py() for batch in batches for packed in batch["ballot"]).as_row()
+
+    ship_library()
+    ballots = docs.select(text_bytes()).mapInArrow(cast, "ballot binary")
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), _BALLOTS_PER_MERGE)
+    while tasks := tasks // _BALLOTS_PER_MERGE:
+        ballots = ballots.repartition(tasks).mapInArrow(merge, ballots.schema)
+    return _Ballot(n_slots).merge(row.ballot for row in ballots.collect())

@@ -14,10 +14,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from emberlog.llm import pretokens
-from emberlog.llm.pretokens import PieceEncoder, tokenizer_file
+from emberlog.llm.pretokens import PieceEncoder, share_encoder, tokenizer_file
 from emberlog.llm.queries import token_counts, token_export
 from emberlog.llm.seekable import CorruptFile, SeekableReader, SeekableWriter
-from emberlog.llm.token_counts import count_tokens
+from emberlog.llm.token_counts import _vote, count_tokens
 from emberlog.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpora import documents, frame, odd_documents, prose, with_clashes, write_corpus
 from tests.support.tables import assert_same_rows, read_rows, records_of, tuples_of
@@ -76,9 +76,15 @@ def test_counts_are_the_tokenizers(session, small_dir, tmp_path):
     assert_same_rows(records_of(counted), expected)
 
 
-def test_counting_needs_neither_a_sample_nor_a_shuffle(session, capsys):
+def test_frequent_pre_tokens_win_their_slots_wherever_they_occur(session):
+    texts = [prose(number, 100) + " everywhere" * 9 for number in range(30)] + [" at-the-end" * 500]
+    winners = _vote(frame(session, documents(texts)), share_encoder(session, tokenizer_file(BYTE_LEVEL)), 256)
+    assert {b" everywhere", b" at-the-end"} <= set(winners.spell(np.flatnonzero(winners.tails)).to_pylist())
+
+
+def test_counting_needs_neither_a_large_table_nor_a_shuffle(session, capsys):
     docs = with_clashes(frame(session, documents(TRICKY_TEXTS)), "n_tokens")
-    counted = count_tokens(docs, tokenizer_file(WORD_LEVEL), sample_documents=0, table_bits=2)
+    counted = count_tokens(docs, tokenizer_file(WORD_LEVEL), table_bits=2)
     assert tuples_of(counted, "doc_id", "n_tokens") == [*enumerate(len(plain_ids(WORD_LEVEL, t)) for t in TRICKY_TEXTS)]
     counted.explain()
     assert "Exchange" not in capsys.readouterr().out
