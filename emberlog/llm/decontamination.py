@@ -41,6 +41,7 @@ def find_contamination(
     `shingle_words` affects only speed. Null and empty texts and items have no words and never
     match. An item with a null id hits words but is not listed. Copies of a text are verified once
     and each gets the result. An empty benchmark leaves every document clean.
+    Input columns of these names are replaced and all others kept. An empty table stays empty.
     """
     if min(window_words, shingle_words) < 1:
         raise ValueError("windows and shingles need at least one word")

@@ -20,7 +20,8 @@ class Classifier(Protocol):
 def with_scores(docs: DataFrame, model: Classifier) -> DataFrame:
     """Add `score`, from the whole text and nothing else and without a shuffle.
 
-    A null text is scored as the empty one, and equal texts get equal scores.
+    A null text is scored as the empty one, and equal texts get equal scores. An input column `score`
+    is replaced and all others are kept. An empty table stays empty.
     """
     return with_text_columns(docs, lambda texts: {"score": model.probabilities(texts)}, "score double")
 

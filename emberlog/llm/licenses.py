@@ -47,6 +47,7 @@ def scan_licenses(
     - `score`: 1 if there is a mention, else the best coverage of any template.
 
     A null or empty text has no words, no findings and score 0. Repeated rows are each scanned.
+    Input columns of these names are replaced and all others kept. An empty table stays empty.
     """
     scanner = _Scanner(templates, phrases, min_match_words, max_gap_words, min_coverage)
     return with_text_columns(docs, scanner.scan, _SCHEMA)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlog.functions import look_up, or_zero
-from emberlog.llm.columns import attach, lookup, unused_name, whole_text
+from emberlog.llm.columns import attach, lookup, unused_name, whole_text, with_fields
 from emberlog.llm.prefix_sums import with_prefix_sums
 from emberlog.plans.lineage import materialize
 
@@ -64,7 +64,7 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mixed corpus: a row of `docs` for each time that it is taken, with its `epoch` from 0.
 
-        The text at which a source's budget runs out ends after its last word within the budget.
+        The one text at which a source's budget runs out `is_cut` after its last word within it.
         """
         keyed = self.docs.select(F.struct("*").alias("row"), "source", _random_key(self.seed).alias("key"))
         planned = attach(keyed, _source_key(), self.cuts.drop("source"), "source_key")
@@ -73,12 +73,12 @@ class Mix:
         copies = F.when(in_last_epoch, epochs + 1).otherwise(epochs).cast("int")
         repeated = planned.select("*", F.posexplode(F.array_repeat(F.lit(True), copies)).alias("epoch", "copy"))
 
-        words = F.regexp_extract_all("row.text", F.lit(r"\G\s*+\S++"), 0)
-        shortened = F.array_join(F.slice(words, 1, F.col("cut_words").cast("int")), "")
-        text = F.when((key == cut_key) & (F.col("epoch") == epochs), shortened).otherwise(F.col("row.text"))
+        words, cut_words = F.regexp_extract_all("row.text", F.lit(r"\G\s*+\S++"), 0), F.col("cut_words").cast("int")
+        is_cut = F.when((key == cut_key) & (F.col("epoch") == epochs), F.size(words) > cut_words).otherwise(False)
+        text = F.when(is_cut, F.array_join(F.slice(words, 1, cut_words), "")).otherwise(F.col("row.text"))
         holder = unused_name(self.docs, "_copy")
-        rows = repeated.select("row.*", F.struct(text.alias("text"), "epoch").alias(holder))
-        return rows.withColumns({name: F.col(holder)[name] for name in ("text", "epoch")}).drop(holder)
+        rows = repeated.select("row.*", F.struct(text.alias("text"), "epoch", is_cut.alias("is_cut")).alias(holder))
+        return with_fields(rows, F.col(holder), ["text", "epoch", "is_cut"]).drop(holder)
 
 
 def mix_sources(

@@ -78,6 +78,7 @@ def find_near_duplicates(
     copies, so null and empty texts form one class. Repeated rows are copies. A null id is the
     lowest only in a class without other ids. Classes that share their lowest id share a `class_id`,
     but each keeps its own survivor. Columns other than `doc_id` and `text` only break ties.
+    An empty table has no classes.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

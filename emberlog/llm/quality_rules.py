@@ -65,7 +65,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     - `n_lines`: lines with a word, and `n_dup_lines`: those of them that equal an earlier line;
     - `n_repeat_words`: words inside any run of eight that occurs more than once.
 
-    All are 0 for a null or empty text.
+    All are 0 for a null or empty text. Input columns of these names are replaced.
     """
     return with_text_columns(docs, _measure, ", ".join(f"{name} bigint" for name in _COUNTS))
 
@@ -135,6 +135,7 @@ def apply_quality_rules(
 
     Null and empty texts fail the base. A null language or source is a group of its own, repeated
     rows count each time, and a value right on a threshold is kept.
+    Input columns of these names are replaced and all others kept. An empty table stays empty.
     """
     n_words = F.col("n_words")
     base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)

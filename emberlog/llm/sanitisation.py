@@ -49,6 +49,7 @@ def sanitise(
     A text without entities, null and empty ones included, has no spans and stays as it is. Copies
     count in the probabilities but only once towards `min_texts`. An entity that every document
     holds has no information to disclose, so it is masked without any terms.
+    Input columns of these names are replaced and all others kept. An empty table stays empty.
     """
     finder = _EntityFinder(names)
     terms = unused_name(docs, "_terms")

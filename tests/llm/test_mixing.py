@@ -67,6 +67,7 @@ def test_the_mixed_documents_hold_the_words_allocated(mix, rows):
         assert row["epoch"] in (0, 1) and row["size"] == row["key"] == row["_copy"] == "kept"
         originals = [each["text"] or "" for each in rows if each["doc_id"] == row["doc_id"]]
         assert any(text.startswith(row["text"] or "") for text in originals)
+        assert row["is_cut"] == ((row["text"] or "") not in originals)
     for source, doc_id, count in tuples_of(mix.allocation(), "source", "doc_id", "taken"):
         taken[source, doc_id] += count
     assert words == taken

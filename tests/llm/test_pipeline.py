@@ -11,6 +11,7 @@ from tests.llm.plain import spaced_words
 from tests.support.sessions import run_selected_cases
 from tests.support.tables import records_of, tuples_of
 
+ODD_IDS = [row["doc_id"] for row in odd_documents()]
 SCORE_COLUMNS = "doc_id bigint, held_out boolean, score double, predicted int"
 TOKEN_COLUMNS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, file string"
 COLUMNS = {
@@ -55,6 +56,33 @@ def test_empty_tables_give_the_usual_columns_and_no_rows(request, on_empty_table
     assert on_empty_tables[request.node.name].result() == (COLUMNS[job], [])
 
 
+@pytest.fixture(scope="module")
+def on_odd_rows(request, session, tmp_path_factory):
+    data_dir = write_corpus(tmp_path_factory.mktemp("odd"), benchmark=[{"item_id": 1, "text": "one"}])
+
+    def run(stage, ids):
+        docs = with_clashes(frame(session, odd_documents()), "n_words", "fingerprint", "size", "part")
+        return [row["doc_id"] for row in records_of(stage(session, docs, data_dir))]
+
+    with run_selected_cases(request, run) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        (corpus_pipeline.filter_by_rules, [9007, None, 9100, 9100, -9101, -9101]),
+        (corpus_pipeline.drop_near_duplicates, [9000, *range(9002, 9008), None, 9100, -9101, -9101]),
+        (corpus_pipeline.drop_contaminated, [doc_id for doc_id in ODD_IDS if doc_id != 9004]),
+        (corpus_pipeline.mix_to_weights, ODD_IDS),
+        (corpus_pipeline.write_tokens, ODD_IDS),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(request, on_odd_rows, stage, ids):
+    most = 2 * ids if stage is corpus_pipeline.mix_to_weights else ids
+    assert Counter(ids) <= Counter(on_odd_rows[request.node.name].result()) <= Counter(most)
+
+
 def test_each_stage_takes_effect_and_a_second_run_resumes(session, tmp_path, monkeypatch):
     item, clean = prose("item", 20), [prose(number, 100) for number in range(60)]
     rows = [
