@@ -1,9 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
-the last return the columns of `documents`; other columns are dropped. Nulls are allowed anywhere:
-a null or empty text goes at the first stage, and repeated rows become one at the second. Texts of
-any length are read whole, and an empty table passes through every stage as an empty table.
+the last return the columns of `documents`; other columns, whatever their names, are dropped. Texts
+of any length are read whole, and an empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,29 +19,45 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts go. Nulls in other columns do no harm, and repeated rows share their fate.
+    """
     return apply_quality_rules(measure_texts(docs)).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of exact and near copies."""
+    """Keep the document with the lowest id of each class of exact and near copies.
+
+    Null and empty texts are one class. A null id loses to any other, and of rows that tie one stays.
+    """
     return find_near_duplicates(docs.select(*DOCUMENT_COLUMNS)).survivors()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats the table `benchmark`."""
+    """Drop the documents of which a twentieth or more repeats the table `benchmark`.
+
+    Null and empty texts stay. Nulls in other columns do no harm, and repeated rows share their fate.
+    """
     found = find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     return found.where(~F.col("contaminated")).select(*DOCUMENT_COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its budget; its last one is cut to fit."""
+    """Repeat or leave out documents until each source has its budget; its last one is cut to fit.
+
+    Null and empty texts use no budget. The null source is a source, and repeated rows each count.
+    """
     mixed = training_mix(docs.select(*DOCUMENT_COLUMNS)).documents()
-    return mixed.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
+    n_chars = F.when(F.col("is_cut"), F.length("text")).otherwise(F.col("n_chars"))
+    return mixed.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files to the checkpoint folder, and list each document's file, place and checksum."""
+    """Write token files to the checkpoint folder, and list each document's file, place and checksum.
+
+    A null or empty text is the end id alone. Null ids come first, and repeated rows are all written.
+    """
     return export_tokens(docs)
 
 
