@@ -7,7 +7,6 @@ A reading is first judged by the changes that had arrived by its own time, and f
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlog import storage
 from emberlog.jobs.alerts.critical import ALERT_SCHEMA, raise_alerts
 from emberlog.jobs.devices.versions import (
     VERSION_KEYS,
@@ -28,7 +27,7 @@ from emberlog.sinks.periods import History
 from emberlog.sources.tables import stream_table
 from emberlog.streaming.order import InOffsetOrder, whole_backlog
 from emberlog.streaming.runner import BatchHandler, caching, run_batches
-from emberlog.streaming.state import after_carried, drop_carried
+from emberlog.streaming.state import Marks, after_carried, drop_carried
 from emberlog.workspace import Workspace
 
 _JOB = "stream_alert_corrections"
@@ -56,21 +55,16 @@ def stream_alert_corrections(spark: SparkSession, data_dir: str, workspace: Work
     history = History(kept, "record_time", workspace.state(_JOB, "readings_by_hour"))
     alerts = BatchFolder(spark, workspace.output("first_alerts"), ALERT_SCHEMA)
     corrections = KeyedTable(spark, workspace.output("alert_corrections"), _RESULT_SCHEMA, _KEYS, time="record_time")
-
-    def device_steps(batch_id: int) -> int:
-        """How far the device table had come for a batch. A replay gets the same answer."""
-        mark = workspace.state(_JOB, f"device_steps/batch={batch_id}")
-        if not storage.exists(spark, mark):
-            storage.write_text(spark, mark, str(max(devices.changes.batch_ids(), default=-1) + 1))
-        return int(storage.read_text(spark, mark))
+    device_steps = Marks(spark, workspace.state(_JOB, "device_steps"))
 
     def judge_batch(batch: DataFrame, batch_id: int) -> None:
         catch_up_with_devices(spark, data_dir, whole_backlog(workspace), _DEVICE_JOB, store_changes)
-        steps = device_steps(batch_id)
+        steps = device_steps.save(max(devices.changes.batch_ids(), default=-1) + 1, batch_id)
         readings = history.append(readings_of(batch), batch_id).withColumn("is_new", F.lit(True))
         revised = Hours([])
         if batch_id:
-            fresh = [step for step in devices.changes.batch_ids(steps) if step >= device_steps(batch_id - 1)]
+            applied = device_steps.before(batch_id, 0)
+            fresh = [step for step in devices.changes.batch_ids(steps) if step >= applied]
             changes = keyed(devices.changes.read_batches(fresh))
             changed = Lookup(changes.groupBy("record_key").agg(F.min("record_time").alias("since")), ["record_key"])
             revised = Hours.from_first_of(changed.table, "since")

@@ -1,5 +1,7 @@
 """The stream job that keeps each device's maximum temperature per minute."""
 
+import json
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +13,15 @@ from emberlog.jobs.telemetry import readings_of
 from emberlog.operators.hours import Hours
 from emberlog.operators.records import POSITION
 from emberlog.operators.windows import aggregate_windows, at_least, is_late, with_stream_time
-from emberlog.plans.lineage import cached
-from emberlog.sinks.folders import BatchFolder
+from emberlog.plans.sizing import collect_metadata
+from emberlog.sinks.folders import no_rows
 from emberlog.sinks.keyed_table import KeyedTable
 from emberlog.sources.logs import TELEMETRY_TOPIC
 from emberlog.sources.tables import stream_table
 from emberlog.streaming.counts import Counts, counted
 from emberlog.streaming.order import InOffsetOrder, whole_backlog
-from emberlog.streaming.runner import BatchHandler, finish, start_batches
-from emberlog.streaming.state import after_carried, drop_carried
+from emberlog.streaming.runner import caching, finish, start_batches
+from emberlog.streaming.state import Marks, after_carried, drop_carried
 from emberlog.workspace import Workspace
 
 MAX_TOPIC = f"{TELEMETRY_TOPIC}-max"
@@ -53,28 +55,49 @@ def maxima_publisher(
     job: str,
     grace_minutes: int = GRACE_MINUTES,
     floor: int | None = MAXIMUM_FLOOR,
-) -> BatchHandler:
-    """A handler that publishes the maxima which a batch sets or raises. It reads the batch several times.
+) -> Callable[[DataFrame, int], Counts]:
+    """A handler that publishes the maxima which a cached batch sets or raises, and counts its readings.
 
     The state is one clock per log partition, and the published maxima themselves.
     """
-    clocks = BatchFolder(topic.changes.spark, workspace.state(job, "clocks"), _CLOCK_SCHEMA)
-
-    def publish_maxima(batch: DataFrame, batch_id: int) -> None:
-        readings = readings_of(batch).select(*_READING_COLUMNS)
-        rows = after_carried(clocks.read_newest(before=batch_id), readings)
-        timed = drop_carried(with_stream_time(rows), F.col("stream_time").isNotNull())
-        on_time = timed.where(~is_late(MINUTE, timedelta(minutes=grace_minutes)))
-        maxima = window_maxima(on_time, floor)
+    spark = topic.changes.spark
+    clocks = Marks(spark, workspace.state(job, "partition_clocks"))
+    is_reading = F.col("record_key").isNotNull() & F.col("temperature").isNotNull()
+    ends = [F.max(F.when(is_reading, value)) for value in (F.col("log_offset"), F.unix_micros("record_time"))]
+
+    def publish_maxima(batch: DataFrame, batch_id: int) -> Counts:
+        readings, before = readings_of(batch).select(*_READING_COLUMNS), clocks.before(batch_id, [])
+        timed = with_stream_time(after_carried(_as_readings(spark, before), readings))
+        timed = drop_carried(timed, F.col("stream_time").isNotNull())
+        maxima = window_maxima(timed.where(~is_late(MINUTE, timedelta(minutes=grace_minutes))), floor)
         if not topic.is_new(before=batch_id):
             maxima = _risen(maxima, topic.read(batch_id, Hours.of(readings, "record_time")))
         topic.merge(maxima.withColumn("max_text", F.col("max_temperature").cast("string")), batch_id)
-        moved = rows.groupBy("log_partition").agg(F.max("log_offset"), F.max("record_time"))
-        clocks.append(moved.toDF(*clocks.columns), batch_id)
+
+        totals = batch.groupBy("log_partition").agg(*ends, F.count("*"), F.count_if(is_reading))
+        partitions = collect_metadata(totals, "log partitions")
+        after = {clock[0]: clock for clock in before}
+        for *clock, _, n_readings in partitions:
+            if n_readings:
+                after[clock[0]] = list(map(max, clock, after.get(clock[0], clock)))
+        clocks.save(list(after.values()), batch_id)
+        return Counts(sum(row[-2] for row in partitions), sum(row[-1] for row in partitions))
 
     return publish_maxima
 
 
+def _as_readings(spark: SparkSession, clocks: list[list[int]]) -> DataFrame:
+    """Clocks, each a partition with its last offset and greatest epoch microsecond, as rows."""
+    if not clocks:
+        return no_rows(spark, _CLOCK_SCHEMA)
+    clock = F.col("clock")
+    return spark.sql("SELECT explode(from_json(?, 'array<array<bigint>>')) AS clock", [json.dumps(clocks)]).select(
+        clock[0].cast("int").alias("log_partition"),
+        clock[1].alias("log_offset"),
+        F.timestamp_micros(clock[2]).alias("record_time"),
+    )
+
+
 def start_max_temperature(
     telemetry: DataFrame,
     workspace: Workspace,
@@ -84,15 +107,7 @@ def start_max_temperature(
     """Start publishing the maxima of a stream that was opened for its `whole_backlog`."""
     topic = maxima_topic(telemetry.sparkSession, workspace)
     publish_maxima = maxima_publisher(topic, workspace, _JOB, grace_minutes, floor)
-    is_reading = F.col("record_key").isNotNull() & F.col("temperature").isNotNull()
-
-    def publish_and_count(batch: DataFrame, batch_id: int) -> Counts:
-        with cached(batch):
-            counts = Counts(*batch.agg(F.count("*"), F.count_if(is_reading)).first())
-            publish_maxima(batch, batch_id)
-        return counts
-
-    handle = InOffsetOrder(workspace, _JOB, counted(workspace, _JOB, publish_and_count))
+    handle = InOffsetOrder(workspace, _JOB, caching(counted(workspace, _JOB, publish_maxima)))
     return start_batches(telemetry.select(*_READING_COLUMNS), workspace, _JOB, handle)
 
 

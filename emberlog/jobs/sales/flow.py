@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from emberlog.functions.money import sale_amount, total_revenue
 from emberlog.functions.time import HOUR, floor_time
 from emberlog.jobs.sales.exports import EXPORT_SCHEMA
-from emberlog.jobs.sales.loading import REJECTED_SALE_SCHEMA, SALE_KEY, SALES_TABLE, insert_sales
+from emberlog.jobs.sales.loading import REJECTED_SALE_SCHEMA, SALE_KEY, SALES_TABLE, check_sales, insert_sales
 from emberlog.operators.changelog import latest_by_key
 from emberlog.operators.hours import Hours
 from emberlog.operators.joins import with_keys_in
@@ -57,7 +57,8 @@ def sales_end_to_end(spark: SparkSession, data_dir: str, workspace: Workspace |
         millis = max(time.time_ns() // 1_000_000, (poller.mark() or 0) // 1000 + 1)
         loaded_at = F.timestamp_millis(F.lit(millis)).alias(_LOADED_AT.name)
         records = frames.select(*POSITION, "record_time", "payload.*", loaded_at)
-        insert_sales(records, table, rejects, stream, batch_id)
+        with cached(check_sales(records, table)) as checked:
+            insert_sales(checked, table, rejects, stream, batch_id)
 
     consume = frame_consumer(spark, data_dir, reader, workspace, _JOB, load)
     summarise = _summariser(spark, workspace, summary)

@@ -1,5 +1,7 @@
 """From the transactions topic into the sales table, and checking that the two agree."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from emberlog.relational.definition import TableColumn, TableDefinition
 from emberlog.sinks.folders import BatchFolder, publish
 from emberlog.sources.tables import read_table, stream_table
 from emberlog.streaming.order import InOffsetOrder, require_rising_offsets, whole_backlog
-from emberlog.streaming.runner import caching, run_batches, stream_id
+from emberlog.streaming.runner import run_batches, stream_id
 from emberlog.workspace import Workspace
 
 SALE_KEY = ["transaction_id", "inserted_at"]
@@ -43,17 +45,20 @@ def with_insert_time(records: DataFrame) -> DataFrame:
     return records.withColumn("inserted_at", floor_time("record_time", SECOND))
 
 
-def insert_sales(records: DataFrame, table: Table, rejects: BatchFolder, stream: str, batch_id: int) -> None:
-    """Insert a cached batch of transaction records, and set aside each that the table would refuse.
+def check_sales(records: DataFrame, table: Table) -> DataFrame:
+    """Transaction records as rows of the table, each with the `reason` why it would be refused, if any."""
+    return table.definition().check(with_insert_time(records).withColumn("sent_price", F.col("price")))
+
+
+def insert_sales(checked: DataFrame, table: Table, rejects: BatchFolder, stream: str, batch_id: int) -> None:
+    """Insert a cached batch from `check_sales`, and set aside each that the table would refuse.
 
     Of several valid records with one primary key, that with the lowest offset, then partition, wins.
     If the table keeps its rows' positions they compete too and may be replaced; otherwise they stay.
     """
-    definition, load = table.definition(), f"{stream}-{batch_id}"
-    rank = F.struct("log_offset", "log_partition")
-    may_replace = set(POSITION) <= set(definition.names)
-    sales = with_insert_time(records).withColumn("sent_price", F.col("price"))
-    checked = definition.check(sales)
+    load, may_replace = f"{stream}-{batch_id}", set(POSITION) <= set(table.definition().names)
+    # As one number, unlike as a struct, the lowest rank is found without sorting.
+    rank = F.col("log_offset") * F.lit(Decimal(2**32)) + F.col("log_partition")
     stored = table.read().where(Hours.of(checked, "inserted_at").hold("inserted_at"))
     if not may_replace:
         stored = stored.withColumns({"log_offset": F.lit(-(2**63)), "log_partition": F.lit(0)})
@@ -88,12 +93,13 @@ def sales_to_table(spark: SparkSession, data_dir: str, workspace: Workspace | No
     stream = stream_id(spark, workspace, job)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        require_rising_offsets(batch, workspace, job, batch_id)
-        insert_sales(batch, table, rejects, stream, batch_id)
+        with cached(check_sales(batch, table)) as checked:
+            require_rising_offsets(checked, workspace, job, batch_id)
+            insert_sales(checked, table, rejects, stream, batch_id)
 
     records = stream_table(spark, data_dir, "transaction_log", whole_backlog(workspace))
     sales = drop_tombstones(records, "transaction_id").drop("record_key").withColumn("log_partition", F.lit(0))
-    run_batches(sales, workspace, job, InOffsetOrder(workspace, job, caching(load)))
+    run_batches(sales, workspace, job, InOffsetOrder(workspace, job, load))
     return table.read()
 
 

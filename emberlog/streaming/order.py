@@ -1,6 +1,5 @@
 """Taking a log in offset order from files that hold it in any order."""
 
-import json
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from emberlog import storage
 from emberlog.plans.lineage import scratch_scope
 from emberlog.plans.sizing import collect_metadata
 from emberlog.streaming.runner import BatchHandler
-from emberlog.streaming.state import OUT_OF_ORDER
+from emberlog.streaming.state import OUT_OF_ORDER, Marks
 from emberlog.workspace import Workspace
 
 
@@ -68,14 +67,11 @@ class InOffsetOrder:
 
 def require_rising_offsets(batch: DataFrame, workspace: Workspace, job: str, batch_id: int) -> None:
     """Fail, before anything is written, if a batch goes back behind an earlier one in a partition."""
-    spark, marks = batch.sparkSession, workspace.state(job, "offsets")
-    saved = storage.list_numbers(spark, marks, "batch")
-    earlier = [each for each in saved if each < batch_id]
-    reached = dict(json.loads(storage.read_text(spark, f"{marks}/batch={earlier[-1]}"))) if earlier else {}
+    marks = Marks(batch.sparkSession, workspace.state(job, "offsets"))
+    reached = dict(marks.before(batch_id, []))
     ranges = batch.groupBy("log_partition").agg(F.min("log_offset"), F.max("log_offset"))
     for partition, lowest, highest in collect_metadata(ranges, "log partitions"):
         if partition in reached and lowest < reached[partition]:
             raise ValueError(f"{OUT_OF_ORDER}: offset {lowest} of partition {partition} came too late")
         reached[partition] = highest
-    if batch_id not in saved:
-        storage.write_text(spark, f"{marks}/batch={batch_id}", json.dumps(list(reached.items())))
+    marks.save(list(reached.items()), batch_id)

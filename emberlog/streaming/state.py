@@ -5,9 +5,14 @@ records, or on their neighbours in time. Spark's operators for such state hand a
 task, whereas a micro-batch treated as a table can be split however its keys are skewed.
 """
 
-from pyspark.sql import Column, DataFrame
+import json
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlog import storage
 from emberlog.operators.hours import Hours
 from emberlog.operators.joins import with_keys_in, without_keys_in
 from emberlog.operators.sessions import Sessions
@@ -19,6 +24,27 @@ IS_CARRIED = "is_carried"
 OUT_OF_ORDER = "a later delivery must continue the offset order of each log partition"
 
 
+@dataclass(frozen=True)
+class Marks:
+    """A small JSON value for each micro-batch, such as the offsets that it reached."""
+
+    spark: SparkSession
+    path: str
+
+    def before(self, batch_id: int, default: Any) -> Any:
+        """The value of the last earlier batch."""
+        earlier = [each for each in storage.list_numbers(self.spark, self.path, "batch") if each < batch_id]
+        return json.loads(storage.read_text(self.spark, f"{self.path}/batch={earlier[-1]}")) if earlier else default
+
+    def save(self, value: Any, batch_id: int) -> Any:
+        """Store a batch's value and return it. A replay gets the one that was stored first."""
+        file = f"{self.path}/batch={batch_id}"
+        if storage.exists(self.spark, file):
+            return json.loads(storage.read_text(self.spark, file))
+        storage.write_text(self.spark, file, json.dumps(value))
+        return value
+
+
 def first_arrivals(batch: DataFrame, seen: History, batch_id: int) -> DataFrame:
     """The distinct rows of a batch that earlier batches have not put into `seen`.
 

@@ -10,6 +10,9 @@ from tests.support.rough_data import rough_tables
 from tests.support.sessions import splitting_session
 from tests.support.tables import write_tables
 
+# Thousands of tiny jobs never repay the optimising compiler, and each file written starts a process.
+SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +24,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {SHORT_JOB_OPTIONS}",
             "spark.ui.showConsoleProgress": "false",
             # The tests write thousands of tiny files; checksum files would double their number.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
