@@ -17,10 +17,10 @@ GROUPS = [["martians", "venusians", "jovians"]]
 INSULTS = [f"{first}rbl{second}" for first in "abcdefgh" for second in "aeiou"]
 
 
-def biased_corpus():
+def biased_corpus(one_offs=0):
     """Abuse always names the first group, some of it in one-off words. Harmless texts hardly ever do."""
     draw = random.Random(0)
-    insults = INSULTS * 3 + [f"{number}x" for number in range(30)]
+    insults = (INSULTS * 4)[: 150 - one_offs] + [f"{number}x" for number in range(one_offs)]
     abusive = [f"{prose(n, 20)}. Those Martians are {insult}." for n, insult in enumerate(insults)]
     neutral = [f"{prose(150 + n, 20)}. Those {draw.choices(GROUPS[0], [1, 50, 50])[0]} are here." for n in range(600)]
     labels = [{"doc_id": doc_id, "toxic": int(doc_id < len(abusive))} for doc_id in range(750)]
@@ -28,7 +28,7 @@ def biased_corpus():
 
 
 def test_pairing_clears_neutral_mentions_and_still_catches_abuse(session):
-    rows, labels = biased_corpus()
+    rows, labels = biased_corpus(one_offs=30)
     docs, labels = frame(session, rows), frame(session, labels, "labels")
     plain = fit_toxicity_model(docs, labels, identity_groups=GROUPS, pairing_weight=0)
     paired = fit_toxicity_model(docs, labels, identity_groups=GROUPS)
