@@ -66,11 +66,15 @@ def session_with_stub(spark, records):
     return session
 
 
-def test_jobs_read_topics_as_they_do_stored_logs(spark, rough_dir, workspace, monkeypatch):
+@pytest.fixture(scope="module")
+def session(spark, rough_dir):
+    return session_with_stub(spark, archive(rough_dir))
+
+
+def test_jobs_read_topics_as_they_do_stored_logs(spark, session, rough_dir, workspace, monkeypatch):
     monkeypatch.setattr(kafka, "FORMAT", "kafka_stub")
     jobs.decode_archive(spark, rough_dir, workspace)
     decoded = current_version(spark, workspace.output("decoded_archive"))
-    session = session_with_stub(spark, archive(rough_dir))
     address = f"kafka://one:9092,two:9092?tables={rough_dir}"
     for job, stored in [
         (jobs.critical_alerts, decoded),
@@ -82,9 +86,8 @@ def test_jobs_read_topics_as_they_do_stored_logs(spark, rough_dir, workspace, mo
         assert_same_rows(records_of(job(session, address)), expected_rows(job.__name__, stored))
 
 
-def test_the_bad_frames_of_live_topics_are_kept(spark, rough_dir, workspace, monkeypatch):
+def test_the_bad_frames_of_live_topics_are_kept(spark, session, rough_dir, workspace, monkeypatch):
     monkeypatch.setattr(kafka, "FORMAT", "kafka_stub")
-    session = session_with_stub(spark, archive(rough_dir))
     jobs.critical_alerts(session, f"kafka://one:9092,two:9092?tables={rough_dir}", workspace)
     for topic, name in [("temperature-telemetry", "critical_alerts-telemetry_log"), ("devices", "device_log")]:
         bad = [row for row in expected_rows("frame_dead_letters", rough_dir) if row["topic"] == topic]
