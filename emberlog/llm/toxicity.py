@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from emberlog.llm.batches import document_frequencies, with_text_columns
 from emberlog.llm.labelled import sigmoid, smoothed_log_odds, training_sample
-from emberlog.llm.words import Words, count_terms, find_hashes, mix, offsets_of, read_integers, term_ids
+from emberlog.llm.words import TERM_BITS, Words, find_hashes, mix, offsets_of, read_integers, term_ids
 from emberlog.plans.lineage import materialize
 
 # Terms for groups of people. Those of one line can replace each other in a sentence.
@@ -47,17 +47,21 @@ _VECTOR = "array<struct<cue: int, value: float>>"
 
 
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text numbers and hashes of the whole words, then of their beginnings of each size."""
-    yield words.owners, words.hashes
+    """The indexes and hashes of the whole words, then of their beginnings of each size."""
+    yield np.arange(len(words.starts)), words.hashes
     lengths = words.ends - words.starts
     heads = read_integers(words.data, words.starts, lengths)
     for size in _STEM_BYTES:
         long_enough = np.flatnonzero(lengths >= size)
-        yield words.owners[long_enough], mix(heads[long_enough] << (64 - 8 * size))
+        yield long_enough, mix(heads[long_enough] << (64 - 8 * size))
 
 
-def _distinct_features(texts: list[bytes]) -> np.ndarray:
-    return np.concatenate([count_terms(*kind)[1] for kind in _features(Words.normalised(texts))])
+def _features_of_distinct_words(texts: list[bytes]) -> np.ndarray:
+    """Repeating a word within a text is no further evidence, but each new form of a stem is."""
+    words = Words.normalised(texts)
+    is_first = np.zeros(len(words.starts), bool)
+    is_first[np.unique(words.owners << TERM_BITS | term_ids(words.hashes), return_index=True)[1]] = True
+    return np.concatenate([term_ids(hashes[is_first[indexes]]) for indexes, hashes in _features(words)])
 
 
 @dataclass(frozen=True)
@@ -74,9 +78,9 @@ class _Sparse:
         """Damped counts of the cues. They weigh less in long texts, which hold some by chance."""
         words = Words.normalised(texts)
         cells = []
-        for owners, hashes in _features(words):
+        for indexes, hashes in _features(words):
             found, columns = find_hashes(term_ids(hashes), cues)
-            cells.append(owners[found] * len(cues) + columns)
+            cells.append(words.owners[indexes[found]] * len(cues) + columns)
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         rows, columns = np.divmod(cells, max(len(cues), 1))
         values = np.log1p(counts) / (1 + words.counts[rows] / _SMOOTHING_WORDS) ** 0.5
@@ -184,7 +188,7 @@ class _IdentitySwap:
 def _select_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
     """The features that lean furthest to label 1, by log-likelihood ratio against all features."""
     toxic, clean = (
-        materialize(document_frequencies(sample.where(F.col("label") == label), _distinct_features))
+        materialize(document_frequencies(sample.where(F.col("label") == label), _features_of_distinct_words))
         for label in (1, 0)
     )
     toxic_total, clean_total = (counts.agg(F.sum("documents")).first()[0] for counts in (toxic, clean))

@@ -69,3 +69,12 @@ def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(session):
 def test_without_both_labels_every_text_gets_their_share(session, labels, share):
     model = fit_toxicity_model(frame(session, documents(["some people", None])), frame(session, labels, "labels"))
     assert model.probabilities([b"", b"any text"]) == pytest.approx([share, share])
+
+
+def test_a_stem_is_learned_from_the_many_forms_that_it_takes_in_a_few_texts(session):
+    rows, labels = biased_corpus()
+    inflected = [f"{prose(800, 20)} Snorgling snorgled snorgler.", f"{prose(801, 20)} Snorgly snorgles, snorglish."]
+    labels += [{"doc_id": doc_id, "toxic": 1} for doc_id in (800, 801)]
+    model = fit_toxicity_model(frame(session, rows + documents(inflected, 800)), frame(session, labels, "labels"))
+    unseen_forms, harmless = model.probabilities([b"You snorglest snorgloid of snorgldom!", b"You snore."])
+    assert unseen_forms >= 0.5 > harmless
