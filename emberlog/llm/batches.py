@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from emberlog.llm.columns import lookup, whole_text, with_fields
+from emberlog.llm.columns import lookup, sparse_join, whole_text, with_fields
 from emberlog.llm.words import MAX_TEXTS, offsets_of
 from emberlog.plans.shipping import ship_library
 
@@ -70,7 +70,7 @@ def with_text_columns(
 def document_frequencies(
     docs: DataFrame, terms_of: Callable[[list[bytes]], np.ndarray], only: DataFrame | None = None
 ) -> DataFrame:
-    """Count the `documents` that hold each `term`; `terms_of` lists a text's terms once each.
+    """Count the `documents` that hold each `term`, each as often as `terms_of` lists the term for it.
 
     Counts are added up within each Arrow batch, so a common term leaves Python as a single row.
     `only` is a table of the distinct terms whose counts are wanted.
@@ -84,5 +84,5 @@ def document_frequencies(
     ship_library()
     partial = docs.select(text_bytes()).mapInArrow(count, "term bigint, documents bigint")
     if only is not None:
-        partial = lookup(only, "term").join(partial)
+        partial = sparse_join(partial, lookup(only, "term"))
     return partial.groupBy("term").agg(F.sum("documents").alias("documents"))

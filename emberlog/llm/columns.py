@@ -1,14 +1,20 @@
 """Expressions and joins that the corpus operators share. All of them run in the JVM."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlog.operators.joins import Lookup
+from emberlog.plans.lineage import materialize
 
 # Tasks that hold batches of long texts have less memory to spare than those that read logs.
 _BROADCAST_BYTES = 16 * 1024 * 1024
+_MAX_BLOOM_BLOCKS = 1 << 21
+# A block lets about 1% of other keys through at the first load, and about half of them at the second.
+_KEYS_PER_BLOCK = 4
+_MAX_KEYS_PER_BLOCK = 32
 
 
 def whole_text() -> Column:
@@ -41,6 +47,35 @@ def lookup(table: DataFrame, *keys: str) -> Lookup:
     return Lookup(table, keys, _BROADCAST_BYTES)
 
 
+def sparse_join(rows: DataFrame, entries: Lookup, how: str = "inner") -> DataFrame:
+    """An inner or left join in which most `rows` have no partner, and so need not be shuffled.
+
+    In place of entries that are too large to broadcast, their Bloom filter is: a table of at most
+    `_MAX_BLOOM_BLOCKS` 64-bit blocks, in one of which each key sets three bits. Only the rows that
+    pass it are shuffled; a left join takes the others from a second scan. Entries so many that
+    they would fill the filter are joined without it.
+    """
+    if entries.is_small or (n_keys := entries.table.count()) > _MAX_KEYS_PER_BLOCK * _MAX_BLOOM_BLOCKS:
+        return entries.join(rows, how)
+    hashed = F.xxhash64(*[F.col(key).try_cast(entries.table.schema[key].dataType) for key in entries.keys])
+    block = F.pmod(hashed, F.lit(min(1 + n_keys // _KEYS_PER_BLOCK, _MAX_BLOOM_BLOCKS))).alias("_block")
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48)]
+    bits = reduce(lambda some, more: some.bitwiseOR(more), map(_bit, places))
+    blocks = materialize(entries.table.groupBy(block).agg(F.bit_or(bits).alias("_bits")))
+
+    probed = rows.select("*", block).join(F.broadcast(blocks), "_block", "left")
+    passes = F.equal_null(F.col("_bits").bitwiseAND(bits), bits)
+    likely, ruled_out = (probed.where(side).drop("_block", "_bits") for side in (passes, ~passes))
+    if how == "inner":
+        return entries.join(materialize(likely))
+    joined = entries.join(likely, how)
+    return joined.union(ruled_out.select(*[name if name in rows.columns else F.lit(None) for name in joined.columns]))
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
 def attach(rows: DataFrame, key: Column, table: DataFrame, table_key: str) -> DataFrame:
     """Add the other columns of `table` to the rows whose `key` equals its unique `table_key`.
 
@@ -48,7 +83,7 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, table_key: str) -> Da
     """
     names = [name for name in table.columns if name != table_key]
     entries = lookup(table.select(F.col(table_key).alias("key"), F.struct(*names).alias("entry")), "key")
-    joined = entries.join(rows.select(key.alias("key"), F.struct("*").alias("row")), "left")
+    joined = sparse_join(rows.select(key.alias("key"), F.struct("*").alias("row")), entries, "left")
     holder = unused_name(rows, "_entry")
     return with_fields(joined.select("row.*", F.col("entry").alias(holder)), F.col(holder), names).drop(holder)
 

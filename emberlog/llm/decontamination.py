@@ -11,13 +11,12 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlog.llm.columns import attach, fingerprint, lookup, whole_text, with_defaults
+from emberlog.llm.columns import attach, fingerprint, lookup, sparse_join, whole_text, with_defaults
 from emberlog.llm.words import NOT_ALPHANUMERIC
 from emberlog.plans.lineage import materialize
 
 # Java tests single characters in a bit set, which is much faster than a series of ranges.
 _WORD = "[^" + "".join(rf"\x{code:02X}" for code in NOT_ALPHANUMERIC) + "]+"
-_BLOOM_BLOCKS = 1 << 21
 
 
 def find_contamination(
@@ -112,20 +111,7 @@ def _occurrences(docs: DataFrame, shingles: DataFrame) -> DataFrame:
         F.size("words").alias("n_words"),
         (hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))).alias("shingle"),
     )
-    wanted = lookup(shingles.select("shingle").distinct(), "shingle")
-    return wanted.join(shingled if wanted.is_small else materialize(_bloom_filtered(shingled, wanted.table)))
-
-
-def _bloom_filtered(shingled: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose `shingle` may be wanted, so that a large benchmark does not shuffle the whole corpus.
-
-    The filter is a table of at most `_BLOOM_BLOCKS` 64-bit blocks; a shingle sets three bits of one.
-    """
-    block = F.pmod("shingle", F.lit(_BLOOM_BLOCKS)).alias("block")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in (32, 40, 48)))
-    blocks = wanted.groupBy(block).agg(F.bit_or(bits).alias("bits"))
-    probed = shingled.select("*", block).join(F.broadcast(blocks), "block")
-    return probed.where(F.col("bits").bitwiseAND(bits) == bits).drop("block", "bits")
+    return sparse_join(shingled, lookup(shingles.select("shingle").distinct(), "shingle"))
 
 
 def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -149,7 +135,7 @@ def _verify(docs: DataFrame, candidates: DataFrame, windows: DataFrame) -> DataF
     """Per text that contains a window word for word: `n_words`, `n_hit`, `hits` and `item_ids`."""
     by_text = lookup(candidates, "fingerprint")
     texts = docs.select(fingerprint().alias("fingerprint"), "text")
-    suspects = lookup(by_text.table.select("fingerprint"), "fingerprint").join(texts)
+    suspects = sparse_join(texts, lookup(by_text.table.select("fingerprint"), "fingerprint"))
     split = by_text.join(suspects.dropDuplicates(["fingerprint"])).withColumn("words", _words(F.col("text")))
 
     def spell(span: Column) -> Column:

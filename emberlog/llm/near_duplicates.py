@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlog.llm.batches import text_bytes, with_text_columns
-from emberlog.llm.columns import attach, fingerprint, lookup, whole_text
+from emberlog.llm.columns import attach, fingerprint, lookup, sparse_join, whole_text
 from emberlog.llm.darts import WeightedSets
 from emberlog.operators.components import connected_components
 from emberlog.operators.joins import Lookup
@@ -114,10 +114,11 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> Lookup:
-    """The `text` of each `node` that shares a bucket. No other text is ever shuffled."""
+    """The `text` of each `node` that shares a bucket. No other text is ever compared."""
     wanted = nodes.select("node", "fingerprint").join(members.select("node").distinct(), "node")
     texts = docs.select(fingerprint().alias("fingerprint"), whole_text().alias("text"))
-    return lookup(lookup(wanted, "fingerprint").join(texts).select("node", "text").dropDuplicates(["node"]), "node")
+    found = sparse_join(texts, lookup(wanted, "fingerprint"))
+    return lookup(found.select("node", "text").dropDuplicates(["node"]), "node")
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
