@@ -21,7 +21,7 @@ from emberlog.llm.batches import text_bytes, with_text_columns
 from emberlog.llm.columns import attach, fingerprint, lookup, sparse_join, whole_text
 from emberlog.llm.darts import WeightedSets
 from emberlog.operators.components import connected_components
-from emberlog.operators.joins import Lookup
+from emberlog.operators.joins import Lookup, salted_join
 from emberlog.plans.lineage import materialize
 
 # Keeps rounding in sums of weights from losing a pair that is exactly on the threshold.
@@ -161,7 +161,8 @@ class _Verifier:
     def pairs_across_classes(self, rooted: DataFrame) -> DataFrame:
         """The pairs among some nodes, with different roots, that no bound on their overlap rules out.
 
-        The class with the most prefixes under a shingle is joined only to the other classes.
+        The class with the most prefixes under a shingle is joined only to the other classes, and a
+        shingle that a crowd shares is spread over many tasks.
         """
         prefixes = materialize(self._prefixes(rooted))
         per_class = prefixes.groupBy("shingle", "root").agg(
@@ -174,13 +175,11 @@ class _Verifier:
             F.max("reach").alias("most_reach"),
         )
         crossing = lookup(per_shingle.where(F.col("classes") > 1), "shingle").join(prefixes)
-        viable = crossing.where("total <= most_reach AND least_total <= reach")
-        may_match = F.expr(
-            "a.shingle = b.shingle AND (b.root = b.main OR a.root < b.root)"
-            " AND a.total <= b.reach AND b.total <= a.reach"
-        )
-        pairs = viable.where("root != main").alias("a").join(viable.alias("b"), may_match)
-        return pairs.select("a.node", F.col("b.node").alias("other"))
+        viable = materialize(crossing.where("total <= most_reach AND least_total <= reach"))
+        outsider = F.struct("node", "root", "total", "reach").alias("outsider")
+        pairs = salted_join(viable, viable.where("root != main").select("shingle", outsider), ["shingle"])
+        may_match = "(root = main OR outsider.root < root) AND outsider.total <= reach AND total <= outsider.reach"
+        return pairs.where(may_match).select("outsider.node", F.col("node").alias("other"))
 
     def _prefixes(self, rooted: DataFrame) -> DataFrame:
         """Each `shingle` that could be the rarest which a node shares with a match in another class.
