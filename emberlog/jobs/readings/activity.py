@@ -101,9 +101,8 @@ def stream_device_sessions(
     )
     totals = {"readings": F.sum, "max_temperature": F.max}
     sessions = Sessions("record_key", timedelta(minutes=pause_minutes), totals)
-    table = KeyedTable(
-        spark, workspace.output("device_sessions"), _SESSION_SCHEMA, ["record_key", "first_time"]
-    )
+    keys = ["record_key", "last_time"]
+    table = KeyedTable(spark, workspace.output("device_sessions"), _SESSION_SCHEMA, keys, time="last_time")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_sessions(table, sessions, batch, "record_time", batch_id)

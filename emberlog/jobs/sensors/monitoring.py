@@ -95,13 +95,14 @@ def stream_sensor_outages(
     job, workspace = "stream_sensor_outages", workspace or Workspace.scratch(spark)
     periods = Sessions("sensor_id", timedelta(hours=silent_hours))
     extents = KeyedTable(spark, workspace.state(job, "extents"), _EXTENT_SCHEMA, ["sensor_id"])
-    closed = KeyedTable(spark, workspace.output("sensor_outages/closed"), _OUTAGE_SCHEMA, ["sensor_id", "back_at"])
+    keys = ["sensor_id", "back_at"]
+    closed = KeyedTable(spark, workspace.output("sensor_outages/closed"), _OUTAGE_SCHEMA, keys, time="back_at")
     still_open = BatchFolder(spark, workspace.output("sensor_outages/open"), _OUTAGE_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         sensors = batch.select("sensor_id").distinct()
-        in_reach = Hours.of(batch, "read_time").overlap("last_seen", "back_at")
-        old = with_keys_in(closed.read(before=batch_id).where(in_reach), sensors, ["sensor_id"])
+        in_reach = closed.read_overlapping(batch_id, Hours.of(batch, "read_time"), "last_seen")
+        old = with_keys_in(in_reach, sensors, ["sensor_id"])
         known = _periods_around(old, with_keys_in(extents.read(before=batch_id), sensors, ["sensor_id"]))
         with cached(periods.merge(periods.fragments(batch, "read_time").unionByName(known))) as activity:
             closed.swap(old, _outages_between(activity), batch_id)

@@ -47,6 +47,10 @@ class Hours:
         first = rows.agg(F.unix_micros(F.min(time))).first()[0]
         return cls([] if first is None else [(first, _ALL_TIME[1])])
 
+    def onwards(self) -> "Hours":
+        """All time from the first span on, which holds the end of every stretch that meets a span."""
+        return Hours([(first, _ALL_TIME[1]) for first, _ in self.spans[:1]])
+
     def touch(self, period: int, width: timedelta) -> bool:
         """Whether any span reaches into the period of that `period_no`."""
         return any(first // micros(width) <= period <= last // micros(width) for first, last in self.spans)

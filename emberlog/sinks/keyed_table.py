@@ -73,6 +73,10 @@ class KeyedTable:
         rows = self._with_deletes(before, hours).where(~F.col(IS_DELETED)).drop(IS_DELETED)
         return rows if hours is None else rows.where(hours.hold(self.time))
 
+    def read_overlapping(self, before: int | None, hours: Hours, start: str) -> DataFrame:
+        """The rows whose stretch from `start` to `time` meets `hours`. Earlier days are not opened."""
+        return self.read(before, hours.onwards()).where(hours.overlap(start, self.time))
+
     def _since_snapshot(self, before: int | None) -> list[int]:
         last_snapshot = max(self.snapshots.batch_ids(before), default=-1)
         return [batch_id for batch_id in self.changes.batch_ids(before) if batch_id > last_snapshot]

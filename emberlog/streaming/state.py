@@ -76,15 +76,14 @@ def drop_carried(rows: DataFrame, has_predecessor: Column) -> DataFrame:
 def merge_sessions(
     table: KeyedTable, sessions: Sessions, events: DataFrame, time: str, batch_id: int
 ) -> None:
-    """Fold a batch of events into a table of sessions, keyed by the key and `first_time`.
+    """Fold a batch of events into a table of sessions, keyed by the key and its time `last_time`.
 
     Only the stored sessions that the batch can reach are rewritten. A late event may join two.
     """
     if table.is_new(before=batch_id):
         table.merge(sessions.of(events, time), batch_id)
         return
-    in_reach = Hours.of(events, time, margin=sessions.gap).overlap("first_time", "last_time")
-    keys = events.select(sessions.key).distinct()
-    old = with_keys_in(table.read(before=batch_id).where(in_reach), keys, [sessions.key])
+    in_reach = table.read_overlapping(batch_id, Hours.of(events, time, margin=sessions.gap), "first_time")
+    old = with_keys_in(in_reach, events.select(sessions.key).distinct(), [sessions.key])
     with cached(sessions.merge(sessions.fragments(events, time).unionByName(old))) as new:
         table.swap(old, new, batch_id)

@@ -2,17 +2,20 @@
 
 import random
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from emberlog import storage
 from emberlog.operators.hours import Hours
+from emberlog.operators.sessions import Sessions
 from emberlog.plans import lineage
 from emberlog.plans.sizing import collect_metadata
 from emberlog.sinks.folders import BatchFolder
 from emberlog.sinks.keyed_table import KeyedTable
 from emberlog.sinks.periods import History
+from emberlog.streaming.state import merge_sessions
 from tests.support.tables import at, records_of, tuples_of
 
 
@@ -77,6 +80,19 @@ def test_the_files_that_a_batch_reads_do_not_grow_with_the_history(spark, tmp_pa
     assert len(table.snapshots.periods(7)) == 3
 
 
+def test_sessions_are_joined_across_days_and_older_days_are_not_opened(spark, tmp_path):
+    schema, day = "key string, first_time timestamp, last_time timestamp", 86_400
+    table = KeyedTable(spark, str(tmp_path), schema, ["key", "last_time"], snapshot_every=1, time="last_time")
+    # The late events bridge the first midnight, then extend that session backwards from the day before its end.
+    for batch_id, seconds in enumerate([(day - 50, day + 50, 3 * day), (day,), (day - 100,), (5 * day + 7200,)]):
+        events = spark.createDataFrame([("a", at(second)) for second in seconds], "key string, time timestamp")
+        merge_sessions(table, Sessions("key", timedelta(minutes=1)), events, "time", batch_id)
+    stretches = table.read().selectExpr("unix_seconds(last_time) - unix_seconds(first_time) AS seconds")
+    assert tuples_of(stretches) == [(0,), (0,), (150,)]
+    assert len(table.read_overlapping(None, Hours.of(events, "time"), "first_time").inputFiles()) == 1
+    assert len(table.snapshots.periods(3)) == 1
+
+
 def test_replaced_snapshots_are_removed_but_not_those_of_another_run(spark, tmp_path):
     for batches in (range(1), range(1, 5)):
         table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=1)
