@@ -33,12 +33,11 @@ def sanitise(
     context_words: int = 10,
     generalise_from: float = 2 / 3,
     remove_from: float = 0.9,
-    min_texts: int = 2,
 ) -> DataFrame:
     """Mask e-mail and IP addresses, card and phone numbers, any `names`, and what reveals them.
 
-    A term co-occurs with such an entity if it stands within `context_words` words of it. If that
-    happens in at least `min_texts` different texts and the disclosure reaches `generalise_from`,
+    A term co-occurs with such an entity if it stands within `context_words` words of it. Every
+    such pair is scored, also one that is seen once. If the disclosure reaches `generalise_from`,
     then throughout those texts the term becomes its class, such as `[NUMBER]`; from `remove_from`
     on it is removed. Adds:
 
@@ -47,13 +46,13 @@ def sanitise(
     - `sanitised`: the rewritten text. Overlapping spans give one replacement.
 
     A text without entities, null and empty ones included, has no spans and stays as it is. Copies
-    count in the probabilities but only once towards `min_texts`. An entity that every document
-    holds has no information to disclose, so it is masked without any terms.
+    each count in the probabilities. An entity that every document holds has no information to
+    disclose, so it is masked without any terms.
     Input columns of these names are replaced and all others kept. An empty table stays empty.
     """
     finder = _EntityFinder(names)
     terms = unused_name(docs, "_terms")
-    revealing = _revealing_terms(docs, finder, context_words, generalise_from, min_texts)
+    revealing = _revealing_terms(docs, finder, context_words, generalise_from)
     marked = attach(docs, fingerprint(), revealing.withColumnRenamed("terms", terms), "fingerprint")
 
     def rewrite(texts: list[bytes], disclosures: list) -> dict:
@@ -116,9 +115,7 @@ def _distinct_terms(texts: list[bytes]) -> np.ndarray:
     return count_terms(words.owners, words.hashes)[1]
 
 
-def _revealing_terms(
-    docs: DataFrame, finder: _EntityFinder, reach: int, threshold: float, min_texts: int
-) -> DataFrame:
+def _revealing_terms(docs: DataFrame, finder: _EntityFinder, reach: int, threshold: float) -> DataFrame:
     """Per `fingerprint`, a map `terms` from the text's revealing terms to their disclosure."""
 
     def contexts_of(texts: list[bytes]) -> dict:
@@ -130,12 +127,11 @@ def _revealing_terms(
         mentions.groupBy("fingerprint", "entity").agg(F.first("terms").alias("terms"), F.count("*").alias("copies"))
     )
     neighbours = contexts.select("fingerprint", "entity", "copies", F.explode("terms").alias("term"))
-    pairs = neighbours.groupBy("entity", "term").agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
-    supported = materialize(pairs.where(F.col("texts") >= min_texts))
+    pairs = materialize(neighbours.groupBy("entity", "term").agg(F.sum("copies").alias("both")))
 
     entity_counts = contexts.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    term_counts = document_frequencies(docs, _distinct_terms, only=supported.select("term").distinct())
-    counted = lookup(term_counts, "term").join(lookup(entity_counts, "entity").join(supported))
+    term_counts = document_frequencies(docs, _distinct_terms, only=pairs.select("term").distinct())
+    counted = lookup(term_counts, "term").join(lookup(entity_counts, "entity").join(pairs))
     information = F.ln(F.lit(docs.count()) / F.col("with_entity"))
     mutual_information = information + F.ln(F.col("both") / F.col("documents"))
     scored = counted.select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))

@@ -93,15 +93,16 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spread):
     docs = with_clashes(frame(spread, documents(texts)), "spans", "sanitised", "terms", "_terms", "fingerprint")
     rows = records_of(sanitise(docs, ["ada vance"]).orderBy("doc_id"))
     assert [row["sanitised"] for row in rows] == [
-        "the  of [NAME]: [EMAIL], a b c d e f g h i j k ",
-        "é the  at [NAME] is [EMAIL]",
+        "the  of [NAME]: [EMAIL]," + " " * 11 + "k ",
+        " the  at [NAME] is [EMAIL]",
         "the Yarrow",
-        *["the copied oddity [EMAIL]"] * 2,
-        "the note on [NAME], not Ada Vancey",
+        *["the   [EMAIL]"] * 2,
+        "the   [NAME],   ",
         *texts[6:],
     ]
     yarrow = math.log(20 * 2 / (2 * 3)) / math.log(20 / 2)
     assert [tuple(span.values()) for span in rows[1]["spans"]] == [
+        ("term", 0, 1, 1),
         ("term", 6, 13, 1),
         ("term", 17, 23, pytest.approx(yarrow)),
         ("email", 27, 43, 1),
@@ -109,6 +110,14 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spread):
     assert rows[0]["terms"] == rows[0]["_terms"] == rows[0]["fingerprint"] == "kept"
 
 
+@pytest.mark.parametrize("copies", [1, 5])
+def test_a_surname_that_only_one_text_holds_is_removed(session, copies):
+    texts = ["ask Quillon at ann@mail.example"] * copies + ["ask at the desk"] * 20
+    rows = records_of(sanitise(frame(session, documents(texts))).orderBy("doc_id"))
+    assert [row["sanitised"] for row in rows] == ["ask  at [EMAIL]"] * copies + texts[copies:]
+    assert [tuple(span.values()) for span in rows[0]["spans"]] == [("term", 4, 11, 1), ("email", 15, 31, 1)]
+
+
 def test_an_entity_in_every_document_is_masked_alone(session):
     docs = frame(session, documents(["ask 192.0.2.1@host.example now", "ask 192.0.2.1@host.example"]))
     assert tuples_of(sanitise(docs), "doc_id", "sanitised") == [(0, "ask [EMAIL] now"), (1, "ask [EMAIL]")]
