@@ -1,18 +1,17 @@
 """Removing personal data together with the terms that would give it away.
 
-Masking an address is no use if a rare word beside it points to the same person. Following Sánchez
+Masking an address is no use if a rare word in its text points to the same person. Following Sánchez
 and Batet's C-sanitisation (2016), the disclosure of an entity by a term is their pointwise mutual
 information over the entity's information content. It is 0 for a term that is independent of the
 entity and 1 for a term that occurs nowhere else. All probabilities are shares of the whole corpus.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlog.llm.batches import document_frequencies, text_bytes, with_text_columns
@@ -22,7 +21,7 @@ from emberlog.llm.words import Words, count_terms, term_ids
 from emberlog.plans.lineage import materialize
 
 _KINDS = (*IDENTIFIER_KINDS, "name", "term")
-_CONTEXTS = "contexts array<struct<entity: bigint, terms: array<bigint>>>"
+_CONTENTS = "entities array<bigint>, terms array<bigint>"
 _RESULT = "spans array<struct<kind: string, start: bigint, end: bigint, disclosure: double>>, sanitised binary"
 
 
@@ -30,13 +29,12 @@ def sanitise(
     docs: DataFrame,
     names: Sequence[str] = (),
     *,
-    context_words: int = 10,
     generalise_from: float = 2 / 3,
     remove_from: float = 0.9,
 ) -> DataFrame:
     """Mask e-mail and IP addresses, card and phone numbers, any `names`, and what reveals them.
 
-    A term co-occurs with such an entity if it stands within `context_words` words of it. Every
+    A term co-occurs with such an entity in each document that holds both, however far apart. Every
     such pair is scored, also one that is seen once. If the disclosure reaches `generalise_from`,
     then throughout those texts the term becomes its class, such as `[NUMBER]`; from `remove_from`
     on it is removed. Adds:
@@ -52,7 +50,7 @@ def sanitise(
     """
     finder = _EntityFinder(names)
     terms = unused_name(docs, "_terms")
-    revealing = _revealing_terms(docs, finder, context_words, generalise_from)
+    revealing = _revealing_terms(docs, finder, generalise_from)
     marked = attach(docs, fingerprint(), revealing.withColumnRenamed("terms", terms), "fingerprint")
 
     def rewrite(texts: list[bytes], disclosures: list) -> dict:
@@ -76,18 +74,10 @@ class _EntityFinder:
         named = [("name", *match.span()) for match in self.names.finditer(text)] if self.names else []
         return find_identifiers(text) + named
 
-    def contexts(self, text: bytes, reach: int) -> list[tuple[int, list[int]]]:
-        """A hash of each distinct entity of a text, with the distinct terms near its mentions."""
-        entities = self.entities(text)
-        if not entities:
-            return []
-        terms, starts, _ = _other_words(text, entities)
-        near = defaultdict(set)
-        for kind, start, end in entities:
-            entity = xxhash.xxh64_intdigest(kind.encode() + canonical(kind, text[start:end])) >> 1
-            following = np.searchsorted(starts, start)
-            near[entity].update(terms[max(following - reach, 0) : following + reach].tolist())
-        return [(entity, list(some)) for entity, some in near.items()]
+    def entity_ids(self, text: bytes) -> list[int]:
+        """A hash of each distinct entity of a text."""
+        spellings = {kind.encode() + canonical(kind, text[start:end]) for kind, start, end in self.entities(text)}
+        return sorted(xxhash.xxh64_intdigest(spelling) >> 1 for spelling in spellings)
 
     def spans(self, text: bytes, disclosures: dict[int, float]) -> list[tuple[str, int, int, float]]:
         """The entities and revealing terms of a text in order, as byte spans."""
@@ -115,28 +105,56 @@ def _distinct_terms(texts: list[bytes]) -> np.ndarray:
     return count_terms(words.owners, words.hashes)[1]
 
 
-def _revealing_terms(docs: DataFrame, finder: _EntityFinder, reach: int, threshold: float) -> DataFrame:
-    """Per `fingerprint`, a map `terms` from the text's revealing terms to their disclosure."""
+def _texts_with_entities(docs: DataFrame, finder: _EntityFinder) -> DataFrame:
+    """Per `fingerprint` of such a text, its `copies` and all its distinct `entities` and `terms`."""
 
-    def contexts_of(texts: list[bytes]) -> dict:
-        return {"contexts": [finder.contexts(text, reach) for text in texts]}
+    def contents_of(texts: list[bytes]) -> dict:
+        entities = [finder.entity_ids(text) for text in texts]
+        terms = [_distinct_terms([text]) if some else None for text, some in zip(texts, entities, strict=True)]
+        return {"entities": entities, "terms": terms}
+
+    contents = with_text_columns(docs.select("text"), contents_of, _CONTENTS).where(F.size("entities") > 0)
+    return contents.groupBy(fingerprint().alias("fingerprint")).agg(
+        F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms")
+    )
 
-    mentions = with_text_columns(docs.select("text"), contexts_of, _CONTEXTS).where(F.size("contexts") > 0)
-    mentions = mentions.select(fingerprint().alias("fingerprint"), "contexts").select("*", F.inline("contexts"))
-    contexts = materialize(
-        mentions.groupBy("fingerprint", "entity").agg(F.first("terms").alias("terms"), F.count("*").alias("copies"))
+
+def _entity_groups(texts: DataFrame) -> DataFrame:
+    """Per `fingerprint`, its `groups` of entities, each with the number of documents `with_entity`.
+
+    Entities that stand in exactly the same texts are disclosed alike by every term, so they are
+    scored as one `group`. A long list of addresses then costs no more than a single one.
+    """
+    mentions = texts.select("fingerprint", "copies", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(
+        F.bit_xor(F.xxhash64("fingerprint")).alias("group"), F.sum("copies").alias("with_entity")
     )
-    neighbours = contexts.select("fingerprint", "entity", "copies", F.explode("terms").alias("term"))
-    pairs = materialize(neighbours.groupBy("entity", "term").agg(F.sum("copies").alias("both")))
+    grouped = lookup(entities, "entity").join(mentions)
+    return grouped.groupBy("fingerprint").agg(F.collect_set(F.struct("group", "with_entity")).alias("groups"))
 
-    entity_counts = contexts.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    term_counts = document_frequencies(docs, _distinct_terms, only=pairs.select("term").distinct())
-    counted = lookup(term_counts, "term").join(lookup(entity_counts, "entity").join(pairs))
+
+def _revealing_terms(docs: DataFrame, finder: _EntityFinder, threshold: float) -> DataFrame:
+    """Per `fingerprint`, a map `terms` from the text's revealing terms to their disclosure."""
     information = F.ln(F.lit(docs.count()) / F.col("with_entity"))
-    mutual_information = information + F.ln(F.col("both") / F.col("documents"))
-    scored = counted.select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
 
-    risky = lookup(scored.where(F.col("disclosure") >= threshold), "entity", "term").join(neighbours)
+    def disclosure(both: Column) -> Column:
+        return F.try_divide(information + F.ln(both / F.col("documents")), information)
+
+    texts = materialize(_texts_with_entities(docs, finder))
+    term = F.explode("terms").alias("term")
+    term_counts = lookup(document_frequencies(docs, _distinct_terms, only=texts.select(term).distinct()), "term")
+    grouped = lookup(_entity_groups(texts), "fingerprint").join(texts.drop("entities"))
+    pairs = grouped.select("*", F.inline("groups")).select("fingerprint", "copies", "group", "with_entity", term)
+
+    # No pair shares more documents than its rarer side has, so this bound loses none that reaches the threshold.
+    at_most = disclosure(F.least("with_entity", "documents"))
+    candidates = materialize(term_counts.join(pairs).where(at_most >= threshold))
+    counted = candidates.groupBy("group", "term", "with_entity", "documents").agg(F.sum("copies").alias("both"))
+    scored = counted.select("group", "term", disclosure(F.col("both")).alias("disclosure"))
+
+    risky = lookup(scored.where(F.col("disclosure") >= threshold), "group", "term").join(
+        candidates.select("fingerprint", "group", "term")
+    )
     worst = risky.groupBy("fingerprint", "term").agg(F.max("disclosure").alias("disclosure"))
     return worst.groupBy("fingerprint").agg(
         F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("terms")

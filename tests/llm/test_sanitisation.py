@@ -5,6 +5,7 @@ Every address, number and name here is made up for the tests.
 
 import hashlib
 import math
+import random
 import re
 import time
 
@@ -16,6 +17,7 @@ from emberlog.llm.identifiers import find_identifiers
 from emberlog.llm.queries import personal_data_findings
 from emberlog.llm.sanitisation import sanitise
 from tests.llm.corpora import documents, frame, odd_documents, prose, with_clashes, write_corpus
+from tests.llm.plain import normalised_words
 from tests.support.tables import assert_same_rows, read_rows, records_of, tuples_of
 
 
@@ -93,7 +95,7 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spread):
     docs = with_clashes(frame(spread, documents(texts)), "spans", "sanitised", "terms", "_terms", "fingerprint")
     rows = records_of(sanitise(docs, ["ada vance"]).orderBy("doc_id"))
     assert [row["sanitised"] for row in rows] == [
-        "the  of [NAME]: [EMAIL]," + " " * 11 + "k ",
+        "the  of [NAME]: [EMAIL]," + " " * 12,
         " the  at [NAME] is [EMAIL]",
         "the Yarrow",
         *["the   [EMAIL]"] * 2,
@@ -118,6 +120,39 @@ def test_a_surname_that_only_one_text_holds_is_removed(session, copies):
     assert [tuple(span.values()) for span in rows[0]["spans"]] == [("term", 4, 11, 1), ("email", 15, 31, 1)]
 
 
+def test_a_name_in_the_heading_discloses_the_address_in_the_signature(session):
+    body = "and so on " * 500
+    texts = [f"Quillon {body * size}ann@mail.example" for size in (1, 2, 3)] + [body] * 20
+    rows = records_of(sanitise(frame(session, documents(texts))).orderBy("doc_id"))
+    assert [row["sanitised"] for row in rows] == [f" {body * size}[EMAIL]" for size in (1, 2, 3)] + texts[3:]
+    assert [tuple(row["spans"][0].values()) for row in rows[:3]] == [("term", 0, 7, 1)] * 3
+
+
+def test_disclosures_equal_a_plain_count_over_whole_texts(spread):
+    draw, texts = random.Random(1), []
+    for seed in range(60):
+        people = draw.sample(range(15), draw.randint(0, 2))
+        heading = [f"p{person}" for person in people if draw.random() < 0.5]
+        signature = [f"p{person}@{host}.example" for person in people for host in "abc"[: draw.randint(2, 3)]]
+        texts += [" ".join([*heading, prose(seed, 30), *signature])] * draw.randint(1, 3)
+    entities = [{text[start:end] for _, start, end in plain_identifiers(text)} for text in texts]
+    holders = [some | set(normalised_words(text)) for text, some in zip(texts, entities, strict=True)]
+
+    def share(*items):
+        return sum(held.issuperset(items) for held in holders) / len(texts)
+
+    def disclosure(entity, term):
+        return math.log(share(entity, term) / share(entity) / share(term)) / -math.log(share(entity))
+
+    rows = records_of(sanitise(frame(spread, documents(texts))).orderBy("doc_id"))
+    for row, text, some in zip(rows, texts, entities, strict=True):
+        terms = normalised_words(re.sub(PATTERNS["email"][0], "", text))
+        worst = {term: max((disclosure(entity, term) for entity in some), default=0) for term in terms}
+        spans = [span for span in row["spans"] if span["kind"] == "term"]
+        found = {text[span["start"] : span["end"]].lower(): span["disclosure"] for span in spans}
+        assert found == pytest.approx({term: value for term, value in worst.items() if value >= 2 / 3})
+
+
 def test_an_entity_in_every_document_is_masked_alone(session):
     docs = frame(session, documents(["ask 192.0.2.1@host.example now", "ask 192.0.2.1@host.example"]))
     assert tuples_of(sanitise(docs), "doc_id", "sanitised") == [(0, "ask [EMAIL] now"), (1, "ask [EMAIL]")]
