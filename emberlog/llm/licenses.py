@@ -126,21 +126,30 @@ class _Scanner:
                     matches[owner].append(_Match(end, state, length))
         return matches
 
+    def _runs(self, matches: list[_Match]) -> Iterator[_Chain]:
+        """Each maximal match with each template, as a chain of its own.
+
+        Templates share text, so a longer match with one must not hide those with the others.
+        """
+        steps = (
+            (end, self.automaton.runs_by_place(state, length, self.seed_words))
+            for end, state, length in [*matches, _Match(0, 0, 0)]
+        )
+        for (end, runs), (next_end, next_runs) in pairwise(steps):
+            for (template, template_end), length in runs.items():
+                if next_end == end + 1 and (template, template_end + 1) in next_runs:
+                    continue
+                if template < self.n_templates and length >= min(self.min_match, self.sizes[template]):
+                    yield _Chain(length, end - length, end, template, template_end - length, template_end)
+
     def _chains(self, matches: list[_Match]) -> Iterator[_Chain]:
         """For each place of each maximal match in a template, the best chain that ends with it."""
         within_reach = defaultdict(list)
-        for match, following in pairwise([*matches, None]):
-            end, start = match.end, match.end - match.length
-            if following and following.end - following.length == start:
-                continue
-            for template, template_end in self.automaton.places[match.state]:
-                if template >= self.n_templates or match.length < min(self.min_match, self.sizes[template]):
-                    continue
-                alone = _Chain(match.length, start, end, template, template_end - match.length, template_end)
-                earlier = [chain for chain in within_reach[template] if start - chain.end <= self.max_gap]
-                best = max([alone, *(self._joined(chain, alone) for chain in earlier)])
-                within_reach[template] = [*earlier, best]
-                yield best
+        for alone in sorted(self._runs(matches), key=lambda run: run.start):
+            earlier = [chain for chain in within_reach[alone.template] if alone.start - chain.end <= self.max_gap]
+            best = max([alone, *(self._joined(chain, alone) for chain in earlier)])
+            within_reach[alone.template] = [*earlier, best]
+            yield best
 
     def _joined(self, first: _Chain, second: _Chain) -> _Chain:
         """Both as one chain if `second` carries on where `first` stops; else `second`."""

@@ -46,6 +46,15 @@ class SuffixAutomaton:
             yield state
             state = self._links[state]
 
+    def runs_by_place(self, state: int, length: int, min_length: int) -> dict[tuple[int, int], int]:
+        """Per place, the longest suffix of a run that ends there, if it has `min_length` tokens or more."""
+        runs = {}
+        for suffix in self.suffix_states(state):
+            if (size := min(length, self._lengths[suffix])) < min_length:
+                break
+            runs = dict.fromkeys(self.places[suffix], size) | runs
+        return runs
+
     def _add_state(self, length: int, moves: dict, link: int) -> int:
         self._moves.append(moves)
         self._links.append(link)

@@ -81,3 +81,29 @@ def test_altered_notices_are_chained_and_told_from_their_relatives(session):
     assert torn["labels"] == reordered["labels"] == [] and 0.4 < torn["score"] < 0.75
     for row, (label, _) in zip(exact, TEMPLATES, strict=True):
         assert (row["labels"], len(row["notices"]), row["score"]) == ([label], 2, 1)
+
+
+def test_a_licence_is_covered_whole_and_known_by_either_end(session):
+    grant = f"""{TEMPLATES[1][1]}, and to permit persons to whom the Software is furnished to do so, subject to
+        the following conditions:"""
+    rest = """The above copyright notice and this permission notice shall be included in all copies or substantial
+        portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+        INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+        NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+        LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+        SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    parts = [f"{grant} {rest}", rest, grant]
+    docs = frame(session, documents(f"{prose(1, 30)} {part} {prose(2, 30)}" for part in parts))
+    found = [
+        [(notice["label"], notice["start"], notice["end"], notice["coverage"]) for notice in row["notices"]]
+        for row in records_of(scan_licenses(docs).orderBy("doc_id"))
+    ]
+    assert found == [[("mit", 30, 30 + len(normalised_words(part)), 1)] for part in (*parts[:2], TEMPLATES[1][1])]
+
+
+def test_phrases_that_a_licence_repeats_do_not_break_its_chain(session):
+    whole = max((text for label, text in TEMPLATES if label == "bsd"), key=len)
+    altered = whole.replace("COPYRIGHT HOLDER", "REGENT").replace("Redistributions", "1. Redistributions")
+    (row,) = records_of(scan_licenses(frame(session, documents([altered]))))
+    (notice,) = row["notices"]
+    assert (notice["label"], notice["start"], notice["end"]) == ("bsd", 0, row["n_words"])
