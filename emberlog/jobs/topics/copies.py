@@ -67,7 +67,7 @@ def rekey_by_device(
     )
     ordering = sampled_order(rekeyed, ["target_partition", "new_key"], ["record_time", *POSITION])
     in_order = with_row_number(rekeyed, ordering, "key_seq", sort=True)
-    stored = publish(in_order, workspace.output("telemetry_by_device"), ["target_partition"])
+    stored = publish(in_order, workspace.output("telemetry_by_device"), ["target_partition"], presorted=True)
     return stored.select(*POSITION, "new_key", "key_changed", "key_seq", "target_partition")
 
 

@@ -57,6 +57,7 @@ def record_log(spark: SparkSession, data_dir: str, workspace: Workspace | None =
         in_order.select("log_partition", log_line().alias("log_line")),
         next_version(spark, workspace.output("record_log")),
         partition_by=["log_partition"],
+        presorted=True,
         file_format="text",
     )
     return telemetry.select(*POSITION, log_line().alias("log_line"))

@@ -13,15 +13,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from emberlog.llm.piece_cache import PieceCache, flattened
 from emberlog.llm.words import WHITE_SPACE, offsets_of
 
 # Larger slices repeat more of their pre-tokens, which saves look-ups in the cache.
 ENCODING_SLICE_BYTES = 2 * 1024 * 1024
 _CACHE_ENTRIES = 600_000
-_LONGEST_CACHED = 32
 _PIECES_PER_CALL = 256
 _MARKS = b".,;:!?)#$%&*"
 # Holds each kind of cut. A tokenizer that encodes it differently in pieces is given whole texts.
@@ -57,7 +58,7 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = PieceCache(_CACHE_ENTRIES)
 
         added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values()).encode()
         self._is_space = bytes(code in WHITE_SPACE for code in range(256))
@@ -110,18 +111,14 @@ class PieceEncoder:
     def _encode_distinct(self, pieces: pa.Array) -> tuple[pa.LargeListArray, pa.Array]:
         """The ids of the distinct pieces, and for each piece which of them it is."""
         coded = pieces.dictionary_encode()
-        spellings = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._cache.get, spellings))
-        misses = [index for index, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(misses), _PIECES_PER_CALL):
-            some = misses[start : start + _PIECES_PER_CALL]
-            for index, ids in zip(some, self._tokenize([spellings[index] for index in some]), strict=True):
-                packed[index] = ids
-                if len(spellings[index]) <= _LONGEST_CACHED:
-                    self._cache[spellings[index]] = ids
-            self._trim_cache()
-        offsets = offsets_of(list(map(len, packed))) // 4
-        return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.uint32)), coded.indices
+        known = self._cache.get(coded.dictionary)
+        misses = coded.dictionary.filter(known.is_null())
+        calls = (misses[start : start + _PIECES_PER_CALL] for start in range(0, len(misses), _PIECES_PER_CALL))
+        tokenized = [ids for some in calls for ids in self._tokenize(some.to_numpy(zero_copy_only=False).tolist())]
+        fresh = pa.array(tokenized, known.type)
+        self._cache.put(misses, fresh)
+        packed, bounds = flattened(pc.replace_with_mask(known, known.is_null(), fresh))
+        return pa.LargeListArray.from_arrays(bounds // 4, np.frombuffer(packed, np.uint32)), coded.indices
 
     def _tokenize(self, spellings: list[bytes]) -> list[bytes]:
         pieces = [spelling.decode(errors="replace") for spelling in spellings]
@@ -130,12 +127,6 @@ class PieceEncoder:
         bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))
         return [packed[start:end] for start, end in pairwise(bounds.tolist())]
 
-    def _trim_cache(self) -> None:
-        """Forget the newest entries of a full cache: frequent pieces tend to have come early."""
-        if len(self._cache) > _CACHE_ENTRIES:
-            for _ in range(_CACHE_ENTRIES // 4):
-                self._cache.popitem()
-
 
 EncoderSource = Callable[[], PieceEncoder]
 

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlog import storage
-from emberlog.llm.batches import arrow_schema, slices, text_bytes
+from emberlog.llm.batches import arrow_schema, limit_batch_bytes, slices, text_bytes
 from emberlog.llm.prefix_sums import with_prefix_sums
-from emberlog.llm.pretokens import ENCODING_SLICE_BYTES, share_encoder
+from emberlog.llm.pretokens import share_encoder
 from emberlog.llm.seekable import SeekableReader, SeekableWriter
 from emberlog.plans.lineage import materialize
 from emberlog.plans.shipping import ship_library
@@ -67,7 +67,7 @@ def write_token_files(
     shard_schema = arrow_schema(_SHARD_SCHEMA)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for rows in chain.from_iterable(slices(batch, ENCODING_SLICE_BYTES) for batch in batches):
+        for rows in chain.from_iterable(map(slices, batches)):
             parts, doc_ids, texts = (rows[name].to_pylist() for name in ("part", "doc_id", "text"))
             yield from zip(parts, doc_ids, encoder().encode(texts), strict=True)
 
@@ -94,6 +94,7 @@ def write_token_files(
     rows = docs.select(F.col("doc_id").cast("bigint"), text_bytes(), F.spark_partition_id().alias("part"))
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
     ship_library()
+    limit_batch_bytes(spark)
     shards = materialize(ordered.mapInArrow(write_shards, _SHARD_SCHEMA))
     manifest = with_prefix_sums(shards, [], ["part", "number"], start=F.col("n_tokens"))
     storage.write_rows(manifest, f"{folder}/manifest")

@@ -12,7 +12,7 @@ from emberlog.operators.hours import Hours
 from emberlog.operators.sessions import Sessions
 from emberlog.plans import lineage
 from emberlog.plans.sizing import collect_metadata
-from emberlog.sinks.folders import BatchFolder
+from emberlog.sinks.folders import BatchFolder, publish
 from emberlog.sinks.keyed_table import KeyedTable
 from emberlog.sinks.periods import History
 from emberlog.streaming.state import merge_sessions
@@ -139,3 +139,20 @@ def test_metadata_that_is_too_large_fails_rather_than_being_cut(spark):
     assert len(collect_metadata(spark.range(3), "things", limit=3)) == 3
     with pytest.raises(ValueError, match="at most 3 things"):
         collect_metadata(spark.range(4), "things", limit=3)
+
+
+def test_rows_reach_their_subfolders_while_the_task_is_still_reading(spark, tmp_path):
+    def open_files(_):
+        return len(list(tmp_path.rglob("*.parquet")))
+
+    # A task that sorted its rows first would open no file before it had seen the last of them.
+    last = spark.range(1).select("id", F.udf(open_files, "int")("id").alias("open_files"))
+    rows = spark.range(30).withColumn("open_files", F.lit(0)).union(last).coalesce(1)
+    stored = publish(rows.withColumn("part", F.col("id") % 3), str(tmp_path), ["part"])
+    assert tuples_of(stored.agg(F.count("*"), F.max("open_files"))) == [(31, 3)]
+
+
+def test_more_subfolders_than_open_files_get_one_file_each(spark, tmp_path):
+    rows = spark.range(200, numPartitions=1).withColumn("part", F.col("id") % 20)
+    assert tuples_of(publish(rows, str(tmp_path), ["part"])) == [(number, number % 20) for number in range(200)]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 20
