@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from emberlog.llm.batches import slices, text_bytes, with_text_columns
+from emberlog.llm.batches import limit_batch_bytes, slices, text_bytes, with_text_columns
 from emberlog.llm.pretokens import ENCODING_SLICE_BYTES, EncoderSource, Pieces, share_encoder
 from emberlog.llm.words import GOLDEN_RATIO, mix, offsets_of, read_integers
 from emberlog.plans.shipping import ship_library
@@ -118,6 +118,7 @@ def _vote(docs: DataFrame, encoder: EncoderSource, n_slots: int) -> _Ballot:
         yield _Ballot(n_slots).merge(packed.as_py() for batch in batches for packed in batch["ballot"]).as_row()
 
     ship_library()
+    limit_batch_bytes(docs.sparkSession)
     ballots = docs.select(text_bytes()).mapInArrow(cast, "ballot binary")
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), _BALLOTS_PER_MERGE)
     while tasks := tasks // _BALLOTS_PER_MERGE:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from emberlog.llm import batches, token_files
+from emberlog.llm import batches, token_counts, token_files
 from emberlog.llm.batches import slices, with_text_columns
 from emberlog.llm.pretokens import share_encoder, tokenizer_file
 from tests.support.tables import tuples_of
@@ -23,7 +23,7 @@ def long_texts(spark, monkeypatch):
             raise MemoryError(f"a batch of {rows.nbytes} bytes")
         return slices(rows, *max_bytes)
 
-    for module in (batches, token_files):
+    for module in (batches, token_counts, token_files):
         monkeypatch.setattr(module, "slices", checked_slices)
     numbers = spark.newSession().range(120, numPartitions=1)
     return numbers.select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20_000).alias("text"))
@@ -40,6 +40,11 @@ def test_long_texts_are_encoded_a_few_at_a_time(long_texts, tmp_path):
     assert tuples_of(manifest, "n_documents", "n_tokens") == [(120, 120 * 20_001)]
 
 
+def test_long_texts_are_counted_a_few_at_a_time(long_texts):
+    counted = token_counts.count_tokens(long_texts, tokenizer_file(WORD_LEVEL))
+    assert tuples_of(counted, "doc_id", "n_tokens") == [(number, 20_000) for number in range(120)]
+
+
 def test_a_session_keeps_its_own_batch_size(spark):
     session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
     session.conf.set(setting, "12345")
