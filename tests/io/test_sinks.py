@@ -4,6 +4,7 @@ import random
 import re
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,3 +157,11 @@ def test_more_subfolders_than_open_files_get_one_file_each(spark, tmp_path):
     rows = spark.range(200, numPartitions=1).withColumn("part", F.col("id") % 20)
     assert tuples_of(publish(rows, str(tmp_path), ["part"])) == [(number, number % 20) for number in range(200)]
     assert len(list(tmp_path.rglob("*.parquet"))) == 20
+
+
+def test_presorted_rows_keep_their_order_in_any_number_of_subfolders(spark, tmp_path):
+    rows = spark.range(200, numPartitions=1).withColumn("part", F.col("id") % 20)
+    publish(rows.sortWithinPartitions("part", F.desc("id")), str(tmp_path), ["part"], presorted=True)
+    for part in range(20):
+        (file,) = tmp_path.glob(f"version=1/part={part}/*.parquet")
+        assert pq.read_table(file)["id"].to_pylist() == [*range(part, 200, 20)][::-1]
