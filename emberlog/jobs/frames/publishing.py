@@ -43,4 +43,5 @@ def publish_avro(
     publish(rejects, workspace.rejects(job))
     tagged = add_header(records, "client", client)
     placed = tagged.withColumn("target_partition", partition_by_key("record_key", partitions))
-    return publish(placed, workspace.output("telemetry_avro"), ["target_partition"]).drop("headers")
+    stored = publish(placed, workspace.output("telemetry_avro"), ["target_partition"], subfolders=partitions)
+    return stored.drop("headers")

@@ -29,6 +29,6 @@ def publish_json(
     workspace = workspace or Workspace.scratch(spark)
     records = json_records(read_table(spark, data_dir, "telemetry_log"), client)
     spread = records.withColumn("target_partition", partition_in_turn(partitions))
-    stored = publish(spread, workspace.output("telemetry_json"), ["target_partition"])
+    stored = publish(spread, workspace.output("telemetry_json"), ["target_partition"], subfolders=partitions)
     sender = header_text("client").alias("client")
     return stored.select(*POSITION, "record_key", "record_value", sender, "target_partition")

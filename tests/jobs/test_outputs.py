@@ -8,12 +8,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from emberlog import jobs, storage
 from emberlog.jobs.topics.consumers import Reader
 from emberlog.jobs.topics.copies import compact
 from emberlog.sinks.folders import current_version
 from tests.support import expected
+from tests.support.rough_data import rough_tables
 from tests.support.tables import (
     assert_same_rows,
     at,
@@ -60,6 +62,28 @@ def test_json_records_spread_evenly_even_with_a_single_key(spark, tmp_path):
     assert Counter(tuples_of(records, "target_partition")) == {(0,): 333, (1,): 333, (2,): 333}
 
 
+@pytest.mark.parametrize("partitions", [12, 128])
+@pytest.mark.parametrize("job", [jobs.publish_json, jobs.publish_avro])
+def test_a_topic_of_many_partitions_is_written_without_a_sort(spark, tmp_path, workspace, monkeypatch, job, partitions):
+    write_rows = storage.write_rows
+
+    def write_with_file_count(rows, target, **options):
+        # An extra last row counts the files open by then. A task that sorts holds back its records instead.
+        if options["partition_by"]:
+            count = F.udf(lambda: len(list(Path(target).parent.rglob("*.parquet"))), "bigint")
+            last = spark.range(1).select(count().alias("log_offset"), F.lit(0).alias("target_partition"))
+            rows = rows.unionByName(last, allowMissingColumns=True).coalesce(1)
+        write_rows(rows, target, **options)
+
+    monkeypatch.setattr(storage, "write_rows", write_with_file_count)
+    (record,) = telemetry(("7", 0, 1))
+    log = [record | {"device_id": number, "log_offset": number, "schema_version": 1} for number in range(2000)]
+    data_dir = write_tables(tmp_path, telemetry_log=log, schema_versions=rough_tables()["schema_versions"])
+    records = job(spark, data_dir, workspace, partitions)
+    assert tuples_of(records.where(F.col("record_key").isNull()), "log_offset") == [(partitions,)]
+    assert tuples_of(records.dropna(), "log_offset") == [(number,) for number in range(2000)]
+
+
 def test_avro_records_follow_their_key_and_the_rest_is_set_aside(spark, rough_dir, workspace):
     records = jobs.publish_avro(spark, rough_dir, workspace)
     assert all(used in ({0}, {1}, {2}) for used in partitions_by_key(records, "record_key").values())
